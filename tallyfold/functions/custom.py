@@ -1,49 +1,46 @@
 """A caller's own Python logic as column functions and as named SQL functions.
 
-Values cross to Python in Arrow batches. For aggregates that combine before the shuffle, see
-`tallyfold.operators.mergeable`.
+Values reach Python as Arrow arrays, which keep every type exact and can be turned into pandas or
+NumPy at will. For aggregates that combine before the shuffle, see `tallyfold.operators.mergeable`.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyfold.functions.registry import require_free_name
 
 
 def column_function(
-    logic: Callable, returns: DataType | str, *, vectorized: bool = True
+    logic: Callable, returns: str, *, vectorized: bool = True
 ) -> Callable[..., Column]:
-    """Turn `logic` into a function of columns and literals with a declared result type.
+    """Turn `logic` into a function of columns and literals with the SQL type `returns`.
 
-    `logic` takes one pandas Series per argument and returns a Series, or with `vectorized=False`
-    takes and returns plain values. It never sees a null: a row with a null argument gives null.
-    Any argument that is not a `Column`, a string included, is a literal.
+    `logic` takes one Arrow array per argument and returns an array or a list of as many results;
+    with `vectorized=False` it takes and returns single values. It never sees a null: a row with a
+    null argument gives null. Any argument that is not a `Column`, a string included, is a literal.
     """
     udf = _scalar_udf(logic, returns, vectorized)
     return lambda *arguments: udf(*map(F.lit, arguments))
 
 
 def register_scalar(
-    spark: SparkSession,
-    name: str,
-    logic: Callable,
-    returns: DataType | str,
-    *,
-    vectorized: bool = True,
+    spark: SparkSession, name: str, logic: Callable, returns: str, *, vectorized: bool = True
 ) -> None:
     """Make `logic`, given as for `column_function`, callable as `name` in SQL."""
     require_free_name(spark, name)
     spark.udf.register(name, _scalar_udf(logic, returns, vectorized))
 
 
-def register_aggregate(
-    spark: SparkSession, name: str, logic: Callable, returns: DataType | str
-) -> None:
-    """Make `logic`, from one pandas Series per argument to one value, an aggregate in SQL.
+def register_aggregate(spark: SparkSession, name: str, logic: Callable, returns: str) -> None:
+    """Make `logic`, from one Arrow array per argument to one value, an aggregate in SQL.
 
     Spark hands a Python aggregate each group whole, so the SQL must keep groups small: reduce
     rows in a subquery, and cut hot groups with `tallyfold.operators.skew.with_shard`. Over no
@@ -51,25 +48,23 @@ def register_aggregate(
     """
     require_free_name(spark, name)
 
-    def over_group(*columns: pd.Series) -> object:
+    def over_group(*columns: pa.Array) -> object:
         return logic(*columns)
 
-    spark.udf.register(name, F.pandas_udf(over_group, returns))
+    spark.udf.register(name, F.arrow_udf(over_group, returns))
+
 
+def _scalar_udf(logic: Callable, returns: str, vectorized: bool) -> Callable:
+    result_type = to_arrow_type(DataType.fromDDL(returns))
 
-def _scalar_udf(logic: Callable, returns: DataType | str, vectorized: bool) -> Callable:
-    def over_values(*values):
-        return None if any(value is None for value in values) else logic(*values)
+    def results(columns: list[pa.Array]) -> pa.Array:
+        if vectorized:
+            return pa.array(logic(*columns), result_type)
+        return pa.array(map(logic, *(column.to_pylist() for column in columns)), result_type)
 
-    def over_series(*columns: pd.Series) -> pd.Series:
-        filled = pd.concat(columns, axis=1).notna().all(axis=1)
-        if filled.all():
-            return logic(*columns)
-        result = pd.Series([None] * len(filled), index=filled.index, dtype=object)
-        if filled.any():
-            result[filled] = logic(*(column[filled] for column in columns)).astype(object)
-        return result
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        filled = reduce(pc.and_, map(pc.is_valid, columns)).to_numpy(zero_copy_only=False)
+        result_of_row = pa.array(np.cumsum(filled) - 1, mask=~filled)
+        return results([column.filter(filled) for column in columns]).take(result_of_row)
 
-    if vectorized:
-        return F.pandas_udf(over_series, returns)
-    return F.udf(over_values, returns, useArrow=True)
+    return F.arrow_udf(over_batch, returns)

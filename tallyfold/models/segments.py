@@ -24,14 +24,19 @@ def segment_users(reports: DataFrame, segments: int = 4, seed: int = 0) -> DataF
         .groupBy("user_id")
         .agg(F.log1p(F.count("*")).alias("log_reports"), F.log1p(last_count).alias("log_count"))
     )
-    points = materialize(users.groupBy(*_AXES).count().sortWithinPartitions(*_AXES))
-    if points.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=200, tol=0.005)
-    model = kmeans.fit(VectorAssembler(inputCols=_AXES, outputCol="features").transform(points))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda xy: xy[1])
+    centres = sorted(_centres(users, segments, seed), key=lambda centre: centre[::-1])
     distances = F.array(
         *(F.hypot(F.col("log_reports") - x, F.col("log_count") - y) for x, y in centres)
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return users.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(users: DataFrame, segments: int, seed: int) -> list[tuple[float, float]]:
+    points = materialize(users.groupBy(*_AXES).count().sortWithinPartitions(*_AXES))
+    first_points = points.select(*_AXES).take(segments + 1)
+    if len(first_points) <= segments:
+        return first_points or [(0.0, 0.0)]
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=200, tol=0.005)
+    model = kmeans.fit(VectorAssembler(inputCols=_AXES, outputCol="features").transform(points))
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]

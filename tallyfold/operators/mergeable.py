@@ -81,8 +81,8 @@ def group_function(rules: Aggregate, result: str) -> Callable[..., object]:
     """One result field of `rules` as a function of a whole group, for `register_aggregate`."""
     input_schema = to_arrow_schema(rules.input_schema)
 
-    def over_group(*columns: pd.Series) -> object:
-        inputs = pa.Table.from_arrays([pa.array(column) for column in columns], schema=input_schema)
+    def over_group(*columns: pa.Array) -> object:
+        inputs = pa.Table.from_arrays(list(columns), schema=input_schema)
         one_group = pa.table({"key": np.zeros(len(inputs), dtype=np.int8)})
         states = _updated(rules, _States(one_group, _to_pandas(inputs)))
         return rules.finish(_merged(rules, [states]).values)[result].iloc[0]

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +10,22 @@ from tallyfold.queries import custom_logic, feed, layout, people, sales, scalars
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (feed, sales, people, layout, text, scalars, custom_logic, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The functions of `spark` and `data_dir` that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def duckdb_statement(query: Query) -> str | None:
     """The DuckDB SQL that stands beside a query, if its result can be stated exactly."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+QUERIES = queries_in(feed, sales, people, layout, text, scalars, custom_logic, streams)

@@ -3,6 +3,8 @@
 from functools import partial
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,29 +21,30 @@ from tallyfold.queries import duckdb_sql as sql
 from tallyfold.sources.tables import ACTIVITY_REPORTS, PEOPLE, SALE_RECORDS
 
 
-def text_lengths(texts: pd.Series) -> pd.Series:
+def text_lengths(texts: pa.Array) -> pa.Array:
     """Lengths in UTF-16 code units."""
-    texts = texts.astype("string[pyarrow]")
-    return texts.str.len() + texts.str.count("[\U00010000-\U0010ffff]")
+    wide_characters = pc.count_substring_regex(texts, r"[\x{10000}-\x{10FFFF}]")
+    return pc.add(pc.utf8_length(texts), wide_characters)
 
 
-def texts_longer_than(texts: pd.Series, lengths: pd.Series) -> pd.Series:
+def texts_longer_than(texts: pa.Array, lengths: pa.Array) -> pa.Array:
     """Whether each text is longer than the number beside it."""
-    return text_lengths(texts) > lengths
+    return pc.greater(text_lengths(texts), lengths)
 
 
-def text_tokens(texts: pd.Series) -> pd.Series:
+def text_tokens(texts: pa.Array) -> pa.Array:
     """Lower-case tokens between single white-space characters, less the trailing empty ones."""
-    trimmed = texts.str.lower().str.rstrip(ASCII_SPACE)
-    tokens = trimmed.str.split(f"[{ASCII_SPACE}]", regex=True)
-    only_space = (trimmed == "") & (texts != "")
-    return tokens.mask(only_space, tokens[only_space].map(lambda _: []))
+    # Arrow lowers each character alone, which is wrong for a final sigma and a dotted I.
+    lowered = pa.array(texts.to_pandas().str.lower(), pa.string())
+    tokens = pc.split_pattern_regex(pc.utf8_rtrim(lowered, ASCII_SPACE), f"[{ASCII_SPACE}]")
+    return pc.if_else(pc.ascii_is_space(texts), pa.scalar([], tokens.type), tokens)
 
 
-def sum_of_last_values(keys: pd.Series, values: pd.Series, order: pd.Series) -> int:
+def sum_of_last_values(keys: pa.Array, values: pa.Array, order: pa.Array) -> int:
     """The sum of each key's last value."""
-    in_order = order.to_numpy().argsort()
-    return sum(dict(zip(keys.to_numpy()[in_order], values.to_numpy()[in_order].tolist())).values())
+    in_order = pc.sort_indices(order)
+    last_values = dict(zip(keys.take(in_order).to_pylist(), values.take(in_order).to_pylist()))
+    return sum(filter(None, last_values.values()))
 
 
 def growth_rules(period: DateRange) -> Aggregate:

@@ -12,6 +12,8 @@ from tallyfold.sources.folders import Folder
 from tallyfold.sources.tables import inline_table
 
 _PART_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
+# A subfolder is left alone while it is this many times as large as all newer ones together.
+_SIZE_RATIO = 2
 
 
 class _Part(NamedTuple):
@@ -70,33 +72,31 @@ class BatchTable:
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as `batch`, unless an earlier attempt has done so."""
         if not self.has(batch):
-            self._write(self._combine(rows), batch, batch)
+            self._write(rows, batch, batch)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Like `add`, but the rows take the place of all earlier ones."""
         if not self.has(batch):
-            self._write(self._combine(rows), 0, batch)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge `rows` into the table as its next batch."""
-        self.add(rows, self._newest_batch() + 1)
-        self.compact()
+            self._write(rows, 0, batch)
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """`add` and `compact` in a single write; `batch` defaults to the next number."""
+        batch = self._newest_batch() + 1 if batch is None else batch
+        if self.has(batch):
+            return
+        if due := self._due_for_merging():
+            self._write(self._scan(due).unionByName(rows), due[0].first, batch)
+        else:
+            self._write(rows, batch, batch)
 
     def compact(self) -> None:
-        """Merge the newest subfolders, as far back as they together outweigh the one before.
+        """Merge the newest subfolders, as far back as they together rival the one before in size.
 
-        A small batch thus never rewrites a large table, and the number of subfolders stays near
+        Small batches thus never rewrite a large table, and the number of subfolders stays near
         the logarithm of the number of batches.
         """
-        merged, merged_bytes = [], 0
-        for part in reversed(self._parts()):
-            part_bytes = self._folder.child(part.name).size()
-            if merged and part_bytes > 1.5 * merged_bytes:
-                break
-            merged.append(part)
-            merged_bytes += part_bytes
-        if len(merged) > 1:
-            self._write(self._combine(self._scan(merged)), merged[-1].first, merged[0].last)
+        if due := self._due_for_merging():
+            self._write(self._scan(due), due[0].first, due[-1].last)
 
     def unused_folders(self) -> list[str]:
         """Subfolders that were merged away or left unfinished, for a retention job to remove."""
@@ -108,6 +108,16 @@ class BatchTable:
     def _newest_batch(self) -> int:
         return max((part.last for part in self._parts()), default=-1)
 
+    def _due_for_merging(self) -> list[_Part]:
+        due, due_bytes = [], 0
+        for part in reversed(self._parts()):
+            part_bytes = self._folder.child(part.name).size()
+            if due and part_bytes > _SIZE_RATIO * due_bytes:
+                break
+            due.insert(0, part)
+            due_bytes += part_bytes
+        return due if len(due) > 1 else []
+
     def _attempts(self) -> list[_Part]:
         matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
         return [_Part(int(match[1]), int(match[2]), match[0]) for match in matches]
@@ -128,6 +138,7 @@ class BatchTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        rows = self._combine(rows)
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self._cluster_by)
         name = f"batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"

@@ -53,9 +53,8 @@ class LatestTotals:
         if self.totals.has(batch):
             return
         self.latest.add(rows.select(*self._row_schema.names), batch)
-        self.totals.add(self._changes(*self.latest.read_around(batch)), batch)
+        self.totals.upsert(self._changes(*self.latest.read_around(batch)), batch)
         self.latest.compact()
-        self.totals.compact()
 
     def _changes(self, stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
         """What the arrived keys add to their groups now, less what they added before."""

@@ -104,7 +104,9 @@ def _city_report(spark: SparkSession, args: Arguments) -> None:
     _deliver(report, args)
 
 
-@_command("city-export", "--input", "--output", "--quarantine", "--baseline", "--files", "--replace")
+@_command(
+    "city-export", "--input", "--output", "--quarantine", "--baseline", "--files", "--replace"
+)
 def _city_export(spark: SparkSession, args: Arguments) -> None:
     """Export city totals and baselines from text files as text."""
     activity_files.export_city_totals(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -16,3 +16,12 @@ def as_column(column: ColumnLike) -> Column:
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Each expression of a mapping under its name."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """`df.withColumn` for a costly value that is filtered on later.
+
+    Spark pushes a filter below a projection by repeating the projected expression in it, once for
+    each mention. It cannot do so with a generator, here one that yields a single row.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))

@@ -35,13 +35,13 @@ class DateRange:
         The bounds become date literals, so a filter on a stored date reaches the file scan.
         """
         day = as_column(day).cast("date")
-        start, end = wall_clock(self.start).cast("date"), wall_clock(self.end).cast("date")
+        start, end = (F.expr(f"DATE '{bound.date()}'") for bound in (self.start, self.end))
         return (day > start) & (day < end if self.end.time() == time.min else day <= end)
 
 
 def wall_clock(moment: datetime) -> Column:
     """A timestamp literal that no time zone setting can shift."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def previous_year(moment: ColumnLike) -> Column:

@@ -3,7 +3,7 @@
 They are SQL functions and not Python ones, so Spark inlines them into the query plan.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.functions.casts import DATE_PATTERN, INTEGER_PATTERN
 from tallyfold.functions.text import ASCII_SPACE
@@ -36,9 +36,18 @@ def register_functions(spark: SparkSession, *names: str) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{SQL_FUNCTIONS[name]}")
 
 
+def filter_by_text(df: DataFrame, condition: str) -> DataFrame:
+    """Keep the rows that meet `condition`, SQL text that may call any of `SQL_FUNCTIONS`."""
+    for name in SQL_FUNCTIONS:
+        if name in condition.lower():
+            register_functions(df.sparkSession, name)
+    return df.where(condition)
+
+
 def require_free_name(spark: SparkSession, name: str) -> None:
     """Refuse the name of a built-in, which a Python function would silently replace."""
     if not spark.catalog.functionExists(name):
         return
-    if (spark.catalog.getFunction(name).className or "").startswith("org.apache.spark.sql.catalyst"):
+    implementation = spark.catalog.getFunction(name).className or ""
+    if implementation.startswith("org.apache.spark.sql.catalyst"):
         raise ValueError(f"{name} is a built-in SQL function; choose another name")

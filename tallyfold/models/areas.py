@@ -1,25 +1,28 @@
-"""Recover province, city and district from damaged addresses, with places learnt from sound ones."""
+"""Recover the area of damaged addresses, with places learnt from the sound ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.skew import lookup
+from tallyfold.functions.columns import with_column_once
+from tallyfold.functions.text import words
+from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.plans.people import AREA_LEVELS
 from tallyfold.session import materialize
 
-# A token runs up to white space of any script, or an ASCII, full-width or ideographic comma.
-_TOKEN = r"[^\s\p{Z},，、]+"
+# A name runs up to white space of any script, or an ASCII, full-width or ideographic comma.
+_NAME = r"[^\s\p{Z},，、]+"
 
-# The levels that an address may spell out, and what it is then called.
+# The levels that a damaged address may spell out, and its status if it does.
 _SPELLINGS = {
     ("province", "city", "district"): "separators_repaired",
     ("city", "district"): "province_missing",
     ("province", "district"): "city_missing",
     ("province", "city"): "district_missing",
+    ("province",): "province_only",
 }
 # A name that stands this many times as often at a later level does not belong where it was found.
 _MISPLACED_ODDS = 4
-# A third token that fewer of its city's addresses have is a street or a slip, not a district.
+# A third name that fewer of its city's addresses have is a street or a slip, not a district.
 _MIN_DISTRICT_SHARE = 0.001
 # The share of matching addresses that must agree before a missing level is filled in.
 _MIN_AGREEMENT = 0.8
@@ -29,57 +32,66 @@ def repair_areas(people: DataFrame) -> DataFrame:
     """Give every person's `province`, `city` and `district` in lower case, with a `status`.
 
     The status is `well_formed`, `separators_repaired`, `province_missing`, `city_missing`,
-    `district_missing` or `unknown`. A missing level is filled in if the known places leave little
-    doubt, and stays null otherwise. Each different start of an address is resolved only once.
+    `district_missing`, `province_only` or `unknown`. A missing level is filled in if the known
+    places leave little doubt, and stays null otherwise. As long as the places fit a broadcast,
+    only the damaged addresses are shuffled.
     """
-    leading = F.slice(F.regexp_extract_all(F.lower("addr"), F.lit(_TOKEN), 0), 1, len(AREA_LEVELS))
-    addresses = people.select("id", "addr", F.array_join(leading, " ").alias("head"))
-    heads = materialize(addresses.groupBy("head").agg(F.count("*").alias("people")))
-    resolved = _resolve(heads, materialize(_spellings(learn_places(heads))))
+    places = materialize(learn_places(people))
+    known = broadcast_if_small(places.withColumn("head", F.concat_ws(" ", *AREA_LEVELS)))
+    head = F.array_join(F.slice(words("addr"), 1, len(AREA_LEVELS)), " ")
+    addresses = with_column_once(people.select("id", "addr"), "head", head)
+    sound = addresses.join(known, "head").withColumn("status", F.lit("well_formed"))
+    repaired = _repair(addresses.join(known, "head", "left_anti"), materialize(_spellings(places)))
+    return sound.select(*repaired.columns).union(repaired)
 
-    plain_head = F.regexp_replace(
-        F.regexp_extract(F.lower("addr"), r"\A\s*(\S+\s+\S+\s+\S+)", 1), r"\s+", " "
+
+def learn_places(people: DataFrame) -> DataFrame:
+    """The (province, city, district) that really exist, each with its number of `people`.
+
+    An address that lacks a level may still start with three names, but they stand one place too
+    early. Such names give themselves away by being much more common further back.
+    """
+    seen = materialize(
+        with_column_once(people, "names", _leading_names())
+        .where(F.size("names") == len(AREA_LEVELS))
+        .groupBy(*(F.get("names", index).alias(level) for index, level in enumerate(AREA_LEVELS)))
+        .agg(F.count("*").alias("people"))
     )
-    is_sound = (F.col("status") == "separators_repaired") & (
-        plain_head == F.concat_ws(" ", *AREA_LEVELS)
+    provinces = _uses(seen, as_province=["province"], as_city=["city"]).where(
+        (F.col("as_province") > 1) & (F.col("as_province") * _MISPLACED_ODDS > F.col("as_city"))
     )
-    status = F.when(is_sound, "well_formed").otherwise(F.coalesce("status", F.lit("unknown")))
-    return lookup(addresses, {"head": resolved}, ["id"]).select(
-        "id", "addr", *AREA_LEVELS, status.alias("status")
+    cities = _uses(
+        seen,
+        in_city=["province", "city"],
+        after_province=["city", "district"],
+        around_city=["province", "district"],
+    ).where(
+        (F.col("in_city") > F.col("after_province"))
+        & (F.col("in_city") * _MISPLACED_ODDS > F.col("around_city"))
+    )
+    return (
+        seen.join(cities.join(provinces, "province"), ["province", "city"])
+        .where(F.col("people") >= F.col("in_city") * _MIN_DISTRICT_SHARE)
+        .select(*AREA_LEVELS, "people")
     )
 
 
-def learn_places(heads: DataFrame) -> DataFrame:
-    """The (province, city, district) that really exist, from `people` counts per address `head`.
+def _leading_names() -> Column:
+    return F.slice(F.regexp_extract_all(F.lower("addr"), F.lit(_NAME), 0), 1, len(AREA_LEVELS))
 
-    An address that lacks a level still has three leading tokens, but its names stand one place
-    too early. Such names give themselves away by being much more common further back.
-    """
-    names = F.split("head", " ")
-    seen = heads.where(F.size(names) == len(AREA_LEVELS)).select(
-        *(F.get(names, index).alias(level) for index, level in enumerate(AREA_LEVELS)), "people"
-    )
-
-    def uses(key: str, name: str, *levels: str) -> DataFrame:
-        return seen.groupBy(F.concat_ws(" ", *levels).alias(key)).agg(F.sum("people").alias(name))
 
-    first_names = uses("province", "as_province", "province").join(
-        uses("province", "as_city", "city"), "province", "left"
-    )
-    first_pairs = (
-        uses("pair", "in_city", "province", "city")
-        .join(uses("pair", "after_province", "city", "district"), "pair", "left")
-        .join(uses("pair", "around_city", "province", "district"), "pair", "left")
+def _uses(seen: DataFrame, **roles: list[str]) -> DataFrame:
+    """Per name or pair of names, the people in whose address it fills each role's levels."""
+    keys = next(iter(roles.values()))
+    uses = [
+        F.struct(F.lit(role).alias("role"), *(F.col(a).alias(b) for a, b in zip(levels, keys)))
+        for role, levels in roles.items()
+    ]
+    return (
+        seen.select("people", F.inline(F.array(*uses)))
+        .groupBy(*keys)
+        .agg(*(F.expr(f"sum(if(role = '{role}', people, 0))").alias(role) for role in roles))
     )
-    paired = seen.withColumn("pair", F.concat_ws(" ", "province", "city"))
-    judged = lookup(paired, {"province": first_names, "pair": first_pairs}, AREA_LEVELS).fillna(0)
-    return judged.where(
-        (F.col("as_province") > 1)
-        & (F.col("as_province") * _MISPLACED_ODDS > F.col("as_city"))
-        & (F.col("in_city") > F.col("after_province"))
-        & (F.col("in_city") * _MISPLACED_ODDS > F.col("around_city"))
-        & (F.col("people") >= F.col("in_city") * _MIN_DISTRICT_SHARE)
-    ).select(*AREA_LEVELS, "people")
 
 
 def _spellings(places: DataFrame) -> DataFrame:
@@ -98,31 +110,35 @@ def _spellings(places: DataFrame) -> DataFrame:
         .select("spelling", "place.*", "all_people")
     )
 
-    def if_trusted(level: str) -> Column:
-        # A city may have districts that were never seen, so one address is counted against it.
-        doubt = 1 if level == "district" else 0
-        agreed = F.col("people") >= (F.col("all_people") + doubt) * _MIN_AGREEMENT
-        return F.when((F.col("status") != f"{level}_missing") | agreed, F.col(level)).alias(level)
+    def is_spelt(level: str) -> Column:
+        return F.col("status").isin([name for way, name in _SPELLINGS.items() if level in way])
 
-    return likeliest.select("spelling", "status", *map(if_trusted, AREA_LEVELS))
+    # Without a district the address may mean a place that was never seen, which gets one vote.
+    voters = F.col("all_people") + F.when(is_spelt("district"), 0).otherwise(1)
+    agreed = F.col("people") >= voters * _MIN_AGREEMENT
+    area = (F.when(is_spelt(level) | agreed, F.col(level)).alias(level) for level in AREA_LEVELS)
+    return likeliest.select("spelling", *area, "status")
 
 
-def _resolve(heads: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Match each head with the longest spelling that it starts with.
+def _repair(damaged: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Match each address with the longest spelling that it starts with.
 
-    A spelling must end where a token ends, unless it lies within a first token that is run
-    together. Otherwise a street named after a district would pass for that district.
+    A spelling must end where a name ends, unless it lies within a first name that is run together.
+    Otherwise a street named after a district would pass for that district.
     """
     longest = spellings.agg(F.max(F.length("spelling"))).first()[0] or 1
-    names = F.split("head", " ")
-    whole_tokens = F.transform(names, lambda _, last: F.array_join(F.slice(names, 1, last + 1), ""))
-    lengths = F.sequence(F.lit(1), F.least(F.length(F.get(names, 0)), F.lit(longest)))
-    within_first = F.transform(lengths, lambda length: F.left("head", length))
+    names, first = F.col("names"), F.get("names", 0)
+    whole_names = F.transform(names, lambda _, last: F.array_join(F.slice(names, 1, last + 1), ""))
+    lengths = F.sequence(F.lit(1), F.least(F.length(first), F.lit(longest)))
+    within_first = F.transform(lengths, lambda length: F.left(first, length))
+    starts = F.array_union(whole_names, within_first)
+    best = F.max_by(F.struct(*AREA_LEVELS, "status"), F.length("spelling"))
     return (
-        heads.where(F.col("head") != "")
-        .select("head", F.explode(F.array_union(whole_tokens, within_first)).alias("spelling"))
-        .join(spellings, "spelling")
-        .groupBy("head")
-        .agg(F.max_by(F.struct(*AREA_LEVELS, "status"), F.length("spelling")).alias("area"))
-        .select("head", "area.*")
+        damaged.withColumn("names", _leading_names())
+        .select("id", "addr", F.explode_outer(starts).alias("start"))
+        .join(broadcast_if_small(spellings), F.col("start") == F.col("spelling"), "left")
+        .groupBy("id", "addr")
+        .agg(best.alias("area"))
+        .select("id", "addr", "area.*")
+        .fillna({"status": "unknown"})
     )

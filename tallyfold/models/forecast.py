@@ -92,8 +92,9 @@ def _trends(history: DataFrame, season: Column) -> DataFrame:
     noise = F.greatest(F.col("spread") - signal, F.lit(0.0)) / (F.col("months") - 2)
     belief = F.try_divide(signal, signal + _HALF_BELIEVED_SLOPE**2 * noise)
     slope = F.coalesce(F.when(F.col("months") > 12, F.col("slope") * belief), F.lit(0.0))
-    line = {"level": F.col("mean_y") - slope * F.col("mean_x"), "slope": slope}
+    level = F.col("mean_y") - slope * F.col("mean_x")
     return fitted.select(
         "state",
-        *(F.when(F.col("active"), value).otherwise(0.0).alias(name) for name, value in line.items()),
+        F.when(F.col("active"), level).otherwise(0.0).alias("level"),
+        F.when(F.col("active"), slope).otherwise(0.0).alias("slope"),
     )

@@ -12,7 +12,7 @@ from tallyfold.functions.columns import aliased
 from tallyfold.functions.periods import wall_clock
 from tallyfold.session import materialize
 
-_FEATURE_STEP = 0.25
+_CELL_WIDTH = 0.25
 _RIDGE = 0.001
 
 
@@ -23,7 +23,7 @@ def predict_lapse(
 
     The model learns from the past alone: it looks at users as they were one horizon before the
     cutoff, and at who has been silent since. `lapsed`, whether a user really has no report from
-    the cutoff on, is there to judge the prediction by.
+    the cutoff on, is there to measure the prediction against.
     """
     rehearsal = cutoff - horizon
     users = materialize(
@@ -65,9 +65,9 @@ def _habits(moment: datetime, recent: timedelta) -> Column:
 def _features(habits: Column) -> dict[str, Column]:
     # A month is added to the active span, so that a single report does not look like a daily one.
     daily_rate = habits["reports"] / (habits["days_known"] - habits["days_silent"] + 30)
-    raw = {name: habits[name] for name in ("reports", "recent_reports", "days_silent", "days_known")}
-    raw["missed_reports"] = daily_rate * habits["days_silent"]
-    return {name: F.log1p(value) for name, value in raw.items()}
+    measured = ("reports", "recent_reports", "days_silent", "days_known")
+    features = {name: F.log1p(habits[name]) for name in measured}
+    return features | {"missed_reports": F.log1p(daily_rate * habits["days_silent"])}
 
 
 def _fit(
@@ -75,12 +75,12 @@ def _fit(
 ) -> tuple[float, dict[str, float]]:
     """The intercept and weights of a logistic regression.
 
-    Users are pooled into cells of similar features, so the solver's passes cost the same for a
-    billion users as for a million.
+    Users are pooled into cells of similar features, so the solver's passes cost little more for a
+    billion users than for a million.
     """
-    rounded = {name: F.rint(value / _FEATURE_STEP) * _FEATURE_STEP for name, value in features.items()}
+    cell = {name: F.rint(value / _CELL_WIDTH) * _CELL_WIDTH for name, value in features.items()}
     cells = materialize(
-        examples.groupBy(*aliased(rounded))
+        examples.groupBy(*aliased(cell))
         .agg(F.count("*").alias("users"), F.count_if(label).alias("lapses"))
         .withColumn("label", F.col("lapses") / F.col("users"))
         .sortWithinPartitions(*features)
@@ -89,5 +89,6 @@ def _fit(
     if lapses in (0, users):
         return math.log((lapses + 1) / (users - lapses + 1)), {}
     regression = GeneralizedLinearRegression(family="binomial", weightCol="users", regParam=_RIDGE)
-    model = regression.fit(VectorAssembler(inputCols=[*features], outputCol="features").transform(cells))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = regression.fit(assembler.transform(cells))
     return model.intercept, dict(zip(features, map(float, model.coefficients)))

@@ -1,10 +1,13 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and broadcasts behind a check of size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES_SETTING = "spark.tallyfold.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -14,3 +17,17 @@ def join_on_keys(
     same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
     joined = left.join(right.withColumnsRenamed(right_names), same_key, how)
     return joined.drop(*right_names.values())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a stored or materialized table of flat columns against the broadcast limit."""
+    default = str(DEFAULT_MAX_BROADCAST_BYTES)
+    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, default))
+    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
+    rows, *text_bytes = df.agg(F.count("*"), *(F.sum(F.octet_length(n)) for n in texts)).first()
+    return rows * 8 * (len(df.columns) + 1) + sum(filter(None, text_bytes)) <= limit
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark `df` for broadcast if it `fits_broadcast`; otherwise a join with it shuffles."""
+    return F.broadcast(df) if fits_broadcast(df) else df

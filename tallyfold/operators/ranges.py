@@ -46,8 +46,9 @@ def count_in_bands(df: DataFrame, value: str, bands: Sequence[Band], schema: str
     table = inline_table(df.sparkSession, bands, schema)
     _, low, high = table.columns
     first, last = F.coalesce(stretch(low), F.lit(0)), F.coalesce(stretch(high), F.lit(len(cuts)))
+    covered = F.when(first <= last, F.sequence(first, last))
     return (
-        table.withColumn("_stretch", F.explode_outer(F.when(first <= last, F.sequence(first, last))))
+        table.withColumn("_stretch", F.explode_outer(covered))
         .join(counts, "_stretch", "left")
         .groupBy(*table.columns)
         .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))

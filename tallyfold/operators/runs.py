@@ -6,6 +6,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.operators.joins import broadcast_if_small, join_on_keys
 from tallyfold.operators.skew import find_hot_keys
 from tallyfold.session import materialize, shuffle_partitions
 
@@ -30,8 +31,7 @@ def value_runs(
     )
     is_hot = find_hot_keys(rows, keys)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    # Dropping copies after the shuffle by key spares a shuffle of its own.
-    runs = _runs_within(ordinary.repartition(*keys).distinct(), keys)
+    runs = _runs_within(_without_copies(ordinary, keys), keys)
     if is_hot is not None:
         runs = runs.unionByName(_runs_of_hot_keys(rows.where(is_hot), keys))
     return runs.select(
@@ -44,6 +44,13 @@ def value_runs(
     )
 
 
+def _without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop copies within the shuffle and sort that finding the runs needs anyway."""
+    order_before = F.lag("_order").over(Window.partitionBy(*keys).orderBy("_order"))
+    marked = rows.withColumn("_is_copy", F.col("_order").eqNullSafe(order_before))
+    return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def _mark(row: Column, since: Column) -> Column:
     """A place in a history: a row's number and its time."""
     return F.struct(row.cast("bigint").alias("row"), since.alias("since"))
@@ -73,35 +80,30 @@ def _runs_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _runs_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rows = materialize(rows.distinct())
     slices = max(2, shuffle_partitions(rows.sparkSession))
     slicer = QuantileDiscretizer(
         inputCol="_order", outputCol="_slice", numBuckets=slices, relativeError=0.1 / slices
     )
-    # Packed into a struct, null keys match in an ordinary join that reuses the window's shuffle.
-    sliced = slicer.fit(rows).transform(rows).withColumns(
-        {"_key": F.struct(*keys), "_slice": F.col("_slice").cast("int")}
-    )
-    pieces = materialize(_runs_within(sliced, ["_key", "_slice"]))
-
-    def shifted(mark: str) -> Column:
-        return _shift(F.col(mark), F.col("rows_before"))
+    sliced = slicer.fit(rows).transform(rows.distinct())
+    pieces = materialize(_runs_within(sliced, ["_slice", *keys]))
+    context = broadcast_if_small(materialize(_slice_context(pieces, keys)))
 
     is_last = F.col("version_no") == F.col("pieces")
+    next_start = F.when(is_last, F.col("after")).otherwise(_in_whole_history(F.col("_next")))
     return (
-        pieces.join(_slice_context(pieces), ["_key", "_slice"])
+        join_on_keys(pieces, context, ["_slice", *keys])
         .where((F.col("version_no") > 1) | ~F.col("continues"))
         .select(
-            "_key.*",
+            *keys,
             (F.col("version_no") + F.col("version_shift")).alias("version_no"),
             "_value",
-            shifted("_start").alias("_start"),
-            F.when(is_last, F.col("after")).otherwise(shifted("_next")).alias("_next"),
+            _in_whole_history(F.col("_start")).alias("_start"),
+            next_start.alias("_next"),
         )
     )
 
 
-def _slice_context(pieces: DataFrame) -> DataFrame:
+def _slice_context(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per slice, what its runs need to know about the other slices of their key.
 
     `continues` says that its first run only carries on the run before it, and `after` is where
@@ -111,7 +113,7 @@ def _slice_context(pieces: DataFrame) -> DataFrame:
     def of_run(number: int, column: str) -> Column:
         return F.max(F.when(F.col("version_no") == number, F.col(column)))
 
-    summaries = pieces.groupBy("_key", "_slice").agg(
+    summaries = pieces.groupBy(*keys, "_slice").agg(
         F.count("*").alias("pieces"),
         (F.max("_next.row") - 1).alias("rows"),
         of_run(1, "_value").alias("first_value"),
@@ -119,7 +121,7 @@ def _slice_context(pieces: DataFrame) -> DataFrame:
         of_run(1, "_start").alias("first_start"),
         of_run(2, "_start").alias("second_start"),
     )
-    slices = Window.partitionBy("_key").orderBy("_slice")
+    slices = Window.partitionBy(*keys).orderBy("_slice")
     later = slices.rowsBetween(1, Window.unboundedFollowing)
     linked = summaries.withColumns(
         {
@@ -129,10 +131,10 @@ def _slice_context(pieces: DataFrame) -> DataFrame:
     )
     new_runs = F.col("pieces") - F.col("continues").cast("int")
     first_new = F.when(F.col("continues"), F.col("second_start")).otherwise(F.col("first_start"))
-    next_start = F.min(_shift(first_new, F.col("rows_before"))).over(later)
-    end = _mark(F.sum("rows").over(Window.partitionBy("_key")) + 1, F.lit(None))
+    next_start = F.min(_in_whole_history(first_new)).over(later)
+    end = _mark(F.sum("rows").over(Window.partitionBy(*keys)) + 1, F.lit(None))
     return linked.select(
-        "_key",
+        *keys,
         "_slice",
         "pieces",
         "continues",
@@ -142,5 +144,6 @@ def _slice_context(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _shift(mark: Column, rows: Column) -> Column:
-    return F.when(mark.isNotNull(), _mark(mark["row"] + rows, mark["since"]))
+def _in_whole_history(mark: Column) -> Column:
+    """A mark within a slice, renumbered to count the rows of the slices before it too."""
+    return F.when(mark.isNotNull(), _mark(mark["row"] + F.col("rows_before"), mark["since"]))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import aliased
 from tallyfold.functions.hashing import salt_of
-from tallyfold.operators.joins import join_on_keys
-from tallyfold.session import shuffle_partitions
+from tallyfold.operators.joins import fits_broadcast, join_on_keys
+from tallyfold.session import materialize, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyfold.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -65,20 +65,22 @@ def with_shard(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) ->
 def lookup(df: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
     """Left-join tables of any size, each with one row per value of the column it is listed under.
 
-    Rows of a hot key are spread by `spread_by`, and only the table rows of hot keys are repeated
-    to meet them. Null matches null.
+    A table that measures small is broadcast. For a large one, the rows of a hot key are spread by
+    `spread_by`, and only the table rows of hot keys are repeated to meet them. Null matches null.
     """
     all_shards = F.sequence(F.lit(0), F.lit(shuffle_partitions(df.sparkSession) - 1))
     joined = df
     for key, table in tables.items():
-        is_hot = find_hot_keys(df, [key])
-        if is_hot is None:
+        table = materialize(table)
+        if fits_broadcast(table):
+            joined = join_on_keys(joined, F.broadcast(table), [key], "left")
+        elif (is_hot := find_hot_keys(df, [key])) is None:
             joined = join_on_keys(joined, table, [key], "left")
-            continue
-        spread = joined.withColumn("_shard", _shard(df, is_hot, spread_by))
-        shards = F.when(is_hot, all_shards).otherwise(F.array(F.lit(0)))
-        repeated = table.withColumn("_shard", F.explode(shards))
-        joined = join_on_keys(spread, repeated, [key, "_shard"], "left").drop("_shard")
+        else:
+            spread = joined.withColumn("_shard", _shard(df, is_hot, spread_by))
+            shards = F.when(is_hot, all_shards).otherwise(F.array(F.lit(0)))
+            repeated = table.withColumn("_shard", F.explode(shards))
+            joined = join_on_keys(spread, repeated, [key, "_shard"], "left").drop("_shard")
     return joined
 
 

@@ -42,8 +42,8 @@ def city_totals(
         sum_latest_per_key(marked, ["city_id", "rejected"], "user_id", "cnt", text.LINE_ORDER)
     )
     if quarantine is not None:
-        lines = groups.where(F.col("rejected").isNotNull())
-        write_table(lines.select("rejected.file_name", "rejected.line"), quarantine, replace=replace)
+        lines = groups.where(F.col("rejected").isNotNull()).select("rejected.*")
+        write_table(lines.select("file_name", "line"), quarantine, replace=replace)
     return groups.where(F.col("rejected").isNull()).select("city_id", F.col("total").alias("cnt"))
 
 

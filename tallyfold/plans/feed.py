@@ -49,7 +49,8 @@ def merged_city_totals(lines: DataFrame, reports: DataFrame) -> DataFrame:
 
     `lines` has `file_name`, `line_no` and `line`. `replaced_users` counts the users in both.
     """
-    archived = parse_activity(lines).where(~F.col("is_short")).select(
+    records = parse_activity(lines).where(~F.col("is_short"))
+    archived = records.select(
         *CITY_USER,
         F.lit(False).alias("from_feed"),
         "file_name",

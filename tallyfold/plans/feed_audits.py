@@ -34,7 +34,9 @@ def overcount_audit(reports: DataFrame) -> DataFrame:
     )
     by_report = reports.groupBy("city_id").agg(F.count_distinct("report_id").alias("report_count"))
     by_value = (
-        counted(reports, "city_id").groupBy("city_id").agg(F.sum_distinct(count).alias("distinct_sum"))
+        counted(reports, "city_id")
+        .groupBy("city_id")
+        .agg(F.sum_distinct(count).alias("distinct_sum"))
     )
     audit = join_on_keys(join_on_keys(by_user, by_report, ["city_id"]), by_value, ["city_id"])
     return audit.select(

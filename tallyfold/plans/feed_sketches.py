@@ -4,38 +4,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.plans.feed import current_counts
+from tallyfold.session import materialize, session_settings
+from tallyfold.sources.outputs import write_table
 
 # Sketches of 2^14 registers take at most 16 KB and have a standard error of about 0.8%.
 _SKETCH_BITS = 14
+# By default a task sorts all its rows once it holds 128 sketches. This many fit in 64 MB.
+_HOLD_MORE_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
 _RANK_ERROR = 0.001
 
 
-def _user_sketch() -> Column:
-    # The sketch would skip the empty string, which is an id; its hash is not skipped.
-    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
-    return F.hll_sketch_agg(user, _SKETCH_BITS)
-
-
 def approx_users_per_city(reports: DataFrame) -> DataFrame:
     """Each city's rows, and an estimate of its different users, the null id not among them."""
-    return reports.groupBy("city_id").agg(
+    estimates = reports.groupBy("city_id").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_estimate(_user_sketch()).alias("approx_users"),
     )
+    with session_settings(reports.sparkSession, _HOLD_MORE_SKETCHES):
+        return materialize(estimates)
 
 
-def monthly_user_sketches(reports: DataFrame) -> DataFrame:
-    """One `users` sketch of bounded size per city and `month` of arrival."""
+def store_monthly_user_sketches(
+    reports: DataFrame, folder: str, *, replace: bool = False
+) -> DataFrame:
+    """Store and return one `users` sketch of bounded size per city and `month` of arrival."""
     month = F.trunc(F.col("received_at").cast("date"), "month")
-    return (
+    sketches = (
         reports.where(F.col("user_id").isNotNull())
         .groupBy("city_id", month.alias("month"))
         .agg(_user_sketch().alias("users"))
     )
+    with session_settings(reports.sparkSession, _HOLD_MORE_SKETCHES):
+        return write_table(sketches, folder, replace=replace)
 
 
 def yearly_users(sketches: DataFrame) -> DataFrame:
-    """From `monthly_user_sketches` alone, each city's users per year and up to that year."""
+    """From the stored monthly sketches alone, each city's users per year and up to that year."""
     yearly = sketches.groupBy("city_id", F.year("month").alias("received_year")).agg(
         F.hll_union_agg("users").alias("users")
     )
@@ -59,3 +63,9 @@ def approx_count_quantiles(reports: DataFrame) -> DataFrame:
             *(quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))),
         )
     )
+
+
+def _user_sketch() -> Column:
+    # The sketch would skip the empty string, which is an id; its hash is not skipped.
+    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return F.hll_sketch_agg(user, _SKETCH_BITS)

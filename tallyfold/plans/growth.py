@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.casts import coerce_date, from_cents, to_cents
-from tallyfold.functions.columns import ColumnLike, aliased
+from tallyfold.functions.columns import ColumnLike, aliased, with_column_once
 from tallyfold.functions.periods import (
     DateRange,
     percent_change,
@@ -32,7 +32,8 @@ _MAX_YEARS_TO_SEARCH = 8
 
 def typed_sales(sales: DataFrame) -> DataFrame:
     """Add the date of each sale as `sale_day` and its amount as `cents`."""
-    return sales.withColumns({"sale_day": coerce_date("sale_date"), "cents": to_cents("sales")})
+    dated = with_column_once(sales, "sale_day", coerce_date("sale_date"))
+    return dated.withColumn("cents", to_cents("sales"))
 
 
 def growth_columns(current: ColumnLike, previous: ColumnLike) -> list[Column]:
@@ -54,10 +55,8 @@ def period_cents(period: DateRange) -> dict[str, Column]:
 
 def sales_within(sales: DataFrame, period: DateRange) -> DataFrame:
     """The sales dated strictly inside `period`, with their `sale_day`."""
-    dated = _naming_years(sales, period.start.year, period.end.year).withColumn(
-        "sale_day", coerce_date("sale_date")
-    )
-    return dated.where(period.contains("sale_day"))
+    nearby = _naming_years(sales, period.start.year, period.end.year)
+    return typed_sales(nearby).where(period.contains("sale_day")).drop("cents")
 
 
 def total_growth(sales: DataFrame, period: DateRange) -> DataFrame:
@@ -116,12 +115,13 @@ def monthly_growth(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's whole months with sales against the same month one year earlier."""
     months = (
         typed_sales(sales)
+        .where(F.col("sale_day").isNotNull())
         .groupBy(*keys, F.trunc("sale_day", "month").alias("month_start"))
-        .agg(F.sum("cents").alias("cents"), F.count("sale_day").alias("dated_rows"))
-        .where(F.col("dated_rows") > 0)
+        .agg(F.sum("cents").alias("cents"))
     )
-    by_month = Window.partitionBy(*keys).orderBy(F.year("month_start") * 12 + F.month("month_start"))
-    previous = F.coalesce(F.sum("cents").over(by_month.rangeBetween(-12, -12)), F.lit(0))
+    month_number = F.year("month_start") * 12 + F.month("month_start")
+    a_year_back = Window.partitionBy(*keys).orderBy(month_number).rangeBetween(-12, -12)
+    previous = F.coalesce(F.sum("cents").over(a_year_back), F.lit(0))
     return months.withColumn("previous", previous).select(
         *keys, "month_start", *growth_columns("cents", "previous")
     )
@@ -183,17 +183,16 @@ def restated_growth(sales: DataFrame, period: DateRange, closed_at: datetime) ->
         "id", F.struct("booked_at", "state", *aliased(cents)).alias("version")
     )
     known = F.when(F.col("version.booked_at") < wall_clock(closed_at), F.col("version"))
+    bases = ["year_end", "final"]
     counting = (
         versions.groupBy("id")
         .agg(F.max(known).alias("year_end"), F.max("version").alias("final"))
-        .unpivot([], ["year_end", "final"], "basis", "version")
+        .unpivot([], bases, "basis", "version")
         .where(F.col("version").isNotNull())
         .select("basis", "version.*")
     )
     # A state whose sales were all corrected away or booked late is still listed, with zeros.
-    listed = sales.select("state").distinct().withColumn(
-        "basis", F.explode(F.lit(["year_end", "final"]))
-    )
+    listed = sales.select("state").distinct().withColumn("basis", F.explode(F.lit(bases)))
     return (
         counting.unionByName(listed, allowMissingColumns=True)
         .groupBy("state", "basis")
@@ -201,7 +200,9 @@ def restated_growth(sales: DataFrame, period: DateRange, closed_at: datetime) ->
     )
 
 
-def sampled_growth(sales: DataFrame, period: DateRange, one_in: int = 10, seed: int = 0) -> DataFrame:
+def sampled_growth(
+    sales: DataFrame, period: DateRange, one_in: int = 10, seed: int = 0
+) -> DataFrame:
     """Estimate both sums and their growth from a sample, for `sales` read straight from Parquet.
 
     A row is drawn by a hash of its id and its place in its file. The sample is therefore the same

@@ -37,12 +37,6 @@ def long_names(people: DataFrame, threshold: int = DEFAULT_NAME_LENGTH) -> DataF
     )
 
 
-def filter_by_text(df: DataFrame, condition: str) -> DataFrame:
-    """Keep the rows that meet `condition`, SQL text that may call the library's functions."""
-    register_functions(df.sparkSession)
-    return df.where(condition)
-
-
 def people_per_age_band(people: DataFrame, bands: Sequence[Band]) -> DataFrame:
     """Head counts for literal bands of name, least age and greatest age."""
     counts = count_in_bands(people, "age", bands, "band string, min_age int, max_age int")
@@ -53,18 +47,18 @@ def address_token_counts(people: DataFrame) -> DataFrame:
     """Per address token: its uses, the people who use it, and those whose address it starts."""
     # Listing an address's different tokens ahead of all its tokens lets a single aggregation count
     # people as well as uses, without shuffling ids.
-    different = F.array_distinct("tokens")
-    listed = people.select(words("addr").alias("tokens")).select(
-        F.size(different).alias("different"), F.concat(different, "tokens").alias("tokens")
+    tokens = people.select(words("addr").alias("tokens")).withColumn(
+        "different", F.array_distinct("tokens")
     )
-    index = F.col("index")
+    listed = F.posexplode(F.concat("different", "tokens")).alias("index", "token")
+    is_person = F.col("index") < F.size("different")
     return (
-        listed.select("different", F.posexplode("tokens").alias("index", "token"))
+        tokens.select("different", listed)
         .groupBy("token")
         .agg(
-            F.count_if(index >= F.col("different")).alias("occurrences"),
-            F.count_if(index < F.col("different")).alias("people_count"),
-            F.count_if(index == 0).alias("leading_count"),
+            F.count_if(~is_person).alias("occurrences"),
+            F.count_if(is_person).alias("people_count"),
+            F.count_if(F.col("index") == 0).alias("leading_count"),
         )
     )
 
@@ -108,9 +102,9 @@ def name_length_profile(people: DataFrame) -> DataFrame:
 
 
 def duplicate_people(people: DataFrame) -> DataFrame:
-    """People who share their exact name and address tokens, with their group's first id and size."""
+    """People who share their name and address tokens, with their group's first id and size."""
     comparable = people.where((F.col("name") != "") & F.col("addr").rlike(r"\S")).select(
-        "id", "name", F.array_join(words("addr"), " ").alias("address")
+        "id", "name", F.trim(F.regexp_replace(F.lower("addr"), r"\s+", " ")).alias("address")
     )
     grouped = with_group_aggregates(
         comparable, ["name", "address"], first_id=F.min("id"), group_size=F.count("*")

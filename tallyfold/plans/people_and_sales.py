@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.periods import DateRange
+from tallyfold.functions.registry import filter_by_text
 from tallyfold.plans.growth import total_growth
-from tallyfold.plans.people import DEFAULT_NAME_LENGTH, enrich, filter_by_text, long_names
+from tallyfold.plans.people import DEFAULT_NAME_LENGTH, enrich, long_names
 from tallyfold.sources.outputs import fingerprint, write_once
 from tallyfold.sources.tables import PEOPLE, SALE_RECORDS
 

@@ -25,7 +25,8 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 def duckdb_statement(query: Query) -> str | None:
     """The DuckDB SQL that stands beside a query, if its result can be stated exactly."""
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+    constant = f"{query.__name__.removesuffix('_sql').upper()}_SQL"
+    return getattr(inspect.getmodule(query), constant, None)
 
 
 QUERIES = queries_in(feed, sales, people, layout, text, scalars, custom_logic, streams)

@@ -1,19 +1,17 @@
 """Queries that run Python logic through the extension points, and show how each is used."""
 
-from functools import partial
-
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyfold.functions.custom import column_function, register_aggregate, register_scalar
+from tallyfold.functions.casts import coerce_date
+from tallyfold.functions.custom import column_function, register_scalar
 from tallyfold.functions.periods import DateRange
 from tallyfold.functions.text import ASCII_SPACE
+from tallyfold.operators.aggregates import growth_rules, register_sum_latest, register_year_on_year
 from tallyfold.operators.latest import latest_per_key
-from tallyfold.operators.mergeable import Aggregate, aggregate, group_function
+from tallyfold.operators.mergeable import aggregate
 from tallyfold.operators.skew import with_shard
 from tallyfold.plans.feed import counted
 from tallyfold.plans.growth import typed_sales
@@ -40,46 +38,6 @@ def text_tokens(texts: pa.Array) -> pa.Array:
     return pc.if_else(pc.ascii_is_space(texts), pa.scalar([], tokens.type), tokens)
 
 
-def sum_of_last_values(keys: pa.Array, values: pa.Array, order: pa.Array) -> int:
-    """The sum of each key's last value."""
-    in_order = pc.sort_indices(order)
-    last_values = dict(zip(keys.take(in_order).to_pylist(), values.take(in_order).to_pylist()))
-    return sum(filter(None, last_values.values()))
-
-
-def growth_rules(period: DateRange) -> Aggregate:
-    """Year-on-year growth over `period` as a mergeable aggregate of cents and a day."""
-
-    def cents_within(within: DateRange, inputs: pd.DataFrame) -> pd.Series:
-        inside = inputs["day"].between(within.start, within.end, inclusive="neither")
-        return inputs["cents"].fillna(0).astype("int64") * inside
-
-    def update(states: pd.DataFrame, inputs: pd.DataFrame) -> pd.DataFrame:
-        return states.assign(
-            current=states["current"] + cents_within(period, inputs),
-            previous=states["previous"] + cents_within(period.year_earlier(), inputs),
-        )
-
-    def finish(states: pd.DataFrame) -> pd.DataFrame:
-        current, previous = states["current"], states["previous"]
-        growth = ((current - previous) / previous * 100).where(previous != 0, 0.0)
-        return pd.DataFrame(
-            {"current_sum": current / 100, "previous_sum": previous / 100, "growth_pct": growth}
-        )
-
-    return Aggregate(
-        input_schema=StructType.fromDDL("cents bigint, day date"),
-        state_schema=StructType.fromDDL("current bigint, previous bigint"),
-        result_schema=StructType.fromDDL(
-            "current_sum double, previous_sum double, growth_pct double"
-        ),
-        start=partial(dict, current=0, previous=0),
-        update=update,
-        merge=pd.DataFrame.add,
-        finish=finish,
-    )
-
-
 UDF_COLUMN_SQL = f"SELECT id, {sql.length('name')} AS name_len, name_len > 2 AS is_long FROM people"
 
 
@@ -128,7 +86,7 @@ def udaf_sql_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     No group reaches Python whole. A hot school is cut by user into shards whose totals add up, and
     overwritten reports are dropped before the shuffle, so a hot user is a single row.
     """
-    register_aggregate(spark, "sum_latest_per_key", sum_of_last_values, "bigint")
+    register_sum_latest(spark)
     counts = counted(ACTIVITY_REPORTS.read(spark, data_dir), "school_id", "user_id", "report_id")
     sharded = with_shard(counts, ["school_id"], spread_by=["user_id"])
     reduced = latest_per_key(sharded, ["school_id", "shard", "user_id"], ["report_id"])
@@ -153,13 +111,12 @@ def udaf_sql_parameterised(spark: SparkSession, data_dir: str) -> DataFrame:
     They are fed one sum per day. One more row without a day makes an empty ledger give zeros.
     """
     for year in (2015, 2016):
-        growth = group_function(growth_rules(DateRange.of_year(year)), "growth_pct")
-        register_aggregate(spark, f"year_on_year_{year}", growth, "double")
+        register_year_on_year(spark, f"year_on_year_{year}", DateRange.of_year(year))
     typed_sales(SALE_RECORDS.read(spark, data_dir)).createOrReplaceTempView("typed_sales")
     return spark.sql(
-        """SELECT year_on_year_2015(cents, sale_day) AS growth_2015,
-                  year_on_year_2016(cents, sale_day) AS growth_2016
-           FROM (SELECT sale_day, sum(cents) AS cents FROM typed_sales GROUP BY sale_day
+        """SELECT year_on_year_2015(amount, sale_day) AS growth_2015,
+                  year_on_year_2016(amount, sale_day) AS growth_2016
+           FROM (SELECT sale_day, sum(cents) / 100 AS amount FROM typed_sales GROUP BY sale_day
                  UNION ALL SELECT NULL, 0)"""
     )
 
@@ -169,5 +126,5 @@ UDAF_MERGEABLE_SQL = f"SELECT name, {sql.GROWTH_2015} FROM {sql.SALES} GROUP BY
 
 def udaf_mergeable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's growth in 2015, from Python rules that are combined before the shuffle."""
-    sales = typed_sales(SALE_RECORDS.read(spark, data_dir))
-    return aggregate(sales, growth_rules(DateRange.of_year(2015)), ["cents", "sale_day"], ["name"])
+    sales, rules = SALE_RECORDS.read(spark, data_dir), growth_rules(DateRange.of_year(2015))
+    return aggregate(sales, rules, ["sales", coerce_date("sale_date")], group_by=["name"])

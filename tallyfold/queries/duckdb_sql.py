@@ -9,8 +9,9 @@ def integer(text: str) -> str:
 def day(text: str) -> str:
     shape = r"'(?s)^[\s\x0b]*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?[\s\x0b]*$'"
     year, month, day_of_month = (f"regexp_extract({text}, {shape}, {group})" for group in (1, 2, 3))
-    return f"""CASE WHEN {year} NOT IN ('', '0000') THEN try_cast(concat_ws('-', {year},
-        coalesce(nullif({month}, ''), '1'), coalesce(nullif({day_of_month}, ''), '1')) AS DATE) END"""
+    filled = ", ".join(f"coalesce(nullif({part}, ''), '1')" for part in (month, day_of_month))
+    return f"""CASE WHEN {year} NOT IN ('', '0000')
+        THEN try_cast(concat_ws('-', {year}, {filled}) AS DATE) END"""
 
 
 def length(text: str) -> str:
@@ -25,7 +26,8 @@ def lower(text: str) -> str:
 
 def tokens(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match({text}, '[\s\x0b]+') THEN []::VARCHAR[]
-        ELSE regexp_split_to_array(regexp_replace({lower(text)}, '[\s\x0b]+$', ''), '[\s\x0b]') END"""
+        ELSE regexp_split_to_array(regexp_replace({lower(text)}, '[\s\x0b]+$', ''), '[\s\x0b]')
+        END"""
 
 
 def words(text: str) -> str:
@@ -90,5 +92,6 @@ LAST_LINES = f"""(SELECT city_id, user_id, coalesce(cnt, 0) AS cnt_value FROM {A
         PARTITION BY city_id, user_id ORDER BY file_name DESC, line_pos DESC) = 1)"""
 
 SALES = f"""(SELECT *, {day("sale_date")} AS sale_day,
-        coalesce(sales, 0)::DECIMAL(18, 2) AS amount, coalesce(discount, 0)::DECIMAL(18, 2) AS rebate
+        coalesce(sales, 0)::DECIMAL(18, 2) AS amount,
+        coalesce(discount, 0)::DECIMAL(18, 2) AS rebate
     FROM sale_records)"""

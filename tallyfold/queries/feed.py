@@ -13,7 +13,6 @@ from tallyfold.operators import sums
 from tallyfold.plans import feed, feed_audits, feed_history, feed_sketches, loads
 from tallyfold.queries import duckdb_sql as sql
 from tallyfold.session import scratch_folder
-from tallyfold.sources.outputs import write_table
 from tallyfold.sources.tables import ACTIVITY_LINES, ACTIVITY_REPORTS
 
 MODEL_CUTOFF = datetime(2016, 7, 1)
@@ -82,7 +81,8 @@ def latest_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CITY_TOTALS_MERGED_SOURCES_SQL = f"""
-SELECT city_id, count(*) AS users, count(live.cnt_value::BIGINT + archived.cnt_value) AS replaced_users,
+SELECT city_id, count(*) AS users,
+       count(live.cnt_value::BIGINT + archived.cnt_value) AS replaced_users,
        sum(coalesce(live.cnt_value, archived.cnt_value))::BIGINT AS total
 FROM {sql.LAST_REPORTS} live FULL JOIN {sql.LAST_LINES} archived USING (city_id, user_id)
 GROUP BY city_id"""
@@ -200,9 +200,9 @@ SELECT city_id, count(*) AS row_count, count(DISTINCT report_id) AS report_count
        (sum(cnt_value) FILTER (is_last))::BIGINT AS latest_sum,
        count(*) FILTER (is_last AND NOT is_valid AND ever_valid) AS erased_users
 FROM (SELECT *, ({sql.integer("cnt")}) IS NOT NULL AS is_valid,
-             row_number() OVER (PARTITION BY city_id, user_id ORDER BY report_id DESC) = 1 AS is_last,
-             bool_or(is_valid) OVER (PARTITION BY city_id, user_id) AS ever_valid
-      FROM {sql.REPORTS})
+             row_number() OVER (own ORDER BY report_id DESC) = 1 AS is_last,
+             bool_or(is_valid) OVER own AS ever_valid
+      FROM {sql.REPORTS} WINDOW own AS (PARTITION BY city_id, user_id))
 GROUP BY city_id"""
 
 
@@ -272,8 +272,8 @@ def approx_users_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_yearly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's users per year and to date, answered from stored monthly sketches."""
-    sketches = feed_sketches.monthly_user_sketches(ACTIVITY_REPORTS.read(spark, data_dir))
-    return feed_sketches.yearly_users(write_table(sketches, scratch_folder(spark, "user-sketches")))
+    reports, folder = ACTIVITY_REPORTS.read(spark, data_dir), scratch_folder(spark, "user-sketches")
+    return feed_sketches.yearly_users(feed_sketches.store_monthly_user_sketches(reports, folder))
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.registry import register_functions
+from tallyfold.functions.registry import filter_by_text, register_functions
 from tallyfold.functions.text import longer_than
 from tallyfold.models.areas import repair_areas
 from tallyfold.plans import people
@@ -30,7 +30,7 @@ def people_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.enrich(PEOPLE.read(spark, data_dir))
 
 
-PEOPLE_LONG_NAMES_SQL_SQL = f"""
+PEOPLE_LONG_NAMES_SQL = f"""
 SELECT name, {sql.length("name")} AS name_len FROM people WHERE name_len > 2"""
 
 
@@ -44,7 +44,7 @@ PEOPLE_FILTER_EXPRESSION_SQL = f"SELECT * FROM people WHERE {sql.length('name')}
 
 def people_filter_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """People whose name is longer than two, picked by a condition given as text."""
-    return people.filter_by_text(PEOPLE.read(spark, data_dir), "longer_than(name, 2)")
+    return filter_by_text(PEOPLE.read(spark, data_dir), "longer_than(name, 2)")
 
 
 FILTER_COLUMN_PREDICATE_SQL = f"SELECT * FROM people WHERE {sql.length('addr')} > {LONG_ADDRESS}"

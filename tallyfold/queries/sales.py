@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions import periods
 from tallyfold.functions.periods import DateRange
+from tallyfold.functions.registry import filter_by_text
 from tallyfold.models.forecast import forecast_by_state
 from tallyfold.plans import growth, loads, people_and_sales
 from tallyfold.queries import duckdb_sql as sql
@@ -52,6 +53,16 @@ def filter_open_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select("id", "name", "sales", "discount", "state", "sale_day")
 
 
+FILTER_EXPR_STRING_SQL = f"""
+SELECT * FROM sale_records WHERE booked_at::DATE - ({sql.day("sale_date")}) > 30"""
+
+
+def filter_expr_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales booked over thirty days after their date, picked by a condition given as text."""
+    condition = "datediff(booked_at, coerce_date(sale_date)) > 30"
+    return filter_by_text(SALE_RECORDS.read(spark, data_dir), condition)
+
+
 PERIOD_SUMS_SQL = f"""
 SELECT state,
        coalesce(sum(amount) FILTER (sale_day BETWEEN '2014-07-01' AND '2016-02-29'), 0)::DOUBLE
@@ -185,7 +196,8 @@ GROUP BY state, basis"""
 
 def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's growth in 2015 as known at year end, and after late bookings and corrections."""
-    return growth.restated_growth(SALE_RECORDS.read(spark, data_dir), YEAR_2015, datetime(2016, 1, 1))
+    sales = SALE_RECORDS.read(spark, data_dir)
+    return growth.restated_growth(sales, YEAR_2015, closed_at=datetime(2016, 1, 1))
 
 
 def sampled_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,4 +244,5 @@ FROM (SELECT count(*) AS kept FROM people WHERE {sql.length("name")} > 2)"""
 
 def people_and_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the four results that the combined people and sales run stores."""
-    return people_and_sales.run(spark, data_dir, scratch_folder(spark, "people-and-sales"), YEAR_2015)
+    folder = scratch_folder(spark, "people-and-sales")
+    return people_and_sales.run(spark, data_dir, folder, YEAR_2015)

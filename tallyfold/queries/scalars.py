@@ -1,7 +1,6 @@
 """Queries that apply one of the library's column functions to a whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyfold.functions import casts, hashing, periods, text
 from tallyfold.queries import duckdb_sql as sql

@@ -1,5 +1,6 @@
 """Folder operations that Spark's Python API lacks, on whichever file system a path names."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = self._locate(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._path_class(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
@@ -19,7 +21,7 @@ class Folder:
         return self._files.exists(self._location)
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._locate(f"{self.path}/{name}"))
+        return self._files.exists(self._entry(name))
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
@@ -33,14 +35,14 @@ class Folder:
 
     def read_note(self, name: str) -> str:
         """The text of a small file in the folder."""
-        stream = self._files.open(self._locate(f"{self.path}/{name}"))
+        stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_note(self, name: str, text: str) -> None:
-        stream = self._files.create(self._locate(f"{self.path}/{name}"))
+        stream = self._files.create(self._entry(name))
         try:
             stream.write(text.encode())
         finally:
@@ -51,5 +53,5 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def _locate(self, path: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+    def _entry(self, name: str) -> JavaObject:
+        return self._path_class(f"{self.path}/{name}")

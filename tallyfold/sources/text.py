@@ -6,13 +6,14 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.columns import with_column_once
+from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.session import materialize, session_settings
 from tallyfold.sources.tables import KEEP_OLD_FILES
 
 # Sorting by these columns puts lines in order of file name and then of their place in the file.
 LINE_ORDER = ("file_name", "split_start", "line_order")
 _SPLIT = ["file_name", "split_start"]
-_MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFra
 
 
 def with_line_order(lines: DataFrame) -> DataFrame:
-    """Add `line_order`, which rises by one per line of a split. It must directly follow the scan."""
+    """Add `line_order`, which rises by one per line of a split. Apply it right after the scan."""
     return lines.withColumn("line_order", F.monotonically_increasing_id())
 
 
@@ -53,10 +54,8 @@ def with_line_positions(lines: DataFrame) -> DataFrame:
     Both scans must cut the files alike, so build and consume the result within `fixed_splits`.
     """
     shifts = materialize(summarize_splits(lines).select(*_SPLIT, "position_shift"))
-    if shifts.count() <= _MAX_BROADCAST_SPLITS:
-        shifts = F.broadcast(shifts)
-    position = F.col("line_order") + F.col("position_shift")
-    return lines.join(shifts, _SPLIT, "left").select(*lines.columns, position.alias("line_pos"))
+    position = (F.col("line_order") + F.col("position_shift")).alias("line_pos")
+    return lines.join(broadcast_if_small(shifts), _SPLIT, "left").select(*lines.columns, position)
 
 
 def fixed_splits(spark: SparkSession) -> AbstractContextManager:
@@ -79,7 +78,7 @@ def parse_tsv(lines: DataFrame, names: Sequence[str], *, strict: bool = False) -
         message = F.concat(F.lit(f"fewer than {len(names)} fields in the line: "), "line")
         fields = fields.otherwise(F.raise_error(message))
     split = F.split(F.rtrim("line", F.lit("\t")), "\t", len(names) + 1)
-    return lines.withColumn("_fields", split).select(
+    return with_column_once(lines, "_fields", split).select(
         *lines.columns,
         *(F.get(fields, index).alias(name) for index, name in enumerate(names)),
         fields.isNull().alias("is_short"),

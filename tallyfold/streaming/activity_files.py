@@ -26,7 +26,7 @@ def start_city_totals(lines: DataFrame, folder: str, interval: str | None = None
     def take_in(batch_lines: DataFrame, batch: int) -> None:
         _load(spark, folder, batch_lines, batch)
         files = batch_lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
-        loaded_files(spark, folder).add(files, batch)
+        loaded_files(spark, folder).upsert(files, batch)
 
     return start(lines.writeStream.foreachBatch(take_in), folder, interval)
 
@@ -68,7 +68,7 @@ def quarantine(spark: SparkSession, folder: str) -> BatchTable:
 def _load(spark: SparkSession, folder: str, lines: DataFrame, batch: int) -> None:
     records = parse_activity(with_line_order(lines))
     is_short = F.col("is_short")
-    quarantine(spark, folder).add(records.where(is_short).select("file_name", "line"), batch)
+    quarantine(spark, folder).upsert(records.where(is_short).select("file_name", "line"), batch)
     _totals(spark, folder).apply(records.where(~is_short), batch)
 
 

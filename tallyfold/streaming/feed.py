@@ -81,14 +81,14 @@ def start_daily_city_totals(
     """Keep once-per-user totals per city and day of `reported_at`.
 
     A report without that time, or made over `MAX_DAYS_LATE` days before or `MAX_DAYS_EARLY` after
-    its arrival, goes to `untimely_reports`. Judging each report by its own arrival, and not by a
+    its arrival, goes to `untimely_reports`. Holding each report against its own arrival, and not a
     watermark, keeps the result independent of batching and safe from one device's wrong clock.
     """
     spark = reports.sparkSession
     totals, untimely = _daily_totals(spark, folder), untimely_reports(spark, folder)
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        untimely.add(rows.where(~_is_timely()), batch)
+        untimely.upsert(rows.where(~_is_timely()), batch)
         counts = counted(rows.where(_is_timely()), *CITY_USER, *_EVENT_ORDER)
         totals.apply(counts.withColumn("report_day", F.col("reported_at").cast("date")), batch)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyfold.operators.joins import join_on_keys
+from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.latest import latest_per_key
 from tallyfold.sources.batches import BatchTable
 
@@ -60,14 +60,23 @@ class LatestTotals:
         """What the arrived keys add to their groups now, less what they added before."""
         if stored is None:
             return self._signed(arrived, 1)
-        if self._cluster_by:
-            column = F.col(self._cluster_by)
-            stored = stored.where(column.between(*arrived.agg(F.min(column), F.max(column)).first()))
-        touched = join_on_keys(stored, arrived.select(*self._keys), self._keys, "left_semi")
-        before = self._last_rows(touched)
+        before = self._last_rows(self._touched(stored, arrived))
         after = self._last_rows(before.unionByName(arrived))
         return self._signed(after, 1).union(self._signed(before, -1))
 
+    def _touched(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The stored rows of the arrived keys.
+
+        Keys are matched by hash, so that even a large batch can be broadcast and the stored rows
+        need no shuffle. A key that matches by chance adds as much as it takes away.
+        """
+        if self._cluster_by:
+            first, last = arrived.agg(F.min(self._cluster_by), F.max(self._cluster_by)).first()
+            stored = stored.where(F.col(self._cluster_by).between(first, last))
+        key_hash = F.xxhash64(*self._keys)
+        hashes = broadcast_if_small(arrived.select(key_hash.alias("arrived_hash")))
+        return stored.join(hashes, key_hash == F.col("arrived_hash"), "left_semi")
+
     def _last_rows(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._order_by)
 

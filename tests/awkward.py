@@ -24,6 +24,7 @@ DATES = [
     *("2015-01-01", "2015-01-02", "2015-02-28", "2015-03-01", "2015-10-18", "2015-12-31"),
     *("2016-01-01", "2016-02-28", "2016-02-29", "2016-12-30", "2013-07-01", "9999-12-31"),
     *("2015", "2015-3", "2015-3-4", " 2014-03-04\t", "2015-03-04T09:30", "2014-03-04 in 2016"),
+    *("0001-01-01", "1582-10-10", "1900-01-01"),
     *(None, "", "2015-02-29", "2015/03/04", "20150304", "+2015-03-04", "0000-01-01", "2015-03 x"),
 ]
 ADDRESSES = [

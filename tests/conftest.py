@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyfold.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tallyfold.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyfold.session import build_session, session_settings
 from tests import awkward
@@ -49,6 +50,7 @@ def like_a_cluster(spark):
     """Make a few rows take the ways of many: hot keys, many partitions, splits and batches."""
     settings = {
         HOT_KEY_ROWS_SETTING: 4,
+        MAX_BROADCAST_BYTES_SETTING: 0,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 7,

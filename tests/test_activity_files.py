@@ -53,7 +53,7 @@ def totals_by_hand(files):
 
 
 def report_by_hand(files, baseline=70):
-    rows = [(city, value) for city, _, total in totals_by_hand(files) for value in (total, baseline)]
+    rows = [(city, cnt) for city, _, total in totals_by_hand(files) for cnt in (total, baseline)]
     return sorted(rows, key=lambda row: (jvm_hash(row[0]), -row[1], row[0]))
 
 

@@ -23,7 +23,8 @@ def test_query_is_shown_or_saved(spark, awkward_dir, tmp_path, capsys):
     main(["query", "inline_table", "--data", awkward_dir])
     assert "senior" in capsys.readouterr().out
     main(["query", "keyed_sum", "--data", awkward_dir, "--save", f"{tmp_path}/sums"])
-    assert bag(spark.read.parquet(f"{tmp_path}/sums")) == bag(QUERIES["keyed_sum"](spark, awkward_dir))
+    saved = spark.read.parquet(f"{tmp_path}/sums")
+    assert bag(saved) == bag(QUERIES["keyed_sum"](spark, awkward_dir))
 
 
 def test_city_report_takes_a_baseline(spark, inbox, tmp_path):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.functions.custom import column_function, register_aggregate, register_scalar
+from tallyfold.functions.periods import DateRange
 from tallyfold.operators import mergeable
+from tallyfold.operators.aggregates import register_sum_latest, register_year_on_year
 from tallyfold.operators.mergeable import Aggregate, aggregate, group_function
-from tallyfold.queries.custom_logic import sum_of_last_values
 from tallyfold.sources.tables import inline_table
 from tests.support import bag, in_order
 
@@ -43,7 +44,8 @@ def test_functions_take_columns_and_literals_and_never_see_null(spark, logic, ve
     split = column_function(logic, "array<string>", vectorized=vectorized)
     table = inline_table(spark, [("a-b",), (None,), ("",)], "text string")
     for layout in (table, table.coalesce(1)):
-        assert in_order(layout.select(split(F.col("text"), "-"))) == [(["a", "b"],), (None,), ([""],)]
+        pieces = layout.select(split(F.col("text"), "-"))
+        assert in_order(pieces) == [(["a", "b"],), (None,), ([""],)]
 
 
 def test_large_integers_beside_nulls_stay_exact(spark):
@@ -67,13 +69,26 @@ def test_built_in_names_are_refused(spark, name):
 
 
 def test_named_aggregate_of_several_columns(spark):
-    register_aggregate(spark, "last_sum", sum_of_last_values, "bigint")
-    rows = [("s", "u", 9, 3), ("s", "u", 5, 1), ("s", None, 7, 2), ("s", None, 1, 0), (None, "u", 2, 4)]
+    register_sum_latest(spark, "last_sum")
+    rows = [("s", "u", 9, 3), ("s", "u", 5, 1), ("s", None, 7, 2), ("s", None, 1, 0)]
+    rows += [(None, "u", 2, 4), (None, "v", 3, 5), (None, "v", None, 6)]
     table = inline_table(spark, rows, "school string, user string, cnt int, id int")
     totals = spark.sql("SELECT school, last_sum(user, cnt, id) FROM {t} GROUP BY school", t=table)
     assert bag(totals) == bag([("s", 16), (None, 2)])
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_named_growth_is_the_same_however_rows_are_split(spark, partitions):
+    register_year_on_year(spark, "growth", DateRange.of_year(2015))
+    rows = [("XA", 1000.0, "2014-01-02"), ("XB", 2000.0, "2014-02-01"), ("XB", None, "2015-03-03")]
+    rows += [("XB", 6000.0, "2015-02-19"), ("XC", 4200.0, "2015-02-18"), ("XC", 9.0, None)]
+    table = inline_table(spark, rows, "state string, sales double, day string")
+    table.repartition(partitions).createOrReplaceTempView("few_sales")
+    assert in_order(spark.sql("SELECT growth(sales, date(day)) FROM few_sales")) == [(240.0,)]
+    by_state = spark.sql("SELECT state, growth(sales, date(day)) FROM few_sales GROUP BY state")
+    assert bag(by_state) == bag([("XA", -100.0), ("XB", 200.0), ("XC", 0.0)])
+
+
 def test_mergeable_aggregate_agrees_with_built_ins(spark, like_a_cluster, sum_rules, monkeypatch):
     monkeypatch.setattr(mergeable, "_MAX_HELD_STATES", 20)
     random = Random(1)
@@ -83,7 +98,8 @@ def test_mergeable_aggregate_agrees_with_built_ins(spark, like_a_cluster, sum_ru
         for _ in range(400)
     ]
     table = inline_table(spark, rows, "name string, number bigint, value bigint")
-    expected = table.groupBy("name", "number").agg(F.coalesce(F.sum("value"), F.lit(0)), F.count("*"))
+    total = F.coalesce(F.sum("value"), F.lit(0))
+    expected = table.groupBy("name", "number").agg(total, F.count("*"))
     for partitions in (1, 9):
         result = aggregate(table.repartition(partitions), sum_rules, ["value"], ["name", "number"])
         assert result.columns == ["name", "number", "total", "rows"]

@@ -40,7 +40,8 @@ def test_yearly_users(spark, data_dir):
                       FROM activity_reports WHERE user_id IS NOT NULL)
         SELECT city_id, year, count(*),
                (SELECT count(DISTINCT user_id) FROM seen earlier
-                WHERE earlier.city_id IS NOT DISTINCT FROM seen.city_id AND earlier.year <= seen.year)
+                WHERE earlier.city_id IS NOT DISTINCT FROM seen.city_id
+                    AND earlier.year <= seen.year)
         FROM seen GROUP BY city_id, year"""
     expected = {key: pytest.approx(n, rel=0.03) for key, n in exact(data_dir, counts, 2).items()}
     assert keyed(feed.approx_yearly_users(spark, data_dir), 2) == expected

@@ -17,7 +17,8 @@ from tests.support import bag, jvm_hash
 @pytest.mark.parametrize("buckets", [2, 7])
 def test_rows_lie_in_the_partition_of_their_bucket(spark, awkward_dir, buckets):
     placed = layout.hash_bucket(ACTIVITY_REPORTS.read(spark, awkward_dir), "city_id", buckets)
-    for city, bucket, partition in placed.select("city_id", "bucket", F.spark_partition_id()).collect():
+    located = placed.select("city_id", "bucket", F.spark_partition_id())
+    for city, bucket, partition in located.collect():
         assert bucket == partition == jvm_hash(city or "") % buckets
 
 

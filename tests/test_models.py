@@ -100,14 +100,17 @@ def test_lapse_probabilities_never_see_the_future(spark, sample_dir):
 
 def test_lapse_lists_exact_facts(spark, awkward_dir):
     statement = """
-        SELECT user_id, count(DISTINCT report_id) FILTER (received_at < '2016-07-01') AS past_reports,
+        SELECT user_id,
+               count(DISTINCT report_id) FILTER (received_at < '2016-07-01') AS past_reports,
                max(received_at) < '2016-07-01' AS lapsed
         FROM activity_reports WHERE user_id <> '' GROUP BY user_id HAVING past_reports > 0"""
     result = feed.user_lapse_prediction(spark, awkward_dir)
     assert_matches_sql(result.drop("lapse_probability"), statement, awkward_dir)
 
 
-@pytest.mark.parametrize("days", [[[-1]], [[-300], [-300]], [[-300], [-300, -1]], [[-400], [-300, -1]]])
+@pytest.mark.parametrize(
+    "days", [[[-1]], [[-300], [-300]], [[-300], [-300, -1]], [[-400], [-300, -1]]]
+)
 def test_lapse_with_next_to_nothing_to_learn_from(spark, days):
     rows = [("c", "s", f"u{user}", "1", day) for user, own in enumerate(days) for day in own]
     result = predict_lapse(reports_of(spark, rows), MODEL_CUTOFF).collect()
@@ -122,7 +125,8 @@ def test_segments_are_settled_and_tight(spark, sample_dir):
     means = np.array([points[segment == number].mean(axis=0) for number in range(4)])
     nearest = np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)
     assert (nearest == segment).mean() > 0.99
-    assert ((points - means[segment]) ** 2).sum() < 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    spread_overall = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segment]) ** 2).sum() < 0.4 * spread_overall
 
 
 def test_segments_list_exact_points(spark, awkward_dir):
@@ -153,7 +157,8 @@ def test_count_estimates_cover_every_later_report_unseen(spark, awkward_dir, lik
     usable = result.where("estimate BETWEEN 0 AND 1e10")
     assert_matches_sql(usable.drop("estimate"), statement, awkward_dir)
     hidden = reports.withColumn("cnt", F.when(is_past(), F.col("cnt")))
-    assert bag(estimate_counts(hidden, MODEL_CUTOFF).drop("cnt_value")) == bag(result.drop("cnt_value"))
+    blind = estimate_counts(hidden, MODEL_CUTOFF)
+    assert bag(blind.drop("cnt_value")) == bag(result.drop("cnt_value"))
 
 
 def test_a_stuck_counter_does_not_raise_its_neighbours(spark):
@@ -179,8 +184,10 @@ def test_areas_are_recovered_but_never_guessed(spark, like_a_cluster):
         "Nor Oak": ("nor", None, "oak", "city_missing"),
         "Sud Cor": ("sud", "cor", "fir", "district_missing"),
         "Nor Ava": ("nor", "ava", None, "district_missing"),
+        " Nor": ("nor", None, None, "province_only"),
     }
-    expected |= dict.fromkeys([None, "", " ", "n/a", "no such place"], (None, None, None, "unknown"))
+    hopeless = [None, "", " ", "n/a", "no such place"]
+    expected |= dict.fromkeys(hopeless, (None, None, None, "unknown"))
     addresses = [*expected, *sound * 10]
     register = inline_table(spark, [(n, "", a, 0) for n, a in enumerate(addresses)], PEOPLE.schema)
     repaired = sorted(in_order(repair_areas(register)))

@@ -82,7 +82,7 @@ def test_pairs_arrive_in_report_order(like_a_cluster, table, rows):
 
 
 def test_one_frequent_pair_is_delivered_by_many_tasks(spark):
-    pairs = spark.range(50_000).select(F.lit("hot").alias("key"), F.least("id", F.lit(9)).alias("v"))
+    pairs = spark.range(50_000).selectExpr("'hot' AS key", "least(id, 9) AS v")
     result = ordering.secondary_sort(pairs, "key", "v")
     values = [9] * 49_991 + list(range(8, -1, -1))
     assert in_order(result) == [(place, "hot", value) for place, value in enumerate(values, 1)]

@@ -59,7 +59,7 @@ def test_result_is_right_after_each_unordered_arrival(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", ["ingest", "daily totals", "growth"])
-def test_a_run_that_dies_after_every_single_write_still_ends_right(spark, tmp_path, monkeypatch, name):
+def test_a_run_that_dies_after_each_write_still_ends_right(spark, tmp_path, monkeypatch, name):
     table, start, read, statement = STREAMS[name]
     data_dir = write_tables(tmp_path / "data", {table: awkward.tables()[table]}, files=2)
     write, stops = DataFrameWriter.parquet, []
@@ -83,7 +83,8 @@ def test_a_run_that_dies_after_every_single_write_still_ends_right(spark, tmp_pa
 
 
 def test_untimely_reports_are_set_aside_unchanged(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", {ACTIVITY_REPORTS: awkward.reports(Random(5))}, files=2)
+    rows = awkward.reports(Random(5))
+    data_dir = write_tables(tmp_path / "data", {ACTIVITY_REPORTS: rows}, files=2)
     reports = ACTIVITY_REPORTS.stream(spark, data_dir, maxFilesPerTrigger=1)
     feed.start_daily_city_totals(reports, f"{tmp_path}/out").awaitTermination()
     untimely = """SELECT * FROM activity_reports WHERE reported_at IS NULL

@@ -1,16 +1,19 @@
 """Checks on how far the once-per-user totals of the activity feed can be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.casts import coerce_int
+from tallyfold.functions.text import ASCII_SPACE
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import join_on_keys
 from tallyfold.operators.latest import latest_per_key
 from tallyfold.operators.skew import with_group_aggregates
-from tallyfold.plans.feed import CITY_USER, counted, current_counts, is_late
+from tallyfold.plans.feed import CITY_USER, city_totals, counted, current_counts, is_late
 from tallyfold.session import materialize
 
+_SECONDS_PER_DAY = 86_400
+
 
 def overcount_audit(reports: DataFrame) -> DataFrame:
     """Set each city's once-per-user total beside two sums that are easily mistaken for it.
@@ -72,6 +75,40 @@ def late_report_impact(reports: DataFrame) -> DataFrame:
     return join_on_keys(totals, late, ["city_id"], "left").fillna({"late_reports": 0})
 
 
+def report_delay_profile(reports: DataFrame) -> DataFrame:
+    """Reports per whole `days_late`, rounded up, and the share that so many days would let in.
+
+    It shows what an allowance for late reports costs. A report that seems to come from the future
+    is 0 days late, and one without a time is left out.
+    """
+    delay = (F.col("received_at") - F.col("reported_at")).cast("decimal(20, 6)")
+    days_late = F.greatest(F.ceil(delay / _SECONDS_PER_DAY).cast("int"), F.lit(0))
+    delays = (
+        reports.where(F.col("reported_at").isNotNull())
+        .groupBy(days_late.alias("days_late"))
+        .agg(F.count_distinct("report_id").alias("reports"))
+    )
+    # The window holds one row per number of days, not per report.
+    in_time = F.sum("reports").over(Window.orderBy("days_late"))
+    return delays.withColumn("share_in_time", in_time / F.sum("reports").over(Window.partitionBy()))
+
+
+def split_cities(reports: DataFrame) -> DataFrame:
+    """City ids that are another spelling of a `main_id`, and what they take from its total.
+
+    Ids compare exactly, so a device that pads an id or changes its case founds a city of its own.
+    The main id is the spelling with the most users, or the least of those that tie.
+    """
+    totals = materialize(city_totals(reports.where(F.col("city_id").isNotNull())))
+    spelt = totals.withColumn("plain_id", F.lower(F.trim("city_id", F.lit(ASCII_SPACE))))
+    main_id = F.min_by("city_id", F.struct(-F.col("users"), "city_id"))
+    return (
+        with_group_aggregates(spelt, ["plain_id"], main_id=main_id)
+        .where(F.col("city_id") != F.col("main_id"))
+        .select("city_id", "main_id", "users", "total")
+    )
+
+
 def users_in_several_cities(reports: DataFrame) -> DataFrame:
     """Users who count in several cities, and what they add to those they have left."""
     known = reports.where((F.col("user_id") != "") & (F.col("city_id") != ""))

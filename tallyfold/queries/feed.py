@@ -228,6 +228,34 @@ def late_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.late_report_impact(ACTIVITY_REPORTS.read(spark, data_dir))
 
 
+REPORT_DELAY_PROFILE_SQL = """
+SELECT *, sum(reports) OVER (ORDER BY days_late) / sum(reports) OVER () AS share_in_time
+FROM (SELECT greatest((epoch_us(received_at) - epoch_us(reported_at) + 86399999999)
+                      // 86400000000, 0)::INTEGER AS days_late,
+             count(DISTINCT report_id) AS reports
+      FROM activity_reports WHERE reported_at IS NOT NULL GROUP BY days_late)"""
+
+
+def report_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late reports arrive, for choosing how long to wait for them."""
+    return feed_audits.report_delay_profile(ACTIVITY_REPORTS.read(spark, data_dir))
+
+
+_PLAIN_CITY = sql.lower(r"regexp_replace(city_id, '^[\s\x0b]+|[\s\x0b]+$', '', 'g')")
+SPLIT_CITY_IDS_SQL = f"""
+SELECT city_id,
+       first(city_id) OVER (PARTITION BY {_PLAIN_CITY} ORDER BY users DESC, city_id) AS main_id,
+       users, total
+FROM (SELECT city_id, count(*) AS users, sum(cnt_value)::BIGINT AS total
+      FROM {sql.LAST_REPORTS} WHERE city_id IS NOT NULL GROUP BY city_id)
+QUALIFY city_id <> main_id"""
+
+
+def split_city_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City ids that differ from a larger city's only in case or padding, and split its total."""
+    return feed_audits.split_cities(ACTIVITY_REPORTS.read(spark, data_dir))
+
+
 USERS_IN_SEVERAL_CITIES_SQL = f"""
 SELECT user_id, list(city_id ORDER BY city_id) AS cities,
        any_value(city_id) FILTER (is_current) AS current_city,

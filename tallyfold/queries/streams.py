@@ -19,7 +19,7 @@ def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report of the feed exactly once, typed and marked if late."""
     folder = scratch_folder(spark, "ingested-reports")
     feed.start_report_ingest(ACTIVITY_REPORTS.stream(spark, data_dir), folder).awaitTermination()
-    return feed.read_ingested_reports(spark, folder).drop("received_month")
+    return feed.read_ingested_reports(spark, folder)
 
 
 STREAM_CITY_TOTALS_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.functions.casts import coerce_int
+from tallyfold.operators.joins import fits_broadcast
 from tallyfold.plans.feed import CITY_USER, counted, is_late
 from tallyfold.sources.batches import BatchTable
 from tallyfold.sources.folders import Folder
@@ -21,7 +22,7 @@ _COUNT_SCHEMA = (
 )
 _INGESTED_SCHEMA = (
     "report_id bigint, city_id string, school_id string, user_id string, cnt_value int, "
-    "reported_at timestamp_ntz, is_late boolean, received_month date"
+    "reported_at timestamp_ntz, is_late boolean"
 )
 
 
@@ -32,7 +33,7 @@ def start_report_ingest(
 
     The stored table itself says which reports are known, so no state grows in the executors and
     a repeated batch adds nothing. Copies share their `received_at`; a batch is therefore compared
-    only with the folders of its own months.
+    only with the stored reports of its own days.
     """
     table = Folder(reports.sparkSession, f"{folder}/reports")
     typed = reports.select(
@@ -43,12 +44,22 @@ def start_report_ingest(
         coerce_int("cnt").alias("cnt_value"),
         "reported_at",
         is_late().alias("is_late"),
-        F.trunc(F.col("received_at").cast("date"), "month").alias("received_month"),
-    )
+        F.col("received_at").cast("date").alias("received_day"),
+    ).withColumn("received_month", F.trunc("received_day", "month"))
+
+    def append(rows: DataFrame) -> None:
+        by_day = rows.sortWithinPartitions("received_month", "received_day")
+        by_day.write.mode("append").partitionBy("received_month").parquet(table.path)
 
     def take_in(rows: DataFrame, _batch: int) -> None:
-        new = _not_yet_stored(rows, table).hint("rebalance", "received_month")
-        new.write.mode("append").partitionBy("received_month").parquet(table.path)
+        rows = rows.distinct()
+        if not table.exists():
+            append(rows)
+            return
+        try:
+            append(_not_yet_stored(rows.persist(), table))
+        finally:
+            rows.unpersist()
 
     return start(typed.writeStream.foreachBatch(take_in), folder, interval)
 
@@ -58,7 +69,7 @@ def read_ingested_reports(spark: SparkSession, folder: str) -> DataFrame:
     table = Folder(spark, f"{folder}/reports")
     if not table.exists():
         return inline_table(spark, [], _INGESTED_SCHEMA)
-    return spark.read.schema(_INGESTED_SCHEMA).parquet(table.path)
+    return spark.read.schema(_INGESTED_SCHEMA).parquet(table.path).drop("received_month")
 
 
 def start_city_totals(
@@ -106,15 +117,17 @@ def untimely_reports(spark: SparkSession, folder: str) -> BatchTable:
 
 
 def _not_yet_stored(rows: DataFrame, table: Folder) -> DataFrame:
-    stored_months = set(table.names())
-    if stored_months:
-        months = rows.select("received_month").distinct().collect()
-        stored_months &= {f"received_month={month}" for (month,) in months}
-    if not stored_months:
-        return rows.distinct()
-    paths = [f"{table.path}/{name}" for name in stored_months]
-    known = rows.sparkSession.read.schema("report_id bigint").parquet(*paths)
-    return rows.distinct().join(known, "report_id", "left_anti")
+    days = [day for (day,) in rows.select("received_day").distinct().collect()]
+    months = {f"received_month={day.replace(day=1)}" for day in days}
+    paths = [f"{table.path}/{name}" for name in sorted(months) if table.has(name)]
+    if not paths:
+        return rows
+    stored = rows.sparkSession.read.schema("report_id bigint, received_day date").parquet(*paths)
+    known, arrived = stored.where(F.col("received_day").isin(days)), rows.select("report_id")
+    if fits_broadcast(arrived):
+        # Cut down to the ids that came again, the known ones are no larger than the batch.
+        known = F.broadcast(known.join(F.broadcast(arrived), "report_id", "left_semi"))
+    return rows.join(known, "report_id", "left_anti")
 
 
 def _is_timely() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.plans.people import DEFAULT_NAME_LENGTH, enrich
 from tallyfold.sources.tables import PEOPLE
-from tallyfold.streaming.triggers import start
+from tallyfold.streaming.triggers import pin_parameters, start
 
 
 def start_enrichment(
@@ -15,6 +15,7 @@ def start_enrichment(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the result of `enrich` to a table; Spark's file sink stores each row exactly once."""
+    pin_parameters(people.sparkSession, folder, threshold=threshold)
     writer = enrich(people, threshold).writeStream.format("parquet")
     return start(writer.option("path", f"{folder}/people"), folder, interval)
 

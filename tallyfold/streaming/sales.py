@@ -5,28 +5,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.functions.periods import DateRange
 from tallyfold.plans.growth import growth_columns, period_cents, typed_sales
+from tallyfold.sources.batches import BatchTable
 from tallyfold.streaming.totals import LatestTotals
-from tallyfold.streaming.triggers import start
+from tallyfold.streaming.triggers import pin_parameters, start
 
 
 def start_state_growth(
     sales: DataFrame, folder: str, period: DateRange, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep both sums per state, counting each sale once in its last booked version.
+    """Keep each state's growth over `period`, counting a sale once, in its last booked version.
 
-    A correction takes the earlier amount out of its state and period. The sums belong to
-    `period`, so another period needs another folder.
+    A correction takes the earlier amount out of its state and period.
     """
-    totals = _state_sums(sales.sparkSession, folder)
+    spark = sales.sparkSession
+    pin_parameters(spark, folder, start=period.start, end=period.end)
+    sums, growth = _state_sums(spark, folder), _state_growth(spark, folder)
+
+    def take_in(versions: DataFrame, batch: int) -> None:
+        sums.apply(versions, batch)
+        growth.replace(sums.read().select("state", *growth_columns("current", "previous")), batch)
+
     amounts = typed_sales(sales).withColumns(period_cents(period))
     needed = amounts.select("id", "booked_at", "state", "current", "previous")
-    return start(needed.writeStream.foreachBatch(totals.apply), folder, interval)
+    return start(needed.writeStream.foreachBatch(take_in), folder, interval)
 
 
 def read_state_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The sums and growth per state that `start_state_growth` keeps."""
-    sums = _state_sums(spark, folder).read()
-    return sums.select("state", *growth_columns("current", "previous"))
+    return _state_growth(spark, folder).read()
+
+
+def _state_growth(spark: SparkSession, folder: str) -> BatchTable:
+    schema = "state string, current_sum double, previous_sum double, growth_pct double"
+    return BatchTable(spark, f"{folder}/growth", schema)
 
 
 def _state_sums(spark: SparkSession, folder: str) -> LatestTotals:

@@ -1,9 +1,26 @@
 """How the library's streams are started."""
 
+import json
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyfold.sources.folders import Folder
+
+_PARAMETERS_NOTE = "_parameters.json"
+
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a query with its checkpoint under `folder`, once or every `interval`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+
+def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> None:
+    """Refuse to resume a stream with other parameters than its stored rows were made with."""
+    output = Folder(spark, folder)
+    given = json.dumps(parameters, sort_keys=True, default=str)
+    if not output.has("checkpoint"):
+        output.write_note(_PARAMETERS_NOTE, given)
+    elif (pinned := output.read_note(_PARAMETERS_NOTE)) != given:
+        raise ValueError(f"{folder} was started with {pinned} and cannot go on with {given}")

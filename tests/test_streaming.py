@@ -17,7 +17,7 @@ STREAMS = {
     "ingest": (
         ACTIVITY_REPORTS,
         feed.start_report_ingest,
-        lambda spark, folder: feed.read_ingested_reports(spark, folder).drop("received_month"),
+        feed.read_ingested_reports,
         expected.STREAM_REPORT_INGEST_SQL,
     ),
     "city totals": (
@@ -48,7 +48,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_result_is_right_after_each_unordered_arrival(spark, tmp_path, name):
+def test_result_is_right_after_each_unordered_arrival(spark, like_a_cluster, tmp_path, name):
     table, start, read, statement = STREAMS[name]
     data_dir, folder = f"{tmp_path}/data", f"{tmp_path}/out"
     rows = awkward.tables()[table]
@@ -90,3 +90,10 @@ def test_untimely_reports_are_set_aside_unchanged(spark, tmp_path):
     untimely = """SELECT * FROM activity_reports WHERE reported_at IS NULL
         OR epoch_us(received_at) - epoch_us(reported_at) NOT BETWEEN -86400e6 AND 7 * 86400e6"""
     assert_matches_sql(feed.untimely_reports(spark, f"{tmp_path}/out").read(), untimely, data_dir)
+
+
+def test_a_stream_cannot_be_resumed_with_another_period(spark, awkward_dir, tmp_path):
+    ledger = SALE_RECORDS.stream(spark, awkward_dir)
+    sales.start_state_growth(ledger, str(tmp_path), YEAR_2015).awaitTermination()
+    with pytest.raises(ValueError, match="cannot go on"):
+        sales.start_state_growth(ledger, str(tmp_path), YEAR_2015.year_earlier())

@@ -54,6 +54,16 @@ def write_once(
     return _read_back(df, folder)
 
 
+def append_to_table(df: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> None:
+    """Add files to a Parquet table that has no other writer.
+
+    All appends normally stage their files in the same place, so one would also publish whatever a
+    killed one left there. An attempt number of its own gives this write a separate place.
+    """
+    writer = df.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+    writer.mode("append").partitionBy(*partition_by).parquet(folder)
+
+
 def write_even_files(df: DataFrame, folder: str, files: int, *, replace: bool = False) -> DataFrame:
     """Deal the rows evenly into `files` files, and return them as read back with `file_no`."""
     writer = df.repartition(files).write.option("maxRecordsPerFile", 0)

@@ -9,6 +9,7 @@ from tallyfold.operators.joins import fits_broadcast
 from tallyfold.plans.feed import CITY_USER, counted, is_late
 from tallyfold.sources.batches import BatchTable
 from tallyfold.sources.folders import Folder
+from tallyfold.sources.outputs import append_to_table
 from tallyfold.sources.tables import ACTIVITY_REPORTS, inline_table
 from tallyfold.streaming.totals import LatestTotals
 from tallyfold.streaming.triggers import start
@@ -49,7 +50,7 @@ def start_report_ingest(
 
     def append(rows: DataFrame) -> None:
         by_day = rows.sortWithinPartitions("received_month", "received_day")
-        by_day.write.mode("append").partitionBy("received_month").parquet(table.path)
+        append_to_table(by_day, table.path, partition_by=["received_month"])
 
     def take_in(rows: DataFrame, _batch: int) -> None:
         rows = rows.distinct()

@@ -1,5 +1,6 @@
 """Streams give the batch result however rows are cut into batches, and wherever a run stops."""
 
+import shutil
 from random import Random
 
 import pytest
@@ -97,3 +98,15 @@ def test_a_stream_cannot_be_resumed_with_another_period(spark, awkward_dir, tmp_
     sales.start_state_growth(ledger, str(tmp_path), YEAR_2015).awaitTermination()
     with pytest.raises(ValueError, match="cannot go on"):
         sales.start_state_growth(ledger, str(tmp_path), YEAR_2015.year_earlier())
+
+
+def test_task_output_left_by_a_killed_run_is_not_stored_twice(spark, awkward_dir, tmp_path):
+    reports = ACTIVITY_REPORTS.stream(spark, awkward_dir)
+    feed.start_report_ingest(reports, f"{tmp_path}/other").awaitTermination()
+    # This is where Spark keeps the files of a finished task until its whole job has finished.
+    left_behind = tmp_path / "out/reports/_temporary/0/task_202001010000_0001_m_000000"
+    shutil.copytree(tmp_path / "other/reports", left_behind)
+
+    feed.start_report_ingest(reports, f"{tmp_path}/out").awaitTermination()
+    stored = feed.read_ingested_reports(spark, f"{tmp_path}/out")
+    assert_matches_sql(stored, expected.STREAM_REPORT_INGEST_SQL, awkward_dir)

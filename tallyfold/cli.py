@@ -31,7 +31,8 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder of activity text files"},
     "--output": {"required": True, "help": "folder to write to"},
     "--save": {"help": "store the result in this folder instead of showing its first rows"},
-    "--quarantine": {"help": "folder for rejected lines; without it, such a line fails the run"},
+    "--quarantine": {"help": "folder for rejected lines; a scratch folder by default"},
+    "--strict": {"action": "store_true", "help": "fail on a line with fewer than four fields"},
     "--replace": {"action": "store_true", "help": "overwrite output folders that exist"},
     "--baseline": {"type": int, "default": DEFAULT_BASELINE, "help": "value of the baseline rows"},
     "--files": {"type": int, "default": 2, "help": "number of files to write"},
@@ -44,7 +45,10 @@ _OPTIONS = {
         "help": "ISO timestamps, both exclusive",
     },
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "help": "take in a backlog in batches of about this size"},
 }
+_REPORT_OPTIONS = ("--input", "--baseline", "--quarantine", "--strict", "--replace")
+_STREAM_OPTIONS = ("--output", "--interval", "--batch-bytes")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
@@ -89,33 +93,41 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
         result.show(truncate=80)
 
 
+def _batch_limit(args: Arguments) -> dict[str, int]:
+    return {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+
+
 @_command("query", "name", "--data", "--save", "--replace")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query."""
     _deliver(QUERIES[args.name](spark, args.data), args)
 
 
-@_command("city-report", "--input", "--quarantine", "--baseline", "--save", "--replace")
+@_command("city-report", *_REPORT_OPTIONS, "--save")
 def _city_report(spark: SparkSession, args: Arguments) -> None:
     """Make the sorted city report from text files."""
     report = activity_files.city_report(
-        spark, args.input, args.quarantine, args.baseline, replace=args.replace
+        spark,
+        args.input,
+        args.baseline,
+        quarantine=args.quarantine,
+        strict=args.strict,
+        replace=args.replace,
     )
     _deliver(report, args)
 
 
-@_command(
-    "city-export", "--input", "--output", "--quarantine", "--baseline", "--files", "--replace"
-)
+@_command("city-export", *_REPORT_OPTIONS, "--output", "--files")
 def _city_export(spark: SparkSession, args: Arguments) -> None:
     """Export city totals and baselines from text files as text."""
     activity_files.export_city_totals(
         spark,
         args.input,
         args.output,
-        args.quarantine,
         args.baseline,
         files=args.files,
+        quarantine=args.quarantine,
+        strict=args.strict,
         replace=args.replace,
     )
 
@@ -147,8 +159,8 @@ def _people_and_sales(spark: SparkSession, args: Arguments) -> None:
 @_command("load-sales", "--data", "--output", "--replace")
 def _load_sales(spark: SparkSession, args: Arguments) -> None:
     """Store the ledger as a typed table with a folder per year."""
-    stored = loads.load_sales(spark, args.data, args.output, replace=args.replace)
-    loads.load_summary(*stored).orderBy("sale_year").show()
+    loads.load_sales(spark, args.data, args.output, replace=args.replace)
+    loads.load_summary(spark, args.output).orderBy("sale_year").show()
 
 
 @_command("upsert-counts", "--data", "--output")
@@ -163,52 +175,53 @@ def _upsert_sales(spark: SparkSession, args: Arguments) -> None:
     loads.upsert_sales(SALE_RECORDS.read(spark, args.data), args.output)
 
 
-@_command("load-city-totals", "--input", "--output", "--interval")
+@_command("load-city-totals", "--input", *_STREAM_OPTIONS)
 def _load_city_totals(spark: SparkSession, args: Arguments) -> None:
     """Bring stored city totals up to date with the text files not loaded yet."""
-    lines = stream_lines(spark, args.input)
+    lines = stream_lines(spark, args.input, **_batch_limit(args))
     file_streams.start_city_totals(lines, args.output, args.interval).awaitTermination()
 
 
-@_command("stream-city-report", "--input", "--output", "--baseline", "--interval")
+@_command("stream-city-report", "--input", "--baseline", *_STREAM_OPTIONS)
 def _stream_city_report(spark: SparkSession, args: Arguments) -> None:
     """Keep the city report current as text files arrive."""
-    lines = stream_lines(spark, args.input)
+    lines = stream_lines(spark, args.input, **_batch_limit(args))
     query = file_streams.start_city_report(lines, args.output, args.baseline, args.interval)
     query.awaitTermination()
 
 
-@_command("stream-reports", "--data", "--output", "--interval")
+@_command("stream-reports", "--data", *_STREAM_OPTIONS)
 def _stream_reports(spark: SparkSession, args: Arguments) -> None:
     """Store each report of the feed exactly once."""
-    reports = ACTIVITY_REPORTS.stream(spark, args.data)
+    reports = ACTIVITY_REPORTS.stream(spark, args.data, **_batch_limit(args))
     feed_streams.start_report_ingest(reports, args.output, args.interval).awaitTermination()
 
 
-@_command("stream-city-totals", "--data", "--output", "--interval")
+@_command("stream-city-totals", "--data", *_STREAM_OPTIONS)
 def _stream_city_totals(spark: SparkSession, args: Arguments) -> None:
     """Keep city totals current from the feed."""
-    reports = ACTIVITY_REPORTS.stream(spark, args.data)
+    reports = ACTIVITY_REPORTS.stream(spark, args.data, **_batch_limit(args))
     feed_streams.start_city_totals(reports, args.output, args.interval).awaitTermination()
 
 
-@_command("stream-daily-totals", "--data", "--output", "--interval")
+@_command("stream-daily-totals", "--data", *_STREAM_OPTIONS)
 def _stream_daily_totals(spark: SparkSession, args: Arguments) -> None:
     """Keep daily city totals current from the feed."""
-    reports = ACTIVITY_REPORTS.stream(spark, args.data)
+    reports = ACTIVITY_REPORTS.stream(spark, args.data, **_batch_limit(args))
     feed_streams.start_daily_city_totals(reports, args.output, args.interval).awaitTermination()
 
 
-@_command("stream-people", "--data", "--output", "--threshold", "--interval")
+@_command("stream-people", "--data", "--threshold", *_STREAM_OPTIONS)
 def _stream_people(spark: SparkSession, args: Arguments) -> None:
     """Enrich new registrations as they arrive."""
-    people = PEOPLE.stream(spark, args.data)
+    people = PEOPLE.stream(spark, args.data, **_batch_limit(args))
     query = people_streams.start_enrichment(people, args.output, args.threshold, args.interval)
     query.awaitTermination()
 
 
-@_command("stream-growth", "--data", "--output", "--range", "--interval")
+@_command("stream-growth", "--data", "--range", *_STREAM_OPTIONS)
 def _stream_growth(spark: SparkSession, args: Arguments) -> None:
     """Keep each state's growth current as sales and corrections arrive."""
-    sales, period = SALE_RECORDS.stream(spark, args.data), DateRange(*args.range)
+    sales = SALE_RECORDS.stream(spark, args.data, **_batch_limit(args))
+    period = DateRange(*args.range)
     sales_streams.start_state_growth(sales, args.output, period, args.interval).awaitTermination()

@@ -18,6 +18,11 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def sum_or_zero(value: ColumnLike) -> Column:
+    """Aggregate: the sum of `value`, and 0 instead of null when there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """`df.withColumn` for a costly value that is filtered on later.
 

@@ -6,7 +6,7 @@ from datetime import datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import ColumnLike, as_column
+from tallyfold.functions.columns import ColumnLike, as_column, sum_or_zero
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def percent_change(current: ColumnLike, previous: ColumnLike) -> Column:
 
 def sum_within(metric: ColumnLike, day: ColumnLike, period: DateRange) -> Column:
     """Aggregate: the sum of `metric` over rows dated inside `period`, 0 if there are none."""
-    return F.coalesce(F.sum(F.when(period.contains(day), as_column(metric))), F.lit(0))
+    return sum_or_zero(F.when(period.contains(day), as_column(metric)))
 
 
 def period_sums(metric: ColumnLike, day: ColumnLike, period: DateRange) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import aliased
+from tallyfold.functions.columns import aliased, sum_or_zero
 from tallyfold.functions.periods import wall_clock
 from tallyfold.session import materialize
 
@@ -85,7 +85,7 @@ def _fit(
         .withColumn("label", F.col("lapses") / F.col("users"))
         .sortWithinPartitions(*features)
     )
-    users, lapses = (total or 0 for total in cells.agg(F.sum("users"), F.sum("lapses")).first())
+    users, lapses = cells.agg(sum_or_zero("users"), sum_or_zero("lapses")).first()
     if lapses in (0, users):
         return math.log((lapses + 1) / (users - lapses + 1)), {}
     regression = GeneralizedLinearRegression(family="binomial", weightCol="users", regParam=_RIDGE)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyfold.functions.columns import aliased
+from tallyfold.functions.columns import aliased, sum_or_zero
 
 
 def latest_per_key(
@@ -45,7 +45,7 @@ def sum_latest_per_key(
     return (
         latest_per_key(needed, [*group_by, key], order_by)
         .groupBy(*group_by)
-        .agg(F.count("*").alias("keys"), F.coalesce(F.sum(value), F.lit(0)).alias("total"))
+        .agg(F.count("*").alias("keys"), sum_or_zero(value).alias("total"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.columns import sum_or_zero
 from tallyfold.functions.hashing import bucket_of, string_hash
 from tallyfold.session import materialize
 
@@ -40,10 +41,7 @@ def partition_profile(
     return (
         found.unionByName(expected, allowMissingColumns=True)
         .groupBy("partition_no")
-        .agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-            F.count("rows").alias("key_count"),
-        )
+        .agg(sum_or_zero("rows").alias("row_count"), F.count("rows").alias("key_count"))
         .select(F.lit(partitions).alias("partition_count"), "*")
     )
 
@@ -65,7 +63,7 @@ def split_oversized_buckets(df: DataFrame, key: str, max_percent: float = 1) ->
         .agg(F.sum("count").alias("row_count"))
         .withColumn("hash_count", F.lit(1))
     )
-    all_rows = hashes.agg(F.sum("row_count")).first()[0] or 0
+    all_rows = hashes.agg(sum_or_zero("row_count")).first()[0]
 
     def splits(rows: Column, hash_count: Column) -> Column:
         return (rows * 100 > all_rows * max_percent) & (hash_count > 1)

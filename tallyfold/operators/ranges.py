@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.columns import sum_or_zero
 from tallyfold.sources.tables import inline_table
 
 # A name, and the least and greatest integer of the band; None leaves that side open.
@@ -26,7 +27,7 @@ def sum_over_ranges(
         ranges.withColumn("_year", F.explode_outer(years))
         .join(daily, inside, "left")
         .groupBy(*ranges.columns)
-        .agg(F.coalesce(F.sum(amount), F.lit(0)).alias("total"))
+        .agg(sum_or_zero(amount).alias("total"))
     )
 
 
@@ -51,5 +52,5 @@ def count_in_bands(df: DataFrame, value: str, bands: Sequence[Band], schema: str
         table.withColumn("_stretch", F.explode_outer(covered))
         .join(counts, "_stretch", "left")
         .groupBy(*table.columns)
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
+        .agg(sum_or_zero("count").alias("count"))
     )

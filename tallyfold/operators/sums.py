@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.columns import sum_or_zero
 from tallyfold.functions.hashing import DEFAULT_SALTS, salt_of
 
 DEFAULT_BASELINE = 70
@@ -12,7 +13,7 @@ DEFAULT_BASELINE = 70
 
 def keyed_sum(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add `value` over all rows of each key as `total`; nulls add 0."""
-    return df.groupBy(*keys).agg(F.coalesce(F.sum(value), F.lit(0)).alias("total"))
+    return df.groupBy(*keys).agg(sum_or_zero(value).alias("total"))
 
 
 def salted_sum(

@@ -5,6 +5,8 @@ in a city replaces the earlier one, whatever the school. Later means in a file w
 or further down in the same file. Lines with fewer than four fields are rejected.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,18 @@ from tallyfold.functions.text import render_pair
 from tallyfold.operators.latest import sum_latest_per_key
 from tallyfold.operators.ordering import sort_by_composite_key
 from tallyfold.operators.sums import DEFAULT_BASELINE, emit_baseline_rows
-from tallyfold.session import materialize
+from tallyfold.session import materialize, scratch_folder
 from tallyfold.sources import text
 from tallyfold.sources.outputs import fingerprint, write_once, write_table
 
 FIELDS = ("city_id", "school_id", "user_id", "cnt")
 
+_INGESTED_SCHEMA = (
+    "file_name string, line_pos bigint, city_id string, school_id string, user_id string, "
+    "cnt int, line string, outcome string"
+)
+_log = logging.getLogger(__name__)
+
 
 def parse_activity(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     """Add the four fields to each line, with `cnt` as an integer or null. See `parse_tsv`."""
@@ -26,14 +34,19 @@ def parse_activity(lines: DataFrame, *, strict: bool = False) -> DataFrame:
 
 
 def city_totals(
-    spark: SparkSession, folder: str, quarantine: str | None, *, replace: bool = False
+    spark: SparkSession,
+    folder: str,
+    *,
+    quarantine: str | None = None,
+    strict: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Each city's `cnt`, with every user counted once.
 
-    Rejected lines are written to the table `quarantine`. Without one the run is strict, and the
-    first rejected line fails it.
+    Rejected lines are written to the table `quarantine`, by default in a scratch folder that is
+    logged. In `strict` mode the first rejected line fails the job instead.
     """
-    records = parse_activity(text.read_lines(spark, folder), strict=quarantine is None)
+    records = parse_activity(text.read_lines(spark, folder), strict=strict)
     # A rejected line passes through the aggregation as a group of its own, so that totals and
     # quarantine both come from one scan of the files.
     rejected = F.when(F.col("is_short"), F.struct(*text.LINE_ORDER, "line"))
@@ -41,22 +54,25 @@ def city_totals(
     groups = materialize(
         sum_latest_per_key(marked, ["city_id", "rejected"], "user_id", "cnt", text.LINE_ORDER)
     )
-    if quarantine is not None:
+    if not strict:
+        quarantine = quarantine or scratch_folder(spark, "rejected-lines")
         lines = groups.where(F.col("rejected").isNotNull()).select("rejected.*")
         write_table(lines.select("file_name", "line"), quarantine, replace=replace)
+        _log.info("rejected lines are in %s", quarantine)
     return groups.where(F.col("rejected").isNull()).select("city_id", F.col("total").alias("cnt"))
 
 
 def city_report(
     spark: SparkSession,
     folder: str,
-    quarantine: str | None,
     baseline: int = DEFAULT_BASELINE,
     *,
+    quarantine: str | None = None,
+    strict: bool = False,
     replace: bool = False,
 ) -> DataFrame:
     """`city_totals` with a baseline row per city, in report order and numbered as `sort_pos`."""
-    totals = city_totals(spark, folder, quarantine, replace=replace)
+    totals = city_totals(spark, folder, quarantine=quarantine, strict=strict, replace=replace)
     return sort_by_composite_key(emit_baseline_rows(totals, "cnt", baseline), "city_id", "cnt")
 
 
@@ -64,38 +80,45 @@ def export_city_totals(
     spark: SparkSession,
     folder: str,
     target: str,
-    quarantine: str | None,
     baseline: int = DEFAULT_BASELINE,
     *,
     files: int = 2,
+    quarantine: str | None = None,
+    strict: bool = False,
     replace: bool = False,
 ) -> DataFrame:
-    """Write totals and baselines as `(city,cnt)` lines into even files, and read the lines back."""
-    totals = city_totals(spark, folder, quarantine, replace=replace)
+    """Write `city_totals` and baselines as `(city,cnt)` lines in even files, and read them back."""
+    totals = city_totals(spark, folder, quarantine=quarantine, strict=strict, replace=replace)
     rows = emit_baseline_rows(totals, "cnt", baseline).repartition(files)
     text.write_lines(rows, render_pair("city_id", "cnt"), target, replace=replace)
     return spark.read.text(target).toDF("line")
 
 
-def ingest(
-    spark: SparkSession, folder: str, target: str, *, replace: bool = False
-) -> tuple[DataFrame, DataFrame]:
+def ingest(spark: SparkSession, folder: str, target: str, *, replace: bool = False) -> None:
     """Store the files as typed records and quarantined lines, each with its file and position.
 
     One write fills `outcome=accepted` and `outcome=rejected` under `target`, so the two always
-    belong to the same run. Both are returned as read back.
+    belong to the same run. A second run on the same files leaves them as they are.
     """
-    is_short = F.col("is_short")
-    with text.fixed_splits(spark):
-        records = parse_activity(text.with_line_positions(text.read_lines(spark, folder))).select(
+
+    def records() -> DataFrame:
+        is_short = F.col("is_short")
+        return parse_activity(text.with_line_positions(text.read_lines(spark, folder))).select(
             "file_name",
             "line_pos",
             *FIELDS,
             F.when(is_short, F.col("line")).alias("line"),
             F.when(is_short, "rejected").otherwise("accepted").alias("outcome"),
         )
-        made_from = {"files": fingerprint(spark, folder)}
-        stored = write_once(records, target, made_from, partition_by=["outcome"], replace=replace)
+
+    made_from = {"files": fingerprint(spark, folder)}
+    with text.fixed_splits(spark):
+        write_once(spark, records, target, made_from, partition_by=["outcome"], replace=replace)
+
+
+def read_ingested(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted records and the rejected lines that `ingest` has stored."""
+    stored = spark.read.schema(_INGESTED_SCHEMA).parquet(target)
     accepted = stored.where(F.col("outcome") == "accepted").select("file_name", "line_pos", *FIELDS)
     rejected = stored.where(F.col("outcome") == "rejected").select("file_name", "line_pos", "line")
     return accepted, rejected

@@ -131,6 +131,7 @@ def export_bucketed_counts(
     )
     order = ["bucket", "city_hash", F.desc("last_count"), *CITY_USER]
     numbered = number_rows(counts, order, "position")
+    # One row per bucket, whatever the size of the feed.
     bucket_starts = numbered.groupBy("bucket").agg(F.min("position").alias("start"))
     bucket_pos = (F.col("position") - F.col("start") + 1).alias("bucket_pos")
     export = (

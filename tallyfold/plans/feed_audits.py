@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.casts import coerce_int
+from tallyfold.functions.columns import sum_or_zero
 from tallyfold.functions.text import ASCII_SPACE
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import join_on_keys
@@ -31,8 +32,8 @@ def overcount_audit(reports: DataFrame) -> DataFrame:
     )
     by_user = per_user.groupBy("city_id").agg(
         F.sum("rows").alias("row_count"),
-        F.coalesce(F.sum("all_counts"), F.lit(0)).alias("plain_sum"),
-        F.coalesce(F.sum(count), F.lit(0)).alias("latest_sum"),
+        sum_or_zero("all_counts").alias("plain_sum"),
+        sum_or_zero(count).alias("latest_sum"),
         F.count_if(count.isNull() & F.col("all_counts").isNotNull()).alias("erased_users"),
     )
     by_report = reports.groupBy("city_id").agg(F.count_distinct("report_id").alias("report_count"))

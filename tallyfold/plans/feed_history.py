@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.columns import sum_or_zero
 from tallyfold.functions.periods import DateRange, percent_change
 from tallyfold.operators.latest import group_for_sorting, latest_per_key
 from tallyfold.operators.runs import value_runs
@@ -27,7 +28,7 @@ def daily_city_totals(reports: DataFrame) -> DataFrame:
         .groupBy("city_id", "received_day")
         .agg(
             F.count_if(F.col("replaced").isNull()).alias("new_users"),
-            (F.sum("cnt_value") - F.coalesce(F.sum("replaced"), F.lit(0))).alias("total_change"),
+            (F.sum("cnt_value") - sum_or_zero("replaced")).alias("total_change"),
         )
     )
     city_days = Window.partitionBy("city_id").orderBy("received_day")
@@ -54,9 +55,6 @@ def activity_year_on_year(reports: DataFrame, period: DateRange) -> DataFrame:
         report = F.struct("reported_at", "report_id", "cnt_value")
         return F.max(F.when(within.contains("reported_at"), report))["cnt_value"]
 
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
     earlier = period.year_earlier()
     # Reports outside both periods only keep their city listed, so they can all be one user.
     matters = period.contains("reported_at") | earlier.contains("reported_at")
@@ -67,6 +65,6 @@ def activity_year_on_year(reports: DataFrame, period: DateRange) -> DataFrame:
         group_for_sorting(counts, CITY_USER)
         .agg(last_count(period).alias("current"), last_count(earlier).alias("previous"))
         .groupBy("city_id")
-        .agg(total("current").alias("current_sum"), total("previous").alias("previous_sum"))
+        .agg(*(sum_or_zero(side).alias(f"{side}_sum") for side in ("current", "previous")))
         .withColumn("growth_pct", percent_change("current_sum", "previous_sum"))
     )

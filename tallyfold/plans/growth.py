@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.casts import coerce_date, from_cents, to_cents
-from tallyfold.functions.columns import ColumnLike, aliased, with_column_once
+from tallyfold.functions.columns import ColumnLike, aliased, sum_or_zero, with_column_once
 from tallyfold.functions.periods import (
     DateRange,
     percent_change,
@@ -97,16 +97,16 @@ def growth_by_range(sales: DataFrame, ranges: DataFrame) -> DataFrame:
         }
     )
 
-    def where(side: Column, column: str) -> Column:
+    def of_side(side: Column, column: str) -> Column:
         return F.max(F.when(side, F.col(column)))
 
     return (
         sum_over_ranges(daily, "sale_day", "cents", both_years, "start_at", "end_at")
         .groupBy("range_id")
         .agg(
-            where(is_previous, "start_at").alias("previous_start"),
-            where(is_previous, "end_at").alias("previous_end"),
-            *growth_columns(where(~is_previous, "total"), where(is_previous, "total")),
+            of_side(is_previous, "start_at").alias("previous_start"),
+            of_side(is_previous, "end_at").alias("previous_end"),
+            *growth_columns(of_side(~is_previous, "total"), of_side(is_previous, "total")),
         )
     )
 
@@ -152,7 +152,8 @@ def year_to_date_growth(sales: DataFrame, year: int) -> DataFrame:
 
 def growth_leaders(sales: DataFrame, period: DateRange, limit: int = 5) -> DataFrame:
     """The companies in each state whose sales rose by the greatest amount."""
-    companies = _company_sums(sales, period).fillna(0, ["current", "previous"])
+    nearby = _naming_years(sales, period.start.year - 1, period.end.year)
+    companies = _company_sums(nearby, period).fillna(0, ["current", "previous"])
     rise = F.col("current") - F.col("previous")
     order = [rise.desc(), F.asc_nulls_last("name")]
     leaders = top_per_group(companies.where(rise > 0), ["state"], order, limit)
@@ -169,7 +170,7 @@ def growth_bridge(sales: DataFrame, period: DateRange) -> DataFrame:
         "kept_change": current - previous,
         "current_sum": current,
     }
-    totals = {name: from_cents(_total(cents)) for name, cents in parts.items()}
+    totals = {name: from_cents(sum_or_zero(cents)) for name, cents in parts.items()}
     return _company_sums(sales, period).groupBy("state").agg(*aliased(totals))
 
 
@@ -196,7 +197,7 @@ def restated_growth(sales: DataFrame, period: DateRange, closed_at: datetime) ->
     return (
         counting.unionByName(listed, allowMissingColumns=True)
         .groupBy("state", "basis")
-        .agg(*growth_columns(_total("current"), _total("previous")))
+        .agg(*growth_columns(sum_or_zero("current"), sum_or_zero("previous")))
     )
 
 
@@ -215,10 +216,6 @@ def sampled_growth(
     )
 
 
-def _total(cents: ColumnLike) -> Column:
-    return F.coalesce(F.sum(cents), F.lit(0))
-
-
 def _company_sums(sales: DataFrame, period: DateRange) -> DataFrame:
     """`current` and `previous` cents per state and company; null where it has no rows."""
     sums = {name: F.sum(cents) for name, cents in period_cents(period).items()}

@@ -15,30 +15,36 @@ from tallyfold.sources.outputs import fingerprint, write_once
 from tallyfold.sources.tables import SALE_RECORDS
 
 
-def load_sales(
-    spark: SparkSession, data_dir: str, target: str, *, replace: bool = False
-) -> tuple[DataFrame, DataFrame]:
+def load_sales(spark: SparkSession, data_dir: str, target: str, *, replace: bool = False) -> None:
     """Store the ledger with typed dates in a folder per year, and quarantine undated rows.
 
     One write fills `outcome=dated` and `outcome=undated` under `target`, so the two always belong
-    to the same run. Both are returned as read back.
+    to the same run. A second run on the same ledger leaves them as they are.
     """
+
+    def rows() -> DataFrame:
+        typed = SALE_RECORDS.read(spark, data_dir).withColumn("sale_day", coerce_date("sale_date"))
+        outcome = F.when(F.col("sale_day").isNull(), "undated").otherwise("dated")
+        return typed.withColumns({"outcome": outcome, "sale_year": F.year("sale_day")})
+
     SALE_RECORDS.check(spark, data_dir)
-    ledger = SALE_RECORDS.read(spark, data_dir)
-    outcome = F.when(F.col("sale_day").isNull(), "undated").otherwise("dated")
-    rows = ledger.withColumn("sale_day", coerce_date("sale_date")).withColumns(
-        {"outcome": outcome, "sale_year": F.year("sale_day")}
-    )
     made_from = {"ledger": fingerprint(spark, SALE_RECORDS.path(data_dir))}
-    stored = write_once(
-        rows, target, made_from, partition_by=["outcome", "sale_year"], replace=replace
-    )
+    folders = ["outcome", "sale_year"]
+    write_once(spark, rows, target, made_from, partition_by=folders, replace=replace)
+
+
+def read_loaded_sales(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The dated and the undated rows that `load_sales` has stored."""
+    schema = f"{SALE_RECORDS.schema}, sale_day date, outcome string, sale_year int"
+    stored = spark.read.schema(schema).parquet(target)
     dated = stored.where(F.col("outcome") == "dated").drop("outcome")
-    return dated, stored.where(F.col("outcome") == "undated").select(*ledger.columns)
+    undated = stored.where(F.col("outcome") == "undated").drop("outcome", "sale_day", "sale_year")
+    return dated, undated
 
 
-def load_summary(dated: DataFrame, undated: DataFrame) -> DataFrame:
-    """Control totals of `load_sales` per year of sale; the quarantine has a null year."""
+def load_summary(spark: SparkSession, target: str) -> DataFrame:
+    """Control totals per year of what `load_sales` has stored; the quarantine has a null year."""
+    dated, undated = read_loaded_sales(spark, target)
     return (
         dated.unionByName(undated, allowMissingColumns=True)
         .groupBy("sale_year")

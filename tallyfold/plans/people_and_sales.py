@@ -40,22 +40,21 @@ def run(
     from_people = {"people": files[PEOPLE], "threshold": threshold}
     from_sales = {"sales": files[SALE_RECORDS], "start": period.start, "end": period.end}
     condition = f"longer_than(name, {threshold:d})"
-    results = {
-        "people_enrichment": (enrich(people, threshold), from_people),
-        "people_long_names_sql": (long_names(people, threshold), from_people),
-        "people_filter_expression": (filter_by_text(people, condition), from_people),
-        "sales_year_on_year": (total_growth(sales, period), from_sales),
-    }
-
-    sizes = []
-    for name, (result, made_from) in results.items():
-        stored = write_once(result, f"{target}/{name}", made_from, replace=replace)
-        _log.info("output %s: %s", name, stored.schema.simpleString())
-        sizes.append(
-            stored.agg(
-                F.lit(name).alias("output_name"),
-                F.count("*").alias("row_count"),
-                F.lit(len(stored.columns)).alias("column_count"),
-            )
+
+    def store(name: str, result: DataFrame, made_from: dict[str, object]) -> DataFrame:
+        write_once(spark, lambda: result, f"{target}/{name}", made_from, replace=replace)
+        stored = spark.read.parquet(f"{target}/{name}")
+        _log.info("output %s: %s", name, ", ".join(map(" ".join, stored.dtypes)))
+        return stored.agg(
+            F.lit(name).alias("output_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(stored.columns)).alias("column_count"),
         )
+
+    sizes = [
+        store("people_enrichment", enrich(people, threshold), from_people),
+        store("people_long_names_sql", long_names(people, threshold), from_people),
+        store("people_filter_expression", filter_by_text(people, condition), from_people),
+        store("sales_year_on_year", total_growth(sales, period), from_sales),
+    ]
     return reduce(DataFrame.union, sizes)

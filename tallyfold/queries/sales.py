@@ -219,7 +219,9 @@ FROM {sql.SALES} GROUP BY sale_year"""
 
 def sales_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per year after the ledger has been stored as a typed table."""
-    return loads.load_summary(*loads.load_sales(spark, data_dir, scratch_folder(spark, "sales")))
+    folder = scratch_folder(spark, "sales")
+    loads.load_sales(spark, data_dir, folder)
+    return loads.load_summary(spark, folder)
 
 
 SALES_CORRECTIONS_UPSERT_SQL = """

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,33 +25,34 @@ def write_table(
 
 
 def write_once(
-    df: DataFrame,
+    spark: SparkSession,
+    build: Callable[[], DataFrame],
     folder: str,
     made_from: Mapping[str, object],
     *,
     partition_by: Sequence[str] = (),
     replace: bool = False,
-) -> DataFrame:
-    """Like `write_table`, for a job that may be stopped and started again.
+) -> None:
+    """Write the table that `build` returns, for a job that may be stopped and started again.
 
     `made_from` describes the job's inputs and parameters and is stored with the table. A table
-    with the same description is already done and is left alone. A new table is written under a
+    with the same description is already done, and is neither built nor touched. Any other existing
+    folder is an error, unless the caller asks to `replace` it. A new table is written under a
     hidden name and then moved into place, so readers never meet half of it.
     """
-    target = Folder(df.sparkSession, folder)
+    target = Folder(spark, folder)
     origin = json.dumps(made_from, sort_keys=True, default=str)
     if not target.exists():
         parent, separator, name = target.path.rpartition("/")
-        draft = Folder(df.sparkSession, f"{parent}{separator}.{name}-{uuid.uuid4().hex}")
-        df.write.partitionBy(*partition_by).parquet(draft.path)
+        draft = Folder(spark, f"{parent}{separator}.{name}-{uuid.uuid4().hex}")
+        build().write.partitionBy(*partition_by).parquet(draft.path)
         draft.write_note(_ORIGIN_NOTE, origin)
         draft.move_to(target)
     elif not (target.has(_ORIGIN_NOTE) and target.read_note(_ORIGIN_NOTE) == origin):
         if not replace:
             raise FileExistsError(f"{folder} was not made from these inputs and parameters")
-        write_table(df, folder, partition_by=partition_by, replace=True)
+        write_table(build(), folder, partition_by=partition_by, replace=True)
         target.write_note(_ORIGIN_NOTE, origin)
-    return _read_back(df, folder)
 
 
 def append_to_table(df: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> None:

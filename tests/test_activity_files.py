@@ -67,13 +67,13 @@ def inbox(tmp_path):
 
 
 def test_report_of_a_small_file(spark, tmp_path):
-    report = activity_files.city_report(spark, write_text_files(tmp_path, {"a": SMALL}), None)
+    report = activity_files.city_report(spark, write_text_files(tmp_path, {"a": SMALL}))
     rows = [("c1", 70), ("c1", 23), ("c2", 100), ("c2", 70), ("c3", 70), ("c3", 70)]
     assert in_order(report) == [(place, *row) for place, row in enumerate(rows, 1)]
 
 
 def test_report_over_many_splits(spark, like_a_cluster, inbox, tmp_path):
-    report = activity_files.city_report(spark, inbox, f"{tmp_path}/rejected", baseline=-1)
+    report = activity_files.city_report(spark, inbox, -1, quarantine=f"{tmp_path}/rejected")
     assert in_order(report) == [(n, *row) for n, row in enumerate(report_by_hand(FILES, -1), 1)]
     assert bag(spark.read.parquet(f"{tmp_path}/rejected")) == rejected_by_hand(FILES)
 
@@ -81,20 +81,21 @@ def test_report_over_many_splits(spark, like_a_cluster, inbox, tmp_path):
 def test_compressed_files_and_other_line_ends(spark, tmp_path):
     (tmp_path / "a.tsv").write_bytes(b"c\ts\tu\t1\r\nc\ts\tv\t2")
     (tmp_path / "b.tsv.gz").write_bytes(gzip.compress(b"c\ts\tu\t30\nc\ts\tu\t40\n"))
-    assert in_order(activity_files.city_totals(spark, str(tmp_path), None)) == [("c", 42)]
+    assert in_order(activity_files.city_totals(spark, str(tmp_path), strict=True)) == [("c", 42)]
 
 
 @pytest.mark.parametrize("line", ["", "a\tb", "c1\ts1\tu2\t"])
 def test_strict_run_fails_on_a_short_line(spark, tmp_path, line):
     folder = write_text_files(tmp_path, {"a": [*SMALL, line]})
     with pytest.raises(Exception, match="fewer than 4 fields"):
-        activity_files.city_report(spark, folder, None)
+        activity_files.city_report(spark, folder, strict=True)
 
 
 def test_export_is_even_and_replaces_only_on_request(spark, inbox, tmp_path):
     def export(**options):
-        folders = (inbox, f"{tmp_path}/out", f"{tmp_path}/rejected")
-        return activity_files.export_city_totals(spark, *folders, **options)
+        return activity_files.export_city_totals(
+            spark, inbox, f"{tmp_path}/out", quarantine=f"{tmp_path}/rejected", **options
+        )
 
     expected = bag((f"({city},{count})",) for city, count in report_by_hand(FILES))
     assert bag(export(files=5)) == expected
@@ -108,7 +109,8 @@ def test_export_is_even_and_replaces_only_on_request(spark, inbox, tmp_path):
 def test_ingest_keeps_every_line_with_its_place(spark, like_a_cluster, inbox, tmp_path):
     expected = [bag(rows) for rows in read_by_hand(FILES)]
     for _ in range(2):
-        stored = activity_files.ingest(spark, inbox, f"{tmp_path}/out")
+        activity_files.ingest(spark, inbox, f"{tmp_path}/out")
+        stored = activity_files.read_ingested(spark, f"{tmp_path}/out")
         assert [bag(table) for table in stored] == expected
 
 
@@ -117,7 +119,8 @@ def test_ingest_notices_changed_input(spark, inbox, tmp_path):
     write_text_files(tmp_path / "inbox", {"z": SMALL})
     with pytest.raises(FileExistsError):
         activity_files.ingest(spark, inbox, f"{tmp_path}/out")
-    accepted, _ = activity_files.ingest(spark, inbox, f"{tmp_path}/out", replace=True)
+    activity_files.ingest(spark, inbox, f"{tmp_path}/out", replace=True)
+    accepted, _ = activity_files.read_ingested(spark, f"{tmp_path}/out")
     assert bag(accepted) == bag(read_by_hand(FILES | {"z": SMALL})[0])
 
 

@@ -64,3 +64,8 @@ def test_commands_on_text_files(spark, inbox, tmp_path, command):
 def test_commands_on_tables(spark, awkward_dir, tmp_path, command):
     assert main([*command, "--data", awkward_dir, "--output", f"{tmp_path}/out"]) == 0
     assert list((tmp_path / "out").rglob("part-*"))
+
+
+def test_a_backlog_can_be_taken_in_small_batches(spark, awkward_dir, tmp_path):
+    main(["stream-people", "--data", awkward_dir, "--output", str(tmp_path), "--batch-bytes", "1"])
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3

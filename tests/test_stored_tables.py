@@ -96,7 +96,8 @@ def test_sales_do_not_depend_on_batch_order_or_repeats(spark, awkward_dir, tmp_p
 
 def test_sales_load_keeps_every_row_and_is_done_once(spark, awkward_dir, tmp_path):
     target = tmp_path / "sales"
-    dated, undated = loads.load_sales(spark, awkward_dir, str(target))
+    loads.load_sales(spark, awkward_dir, str(target))
+    dated, undated = loads.read_loaded_sales(spark, str(target))
     ledger = f"(SELECT * EXCLUDE (amount, rebate) FROM {sql.SALES})"
     with_year = f"SELECT *, year(sale_day) AS sale_year FROM {ledger} WHERE sale_day IS NOT NULL"
     assert_matches_sql(dated, with_year, awkward_dir)

@@ -33,7 +33,7 @@ _OPTIONS = {
     "--save": {"help": "store the result in this folder instead of showing its first rows"},
     "--quarantine": {"help": "folder for rejected lines; a scratch folder by default"},
     "--strict": {"action": "store_true", "help": "fail on a line with fewer than four fields"},
-    "--replace": {"action": "store_true", "help": "overwrite output folders that exist"},
+    "--replace": {"action": "store_true", "help": "set existing output aside instead of failing"},
     "--baseline": {"type": int, "default": DEFAULT_BASELINE, "help": "value of the baseline rows"},
     "--files": {"type": int, "default": 2, "help": "number of files to write"},
     "--threshold": {"type": int, "default": DEFAULT_NAME_LENGTH, "help": "name length to exceed"},

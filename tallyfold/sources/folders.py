@@ -1,5 +1,7 @@
 """Folder operations that Spark's Python API lacks, on whichever file system a path names."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,11 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def hidden_sibling(self, purpose: str) -> "Folder":
+        """An unused path beside this one, with a name that Spark's readers skip."""
+        parent, separator, name = self.path.rpartition("/")
+        return Folder(self.spark, f"{parent}{separator}.{name}-{purpose}-{uuid.uuid4().hex}")
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

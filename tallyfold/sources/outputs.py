@@ -1,8 +1,10 @@
-"""Parquet outputs of batch jobs. Nothing that exists is replaced unless the caller asks."""
+"""Outputs of batch jobs: they appear whole or not at all, and never destroy what was there."""
 
 import json
+import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +12,34 @@ from pyspark.sql import functions as F
 from tallyfold.sources.folders import Folder
 
 _ORIGIN_NOTE = "_made_from.json"
+_log = logging.getLogger(__name__)
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str, *, replace: bool = False) -> Iterator[Folder]:
+    """Yield a hidden draft folder to fill, which becomes `folder` if the block succeeds.
+
+    An existing `folder` is an error, unless the caller asks to `replace` it. It then stays in use
+    until the draft is complete, and is kept afterwards under a hidden name beside the new one.
+    """
+    target = Folder(spark, folder)
+    if target.exists() and not replace:
+        raise FileExistsError(f"{folder} already exists; choose another or ask to replace it")
+    draft = target.hidden_sibling("draft")
+    yield draft
+    if replace and target.exists():
+        earlier = target.hidden_sibling("replaced")
+        target.move_to(earlier)
+        _log.info("what %s held before is now in %s", folder, earlier.path)
+    draft.move_to(target)
 
 
 def write_table(
     df: DataFrame, folder: str, *, partition_by: Sequence[str] = (), replace: bool = False
 ) -> DataFrame:
-    """Write a Parquet table and return it as read back.
-
-    An existing folder is an error, unless the caller asks to `replace` it and all its files.
-    """
-    writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.mode("overwrite" if replace else "errorifexists").parquet(folder)
+    """Publish a Parquet table and return it as read back."""
+    with publishing(df.sparkSession, folder, replace=replace) as draft:
+        df.write.partitionBy(*partition_by).parquet(draft.path)
     return _read_back(df, folder)
 
 
@@ -33,26 +52,26 @@ def write_once(
     partition_by: Sequence[str] = (),
     replace: bool = False,
 ) -> None:
-    """Write the table that `build` returns, for a job that may be stopped and started again.
+    """Publish the table that `build` returns, for a job that may be stopped and started again.
 
     `made_from` describes the job's inputs and parameters and is stored with the table. A table
-    with the same description is already done, and is neither built nor touched. Any other existing
-    folder is an error, unless the caller asks to `replace` it. A new table is written under a
-    hidden name and then moved into place, so readers never meet half of it.
+    with the same description is already done, and is neither built nor touched.
     """
     target = Folder(spark, folder)
     origin = json.dumps(made_from, sort_keys=True, default=str)
-    if not target.exists():
-        parent, separator, name = target.path.rpartition("/")
-        draft = Folder(spark, f"{parent}{separator}.{name}-{uuid.uuid4().hex}")
+    if target.has(_ORIGIN_NOTE) and target.read_note(_ORIGIN_NOTE) == origin:
+        return
+    with publishing(spark, folder, replace=replace) as draft:
         build().write.partitionBy(*partition_by).parquet(draft.path)
         draft.write_note(_ORIGIN_NOTE, origin)
-        draft.move_to(target)
-    elif not (target.has(_ORIGIN_NOTE) and target.read_note(_ORIGIN_NOTE) == origin):
-        if not replace:
-            raise FileExistsError(f"{folder} was not made from these inputs and parameters")
-        write_table(build(), folder, partition_by=partition_by, replace=True)
-        target.write_note(_ORIGIN_NOTE, origin)
+
+
+def write_even_files(df: DataFrame, folder: str, files: int, *, replace: bool = False) -> DataFrame:
+    """Publish the rows dealt evenly into `files` files, and read them back with `file_no`."""
+    with publishing(df.sparkSession, folder, replace=replace) as draft:
+        df.repartition(files).write.option("maxRecordsPerFile", 0).parquet(draft.path)
+    part_number = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2))
+    return _read_back(df, folder).withColumn("file_no", part_number.cast("int"))
 
 
 def append_to_table(df: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> None:
@@ -65,14 +84,6 @@ def append_to_table(df: DataFrame, folder: str, *, partition_by: Sequence[str] =
     writer.mode("append").partitionBy(*partition_by).parquet(folder)
 
 
-def write_even_files(df: DataFrame, folder: str, files: int, *, replace: bool = False) -> DataFrame:
-    """Deal the rows evenly into `files` files, and return them as read back with `file_no`."""
-    writer = df.repartition(files).write.option("maxRecordsPerFile", 0)
-    writer.mode("overwrite" if replace else "errorifexists").parquet(folder)
-    part_number = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2))
-    return _read_back(df, folder).withColumn("file_no", part_number.cast("int"))
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at `path`; contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.columns import with_column_once
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.session import materialize, session_settings
+from tallyfold.sources.outputs import publishing
 from tallyfold.sources.tables import KEEP_OLD_FILES
 
 # Sorting by these columns puts lines in order of file name and then of their place in the file.
@@ -87,12 +88,9 @@ def parse_tsv(lines: DataFrame, names: Sequence[str], *, strict: bool = False) -
 
 
 def write_lines(df: DataFrame, line: Column, folder: str, *, replace: bool = False) -> None:
-    """Write the text `line` of each row, one file per partition.
-
-    An existing folder is an error, unless the caller asks to `replace` it and all its files.
-    """
-    writer = df.select(line).write.option("maxRecordsPerFile", 0)
-    writer.mode("overwrite" if replace else "errorifexists").text(folder)
+    """Publish the text `line` of each row, one file per partition. See `publishing`."""
+    with publishing(df.sparkSession, folder, replace=replace) as draft:
+        df.select(line).write.option("maxRecordsPerFile", 0).text(draft.path)
 
 
 def _located(text: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def start_report_ingest(
     ).withColumn("received_month", F.trunc("received_day", "month"))
 
     def append(rows: DataFrame) -> None:
-        by_day = rows.sortWithinPartitions("received_month", "received_day")
+        # Rebalancing gives each month few files of a good size, and splits a large month.
+        by_month = rows.hint("rebalance", "received_month")
+        by_day = by_month.sortWithinPartitions("received_month", "received_day")
         append_to_table(by_day, table.path, partition_by=["received_month"])
 
     def take_in(rows: DataFrame, _batch: int) -> None:

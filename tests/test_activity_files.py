@@ -5,7 +5,6 @@ import os
 from random import Random
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tallyfold.plans import activity_files
 from tallyfold.sources.text import stream_lines
@@ -99,7 +98,7 @@ def test_export_is_even_and_replaces_only_on_request(spark, inbox, tmp_path):
 
     expected = bag((f"({city},{count})",) for city, count in report_by_hand(FILES))
     assert bag(export(files=5)) == expected
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         export()
     assert bag(export(replace=True)) == expected
     sizes = [file.read_bytes().count(b"\n") for file in (tmp_path / "out").glob("part-*")]

@@ -13,6 +13,7 @@ from tallyfold.queries import duckdb_sql as sql
 from tallyfold.queries.feed import LATEST_COUNTS_UPSERT_SQL
 from tallyfold.queries.sales import PEOPLE_AND_SALES_RUN_SQL, SALES_CORRECTIONS_UPSERT_SQL
 from tallyfold.sources.batches import BatchTable
+from tallyfold.sources.outputs import write_table
 from tallyfold.sources.tables import (
     ACTIVITY_REPORTS,
     PEOPLE,
@@ -40,6 +41,19 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def test_replacing_never_destroys_the_earlier_output(spark, tmp_path):
+    target = f"{tmp_path}/table"
+    write_table(spark.range(1), target)
+    failing = spark.range(1).select(F.raise_error("stopped by the test").cast("int").alias("id"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_table(failing, target, replace=True)
+    assert in_order(spark.read.parquet(target)) == [(0,)]
+
+    assert in_order(write_table(spark.range(5, 6), target, replace=True)) == [(5,)]
+    (earlier,) = tmp_path.glob(".table-replaced-*")
+    assert files_in(earlier)
+
+
 def test_a_batch_counts_once_and_an_older_one_is_refused(spark, tmp_path):
     table = sums_table(spark, tmp_path)
     assert in_order(table.read()) == []

@@ -13,10 +13,10 @@ from tallyfold.operators.sums import DEFAULT_BASELINE
 from tallyfold.plans import activity_files, loads, people_and_sales
 from tallyfold.plans.people import DEFAULT_NAME_LENGTH
 from tallyfold.queries.catalog import QUERIES
-from tallyfold.session import build_session, materialize
+from tallyfold.session import build_session
 from tallyfold.sources.outputs import write_table
 from tallyfold.sources.tables import ACTIVITY_REPORTS, PEOPLE, SALE_RECORDS
-from tallyfold.sources.text import stream_lines
+from tallyfold.sources.text import even_splits, stream_lines
 from tallyfold.streaming import activity_files as file_streams
 from tallyfold.streaming import feed as feed_streams
 from tallyfold.streaming import people as people_streams
@@ -135,7 +135,7 @@ def _city_export(spark: SparkSession, args: Arguments) -> None:
 @_command("validate-files", "--input", "--save", "--replace")
 def _validate_files(spark: SparkSession, args: Arguments) -> int:
     """Check text files; the exit code is 1 if any would fail a strict run."""
-    files = materialize(activity_files.validate(spark, args.input))
+    files = activity_files.validate(spark, args.input)
     _deliver(files.orderBy("accepted", "file_name"), args)
     return 0 if files.where("NOT accepted").isEmpty() else 1
 
@@ -179,15 +179,17 @@ def _upsert_sales(spark: SparkSession, args: Arguments) -> None:
 def _load_city_totals(spark: SparkSession, args: Arguments) -> None:
     """Bring stored city totals up to date with the text files not loaded yet."""
     lines = stream_lines(spark, args.input, **_batch_limit(args))
-    file_streams.start_city_totals(lines, args.output, args.interval).awaitTermination()
+    with even_splits(spark):
+        file_streams.start_city_totals(lines, args.output, args.interval).awaitTermination()
 
 
 @_command("stream-city-report", "--input", "--baseline", *_STREAM_OPTIONS)
 def _stream_city_report(spark: SparkSession, args: Arguments) -> None:
     """Keep the city report current as text files arrive."""
     lines = stream_lines(spark, args.input, **_batch_limit(args))
-    query = file_streams.start_city_report(lines, args.output, args.baseline, args.interval)
-    query.awaitTermination()
+    with even_splits(spark):
+        query = file_streams.start_city_report(lines, args.output, args.baseline, args.interval)
+        query.awaitTermination()
 
 
 @_command("stream-reports", "--data", *_STREAM_OPTIONS)

@@ -6,6 +6,7 @@ with the logarithm of a component's size and not with the length of its chains.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from tallyfold.operators.skew import with_group_aggregates
 from tallyfold.session import materialize
 
+# With Arrow's default of 10,000 rows per batch, a task holds at most 250,000 edges at a time.
+_BATCHES_PER_CHUNK = 25
+
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Give each linked `node` the least node of its component as `root`.
@@ -65,9 +69,10 @@ def _all_stars(edges: DataFrame) -> bool:
 
 
 def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace the edges of each Arrow batch by stars, which saves passes at no shuffle's cost."""
-    for batch in batches:
-        codes, nodes = pd.factorize(pd.concat([batch["node"], batch["root"]]), sort=True)
+    """Replace each bounded chunk of edges by stars, which saves passes and needs no shuffle."""
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        edges = pd.concat(chunk)
+        codes, nodes = pd.factorize(pd.concat([edges["node"], edges["root"]]), sort=True)
         ends = codes.reshape(2, -1)
         roots = np.arange(len(nodes))
         while (ends[0] != ends[1]).any():

@@ -10,6 +10,9 @@ from tallyfold.operators.joins import broadcast_if_small, join_on_keys
 from tallyfold.operators.skew import find_hot_keys
 from tallyfold.session import materialize, shuffle_partitions
 
+# Slices reach their tasks by hash, so with only a few of them some tasks would get far more.
+_MIN_SLICES = 64
+
 
 def value_runs(
     df: DataFrame, keys: Sequence[str], order_by: str, values: Sequence[str], since: str
@@ -80,7 +83,7 @@ def _runs_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _runs_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    slices = max(2, shuffle_partitions(rows.sparkSession))
+    slices = max(_MIN_SLICES, shuffle_partitions(rows.sparkSession))
     slicer = QuantileDiscretizer(
         inputCol="_order", outputCol="_slice", numBuckets=slices, relativeError=0.1 / slices
     )
@@ -122,7 +125,7 @@ def _slice_context(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         of_run(2, "_start").alias("second_start"),
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
-    later = slices.rowsBetween(1, Window.unboundedFollowing)
+    later = slices.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     linked = summaries.withColumns(
         {
             "continues": F.col("first_value").eqNullSafe(F.lag("last_value").over(slices)),

@@ -51,9 +51,10 @@ def city_totals(
     # quarantine both come from one scan of the files.
     rejected = F.when(F.col("is_short"), F.struct(*text.LINE_ORDER, "line"))
     marked = records.withColumn("rejected", rejected)
-    groups = materialize(
-        sum_latest_per_key(marked, ["city_id", "rejected"], "user_id", "cnt", text.LINE_ORDER)
-    )
+    with text.even_splits(spark):
+        groups = materialize(
+            sum_latest_per_key(marked, ["city_id", "rejected"], "user_id", "cnt", text.LINE_ORDER)
+        )
     if not strict:
         quarantine = quarantine or scratch_folder(spark, "rejected-lines")
         lines = groups.where(F.col("rejected").isNotNull()).select("rejected.*")
@@ -112,7 +113,7 @@ def ingest(spark: SparkSession, folder: str, target: str, *, replace: bool = Fal
         )
 
     made_from = {"files": fingerprint(spark, folder)}
-    with text.fixed_splits(spark):
+    with text.even_splits(spark):
         write_once(spark, records, target, made_from, partition_by=["outcome"], replace=replace)
 
 
@@ -135,11 +136,9 @@ def validate(spark: SparkSession, folder: str) -> DataFrame:
         F.min(F.when(is_short, F.col("line_order"))).alias("first_short"),
     )
     counters = ("line_count", "short_lines", "long_lines", "bad_counts")
-    return (
-        splits.groupBy("file_name")
-        .agg(
-            *(F.sum(name).alias(name) for name in counters),
-            F.min(F.col("first_short") + F.col("position_shift")).alias("first_short_pos"),
-        )
-        .withColumn("accepted", F.col("short_lines") == 0)
+    files = splits.groupBy("file_name").agg(
+        *(F.sum(name).alias(name) for name in counters),
+        F.min(F.col("first_short") + F.col("position_shift")).alias("first_short_pos"),
     )
+    with text.even_splits(spark):
+        return materialize(files.withColumn("accepted", F.col("short_lines") == 0))

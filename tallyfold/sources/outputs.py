@@ -70,7 +70,8 @@ def write_even_files(df: DataFrame, folder: str, files: int, *, replace: bool =
     """Publish the rows dealt evenly into `files` files, and read them back with `file_no`."""
     with publishing(df.sparkSession, folder, replace=replace) as draft:
         df.repartition(files).write.option("maxRecordsPerFile", 0).parquet(draft.path)
-    part_number = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2))
+    # Spark names a file "part-<number>-<id>".
+    part_number = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1)
     return _read_back(df, folder).withColumn("file_no", part_number.cast("int"))
 
 

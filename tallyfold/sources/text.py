@@ -52,18 +52,25 @@ def summarize_splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
 def with_line_positions(lines: DataFrame) -> DataFrame:
     """Add `line_pos`, each line's position in its file from 1, at the price of a counting scan.
 
-    Both scans must cut the files alike, so build and consume the result within `fixed_splits`.
+    Both scans must cut the files alike, so build and consume the result within `even_splits`.
     """
     shifts = materialize(summarize_splits(lines).select(*_SPLIT, "position_shift"))
     position = (F.col("line_order") + F.col("position_shift")).alias("line_pos")
     return lines.join(broadcast_if_small(shifts), _SPLIT, "left").select(*lines.columns, position)
 
 
-def fixed_splits(spark: SparkSession) -> AbstractContextManager:
-    """A block in which files are always cut alike, even if executors come or go meanwhile."""
-    setting = "spark.sql.files.minPartitionNum"
-    partitions = spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism
-    return session_settings(spark, {setting: partitions})
+def even_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block in which text files are cut into even tasks, and always at the same places.
+
+    Left alone, Spark sizes splits by the executors it has at the moment, and takes a small file
+    for as much work as 4 MB of lines, which leaves too much of a large file to one task.
+    """
+    wanted = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 128 * 1024,
+    }
+    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
 
 
 def parse_tsv(lines: DataFrame, names: Sequence[str], *, strict: bool = False) -> DataFrame:

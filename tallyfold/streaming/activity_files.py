@@ -1,7 +1,8 @@
 """City totals kept current as activity text files arrive in a folder.
 
 Files may arrive in any order: their names, not their arrival, decide whose count is last. They
-must appear complete, by a move into the folder, and must not change afterwards.
+must appear complete, by a move into the folder, and must not change afterwards. Where their sizes
+differ widely, let the query run within `tallyfold.sources.text.even_splits`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -46,17 +46,22 @@ def summarize_splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
     so_far = Window.partitionBy("file_name").orderBy("split_start")
     lines_before = F.sum("line_count").over(so_far) - F.col("line_count")
     shift = lines_before - F.col("first_order") + 1
-    return splits.withColumn("position_shift", shift).drop("first_order")
+    return splits.withColumn("position_shift", shift)
 
 
 def with_line_positions(lines: DataFrame) -> DataFrame:
     """Add `line_pos`, each line's position in its file from 1, at the price of a counting scan.
 
     Both scans must cut the files alike, so build and consume the result within `even_splits`.
+    If they do not, the job fails instead of giving wrong positions.
     """
-    shifts = materialize(summarize_splits(lines).select(*_SPLIT, "position_shift"))
-    position = (F.col("line_order") + F.col("position_shift")).alias("line_pos")
-    return lines.join(broadcast_if_small(shifts), _SPLIT, "left").select(*lines.columns, position)
+    splits = broadcast_if_small(materialize(summarize_splits(lines)))
+    in_split = F.col("line_order") - F.col("first_order")
+    position = F.when(
+        (in_split >= 0) & (in_split < F.col("line_count")),
+        F.col("line_order") + F.col("position_shift"),
+    ).otherwise(F.raise_error("the files were cut differently when their lines were counted"))
+    return lines.join(splits, _SPLIT, "left").select(*lines.columns, position.alias("line_pos"))
 
 
 def even_splits(spark: SparkSession) -> AbstractContextManager:

@@ -7,11 +7,13 @@ from random import Random
 import pytest
 
 from tallyfold.plans import activity_files
-from tallyfold.sources.text import stream_lines
+from tallyfold.session import session_settings
+from tallyfold.sources.text import read_lines, stream_lines, with_line_positions
 from tallyfold.streaming import activity_files as streams
 from tests import awkward
 from tests.support import bag, in_order, jvm_hash, write_text_files
 
+# All lines here, the broken ones too, are made up for the tests.
 FILES = awkward.text_files(Random(4))
 SMALL = [
     "c1\ts1\tu1\t5",
@@ -113,6 +115,13 @@ def test_ingest_keeps_every_line_with_its_place(spark, like_a_cluster, inbox, tm
         assert [bag(table) for table in stored] == expected
 
 
+def test_positions_fail_loudly_if_the_splits_change(spark, inbox):
+    positioned = with_line_positions(read_lines(spark, inbox))
+    other_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096})
+    with other_splits, pytest.raises(Exception, match="cut differently"):
+        positioned.collect()
+
+
 def test_ingest_notices_changed_input(spark, inbox, tmp_path):
     activity_files.ingest(spark, inbox, f"{tmp_path}/out")
     write_text_files(tmp_path / "inbox", {"z": SMALL})

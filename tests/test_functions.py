@@ -1,4 +1,7 @@
-"""Column functions against known values and against plain Python."""
+"""Column functions against known values and against plain Python.
+
+The malformed numbers and dates here are made up for the tests.
+"""
 
 import re
 from collections import Counter

@@ -5,6 +5,7 @@ are exactly the best of all. Within a shard, the k-th best score so far is a thr
 document's upper bound must reach for the document to be scored (Ding and Suel, 2011).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -77,7 +78,7 @@ def search(
     query, or an empty table, gives no rows. Rows that share an id, or have none, form one query.
 
     Neither side is broadcast or collected. Queries go in blocks of about `terms_per_block` terms,
-    and a task holds one block and one shard.
+    and a task streams the segments of one shard past one block.
     """
     segments = materialize(index.withColumn("segment", F.monotonically_increasing_id()))
     length = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, own: total + own)
@@ -89,7 +90,7 @@ def search(
     weighted = materialize(_weighted_queries(segments, queries, docs or 0, id_col, text_col))
     blocks = (weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // terms_per_block + 1
     cores = index.sparkSession.sparkContext.defaultParallelism
-    shards = max(count // _MAX_SEGMENTS_PER_SHARD + 1, min(count, -(-cores // blocks)))
+    shards = max(math.ceil(count / _MAX_SEGMENTS_PER_SHARD), min(count, cores // blocks), 1)
 
     shard_of = sizes.select("segment", (F.col("position") % shards).alias("shard"))
     tile = (F.col("shard") * blocks + F.col("block")).alias("tile")
@@ -101,14 +102,15 @@ def search(
     query_tiles = (
         weighted.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1).cast("bigint"))))
-        .select(tile, "query_id", "terms")
+        .select(tile, "query_id", F.col("terms").alias("asked"))
     )
     hits = weighted.select("query_id").schema[:]
     hits.add("id", index.schema["ids"].dataType.elementType).add("score", "double")
     per_shard = (
-        segment_tiles.groupBy("tile")
-        .cogroup(query_tiles.groupBy("tile"))
-        .applyInArrow(lambda shard, block: _search_shard(shard, block, scoring), hits)
+        query_tiles.unionByName(segment_tiles, allowMissingColumns=True)
+        .repartitionById(shards * blocks, F.col("tile").cast("int"))
+        .sortWithinPartitions(F.col("asked").isNull())
+        .mapInArrow(lambda batches: _search_shard(batches, scoring), hits)
     )
     best = top_per_group(per_shard, ["query_id"], [F.desc("score"), F.asc_nulls_last("id")], k)
     return best.select("query_id", F.col("place").alias("rank"), "id", "score")
@@ -126,6 +128,7 @@ def _segment_row(batch: pa.RecordBatch) -> pa.RecordBatch:
     terms, rows = split_words(batch["text"])
     keys, frequencies = runs(np.sort(terms.indices.to_numpy().astype(np.int64) << _DOC_BITS | rows))
     _, doc_counts = runs(keys >> _DOC_BITS)
+    narrowest = np.min_scalar_type(frequencies.max(initial=0)).newbyteorder("<")
     lists = {
         "ids": batch["id"],
         "lengths": np.bincount(rows, minlength=len(batch)),
@@ -135,7 +138,7 @@ def _segment_row(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {name: as_lists(values, [len(values)]) for name, values in lists.items()}
         | {"postings": [keys.astype("<u2").tobytes()]}
-        | {"frequencies": [frequencies.astype("<u4").tobytes()]}
+        | {"frequencies": [frequencies.astype(narrowest).tobytes()]}
     )
 
 
@@ -160,12 +163,13 @@ def _weighted_queries(
 class _Segment:
     """A segment's postings with their BM25 impacts, and the block maxima of its long lists."""
 
-    def __init__(self, row: pa.Table, scoring: _Scoring) -> None:
+    def __init__(self, row: pa.RecordBatch, scoring: _Scoring) -> None:
         lengths = row["lengths"][0].values.to_numpy()
         self.counts = row["doc_counts"][0].values.to_numpy().astype(np.int64)
         self.starts = offsets_of(self.counts)[:-1]
         self.docs = np.frombuffer(row["postings"][0].as_buffer(), "<u2")
-        frequency = np.frombuffer(row["frequencies"][0].as_buffer(), "<u4")
+        packed = row["frequencies"][0].as_buffer()
+        frequency = np.frombuffer(packed, f"<u{len(packed) // len(self.docs) if packed else 1}")
         damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / scoring.mean_length)
         self.impacts = frequency * (scoring.k1 + 1) / (frequency + damping[self.docs])
         term_of = np.repeat(np.arange(len(self.counts)), self.counts)
@@ -220,37 +224,62 @@ class _Segment:
         return np.rint(weights[:, None] * impacts).sum(axis=0)
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, scoring: _Scoring) -> pa.Table:
-    """The best documents of a shard for each query. Thresholds rise from segment to segment."""
-    asked = pc.list_flatten(queries["terms"]).combine_chunks()
-    borders = offsets_of(pc.list_value_length(queries["terms"]).to_numpy())
-    words, weights = asked.field("term").dictionary_encode(), asked.field("idf").to_numpy() * _UNITS
-    ids = pc.list_flatten(shard["ids"]).combine_chunks()
-    by_id = pc.sort_indices(ids).to_numpy()
-    firsts = offsets_of(pc.list_value_length(shard["ids"]).to_numpy())
-    tie_order = np.argsort(by_id)
-
-    best_scores = np.zeros((len(queries), scoring.k))
-    best_docs = np.zeros((len(queries), scoring.k), np.int64)
-    for number in range(len(shard)):
-        segment = _Segment(shard.slice(number, 1), scoring)
-        local = pc.index_in(words.dictionary, shard["terms"][number].values)
-        local = local.fill_null(-1).to_numpy().astype(np.int64)[words.indices.to_numpy()]
-        present = np.flatnonzero(local >= 0)
-        for query, own in enumerate(np.split(present, np.searchsorted(present, borders[1:]))[:-1]):
-            threshold = best_scores[query, -1]
-            docs, scores = segment.competitive(local[own], weights[own], threshold, scoring.k)
+class _TopDocuments:
+    """The best documents so far for a block of queries. The k-th score is the threshold."""
+
+    def __init__(self, queries: pa.RecordBatch, scoring: _Scoring) -> None:
+        self._scoring, self._query_ids = scoring, queries["query_id"]
+        asked = queries["asked"].flatten()
+        self._words = asked.field("term").dictionary_encode()
+        self._weights = asked.field("idf").to_numpy() * _UNITS
+        self._borders = offsets_of(queries["asked"].value_lengths().to_numpy())[1:-1]
+        # A document is known by its place among the sorted ids, which settles ties.
+        self._ids = queries["ids"].flatten()
+        self._docs = np.zeros((len(queries), scoring.k), np.int64)
+        self._scores = np.zeros((len(queries), scoring.k))
+
+    def search(self, row: pa.RecordBatch) -> None:
+        segment, places, k = _Segment(row, self._scoring), self._add_ids(row), self._scoring.k
+        terms = pc.index_in(self._words.dictionary, row["terms"][0].values)
+        terms = terms.fill_null(-1).to_numpy().astype(np.int64)[self._words.indices.to_numpy()]
+        present = np.flatnonzero(terms >= 0)
+        for query, own in enumerate(np.split(present, np.searchsorted(present, self._borders))):
+            threshold = self._scores[query, -1]
+            docs, scores = segment.competitive(terms[own], self._weights[own], threshold, k)
             if len(docs):
-                scores = np.concatenate([best_scores[query], scores])
-                docs = np.concatenate([best_docs[query], tie_order[firsts[number] + docs]])
-                best = np.lexsort([docs, -scores])[: scoring.k]
-                best_scores[query], best_docs[query] = scores[best], docs[best]
-
-    hit = best_scores > 0
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(np.nonzero(hit)[0]),
-            "id": ids.take(by_id[best_docs[hit]]),
-            "score": best_scores[hit] / _UNITS,
-        }
-    )
+                scores = np.concatenate([self._scores[query], scores])
+                docs = np.concatenate([self._docs[query], places[docs]])
+                best = np.lexsort([docs, -scores])[:k]
+                self._scores[query], self._docs[query] = scores[best], docs[best]
+
+    def hits(self) -> pa.RecordBatch:
+        found = self._scores > 0
+        return pa.record_batch(
+            {
+                "query_id": self._query_ids.take(np.nonzero(found)[0]),
+                "id": self._ids.take(self._docs[found]),
+                "score": self._scores[found] / _UNITS,
+            }
+        )
+
+    def _add_ids(self, row: pa.RecordBatch) -> np.ndarray:
+        """Sort a segment's ids in among the known ones, and return their places."""
+        known, ids = len(self._ids), pa.concat_arrays([self._ids, row["ids"][0].values])
+        order = pc.sort_indices(ids).to_numpy()
+        places = np.argsort(order)
+        self._ids, self._docs = ids.take(order), places[self._docs]
+        return places[known:]
+
+
+def _search_shard(batches: Iterator[pa.RecordBatch], scoring: _Scoring) -> Iterator[pa.RecordBatch]:
+    """The hits for a task's rows, which are a block of queries and then a shard's segments."""
+    queries, top = [], None
+    for batch in batches:
+        asking = batch["ids"].null_count
+        if asking:
+            queries.append(batch.take(np.arange(asking)))
+        for number in range(asking, len(batch) if queries else 0):
+            top = top or _TopDocuments(pa.concat_batches(queries), scoring)
+            top.search(batch.slice(number, 1))
+    if top:
+        yield top.hits()

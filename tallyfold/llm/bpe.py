@@ -25,7 +25,8 @@ from tallyfold.llm.arrays import as_lists, byte_lengths, joined_bytes, offsets_o
 from tallyfold.llm.corpus import text_or_empty
 from tallyfold.session import materialize, shuffle_partitions
 
-_BATCH_BYTES = 16 * 2**20
+_BATCH_BYTES = 8 * 2**20
+_MAX_REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 512
 _ROWS_PER_DECODE = 256
 
@@ -57,17 +58,15 @@ class ByteBpe:
         self._inside_character = np.array([b"\x80" <= token < b"\xc0" for token in spellings])
         # Half a window must span a special token and the few characters that decide a split.
         self._first_reach = 2 * (max((len(token.encode()) for token in special), default=0) + 20)
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Each different word of the batch is encoded only once."""
+        """The token ids of each text. A word is encoded once, and then remembered."""
         content, borders = joined_bytes(texts), offsets_of(byte_lengths(texts))
-        cuts = np.sort(np.concatenate([_sure_splits(content), borders]))
+        cuts = np.sort(np.concatenate([_sure_splits(content), borders]), kind="stable")
         words = _strings(content, cuts).dictionary_encode()
-        ids = self._encode_apart(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        starts = np.searchsorted(
-            offsets_of(self._lengths[ids]), offsets_of(byte_lengths(words.dictionary))
-        )
-        per_word = as_lists(ids, np.diff(starts)).take(words.indices)
+        per_word = self._encode_words(words.dictionary).take(words.indices)
         per_text = per_word.offsets.take(np.searchsorted(cuts, borders))
         return pa.ListArray.from_arrays(per_text, per_word.values)
 
@@ -98,6 +97,17 @@ class ByteBpe:
                 return np.concatenate([ids[:start], after, ids[stop:]])
             reach *= 2
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        ids = self._encode_apart(new.to_numpy(zero_copy_only=False).tolist())
+        starts = np.searchsorted(offsets_of(self._lengths[ids]), offsets_of(byte_lengths(new)))
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        all_ids = pa.concat_arrays([self._known_ids, as_lists(ids, np.diff(starts))])
+        if all_ids.nbytes + self._known_words.nbytes + new.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), all_ids
+        return all_ids.take(places)
+
     def _encode_apart(self, texts: list[str]) -> np.ndarray:
         """The ids of the texts in a row, each encoded by itself."""
         encodings = (
@@ -118,9 +128,13 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_chars: int = 16_384,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Per input row, `id` and the `token_ids` of its whole text.
 
+    `round_trip` adds `packed_ids`, the ids as little-endian unsigned 32-bit integers, and the text
+    `decoded` from them. It takes no second Python worker, as `decode_documents` would.
+
     Texts are halved down to `leaf_chars` characters, which never changes the result. A null or
     empty text has no tokens. Ids may be null or repeated, repeated rows each get their result,
     other columns are ignored, and an empty table gives no rows.
@@ -129,24 +143,48 @@ def encode_documents(
     shared = spark.sparkContext.broadcast(_WithCode(vocabulary))
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
+    encoded = f"id {texts.schema['id'].dataType.simpleString()}, token_ids array<int>"
+    schema = f"{encoded}, packed_ids binary, decoded string" if round_trip else encoded
+
+    def results(ids: pa.Array, token_ids: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(ids), _ROWS_PER_DECODE):
+            some = slice(start, start + _ROWS_PER_DECODE)
+            columns = {"id": ids[some], "token_ids": token_ids[some]}
+            if round_trip:
+                columns["packed_ids"] = _packed(token_ids[some])
+                columns["decoded"] = shared.value.decode(token_ids[some])
+            yield pa.record_batch(columns)
+
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, _BATCH_BYTES):
+            yield from results(batch["id"], shared.value.encode(batch["text"]))
 
     @F.arrow_udf("array<string>")
     def halves(batch: pa.Array) -> pa.Array:
-        leaves = [_leaves(text, leaf_chars) for text in batch.to_pylist()]
+        leaves = (_leaves(text.as_py(), leaf_chars) for text in batch)
         return pa.array(leaves, pa.list_(pa.string()))
 
+    def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, _BATCH_BYTES):
+            token_ids = shared.value.encode(batch["text"])
+            yield batch.drop_columns("text").append_column("token_ids", token_ids)
+
     def join_up(leaves: pa.Table) -> pa.Table:
         level = [ids.values.to_numpy() for ids in leaves.sort_by("leaf")["token_ids"]]
         while len(level) > 1:
             level = list(map(shared.value.concatenate, level[::2], level[1::2]))
-        return pa.table({"id": leaves["id"][:1], "token_ids": as_lists(level[0], [len(level[0])])})
+        whole = as_lists(level[0], [len(level[0])])
+        return pa.Table.from_batches(results(leaves["id"].combine_chunks()[:1], whole))
 
-    short = _with_token_ids(texts.where(~is_long), shared)
     trees = materialize(texts.where(is_long).withColumn("tree", F.monotonically_increasing_id()))
-    leaves = trees.select("id", "tree", F.posexplode(halves("text")).alias("leaf", "text"))
-    spread = leaves.repartition(shuffle_partitions(spark), "tree", "leaf")
-    long = _with_token_ids(spread, shared).groupBy("tree").applyInArrow(join_up, short.schema)
-    return short.unionByName(long)
+    long = (
+        trees.select("tree", F.posexplode(halves("text")).alias("leaf", "text"), "id")
+        .repartition(shuffle_partitions(spark), "tree", "leaf")
+        .mapInArrow(encode_leaves, f"tree bigint, leaf int, {encoded}")
+        .groupBy("tree")
+        .applyInArrow(join_up, schema)
+    )
+    return texts.where(~is_long).mapInArrow(encode_whole, schema).union(long)
 
 
 def decode_documents(
@@ -168,10 +206,8 @@ def decode_documents(
     return encoded.withColumn(text_col, decode(ids_col))
 
 
-def packed_ids(ids: pa.Array) -> pa.Array:
-    """Each list of token ids as little-endian unsigned 32-bit integers, as trainers read them."""
-    lists = ids.to_numpy(zero_copy_only=False)
-    return pa.array([own.astype("<u4").tobytes() for own in lists], pa.binary())
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return pa.array((own.values.to_numpy().astype("<u4").tobytes() for own in ids), pa.binary())
 
 
 class _WithCode:
@@ -184,16 +220,6 @@ class _WithCode:
         return cloudpickle.loads, (cloudpickle.dumps(self._value),)
 
 
-def _with_token_ids(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, _BATCH_BYTES):
-            ids = vocabulary.value.encode(batch["text"])
-            yield batch.drop_columns("text").append_column("token_ids", ids)
-
-    schema = texts.drop("text").withColumn("token_ids", F.lit(None).cast("array<int>")).schema
-    return texts.mapInArrow(encode, schema)
-
-
 def _leaves(text: str, leaf_chars: int) -> list[str]:
     count = 1 << ((len(text) - 1) // leaf_chars).bit_length()
     cuts = (len(text) * number // count for number in range(count + 1))

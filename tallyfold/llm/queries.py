@@ -109,7 +109,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARCHIVED_PAGES_SQL = """
 WITH measured AS (
-  SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS payload_bytes
+  SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS payload_bytes FROM pages
 ), ranked AS (
   SELECT *, payload_bytes >= 1000 AND row_number() OVER equal > 1 AS revisits,
          first(page_id) OVER equal AS original
@@ -129,12 +129,11 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.ByteBpe:
 
 def encoded_and_checked(docs: DataFrame, vocabulary: bpe.ByteBpe) -> DataFrame:
     """Each document's `token_ids`, with digests of them and of the text that they decode to."""
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.encode_documents(docs, vocabulary, round_trip=True).select(
         F.col("id").alias("doc_id"),
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.arrow_udf(bpe.packed_ids, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -46,11 +46,16 @@ def is_held_out(doc_id: ColumnLike, folds: int) -> Column:
 
 
 def document_key(doc_id: ColumnLike, text: ColumnLike) -> Column:
-    """What tells documents apart although ids may be null or repeated. Keys sort by id, null last."""
+    """What tells documents apart although ids may be null or repeated.
+
+    Keys sort by id, null last. All fields are nullable, as they are once stored, so that a join
+    with stored keys needs no cast and can reuse a partitioning.
+    """
+    doc_id, text = as_column(doc_id), as_column(text)
     return F.struct(
-        as_column(doc_id).isNull().alias("anonymous"),
-        as_column(doc_id).alias("id"),
-        F.xxhash64(text_or_empty(text)).alias("text_hash"),
+        F.when(doc_id.isNull(), True).alias("anonymous"),
+        doc_id.alias("id"),
+        F.when(text.isNotNull(), F.xxhash64(text)).alias("text_hash"),
     )
 
 

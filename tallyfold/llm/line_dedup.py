@@ -9,18 +9,27 @@ Shrivastava, 2017), which hashes each shingle once instead of once per signature
 """
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.text import ASCII_SPACE
 from tallyfold.llm.corpus import document_key, packed, unpacked
 from tallyfold.llm.linking import link_buckets
 from tallyfold.llm.scratch import Scratch
 from tallyfold.operators.joins import broadcast_if_small
+from tallyfold.operators.latest import group_for_sorting
+from tallyfold.operators.skew import find_hot_keys
 from tallyfold.session import materialize
 
+_DIGEST = ["digest_high", "digest_low"]
+_UNIT_BYTES = {"UTF-16BE": 2, "UTF-32": 4}
+_BITMAP_WORDS = 64
+_BUCKETS_PER_LIST = 250_000
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -37,17 +46,31 @@ class LineSimilarity:
     rows: int = 4
 
     def holds(self, a: Column, b: Column) -> Column:
-        """Whether the exact Jaccard similarity of two structs' `line` reaches the threshold."""
-        least = Fraction(str(self.threshold))
+        """Whether the exact Jaccard similarity of two nodes' lines reaches the threshold."""
+        above, below = Fraction(str(self.threshold)).as_integer_ratio()
+
+        def suffices(common: Column, sets: Column) -> Column:
+            # With repeats the shingles are never fewer than without, which mostly saves the union.
+            at_most = F.size(sets.a).cast("bigint") + F.size(sets.b) - common
+            either = F.size(F.array_union(sets.a, sets.b)).cast("bigint")
+            return (common * below >= at_most * above) | (common * below >= either * above)
 
         def compare(sets: Column) -> Column:
             common = F.size(F.array_intersect(sets.a, sets.b)).cast("bigint")
-            either = F.size(F.array_union(sets.a, sets.b)).cast("bigint")
-            return common * least.denominator >= either * least.numerator
+            return _given(common, lambda count: suffices(count, sets))
 
-        # As the argument of a function, the shingles are computed once however often they are used.
         both = F.struct(self._shingles(a.line).alias("a"), self._shingles(b.line).alias("b"))
-        return F.exists(F.array(both), compare)
+        return F.when(self.may_hold(a.sketch, b.sketch), _given(both, compare)).otherwise(False)
+
+    def may_hold(self, a: Column, b: Column) -> Column:
+        """False only for the sketches of lines that are certainly not similar.
+
+        Each bit that just one bitmap has stands for a shingle that just one line has.
+        """
+        above, below = Fraction(str(self.threshold)).as_integer_ratio()
+        differing = F.zip_with(a.bitmap, b.bitmap, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        apart = F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, bits: total + bits)
+        return apart * (below + above) <= (a.shingles + b.shingles) * (below - above)
 
     def _shingles(self, line: Column) -> Column:
         return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+))"), 1)
@@ -71,18 +94,18 @@ def dedup_lines(
     keyed = packed(docs, key=document_key(id_col, text_col))
     text = F.col("row")[text_col]
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = scratch.store_numbered(_different_lines(keyed, text), "node")
-        members = _shared_bands(scratch, scratch.store(_band_keys(lines, similarity)), lines)
-        in_a_band = broadcast_if_small(members.select("node"))
-        compared = scratch.store(lines.select("node", "line").join(in_a_band, "node", "semi"))
-        components = link_buckets(scratch, members, compared, similarity.holds)
-        kept = materialize(
-            components.find(lines.select("node", "first"))
-            .groupBy("root")
-            .agg(F.min("first").alias("first"))
-            .groupBy(F.col("first.key").alias("key"))
-            .agg(F.collect_list("first.position").alias("kept"))
+        banded = _with_bands(_different_lines(keyed, text), similarity)
+        lines = scratch.store_numbered(banded, "node")
+        members = _shared_bands(scratch, lines, similarity.bands)
+        nodes = scratch.store(_candidate_lines(scratch, keyed, text, lines, members, similarity))
+        sets = link_buckets(
+            scratch, members, nodes.drop("first"), similarity.holds, similarity.may_hold
         )
+        firsts = sets.find(nodes.select("node", "first")).groupBy("root").agg(F.min("first"))
+        unrivalled = lines.join(broadcast_if_small(nodes.select("node")), "node", "anti")
+        places = unrivalled.select("first").union(firsts.drop("root")).select("first.*")
+        per_document = group_for_sorting(places, ["key"]).agg(F.collect_list("position"))
+        kept = materialize(per_document.drop("_key_hash").toDF("key", "kept"))
 
     judged = keyed.dropDuplicates(["key"]).join(kept, "key", "left")
     survivors = judged.where(F.col("kept").isNotNull() | text.isNull() | _is_blank(text))
@@ -90,57 +113,145 @@ def dedup_lines(
     return unpacked(survivors.withColumn("lines", F.split(text, "\n")), {text_col: shortened})
 
 
+def _given(value: Column, test: Callable[[Column], Column]) -> Column:
+    """`test(value)`, with the value computed once however often the test mentions it."""
+    return F.exists(F.array(value), test)
+
+
 def _is_blank(text: Column) -> Column:
-    return ~text.rlike(r"\S")
+    return F.ltrim(text, F.lit(ASCII_SPACE)) == ""
+
+
+def _lines(keyed: DataFrame, text: Column) -> DataFrame:
+    """Every `line` with its `place` and a 128-bit digest."""
+    lines = keyed.select("key", F.posexplode(F.split(text, "\n")).alias("position", "line"))
+    halves = (F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_DIGEST))
+    return lines.select("line", F.struct("key", "position").alias("place"), *halves)
 
 
 def _different_lines(keyed: DataFrame, text: Column) -> DataFrame:
     """Each different `line` with its `first` place and its number of `copies`."""
     return (
-        keyed.select("key", F.posexplode(F.split(text, "\n")).alias("position", "line"))
+        _lines(keyed, text)
         .where(~_is_blank(F.col("line")))
-        .groupBy(F.xxhash64("line").alias("quick_order"), "line")
-        .agg(F.min(F.struct("key", "position")).alias("first"), F.count("*").alias("copies"))
-        .drop("quick_order")
+        .groupBy(*_DIGEST)
+        .agg(
+            F.any_value("line").alias("line"),
+            F.min("place").alias("first"),
+            F.count("*").alias("copies"),
+        )
+    )
+
+
+def _binned_shingles(lines: DataFrame, encoding: str, shingle_chars: int, bins: int) -> DataFrame:
+    """In place of each `line`, a row per shingle with its `start`, `hash` and `bin`.
+
+    In an encoding of fixed width, a shingle is found without counting from the start of the line.
+    """
+    step = _UNIT_BYTES[encoding]
+    width = F.lit(step * shingle_chars)
+    starts = F.sequence(F.lit(1), F.greatest(F.length("units") - width + 1, F.lit(1)), F.lit(step))
+    return (
+        lines.withColumn("units", F.coalesce(F.encode("line", encoding), F.lit(b"")))
+        .withColumn("start", F.explode(starts))
+        .withColumn("hash", F.hash(F.substring("units", F.col("start"), width)))
+        .withColumn("bin", F.shiftrightunsigned("hash", 6) % bins)
     )
 
 
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each `node`, a hash of every band of its signature as `buckets`.
+def _per_bin(aggregate: str, bins: int) -> list[Column]:
+    return [F.expr(f"{aggregate} FILTER (WHERE bin = {n}) AS bin{n}") for n in range(bins)]
 
-    Shingles are cut from UTF-16, where a position is found without counting from the start.
+
+def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """In place of each `line`, a hash of every band of its signature as `buckets`.
+
+    The lines are already partitioned by their digest, so no shingle or signature is shuffled.
     """
-    bins, width = similarity.bands * similarity.rows, 2 * similarity.shingle_chars
-    units = F.coalesce(F.encode("line", "UTF-16BE"), F.lit(b""))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("units") - width + 1, F.lit(1)), F.lit(2))
+    bins = similarity.bands * similarity.rows
+    # Grouping keys are compared for every shingle, so a line's numbers ride on its first one.
+    numbers = ("copies", "text_hash", "position")
+    carried = (F.expr(f"max({name}) FILTER (WHERE start = 1) AS {name}") for name in numbers)
+    flat = lines.select("*", "first.key.*", "first.position")
     minima = (
-        lines.select("node", units.alias("units"))
-        .select("node", "units", F.explode(starts).alias("start"))
-        .select("node", F.hash(F.substring("units", F.col("start"), F.lit(width))).alias("hash"))
-        .withColumn("bin", F.shiftrightunsigned("hash", 1) % bins)
-        .groupBy("node")
-        .agg(*(F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS bin{n}") for n in range(bins)))
-        .withColumn("least", F.least(F.lit(None), *(f"bin{n}" for n in range(bins))))
+        _binned_shingles(flat, "UTF-16BE", similarity.shingle_chars, bins)
+        .groupBy(*_DIGEST, "id")
+        .agg(*carried, *_per_bin("min(hash)", bins))
     )
-    # An empty bin borrows from a few others, in an order of its own, or else from the whole line.
-    lenders = [random.Random(n).choices(range(bins), k=5) for n in range(bins)]
+    # An empty bin borrows from two others of its own choice, or else from the whole line.
+    lenders = [random.Random(n).choices(range(bins), k=2) for n in range(bins)]
     signature = [F.coalesce(*(f"bin{m}" for m in (n, *lenders[n])), "least") for n in range(bins)]
     bands = [
         F.xxhash64(F.lit(band), *signature[band :: similarity.bands])
         for band in range(similarity.bands)
     ]
-    return minima.select("node", F.array(*bands).alias("buckets"))
+    key = F.struct(F.when(F.col("id").isNull(), True).alias("anonymous"), "id", "text_hash")
+    return minima.withColumn("least", F.least(F.lit(None), *minima.columns[-bins:])).select(
+        *_DIGEST,
+        "copies",
+        F.struct(key.alias("key"), "position").alias("first"),
+        F.array(*bands).alias("buckets"),
+    )
 
 
-def _shared_bands(scratch: Scratch, band_keys: DataFrame, lines: DataFrame) -> DataFrame:
+def _shared_bands(scratch: Scratch, lines: DataFrame, bands: int) -> DataFrame:
     """The members of buckets with several lines. The most copied line is the likely original."""
-    members = band_keys.select("node", F.explode("buckets").alias("bucket"))
-    shared = scratch.store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    copied = lines.where("copies > 1").select("node", "copies")
-    return scratch.store(
-        members.join(broadcast_if_small(shared), "bucket", "semi")
-        .join(copied, "node", "left")
-        .selectExpr("bucket", "node", "nvl(copies, 1) AS appeal", "0 AS size", "0 AS max_partner")
+    members = lines.selectExpr(
+        "explode(buckets) AS bucket", "node", "copies AS appeal", "0 AS size", "0 AS max_partner"
+    )
+    shared = scratch.store(_repeated(members.select("bucket"), lines.count() * bands))
+    return scratch.store(members.join(broadcast_if_small(shared), "bucket", "semi"))
+
+
+def _repeated(buckets: DataFrame, rows: int) -> DataFrame:
+    """Each `bucket` that occurs more than once.
+
+    Nearly all occur once, so counting them would combine nothing and shuffle a row for each. They
+    travel as lists of bounded length instead, in which sorting brings the repeats together.
+    """
+    is_hot = find_hot_keys(buckets, ["bucket"])
+    ordinary = buckets if is_hot is None else buckets.where(~is_hot)
+    repeated = (
+        ordinary.groupBy(F.pmod("bucket", rows // _BUCKETS_PER_LIST + 1))
+        .agg(F.sort_array(F.collect_list("bucket")).alias("sorted"))
+        .select("sorted", F.posexplode("sorted").alias("at", "bucket"))
+        .where("bucket = get(sorted, at - 1) AND NOT bucket <=> get(sorted, at - 2)")
+        .select("bucket")
+    )
+    return repeated if is_hot is None else repeated.union(buckets.where(is_hot).distinct())
+
+
+def _candidate_lines(
+    scratch: Scratch,
+    keyed: DataFrame,
+    text: Column,
+    lines: DataFrame,
+    members: DataFrame,
+    similarity: LineSimilarity,
+) -> DataFrame:
+    """The `line`, `first` place and `sketch` of each `node` that shares a bucket.
+
+    The sketch is a bitmap of the line's shingles, and their number with repeats.
+    """
+    wanted = lines.join(broadcast_if_small(members.select("node")), "node", "semi")
+    wanted = scratch.store(wanted.select(*_DIGEST, "node", "first"))
+    holders = broadcast_if_small(wanted.select("first.key.text_hash"))
+    texts = scratch.store(
+        _lines(keyed.join(holders, F.col("key.text_hash") == F.col("text_hash"), "semi"), text)
+        .join(broadcast_if_small(wanted.drop("first")), _DIGEST)
+        .select("node", "line")
+        .dropDuplicates(["node"])
+    )
+    hashes = _binned_shingles(texts, "UTF-32", similarity.shingle_chars, _BITMAP_WORDS)
+    words = hashes.groupBy("node").agg(*_per_bin("bit_or(shiftleft(1L, hash & 63))", _BITMAP_WORDS))
+    bitmap = F.array(*(F.zeroifnull(name) for name in words.columns[1:]))
+    shingles = F.greatest(F.length("line") - similarity.shingle_chars + 1, F.lit(1)).cast("bigint")
+    return (
+        texts.join(words.select("node", bitmap.alias("bitmap")), "node")
+        .join(wanted, "node")
+        .select(
+            "node", "first", "line", F.struct("bitmap", shingles.alias("shingles")).alias("sketch")
+        )
     )
 
 

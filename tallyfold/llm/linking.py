@@ -6,7 +6,9 @@ still lie in different components are compared one by one. The components are th
 pairs of all buckets had been compared. Only DataFrame operations are used.
 """
 
+import math
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +20,25 @@ from tallyfold.operators.joins import broadcast_if_small
 Similarity = Callable[[Column, Column], Column]
 
 # When to turn from pivots to the remaining pairs. Neither value changes a result.
-_MAX_PIVOT_PASSES = 6
+_SLOW_PROGRESS = 0.75
 _FEW_PAIRS_PER_MEMBER = 8
 _MEMBER = ("node", "root", "size", "max_partner")
 
 
 def link_buckets(
-    scratch: Scratch, members: DataFrame, nodes: DataFrame, similar: Similarity
+    scratch: Scratch,
+    members: DataFrame,
+    nodes: DataFrame,
+    similar: Similarity,
+    plausible: Similarity | None = None,
 ) -> UnionFind:
     """Join all nodes that share a bucket and are `similar`.
 
     `members` has a row per `bucket` and `node`. Two members are candidates only if the `size` of
     each is at most the `max_partner` of the other. The member with the most `appeal` is its
     bucket's first pivot. `nodes` has a row per `node`, and `similar` gets two of them as structs.
+    `plausible`, a cheap test that all similar pairs pass, gets the `sketch` of two nodes. It keeps
+    hopeless pairs of large buckets from ever being formed.
     """
     sets = UnionFind(scratch)
     unsettled, tried = sets.find(members), None
@@ -39,13 +47,14 @@ def link_buckets(
         return pairs if tried is None else pairs.join(tried, ["one", "other"], "anti")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        pairs = scratch.store(pairs.select("one", "other").distinct())
+        pairs = scratch.store(pairs.select("one", "other"))
         if pairs.count():
             linked = with_both_nodes(pairs, nodes).where(similar(F.col("a"), F.col("b")))
             sets.union(linked.select("one", "other"))
         return pairs if tried is None else tried.union(pairs)
 
-    for attempt in range(_MAX_PIVOT_PASSES):
+    pairs_before = math.inf
+    for attempt in count():
         chance = F.xxhash64("node", F.lit(attempt)) / 2.0**64
         appeal = chance if attempt else chance + F.col("appeal")
         tried = compare(_best_per_node(untried(_pivot_pairs(unsettled, appeal))))
@@ -53,9 +62,10 @@ def link_buckets(
         rows, pairs = unsettled.agg(F.count("*"), F.sum("outsiders")).first()
         if not rows:
             return sets
-        if pairs <= _FEW_PAIRS_PER_MEMBER * rows:
+        if pairs <= _FEW_PAIRS_PER_MEMBER * rows or pairs > _SLOW_PROGRESS * pairs_before:
             break
-    compare(untried(_crossing_pairs(unsettled)))
+        pairs_before = pairs
+    compare(untried(_crossing_pairs(unsettled, nodes, plausible)))
     return sets
 
 
@@ -93,12 +103,13 @@ def _best_per_node(pairs: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(scratch: Scratch, members: DataFrame) -> DataFrame:
-    """The members that may yet be linked, with their bucket's `main` root and its `outsiders`."""
+    """The members that may yet be linked, with their bucket's `main` root and its counts."""
     parts = members.groupBy("bucket", "root").agg(
         F.count("*").alias("members"), F.min("size").alias("least_size")
     )
     buckets = parts.groupBy("bucket").agg(
         F.max_by("root", "members").alias("main"),
+        F.sum("members").alias("members"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.min("least_size").alias("least_size"),
     )
@@ -107,7 +118,15 @@ def _in_mixed_buckets(scratch: Scratch, members: DataFrame) -> DataFrame:
     return scratch.store(hopeful.where("least_size <= max_partner"))
 
 
-def _crossing_pairs(members: DataFrame) -> DataFrame:
+def _crossing_pairs(
+    members: DataFrame, nodes: DataFrame, plausible: Similarity | None
+) -> DataFrame:
     """The candidates between different components; those within the main one are never formed."""
-    once = F.expr("b.root = b.main OR a.root < b.root")
-    return candidates(members.where("root <> main"), members, once)
+    wanted = F.expr("b.root = b.main OR a.root < b.root")
+    if plausible:
+        sketches = nodes.select(F.col("node").alias("sketched"), "sketch")
+        worth_it = (F.col("node") == F.col("sketched")) & (F.col("members") > _FEW_PAIRS_PER_MEMBER)
+        members = members.join(sketches, worth_it, "left")
+        wanted &= F.col("a.sketch").isNull() | plausible(F.col("a.sketch"), F.col("b.sketch"))
+    pairs = candidates(members.where("root <> main"), members, wanted)
+    return pairs.select("one", "other").distinct()

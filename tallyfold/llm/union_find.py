@@ -35,10 +35,10 @@ class UnionFind:
             edges = self._between_roots(edges, hooks)
 
     def _between_roots(self, links: DataFrame, parents: DataFrame | None) -> DataFrame:
-        """The different links between different roots, each with the greater root as `one`."""
+        """The links between different roots, each with the greater root as `one`."""
         ends = _follow(_follow(links, parents, "one"), parents, "other").where("one <> other")
         downward = ends.select(F.greatest("one", "other"), F.least("one", "other"))
-        return self._scratch.store(downward.toDF("one", "other").distinct())
+        return self._scratch.store(downward.toDF("one", "other"))
 
     def _compressed(self, hooks: DataFrame) -> DataFrame:
         hooks = self._pointers(hooks)

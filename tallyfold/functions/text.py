@@ -19,6 +19,11 @@ def longer_than(text: ColumnLike, length: Column | int) -> Column:
     return string_length(text) > length
 
 
+def lower(text: ColumnLike) -> Column:
+    """Unicode lower case. Without a collation, Spark's follows the locale of each executor."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def split_lower_tokens(text: ColumnLike) -> Column:
     """Lower-case text and cut it at every single ASCII white-space character.
 
@@ -26,13 +31,13 @@ def split_lower_tokens(text: ColumnLike) -> Column:
     and text of only white space gives none.
     """
     text = as_column(text)
-    tokens = F.split(F.rtrim(F.lower(text), F.lit(ASCII_SPACE)), r"\s")
+    tokens = F.split(F.rtrim(lower(text), F.lit(ASCII_SPACE)), r"\s")
     return F.when(text.rlike(r"\A\s+\z"), F.array().cast("array<string>")).otherwise(tokens)
 
 
 def words(text: ColumnLike) -> Column:
     """The non-empty tokens of text in lower case, however much white space parts them."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
+    return F.regexp_extract_all(lower(text), F.lit(r"\S+"), 0)
 
 
 def render_row(*values: ColumnLike) -> Column:

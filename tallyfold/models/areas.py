@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import with_column_once
-from tallyfold.functions.text import words
+from tallyfold.functions.text import lower, words
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.plans.people import AREA_LEVELS
 from tallyfold.session import materialize
@@ -22,8 +22,6 @@ _SPELLINGS = {
 }
 # A name that stands this many times as often at a later level does not belong where it was found.
 _MISPLACED_ODDS = 4
-# A third name that fewer of its city's addresses have is a street or a slip, not a district.
-_MIN_DISTRICT_SHARE = 0.001
 # The share of matching addresses that must agree before a missing level is filled in.
 _MIN_AGREEMENT = 0.8
 
@@ -33,8 +31,9 @@ def repair_areas(people: DataFrame) -> DataFrame:
 
     The status is `well_formed`, `separators_repaired`, `province_missing`, `city_missing`,
     `district_missing`, `province_only` or `unknown`. A missing level is filled in if the known
-    places leave little doubt, and stays null otherwise. As long as the places fit a broadcast,
-    only the damaged addresses are shuffled.
+    places leave little doubt, and stays null otherwise; it is never guessed where the address has
+    something else written in its place. As long as the places fit a broadcast, only the damaged
+    addresses are shuffled.
     """
     places = materialize(learn_places(people))
     known = broadcast_if_small(places.withColumn("head", F.concat_ws(" ", *AREA_LEVELS)))
@@ -48,18 +47,24 @@ def repair_areas(people: DataFrame) -> DataFrame:
 def learn_places(people: DataFrame) -> DataFrame:
     """The (province, city, district) that really exist, each with its number of `people`.
 
-    An address that lacks a level may still start with three names, but they stand one place too
-    early. Such names give themselves away by being much more common further back.
+    An address that lacks a level or a separator may still start with three names, but they stand
+    too early. Such names give themselves away by being more common in another role: further back,
+    or as several names. Being rare counts against no name.
     """
+    names = (F.get("names", index).alias(n) for index, n in enumerate([*AREA_LEVELS, "street"]))
     seen = materialize(
-        with_column_once(people, "names", _leading_names())
-        .where(F.size("names") == len(AREA_LEVELS))
-        .groupBy(*(F.get("names", index).alias(level) for index, level in enumerate(AREA_LEVELS)))
+        with_column_once(people, "names", _leading_names(len(AREA_LEVELS) + 1))
+        .where(F.size("names") >= len(AREA_LEVELS))
+        .groupBy(*names)
         .agg(F.count("*").alias("people"))
-    )
-    provinces = _uses(seen, as_province=["province"], as_city=["city"]).where(
-        (F.col("as_province") > 1) & (F.col("as_province") * _MISPLACED_ODDS > F.col("as_city"))
-    )
+    ).withColumns({"two_in_one": F.concat(*AREA_LEVELS[:2]), "all_in_one": F.concat(*AREA_LEVELS)})
+    provinces = _uses(
+        seen,
+        as_province=["province"],
+        as_city=["city"],
+        as_two=["two_in_one"],
+        as_three=["all_in_one"],
+    ).where(F.col("as_province") * _MISPLACED_ODDS > F.expr("as_city + as_two + as_three"))
     cities = _uses(
         seen,
         in_city=["province", "city"],
@@ -69,15 +74,16 @@ def learn_places(people: DataFrame) -> DataFrame:
         (F.col("in_city") > F.col("after_province"))
         & (F.col("in_city") * _MISPLACED_ODDS > F.col("around_city"))
     )
-    return (
-        seen.join(cities.join(provinces, "province"), ["province", "city"])
-        .where(F.col("people") >= F.col("in_city") * _MIN_DISTRICT_SHARE)
-        .select(*AREA_LEVELS, "people")
+    districts = _uses(
+        seen, as_district=list(AREA_LEVELS), as_street=["province", "city", "street"]
+    ).where(F.col("as_district") * _MISPLACED_ODDS > F.col("as_street"))
+    return districts.join(cities.join(provinces, "province"), ["province", "city"]).select(
+        *AREA_LEVELS, F.col("as_district").alias("people")
     )
 
 
-def _leading_names() -> Column:
-    return F.slice(F.regexp_extract_all(F.lower("addr"), F.lit(_NAME), 0), 1, len(AREA_LEVELS))
+def _leading_names(count: int = len(AREA_LEVELS)) -> Column:
+    return F.slice(F.regexp_extract_all(lower("addr"), F.lit(_NAME), 0), 1, count)
 
 
 def _uses(seen: DataFrame, **roles: list[str]) -> DataFrame:
@@ -116,8 +122,17 @@ def _spellings(places: DataFrame) -> DataFrame:
     # Without a district the address may mean a place that was never seen, which gets one vote.
     voters = F.col("all_people") + F.when(is_spelt("district"), 0).otherwise(1)
     agreed = F.col("people") >= voters * _MIN_AGREEMENT
-    area = (F.when(is_spelt(level) | agreed, F.col(level)).alias(level) for level in AREA_LEVELS)
-    return likeliest.select("spelling", *area, "status")
+
+    def area(may_fill: Column) -> Column:
+        levels = (F.when(is_spelt(n) | may_fill, F.col(n)).alias(n) for n in AREA_LEVELS)
+        return F.struct(*levels, "status")
+
+    # What follows a spelling without a district may be a district that was never seen.
+    return likeliest.select(
+        "spelling",
+        area(agreed).alias("if_alone"),
+        area(agreed & is_spelt("district")).alias("if_followed"),
+    )
 
 
 def _repair(damaged: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -132,10 +147,12 @@ def _repair(damaged: DataFrame, spellings: DataFrame) -> DataFrame:
     lengths = F.sequence(F.lit(1), F.least(F.length(first), F.lit(longest)))
     within_first = F.transform(lengths, lambda length: F.left(first, length))
     starts = F.array_union(whole_names, within_first)
-    best = F.max_by(F.struct(*AREA_LEVELS, "status"), F.length("spelling"))
+    is_alone = F.col("spelling") == F.array_join(names, "")
+    area = F.when(is_alone, F.col("if_alone")).otherwise(F.col("if_followed"))
+    best = F.max_by(area, F.length("spelling"))
     return (
         damaged.withColumn("names", _leading_names())
-        .select("id", "addr", F.explode_outer(starts).alias("start"))
+        .select("id", "addr", "names", F.explode_outer(starts).alias("start"))
         .join(broadcast_if_small(spellings), F.col("start") == F.col("spelling"), "left")
         .groupBy("id", "addr")
         .agg(best.alias("area"))

@@ -172,7 +172,7 @@ def test_a_stuck_counter_does_not_raise_its_neighbours(spark):
 
 def test_areas_are_recovered_but_never_guessed(spark, like_a_cluster):
     # The places, and the damage done to them, are made up for the test.
-    sound = ["Nor Ava Elm", "Nor Ava Oak 5 Way", "Nor Bel Oak", "Sud Cor Fir", "北岭 河口 东桥 1号"]
+    sound = ["Nor Ava Elm", "Nor Ava Oak 5 Way", "Nor Bel Oak", "Sud Cor Fir Way", "北岭 河口 东桥 1号"]
     expected = {
         "Nor\tAva  Elm": ("nor", "ava", "elm", "well_formed"),
         "NorAvaOakWay12": ("nor", "ava", "oak", "separators_repaired"),
@@ -184,9 +184,12 @@ def test_areas_are_recovered_but_never_guessed(spark, like_a_cluster):
         "Nor Oak": ("nor", None, "oak", "city_missing"),
         "Sud Cor": ("sud", "cor", "fir", "district_missing"),
         "Nor Ava": ("nor", "ava", None, "district_missing"),
+        "Sud Cor Way": ("sud", "cor", None, "district_missing"),
+        "SudCorPine": ("sud", "cor", None, "district_missing"),
+        "NorAva Elm Way": ("nor", "ava", "elm", "separators_repaired"),
         " Nor": ("nor", None, None, "province_only"),
     }
-    hopeless = [None, "", " ", "n/a", "no such place"]
+    hopeless = [None, "", " ", "n/a", "not known"]
     expected |= dict.fromkeys(hopeless, (None, None, None, "unknown"))
     addresses = [*expected, *sound * 10]
     register = inline_table(spark, [(n, "", a, 0) for n, a in enumerate(addresses)], PEOPLE.schema)
@@ -211,6 +214,15 @@ def test_areas_of_held_out_addresses(spark, sample_dir, damage, least_recovered)
     assert np.mean(wrong) <= 0.02
 
 
+def test_rare_places_stay_well_formed_beside_any_number_of_neighbours(spark):
+    # The places are made up for the test.
+    addr = "CASE id WHEN 0 THEN 'Nor Ava Oak' WHEN 1 THEN 'Wes Dun Ash' ELSE 'Nor Ava Elm' END"
+    repaired = repair_areas(spark.range(100_002).withColumn("addr", F.expr(addr)))
+    assert bag(repaired.where("id < 2").drop("id", "addr")) == bag(
+        [("nor", "ava", "oak", "well_formed"), ("wes", "dun", "ash", "well_formed")]
+    )
+
+
 def test_area_repair_lists_everyone_once(spark, awkward_dir):
     result = people.address_area_repair(spark, awkward_dir).select("id", "addr")
     assert_matches_sql(result, "SELECT id, addr FROM people", awkward_dir)

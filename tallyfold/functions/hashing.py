@@ -14,9 +14,24 @@ SALT_SEPARATOR = "###"
 def string_hash(text: ColumnLike) -> Column:
     """The JVM's signed 32-bit string hash: `h = 31 * h + unit` over UTF-16 code units.
 
-    Asking the JVM for it is several times faster than folding over the characters in SQL. Spark
-    does not accept such a call inside an aggregate or a join condition; select it as a column
-    first. Null gives null.
+    Null gives null.
+    """
+
+    def step(so_far: Column, character: Column) -> Column:
+        point = F.ascii(character)
+        high, low = 0xD800 + F.shiftright(point - 0x10000, 10), 0xDC00 + point % 1024
+        wide = (so_far * 31 + high) * 31 + low
+        return F.when(point > 0xFFFF, wide).otherwise(so_far * 31 + point) % 2**32
+
+    unsigned = F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), step)
+    return F.shiftright(F.shiftleft(unsigned, 32), 32).cast("int")
+
+
+def quick_string_hash(text: ColumnLike) -> Column:
+    """`string_hash` as a call into the JVM, which is several times faster on long text.
+
+    Spark takes the call for non-deterministic: it refuses it in aggregates and join conditions,
+    and pushes no filter past it. So use it only in a final projection or for a sort.
     """
     text = as_column(text)
     hashed = F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), text)

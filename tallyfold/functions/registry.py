@@ -9,15 +9,18 @@ from tallyfold.functions.casts import DATE_PATTERN, INTEGER_PATTERN
 from tallyfold.functions.text import ASCII_SPACE
 
 _LENGTH = "shiftright(octet_length(encode(text, 'UTF-16BE')), 1)"
+_LOWER = "collate(lower(collate(text, 'UNICODE')), 'UTF8_BINARY')"
 
 SQL_FUNCTIONS = {
     "string_length": f"(text STRING) RETURNS INT RETURN {_LENGTH}",
     "longer_than": f"(text STRING, threshold INT) RETURNS BOOLEAN RETURN {_LENGTH} > threshold",
     "split_lower_tokens": rf"""(text STRING) RETURNS ARRAY<STRING> RETURN
         if(text RLIKE r'\A\s+\z', array(),
-           split(trim(TRAILING '{ASCII_SPACE}' FROM lower(text)), r'\s'))""",
+           split(trim(TRAILING '{ASCII_SPACE}' FROM {_LOWER}), r'\s'))""",
     "string_hash": """(text STRING) RETURNS INT RETURN
-        if(text IS NULL, NULL, int(java_method('java.util.Objects', 'hashCode', text)))""",
+        int(shiftright(shiftleft(aggregate(split(text, ''), 0L, (h, c) -> if(ascii(c) > 65535,
+            (h * 31 + 55296 + shiftright(ascii(c) - 65536, 10)) * 31 + 56320 + ascii(c) % 1024,
+            h * 31 + ascii(c)) % 4294967296), 32), 32))""",
     "coerce_int": f"""(text STRING) RETURNS INT RETURN
         if(text RLIKE r'{INTEGER_PATTERN}', try_cast(text AS INT), NULL)""",
     "coerce_date": f"""(text STRING) RETURNS DATE RETURN
@@ -37,9 +40,12 @@ def register_functions(spark: SparkSession, *names: str) -> None:
 
 
 def filter_by_text(df: DataFrame, condition: str) -> DataFrame:
-    """Keep the rows that meet `condition`, SQL text that may call any of `SQL_FUNCTIONS`."""
+    """Keep the rows that meet `condition`, SQL text that may call any of `SQL_FUNCTIONS`.
+
+    A function that the session already has under such a name is used as it is.
+    """
     for name in SQL_FUNCTIONS:
-        if name in condition.lower():
+        if name in condition.lower() and not df.sparkSession.catalog.functionExists(name):
             register_functions(df.sparkSession, name)
     return df.where(condition)
 

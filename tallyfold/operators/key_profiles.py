@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.hashing import string_hash
+from tallyfold.functions.hashing import quick_string_hash
 from tallyfold.operators.skew import with_group_aggregates
 from tallyfold.session import materialize
 
@@ -92,7 +92,7 @@ def approx_hot_keys(
 def hash_collisions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The keys whose hash another key of their column has too, with the size of that group."""
     keys = _keys(df, columns).where(F.col("key_value").isNotNull()).distinct()
-    hashed = materialize(keys.withColumn("key_hash", string_hash("key_value")))
+    hashed = materialize(keys.withColumn("key_hash", quick_string_hash("key_value")))
     sized = with_group_aggregates(hashed, ["key_hash", "key_column"], group_size=F.count("*"))
     return sized.where(F.col("group_size") > 1)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.columns import ColumnLike, aliased
-from tallyfold.functions.hashing import string_hash
+from tallyfold.functions.hashing import quick_string_hash
 from tallyfold.operators.joins import join_on_keys
 from tallyfold.operators.skew import find_hot_keys, with_group_aggregates
 from tallyfold.session import materialize, shuffle_partitions
@@ -36,7 +36,7 @@ def sort_by_composite_key(
     Report order is the key's hash ascending with null first, the value descending with null
     last, and the key itself. The columns `then_by` break the remaining ties.
     """
-    hashed = df.withColumn("_hash", string_hash(key))
+    hashed = df.withColumn("_hash", quick_string_hash(key))
     return number_rows(hashed, [*_report_order(key, value), *then_by], "sort_pos").drop("_hash")
 
 
@@ -47,8 +47,8 @@ def secondary_sort(df: DataFrame, key: str, value: str) -> DataFrame:
     shuffles therefore carry the different pairs alone, and one frequent pair is no bottleneck.
     """
     pairs = df.groupBy(key, value).agg(F.count("*").alias("_copies"))
-    order = _report_order(key, value)
-    ranges = materialize(_sorted_ranges(pairs.withColumn("_hash", string_hash(key)), order))
+    hashed, order = pairs.withColumn("_hash", quick_string_hash(key)), _report_order(key, value)
+    ranges = materialize(_sorted_ranges(hashed, order))
     rows_before, rows = _weight_before_range(ranges, F.col("_copies"))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     last = rows_before + F.sum("_copies").over(so_far)

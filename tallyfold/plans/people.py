@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.registry import register_functions
-from tallyfold.functions.text import longer_than, split_lower_tokens, string_length, words
+from tallyfold.functions.text import longer_than, lower, split_lower_tokens, string_length, words
 from tallyfold.operators.ranges import Band, count_in_bands
 from tallyfold.operators.skew import with_group_aggregates
 
@@ -104,7 +104,7 @@ def name_length_profile(people: DataFrame) -> DataFrame:
 def duplicate_people(people: DataFrame) -> DataFrame:
     """People who share their name and address tokens, with their group's first id and size."""
     comparable = people.where((F.col("name") != "") & F.col("addr").rlike(r"\S")).select(
-        "id", "name", F.trim(F.regexp_replace(F.lower("addr"), r"\s+", " ")).alias("address")
+        "id", "name", F.trim(F.regexp_replace(lower("addr"), r"\s+", " ")).alias("address")
     )
     grouped = with_group_aggregates(
         comparable, ["name", "address"], first_id=F.min("id"), group_size=F.count("*")

@@ -40,7 +40,7 @@ FROM people"""
 
 def string_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32-bit hash of every name and address."""
-    hashes = (hashing.string_hash(name).alias(f"{name}_hash") for name in ("name", "addr"))
+    hashes = (hashing.quick_string_hash(name).alias(f"{name}_hash") for name in ("name", "addr"))
     return PEOPLE.read(spark, data_dir).select("id", *hashes)
 
 

@@ -199,3 +199,17 @@ def test_sql_functions_agree_with_column_functions(spark):
     assert {call.partition("(")[0] for call in calls} == set(SQL_FUNCTIONS)
     assert in_order(table.selectExpr(*calls)) == in_order(table.select(*calls.values()))
     assert in_order(spark.sql("SELECT len('😀'), length('😀')")) == [(1, 1)]
+
+
+def test_lower_case_ignores_the_locale_of_the_jvm(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    register_functions(spark, "split_lower_tokens")
+    texts = spark.sql("SELECT 'MILL 北 İZ ΟΔΟΣ' AS text")
+    try:
+        locales.setDefault(locales.forLanguageTag("tr"))
+        routes = (text.split_lower_tokens("text"), text.words("text"))
+        found = texts.select(*routes, F.expr("split_lower_tokens(text)")).first()
+    finally:
+        locales.setDefault(usual)
+    assert list(found) == [["mill", "北", "i̇z", "οδος"]] * 3

@@ -22,18 +22,15 @@ def resize_partitions(df: DataFrame, partitions: int, *, shuffle: bool) -> DataF
     return df.repartition(partitions) if shuffle else df.coalesce(partitions)
 
 
-def partition_profile(
-    df: DataFrame, partitions: int, key: str, weight: str | None = None
-) -> DataFrame:
+def partition_profile(df: DataFrame, partitions: int, key: str) -> DataFrame:
     """Count the rows and different keys that lie in each of the `partitions` of `df`.
 
-    Empty partitions are listed too. Where a row stands for several, `weight` says for how many.
+    Empty partitions are listed too.
     """
-    rows = F.sum(weight) if weight else F.count("*")
     found = (
         df.withColumn("partition_no", F.spark_partition_id())
         .groupBy("partition_no", key)
-        .agg(rows.alias("rows"))
+        .agg(F.count("*").alias("rows"))
     )
     expected = df.sparkSession.range(partitions).select(
         F.col("id").cast("int").alias("partition_no")

@@ -41,14 +41,11 @@ GROUP BY ALL"""
 
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full each partition is when the feed is laid out by city in 2 and in 64 partitions.
-
-    A city's reports always travel together, so they are moved as one counted row.
-    """
-    cities = ACTIVITY_REPORTS.read(spark, data_dir).groupBy("city_id").count()
+    """How full each partition is when the feed is laid out by city in 2 and in 64 partitions."""
+    rows = ACTIVITY_REPORTS.read(spark, data_dir).select("city_id")
     profiles = (
-        layout.partition_profile(layout.hash_bucket(cities, "city_id", n), n, "city_id", "count")
-        for n in (2, 64)
+        layout.partition_profile(layout.hash_bucket(rows, "city_id", count), count, "city_id")
+        for count in (2, 64)
     )
     return reduce(DataFrame.union, profiles)
 

@@ -11,7 +11,7 @@ from tallyfold.operators import layout
 from tallyfold.plans.feed import export_bucketed_counts
 from tallyfold.queries import layout as queries
 from tallyfold.sources.tables import ACTIVITY_REPORTS, PEOPLE
-from tests.support import bag, jvm_hash
+from tests.support import bag, jvm_hash, plan_of
 
 
 @pytest.mark.parametrize("buckets", [2, 7])
@@ -29,10 +29,12 @@ def test_profile_reports_real_and_empty_partitions(spark):
     assert bag(layout.partition_profile(placed, 4, "key")) == bag(expected)
 
 
-def test_profile_of_counted_cities_is_that_of_all_their_rows(spark, awkward_dir):
+def test_profile_places_the_rows_themselves(spark, awkward_dir):
     placed = layout.hash_bucket(ACTIVITY_REPORTS.read(spark, awkward_dir), "city_id", 64)
-    counted = queries.partition_profile(spark, awkward_dir).where("partition_count = 64")
-    assert bag(counted) == bag(layout.partition_profile(placed, 64, "city_id"))
+    profile = queries.partition_profile(spark, awkward_dir).where("partition_count = 64")
+    _, below_placement = plan_of(profile).split("Exchange shufflepartitionidpassthrough")
+    assert "Aggregate" not in below_placement.partition("FileScan")[0]
+    assert bag(profile) == bag(layout.partition_profile(placed, 64, "city_id"))
 
 
 def test_resizing_merges_whole_partitions_and_keeps_every_row(spark, sample_dir):

@@ -1,7 +1,12 @@
 """Typed values from raw input. Malformed text gives null and never fails a job."""
 
+import re
+from datetime import date
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegerType, IntegralType
 
 from tallyfold.functions.columns import ColumnLike, as_column
 
@@ -11,10 +16,25 @@ INTEGER_PATTERN = r"\A\s*[+-]?[0-9]+\s*\z"
 DATE_PATTERN = r"\A\s*(?!0000)\d{4}(?:(?:-\d\d?){0,2}\s*\z|-\d\d?-\d\d?[ T])"
 
 
+def coerce(text: ColumnLike, kind: DataType) -> Column:
+    """Text as any type: by the rules of `coerce_int` and `coerce_date`, or else by Spark's."""
+    text = as_column(text)
+    if isinstance(kind, IntegralType | DateType):
+        pattern = DATE_PATTERN if kind == DateType() else INTEGER_PATTERN
+        return F.when(text.rlike(pattern), text.try_cast(kind))
+    return text.try_cast(kind)
+
+
+def coerce_array(texts: pa.Array, kind: pa.DataType) -> pa.Array:
+    """`coerce` for text that has already reached Python. Each different text is read once."""
+    different = texts.dictionary_encode()
+    values = [_parsed(text, kind) for text in different.dictionary.to_pylist()]
+    return pa.array(values, kind).take(different.indices)
+
+
 def coerce_int(text: ColumnLike) -> Column:
     """The 32-bit integer spelt by an optional sign and ASCII digits, ignoring padding."""
-    text = as_column(text)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return coerce(text, IntegerType())
 
 
 def count_or_zero(text: ColumnLike) -> Column:
@@ -27,8 +47,7 @@ def coerce_date(text: ColumnLike) -> Column:
 
     An omitted month or day means the first. After the day, a space or `T` starts ignored text.
     """
-    text = as_column(text)
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+    return coerce(text, DateType())
 
 
 def to_cents(amount: ColumnLike) -> Column:
@@ -39,3 +58,19 @@ def to_cents(amount: ColumnLike) -> Column:
 def from_cents(cents: ColumnLike) -> Column:
     """Cents as an amount in currency units."""
     return as_column(cents) / 100.0
+
+
+def _parsed(text: str, kind: pa.DataType) -> object:
+    def spelling(pattern: str) -> str:
+        match = re.match(pattern.replace(r"\z", r"\Z"), text, re.ASCII)
+        return match[0] if match else ""
+
+    try:
+        if pa.types.is_integer(kind):
+            return pa.scalar(int(spelling(INTEGER_PATTERN)), kind).as_py()
+        if pa.types.is_date(kind):
+            parts = spelling(DATE_PATTERN).removesuffix("T").split("-")
+            return date(*[*map(int, parts), 1, 1][:3])
+        return pa.scalar(text.strip()).cast(kind).as_py()
+    except (ValueError, OverflowError):
+        return None

@@ -1,7 +1,7 @@
 """A caller's own Python logic as column functions and as named SQL functions.
 
 Values reach Python as Arrow arrays, which keep every type exact and can be turned into pandas or
-NumPy at will. For aggregates that combine before the shuffle, see `tallyfold.operators.mergeable`.
+NumPy at will. For aggregates, see `tallyfold.operators.mergeable`.
 """
 
 from collections.abc import Callable
@@ -39,21 +39,6 @@ def register_scalar(
     spark.udf.register(name, _scalar_udf(logic, returns, vectorized))
 
 
-def register_aggregate(spark: SparkSession, name: str, logic: Callable, returns: str) -> None:
-    """Make `logic`, from one Arrow array per argument to one value, an aggregate in SQL.
-
-    Spark hands a Python aggregate each group whole, so the SQL must keep groups small: reduce
-    rows in a subquery, and cut hot groups with `tallyfold.operators.skew.with_shard`. Over no
-    rows at all, an ungrouped call gives no row.
-    """
-    require_free_name(spark, name)
-
-    def over_group(*columns: pa.Array) -> object:
-        return logic(*columns)
-
-    spark.udf.register(name, F.arrow_udf(over_group, returns))
-
-
 def _scalar_udf(logic: Callable, returns: str, vectorized: bool) -> Callable:
     result_type = to_arrow_type(DataType.fromDDL(returns))
 

@@ -3,32 +3,69 @@
 For DataFrames, `sum_latest_per_key` and `year_on_year` compute the same inside the JVM.
 """
 
+from itertools import chain
+
+import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tallyfold.functions.custom import register_aggregate
 from tallyfold.functions.periods import DateRange
-from tallyfold.operators.mergeable import Aggregate, group_function
+from tallyfold.operators.mergeable import Aggregate, SqlAggregate, register_aggregate
 
 
-def register_sum_latest(spark: SparkSession, name: str = "sum_latest_per_key") -> None:
+def register_sum_latest(
+    spark: SparkSession, name: str = "sum_latest_per_key", order_type: str = "bigint"
+) -> SqlAggregate:
     """Make `name(key, value, order)` the sum of each key's last value in SQL."""
-    register_aggregate(spark, name, sum_of_last_values, "bigint")
+    return register_aggregate(spark, name, sum_latest_rules(order_type), "total")
 
 
-def register_year_on_year(spark: SparkSession, name: str, period: DateRange) -> None:
+def register_year_on_year(spark: SparkSession, name: str, period: DateRange) -> SqlAggregate:
     """Make `name(amount, day)` the percent growth over `period` in SQL."""
-    register_aggregate(spark, name, group_function(growth_rules(period), "growth_pct"), "double")
+    return register_aggregate(spark, name, growth_rules(period), "growth_pct")
+
+
+def sum_latest_rules(order_type: str = "bigint") -> Aggregate:
+    """The sum of each key's last value, as an aggregate whose state is each key's last entry.
+
+    Null is a key like any other, a null value adds 0, and a null order is earliest. Of values with
+    the same order the greatest counts.
+    """
+
+    def rank(entry: dict) -> tuple:
+        return entry["place"] is not None, entry["place"], entry["value"]
+
+    def keep_last(left: list[dict], right: list[dict]) -> list[dict]:
+        last = {}
+        for entry in chain(left, right):
+            known = last.setdefault(entry["key"], entry)
+            if known is not entry and rank(entry) > rank(known):
+                last[entry["key"]] = entry
+        return list(last.values())
+
+    def merge(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"entries": list(map(keep_last, left["entries"], right["entries"]))})
 
+    def update(states: pd.DataFrame, inputs: pd.DataFrame) -> pd.DataFrame:
+        keys, places = (inputs[name].to_numpy(object, na_value=None) for name in ("key", "place"))
+        values = inputs["value"].to_numpy(np.int64, na_value=0).tolist()
+        entries = [[{"key": k, "value": v, "place": p}] for k, v, p in zip(keys, values, places)]
+        return merge(states, pd.DataFrame({"entries": entries}))
+
+    def finish(states: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"total": [sum(e["value"] for e in own) for own in states["entries"]]})
 
-def sum_of_last_values(keys: pa.Array, values: pa.Array, order: pa.Array) -> int:
-    """The sum of each key's last value, where null is a key and a null value adds 0."""
-    in_order = pc.sort_indices(order)
-    last_values = dict(zip(keys.take(in_order).to_pylist(), values.take(in_order).to_pylist()))
-    return sum(filter(None, last_values.values()))
+    entry = f"key string, value int, place {order_type}"
+    return Aggregate(
+        input_schema=StructType.fromDDL(entry),
+        state_schema=StructType.fromDDL(f"entries array<struct<{entry}>>"),
+        result_schema=StructType.fromDDL("total bigint"),
+        start=lambda: {"entries": []},
+        update=update,
+        merge=merge,
+        finish=finish,
+    )
 
 
 def growth_rules(period: DateRange) -> Aggregate:

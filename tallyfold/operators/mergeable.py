@@ -8,12 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from tallyfold.functions.columns import ColumnLike, as_column
+from tallyfold.functions.casts import coerce, coerce_array
+from tallyfold.functions.columns import ColumnLike, aliased
+from tallyfold.functions.registry import require_free_name
 from tallyfold.sources.tables import inline_table
 
 # A task merges what it holds once it has this many states, and passes them on if that is not
@@ -53,41 +55,102 @@ def aggregate(
 ) -> DataFrame:
     """Run `rules` over the columns `inputs`, giving the `group_by` columns and the result fields.
 
-    Without grouping there is exactly one row, which for empty input is the finished start state.
+    Inputs reach the rules in their declared types, malformed text as null. Without grouping there
+    is exactly one row, which for empty input is the finished start state.
     """
-    keys = [f"_key_{number}" for number in range(len(group_by) or 1)]
-    typed = [
-        as_column(column).cast(field.dataType)
-        for column, field in zip(inputs, rules.input_schema, strict=True)
-    ]
-    rows = df.select(*(group_by or [F.lit(0)]), *typed).toDF(*keys, *rules.input_schema.names)
-    key_fields = rows.schema.fields[: len(keys)]
-
-    states = rows.mapInArrow(
-        partial(_partial_states, rules, keys), StructType([*key_fields, *rules.state_schema])
-    )
-    if not group_by:
-        start = [rules.start()[name] for name in rules.state_schema.names]
-        states = states.union(inline_table(df.sparkSession, [(0, *start)], states.schema))
+    states, keys = _combined_in_tasks(df.select(*group_by, *inputs), rules)
+    schema = StructType([*states.schema[: len(keys)], *rules.result_schema])
     results = (
         states.repartition(*keys)
         .sortWithinPartitions(*keys)
-        .mapInArrow(partial(_results, rules, keys), StructType([*key_fields, *rules.result_schema]))
+        .mapInArrow(partial(_results, rules, keys), schema)
     )
     return results.withColumnsRenamed(dict(zip(keys, group_by))).drop(*keys)
 
 
-def group_function(rules: Aggregate, result: str) -> Callable[..., object]:
-    """One result field of `rules` as a function of a whole group, for `register_aggregate`."""
+@dataclass(frozen=True)
+class SqlAggregate:
+    """An `Aggregate` that `register_aggregate` has named in a session."""
+
+    spark: SparkSession
+    rules: Aggregate
+
+    def create_partial_view(self, view: str, selection: str) -> None:
+        """Make `view` the rows of the SQL query `selection`, combined within each task.
+
+        The query selects any grouping columns and then the aggregate's arguments. The view has the
+        grouping columns and `partial`, to call the aggregate on. Without grouping columns it always
+        holds the start state too, so that the call gives a row even for an empty selection.
+        """
+        rows = self.spark.sql(selection)
+        states, keys = _combined_in_tasks(rows, self.rules)
+        names = rows.columns[: -len(self.rules.input_schema)]
+        groups = (F.col(key).alias(name) for key, name in zip(keys, names))
+        state = F.struct(*self.rules.state_schema.names).alias("partial")
+        states.select(*groups, state).createOrReplaceTempView(view)
+
+
+def register_aggregate(
+    spark: SparkSession, name: str, rules: Aggregate, result: str | None = None
+) -> SqlAggregate:
+    """Make `rules` the SQL aggregate `name`, which gives the field `result` or a struct of all.
+
+    Call it on the `partial` column of a view from `create_partial_view`. It also takes its declared
+    arguments directly, raw text included, but only for small groups: Spark gives an aggregate in
+    Python no partial phase, so it then gets each group whole, and gives no row for no input.
+    """
+    require_free_name(spark, name)
     input_schema = to_arrow_schema(rules.input_schema)
+    result_schema = to_arrow_schema(rules.result_schema)
 
     def over_group(*columns: pa.Array) -> object:
-        inputs = pa.Table.from_arrays(list(columns), schema=input_schema)
-        one_group = pa.table({"key": np.zeros(len(inputs), dtype=np.int8)})
-        states = _updated(rules, _States(one_group, _to_pandas(inputs)))
-        return rules.finish(_merged(rules, [states]).values)[result].iloc[0]
-
-    return over_group
+        first = columns[0].type
+        if pa.types.is_struct(first) and first.names == rules.state_schema.names:
+            states = _to_pandas(pa.Table.from_struct_array(columns[0]))
+        else:
+            typed = [_as_type(*pair) for pair in zip(columns, input_schema.types, strict=True)]
+            states = _updated(rules, _to_pandas(pa.table(typed, input_schema)))
+        while len(states) > 1:
+            rows = np.arange(len(states))
+            merged = rules.merge(_rows(states, rows[:-1:2]), _rows(states, rows[1::2]))
+            states = pd.concat([merged, states[-1:]]) if len(rows) % 2 else merged
+        finished = rules.finish(states)
+        values = {f.name: pa.array(finished[f.name], f.type)[0].as_py() for f in result_schema}
+        return values[result] if result else values
+
+    returns = rules.result_schema[result].dataType if result else rules.result_schema
+    spark.udf.register(name, F.arrow_udf(over_group, returns))
+    return SqlAggregate(spark, rules)
+
+
+def _combined_in_tasks(rows: DataFrame, rules: Aggregate) -> tuple[DataFrame, list[str]]:
+    """Per-task states of rows that are grouping columns and inputs, and the names of their keys."""
+    grouped = len(rows.columns) - len(rules.input_schema)
+    if grouped < 0:
+        raise ValueError(f"the aggregate takes {', '.join(rules.input_schema.names)}")
+    for field in rows.schema[:grouped]:
+        if isinstance(field.dataType, StructType | ArrayType | MapType):
+            raise ValueError(f"cannot group by the nested column {field.name}; group by its parts")
+
+    keys = [f"_key_{number}" for number in range(grouped or 1)]
+    named = rows.toDF(*keys[:grouped], *rules.input_schema.names)
+    is_text = {name: kind == "string" for name, kind in named.dtypes}
+    inputs = {
+        name: coerce(name, kind) if is_text[name] else F.col(name).cast(kind)
+        for name, kind in ((field.name, field.dataType) for field in rules.input_schema)
+    }
+    typed = named.select(*(keys if grouped else [F.lit(0).alias(*keys)]), *aliased(inputs))
+    schema = StructType([*typed.schema[: len(keys)], *rules.state_schema])
+    states = typed.mapInArrow(partial(_partial_states, rules, keys), schema)
+    if grouped:
+        return states, keys
+    start = [rules.start()[name] for name in rules.state_schema.names]
+    return states.union(inline_table(rows.sparkSession, [(0, *start)], schema)), keys
+
+
+def _as_type(values: pa.Array, kind: pa.DataType) -> pa.Array:
+    is_text = values.type in (pa.string(), pa.large_string())
+    return coerce_array(values, kind) if is_text and kind != pa.string() else values.cast(kind)
 
 
 class _States(NamedTuple):
@@ -115,7 +178,8 @@ def _partial_states(
 ) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
-        held.append(_updated(rules, _States.of(batch, keys)))
+        rows = _States.of(batch, keys)
+        held.append(_States(rows.keys, _updated(rules, rows.values)))
         if sum(len(states.keys) for states in held) >= _MAX_HELD_STATES:
             held = [_merged(rules, held)]
             if len(held[0].keys) >= _MAX_HELD_STATES // 2:
@@ -142,11 +206,10 @@ def _results(
         yield from finished(open_group[0])
 
 
-def _updated(rules: Aggregate, rows: _States) -> _States:
+def _updated(rules: Aggregate, inputs: pd.DataFrame) -> pd.DataFrame:
     """The state of each input row taken alone."""
     start = pd.DataFrame([rules.start()], columns=rules.state_schema.names)
-    starts = _rows(start, np.zeros(len(rows.keys), dtype=np.intp))
-    return _States(rows.keys, rules.update(starts, rows.values))
+    return rules.update(_rows(start, np.zeros(len(inputs), dtype=np.intp)), inputs)
 
 
 def _merged(rules: Aggregate, parts: Sequence[_States]) -> _States:

@@ -1,20 +1,18 @@
 """Queries that run Python logic through the extension points, and show how each is used."""
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyfold.functions.casts import coerce_date
 from tallyfold.functions.custom import column_function, register_scalar
 from tallyfold.functions.periods import DateRange
 from tallyfold.functions.text import ASCII_SPACE
 from tallyfold.operators.aggregates import growth_rules, register_sum_latest, register_year_on_year
-from tallyfold.operators.latest import latest_per_key
-from tallyfold.operators.mergeable import aggregate
+from tallyfold.operators.mergeable import Aggregate, aggregate, register_aggregate
 from tallyfold.operators.skew import with_shard
-from tallyfold.plans.feed import counted
-from tallyfold.plans.growth import typed_sales
 from tallyfold.queries import duckdb_sql as sql
 from tallyfold.sources.tables import ACTIVITY_REPORTS, PEOPLE, SALE_RECORDS
 
@@ -83,18 +81,18 @@ GROUP BY school_id"""
 def udaf_sql_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's total with every user counted once, from a Python aggregate in grouped SQL.
 
-    No group reaches Python whole. A hot school is cut by user into shards whose totals add up, and
-    overwritten reports are dropped before the shuffle, so a hot user is a single row.
+    The aggregate's own rules drop overwritten reports before the shuffle. Its state holds a group's
+    users, so a hot school is cut by user into shards whose totals add up.
     """
-    register_sum_latest(spark)
-    counts = counted(ACTIVITY_REPORTS.read(spark, data_dir), "school_id", "user_id", "report_id")
-    sharded = with_shard(counts, ["school_id"], spread_by=["user_id"])
-    reduced = latest_per_key(sharded, ["school_id", "shard", "user_id"], ["report_id"])
-    reduced.createOrReplaceTempView("school_reports")
+    reports = with_shard(ACTIVITY_REPORTS.read(spark, data_dir), ["school_id"], ["user_id"])
+    reports.createOrReplaceTempView("school_reports")
+    register_sum_latest(spark).create_partial_view(
+        "school_partials", "SELECT school_id, shard, user_id, cnt, report_id FROM school_reports"
+    )
     return spark.sql(
         """SELECT school_id, sum(shard_total) AS total
-           FROM (SELECT school_id, sum_latest_per_key(user_id, cnt_value, report_id) AS shard_total
-                 FROM school_reports GROUP BY school_id, shard)
+           FROM (SELECT school_id, sum_latest_per_key(partial) AS shard_total
+                 FROM school_partials GROUP BY school_id, shard)
            GROUP BY school_id"""
     )
 
@@ -106,18 +104,84 @@ FROM {sql.SALES}"""
 
 
 def udaf_sql_parameterised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth in 2015 and 2016, from two aggregates built from ranges and called by name in SQL.
-
-    They are fed one sum per day. One more row without a day makes an empty ledger give zeros.
-    """
+    """Growth in 2015 and 2016, from two aggregates built from ranges and called by name in SQL."""
+    SALE_RECORDS.read(spark, data_dir).createOrReplaceTempView("ledger")
     for year in (2015, 2016):
-        register_year_on_year(spark, f"year_on_year_{year}", DateRange.of_year(year))
-    typed_sales(SALE_RECORDS.read(spark, data_dir)).createOrReplaceTempView("typed_sales")
+        growth = register_year_on_year(spark, f"year_on_year_{year}", DateRange.of_year(year))
+        growth.create_partial_view(f"partials_{year}", "SELECT sales, sale_date FROM ledger")
+    return spark.sql(
+        """SELECT (SELECT year_on_year_2015(partial) FROM partials_2015) AS growth_2015,
+                  (SELECT year_on_year_2016(partial) FROM partials_2016) AS growth_2016"""
+    )
+
+
+def best_day_rules() -> Aggregate:
+    """The day with the greatest sales, the earliest in a tie, from a state of cents per day."""
+
+    def added(left: dict, right: dict) -> dict:
+        return left | {day: left.get(day, 0) + cents for day, cents in right.items()}
+
+    def merge(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        per_day = list(map(added, left["per_day"], right["per_day"]))
+        return pd.DataFrame({"undated": left["undated"] + right["undated"], "per_day": per_day})
+
+    def update(states: pd.DataFrame, inputs: pd.DataFrame) -> pd.DataFrame:
+        amounts = (inputs["amount"].fillna(0) * 100).round().astype("int64")
+        days = inputs["day"].to_numpy("datetime64[D]").tolist()
+        per_day = [{day: cents} if day else {} for day, cents in zip(days, amounts)]
+        return merge(states, pd.DataFrame({"undated": inputs["day"].isna(), "per_day": per_day}))
+
+    def finish(states: pd.DataFrame) -> pd.DataFrame:
+        sums = states["per_day"]
+        peaks = [max(sorted(own), key=own.get, default=None) for own in sums]
+        return pd.DataFrame(
+            {
+                "undated_rows": states["undated"],
+                "sale_days": sums.map(len),
+                "peak_day": peaks,
+                "peak_sales": [day and own[day] / 100 for own, day in zip(sums, peaks)],
+            }
+        )
+
+    return Aggregate(
+        input_schema=StructType.fromDDL("amount double, day date"),
+        state_schema=StructType.fromDDL("undated bigint, per_day map<date, bigint>"),
+        result_schema=StructType.fromDDL(
+            "undated_rows bigint, sale_days bigint, peak_day date, peak_sales double"
+        ),
+        start=lambda: {"undated": 0, "per_day": {}},
+        update=update,
+        merge=merge,
+        finish=finish,
+    )
+
+
+UDAF_SQL_MERGEABLE_SQL = f"""
+WITH days AS (
+    SELECT if(grouping(state), 'all', 'state') AS scope, state, sale_day,
+           count(*) AS sale_rows, sum(amount) AS amount
+    FROM {sql.SALES} GROUP BY GROUPING SETS ((state, sale_day), (sale_day))
+    UNION ALL SELECT unnest(['all', 'none']), NULL, NULL, 0, 0)
+SELECT scope, state, sum(if(sale_day IS NULL, sale_rows, 0))::BIGINT AS undated_rows,
+       count(sale_day) AS sale_days,
+       first(sale_day ORDER BY amount DESC, sale_day) FILTER (sale_day NOTNULL) AS peak_day,
+       (max(amount) FILTER (sale_day NOTNULL))::DOUBLE AS peak_sales
+FROM days GROUP BY scope, state"""
+
+
+def udaf_sql_mergeable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best sales day of each state, of all rows and of none, from Python rules called in SQL."""
+    SALE_RECORDS.read(spark, data_dir).createOrReplaceTempView("ledger")
+    best_day = register_aggregate(spark, "best_day", best_day_rules())
+    best_day.create_partial_view("state_sales", "SELECT state, sales, sale_date FROM ledger")
+    best_day.create_partial_view("all_sales", "SELECT sales, sale_date FROM ledger")
+    best_day.create_partial_view("no_sales", "SELECT sales, sale_date FROM ledger WHERE false")
     return spark.sql(
-        """SELECT year_on_year_2015(amount, sale_day) AS growth_2015,
-                  year_on_year_2016(amount, sale_day) AS growth_2016
-           FROM (SELECT sale_day, sum(cents) / 100 AS amount FROM typed_sales GROUP BY sale_day
-                 UNION ALL SELECT NULL, 0)"""
+        """SELECT scope, state, best.*
+           FROM (SELECT 'state' AS scope, state, best_day(partial) AS best
+                 FROM state_sales GROUP BY state
+                 UNION ALL SELECT 'all', NULL, best_day(partial) FROM all_sales
+                 UNION ALL SELECT 'none', NULL, best_day(partial) FROM no_sales)"""
     )
 
 
@@ -127,4 +191,4 @@ UDAF_MERGEABLE_SQL = f"SELECT name, {sql.GROWTH_2015} FROM {sql.SALES} GROUP BY
 def udaf_mergeable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's growth in 2015, from Python rules that are combined before the shuffle."""
     sales, rules = SALE_RECORDS.read(spark, data_dir), growth_rules(DateRange.of_year(2015))
-    return aggregate(sales, rules, ["sales", coerce_date("sale_date")], group_by=["name"])
+    return aggregate(sales, rules, ["sales", "sale_date"], group_by=["name"])

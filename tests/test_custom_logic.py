@@ -7,15 +7,20 @@ import pandas as pd
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tallyfold.functions.custom import column_function, register_aggregate, register_scalar
-from tallyfold.functions.periods import DateRange
-from tallyfold.operators import mergeable
+from tallyfold.functions.casts import coerce, coerce_array, coerce_date, to_cents
+from tallyfold.functions.custom import column_function, register_scalar
+from tallyfold.functions.periods import DateRange, year_on_year
+from tallyfold.functions.registry import filter_by_text
+from tallyfold.operators import aggregates, mergeable
 from tallyfold.operators.aggregates import register_sum_latest, register_year_on_year
-from tallyfold.operators.mergeable import Aggregate, aggregate, group_function
-from tallyfold.sources.tables import inline_table
-from tests.support import bag, in_order
+from tallyfold.operators.latest import sum_latest_per_key
+from tallyfold.operators.mergeable import Aggregate, aggregate, register_aggregate
+from tallyfold.plans.feed import counted
+from tallyfold.queries import custom_logic
+from tallyfold.sources.tables import ACTIVITY_REPORTS, SALE_RECORDS, inline_table
+from tests.support import bag, in_order, plan_of
 
 
 @pytest.fixture
@@ -61,11 +66,11 @@ def test_named_scalar_can_be_registered_again(spark):
 
 
 @pytest.mark.parametrize("name", ["len", "LENGTH", "sum"])
-def test_built_in_names_are_refused(spark, name):
+def test_built_in_names_are_refused(spark, sum_rules, name):
     with pytest.raises(ValueError, match="built-in"):
         register_scalar(spark, name, len, "int")
     with pytest.raises(ValueError, match="built-in"):
-        register_aggregate(spark, name, len, "int")
+        register_aggregate(spark, name, sum_rules)
 
 
 def test_named_aggregate_of_several_columns(spark):
@@ -141,6 +146,75 @@ def test_state_may_be_a_map(spark, like_a_cluster):
 
 
 def test_the_same_rules_serve_in_sql(spark, sum_rules):
-    register_aggregate(spark, "own_sum", group_function(sum_rules, "total"), "bigint")
+    register_aggregate(spark, "own_sum", sum_rules, "total")
     totals = spark.sql("SELECT id % 2, own_sum(nullif(id, 9)) FROM range(10) GROUP BY 1")
     assert bag(totals) == bag([(0, 20), (1, 16)])
+
+
+def test_named_aggregates_take_raw_text_as_the_native_operators_do(spark, awkward_dir):
+    reports = ACTIVITY_REPORTS.read(spark, awkward_dir)
+    register_sum_latest(spark, "last_sum")
+    counts = counted(reports, "city_id", "user_id", "report_id")
+    native = sum_latest_per_key(counts, ["city_id"], "user_id", "cnt_value", ["report_id"])
+    by_name = reports.groupBy("city_id").agg(F.expr("last_sum(user_id, cnt, report_id)"))
+    assert bag(by_name) == bag(native.drop("keys"))
+
+    sales, period = SALE_RECORDS.read(spark, awkward_dir), DateRange.of_year(2015)
+    growth = register_year_on_year(spark, "growth", period)
+    by_state = sales.groupBy("state")
+    native = bag(by_state.agg(year_on_year(to_cents("sales"), coerce_date("sale_date"), period)))
+    assert bag(by_state.agg(F.expr("growth(sales, sale_date)"))) == native
+    by_rules = aggregate(sales, growth.rules, ["sales", "sale_date"], ["state"])
+    assert bag(by_rules.select("state", "growth_pct")) == native
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint", "date"])
+def test_text_is_read_alike_in_spark_and_in_python(spark, awkward_dir, kind):
+    texts = ACTIVITY_REPORTS.read(spark, awkward_dir).select("cnt")
+    texts = texts.union(SALE_RECORDS.read(spark, awkward_dir).select("sale_date"))
+    raw, typed = texts.select("cnt", coerce("cnt", DataType.fromDDL(kind))).toArrow().columns
+    assert coerce_array(raw.combine_chunks(), typed.type).to_pylist() == typed.to_pylist()
+
+
+def test_a_null_order_is_earliest_on_every_route(spark):
+    table = inline_table(spark, [("u", 5, 1), ("u", 9, None)], "key string, value int, at bigint")
+    table.createOrReplaceTempView("two_values")
+    register_sum_latest(spark, "last_sum").create_partial_view("partials", "TABLE two_values")
+    assert spark.sql("SELECT last_sum(partial) FROM partials").first()[0] == 5
+    assert spark.sql("SELECT last_sum(key, value, at) FROM two_values").first()[0] == 5
+    assert sum_latest_per_key(table, [], "key", "value", ["at"]).first().total == 5
+
+
+def test_sql_merges_one_state_per_task_and_answers_for_no_rows(spark, sum_rules):
+    own_sum = register_aggregate(spark, "own_sum", sum_rules)
+    own_sum.create_partial_view("some", "SELECT id FROM range(0, 30000, 1, 3)")
+    own_sum.create_partial_view("nothing", "SELECT id FROM range(0)")
+    assert spark.table("some").count() == 3 + 1
+    for view, expected in (("some", (449_985_000, 30_000)), ("nothing", (0, 0))):
+        result = spark.sql(f"SELECT own_sum(partial) FROM `{view}`")
+        assert in_order(result) == [(expected,)]
+    plan = plan_of(spark.sql("SELECT own_sum(partial) FROM `some`"))
+    assert plan.index("Exchange SinglePartition") < plan.index("MapInArrow")
+
+
+def test_the_callers_rules_alone_decide_the_grouped_result(spark, awkward_dir, monkeypatch):
+    keep_all = replace(
+        aggregates.sum_latest_rules(),
+        merge=lambda a, b: pd.DataFrame({"entries": a["entries"].map(list) + b["entries"].map(list)}),
+    )
+    monkeypatch.setattr(aggregates, "sum_latest_rules", lambda _: keep_all)
+    counts = counted(ACTIVITY_REPORTS.read(spark, awkward_dir), "school_id")
+    plain_sums = counts.groupBy("school_id").sum("cnt_value")
+    assert bag(custom_logic.udaf_sql_grouped(spark, awkward_dir)) == bag(plain_sums)
+
+
+def test_a_nested_group_key_is_refused_at_once(spark, sum_rules):
+    table = spark.range(3).withColumn("pair", F.struct("id"))
+    with pytest.raises(ValueError, match="nested column pair"):
+        aggregate(table, sum_rules, ["id"], ["pair"])
+
+
+def test_a_text_filter_uses_the_callers_function_of_the_same_name(spark):
+    session = spark.newSession()
+    register_scalar(session, "longer_than", lambda a, b: a < b, "boolean", vectorized=False)
+    assert in_order(filter_by_text(session.range(5), "longer_than(id, 1)")) == [(0,)]

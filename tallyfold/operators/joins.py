@@ -1,9 +1,10 @@
 """Joins in which null is a key like any other, and broadcasts behind a check of size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 MAX_BROADCAST_BYTES_SETTING = "spark.tallyfold.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
@@ -20,14 +21,22 @@ def join_on_keys(
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a stored or materialized table of flat columns against the broadcast limit."""
+    """Measure a stored or materialized table without lists or maps against the broadcast limit."""
     default = str(DEFAULT_MAX_BROADCAST_BYTES)
     limit = int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, default))
-    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
+    fields = list(_all_fields(F.struct("*"), df.schema))
+    texts = [column for column, kind in fields if isinstance(kind, StringType | BinaryType)]
     rows, *text_bytes = df.agg(F.count("*"), *(F.sum(F.octet_length(n)) for n in texts)).first()
-    return rows * 8 * (len(df.columns) + 1) + sum(filter(None, text_bytes)) <= limit
+    return rows * 8 * (len(fields) + 1) + sum(filter(None, text_bytes)) <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark `df` for broadcast if it `fits_broadcast`; otherwise a join with it shuffles."""
     return F.broadcast(df) if fits_broadcast(df) else df
+
+
+def _all_fields(struct: Column, schema: StructType) -> Iterator[tuple[Column, DataType]]:
+    for field in schema:
+        yield struct[field.name], field.dataType
+        if isinstance(field.dataType, StructType):
+            yield from _all_fields(struct[field.name], field.dataType)

@@ -87,7 +87,8 @@ def _runs_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     slicer = QuantileDiscretizer(
         inputCol="_order", outputCol="_slice", numBuckets=slices, relativeError=0.1 / slices
     )
-    sliced = slicer.fit(rows).transform(rows.distinct())
+    different = materialize(rows.distinct())
+    sliced = slicer.fit(different).transform(different)
     pieces = materialize(_runs_within(sliced, ["_slice", *keys]))
     context = broadcast_if_small(materialize(_slice_context(pieces, keys)))
 

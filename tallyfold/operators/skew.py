@@ -15,30 +15,33 @@ from tallyfold.operators.joins import fits_broadcast, join_on_keys
 from tallyfold.session import materialize, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyfold.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+_MIN_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on `keys` that holds for the hot keys of `df`, or None if it has none.
 
-    A key is hot from about `spark.tallyfold.hotKeyRows` rows. At most as many keys are named as
-    there are shuffle partitions, heaviest first: any further key is lighter than an average
-    partition. That bound is what makes one row per hot key safe to broadcast.
+    A key is hot if it has more rows than an average shuffle partition and at least 50,000, or from
+    `spark.tallyfold.hotKeyRows` rows if that is set. At most as many keys are named as there are
+    shuffle partitions, heaviest first. That bound makes one row per hot key safe to broadcast.
     """
-    spark = df.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark, partitions = df.sparkSession, shuffle_partitions(df.sparkSession)
+    fixed = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    hot_rows = int(fixed or _MIN_HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     fingerprint = F.xxhash64(*keys)
-    heaviest = (
+    sizes = dict(
         df.sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .rollup(fingerprint.alias("fingerprint"))
         .count()
         .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(shuffle_partitions(spark))
+        .orderBy(F.desc("count"), "fingerprint")
+        .take(partitions + 1)
     )
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+    average = sizes.pop(None, 0) / partitions
+    hot = [key for key, size in sizes.items() if fixed or size > average]
+    return fingerprint.isin(hot) if hot else None
 
 
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

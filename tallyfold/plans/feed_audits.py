@@ -1,11 +1,11 @@
 """Checks on how far the once-per-user totals of the activity feed can be trusted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.casts import coerce_int
 from tallyfold.functions.columns import sum_or_zero
-from tallyfold.functions.text import ASCII_SPACE
+from tallyfold.functions.text import ASCII_SPACE, lower
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import join_on_keys
 from tallyfold.operators.latest import latest_per_key
@@ -20,29 +20,30 @@ def overcount_audit(reports: DataFrame) -> DataFrame:
     """Set each city's once-per-user total beside two sums that are easily mistaken for it.
 
     `erased_users` counts the users whose readable count was replaced by an unreadable one. The
-    three measures need different groupings, and each scans and shuffles only its own columns.
+    feed is read once and reduced to a row per report, which is then grouped by user and by value.
     """
-    count = F.col("cnt_value")
-    per_user = latest_per_key(
-        reports.select(*CITY_USER, "report_id", coerce_int("cnt").alias("cnt_value")),
-        CITY_USER,
-        ["report_id"],
-        rows=F.count("*"),
-        all_counts=F.sum(count),
-    )
-    by_user = per_user.groupBy("city_id").agg(
-        F.sum("rows").alias("row_count"),
-        sum_or_zero("all_counts").alias("plain_sum"),
-        sum_or_zero(count).alias("latest_sum"),
-        F.count_if(count.isNull() & F.col("all_counts").isNotNull()).alias("erased_users"),
+    per_report = reports.groupBy(*CITY_USER, "report_id", coerce_int("cnt").alias("value")).count()
+    city, user, value = F.col("city_id"), F.col("user_id"), F.col("value")
+    groups = per_report.groupingSets([[city, user], [city, value]], city, user, value).agg(
+        (F.grouping(user) == 0).alias("is_user"),
+        F.sum("count").alias("rows"),
+        F.count("*").alias("reports"),
+        F.sum(value * F.col("count")).alias("all_counts"),
+        F.max_by(value, "report_id").alias("last_count"),
     )
-    by_report = reports.groupBy("city_id").agg(F.count_distinct("report_id").alias("report_count"))
-    by_value = (
-        counted(reports, "city_id")
-        .groupBy("city_id")
-        .agg(F.sum_distinct(count).alias("distinct_sum"))
+
+    def over_users(name: str) -> Column:
+        return sum_or_zero(F.when(F.col("is_user"), F.col(name)))
+
+    is_erased = F.col("is_user") & F.col("last_count").isNull() & F.col("all_counts").isNotNull()
+    audit = groups.groupBy(city).agg(
+        over_users("rows").alias("row_count"),
+        over_users("reports").alias("report_count"),
+        over_users("all_counts").alias("plain_sum"),
+        over_users("last_count").alias("latest_sum"),
+        sum_or_zero(value).alias("distinct_sum"),
+        F.count_if(is_erased).alias("erased_users"),
     )
-    audit = join_on_keys(join_on_keys(by_user, by_report, ["city_id"]), by_value, ["city_id"])
     return audit.select(
         "city_id",
         "row_count",
@@ -101,7 +102,7 @@ def split_cities(reports: DataFrame) -> DataFrame:
     The main id is the spelling with the most users, or the least of those that tie.
     """
     totals = materialize(city_totals(reports.where(F.col("city_id").isNotNull())))
-    spelt = totals.withColumn("plain_id", F.lower(F.trim("city_id", F.lit(ASCII_SPACE))))
+    spelt = totals.withColumn("plain_id", lower(F.trim("city_id", F.lit(ASCII_SPACE))))
     main_id = F.min_by("city_id", F.struct(-F.col("users"), "city_id"))
     return (
         with_group_aggregates(spelt, ["plain_id"], main_id=main_id)

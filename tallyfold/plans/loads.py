@@ -21,15 +21,17 @@ def load_sales(spark: SparkSession, data_dir: str, target: str, *, replace: bool
     One write fills `outcome=dated` and `outcome=undated` under `target`, so the two always belong
     to the same run. A second run on the same ledger leaves them as they are.
     """
+    folders = ["outcome", "sale_year"]
 
     def rows() -> DataFrame:
         typed = SALE_RECORDS.read(spark, data_dir).withColumn("sale_day", coerce_date("sale_date"))
         outcome = F.when(F.col("sale_day").isNull(), "undated").otherwise("dated")
-        return typed.withColumns({"outcome": outcome, "sale_year": F.year("sale_day")})
+        filed = typed.withColumns({"outcome": outcome, "sale_year": F.year("sale_day")})
+        # Rebalancing gives each year few files of a good size, and splits a large year.
+        return filed.hint("rebalance", *folders)
 
     SALE_RECORDS.check(spark, data_dir)
     made_from = {"ledger": fingerprint(spark, SALE_RECORDS.path(data_dir))}
-    folders = ["outcome", "sale_year"]
     write_once(spark, rows, target, made_from, partition_by=folders, replace=replace)
 
 

@@ -3,10 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyfold.functions.hashing import string_hash
+from tallyfold.functions.registry import register_functions
+from tallyfold.operators.skew import find_hot_keys
+from tallyfold.plans.loads import load_sales
 from tallyfold.queries import custom_logic
 from tallyfold.queries.catalog import QUERIES
-from tests.support import plan_of
+from tallyfold.sources.tables import SALE_RECORDS
+from tests import awkward
+from tests.support import plan_of, write_tables
 
 SHUFFLES = {
     "people_enrichment": 0,
@@ -26,6 +33,7 @@ SHUFFLES = {
     "activity_year_on_year": 2,
     "city_totals_merged_sources": 2,
     "growth_bridge": 2,
+    "city_overcount_audit": 3,
 }
 
 
@@ -58,3 +66,31 @@ def test_city_totals_read_four_columns_and_never_sort(spark, awkward_dir):
     assert "struct<report_id:bigint,city_id:string,user_id:string,cnt:string>" in plan
     assert "partial_max_by" in plan
     assert "Sort" not in plan
+
+
+def test_the_hash_composes_and_lets_a_later_filter_reach_the_scan(spark, awkward_dir):
+    placed = QUERIES["hash_bucket"](spark, awkward_dir).where("report_id = 5")
+    assert re.search(r"PushedFilters: \[.*EqualTo\(report_id,5\)", plan_of(placed))
+    register_functions(spark, "string_hash")
+    one, other = spark.sql("SELECT 'Aa' AS a"), spark.sql("SELECT 'BB' AS b")
+    joined = one.join(other, string_hash("a") == F.expr("string_hash(b)"))
+    assert joined.agg(F.max(string_hash("b"))).first()[0] == 2112
+
+
+def test_the_overcount_audit_scans_once(spark, awkward_dir):
+    assert plan_of(QUERIES["city_overcount_audit"](spark, awkward_dir)).count("FileScan") == 1
+
+
+def test_a_key_is_hot_only_beyond_an_average_partition(spark):
+    even = spark.range(2_000_000).withColumn("key", F.col("id") % 20)
+    assert find_hot_keys(even, ["key"]) is None
+    skewed = even.withColumn("key", F.greatest("key", F.lit(6)))
+    hot = skewed.where(find_hot_keys(skewed, ["key"])).select("key").distinct()
+    assert [row.key for row in hot.collect()] == [6]
+
+
+def test_the_sales_load_writes_few_files_per_year(spark, tmp_path):
+    rows = {SALE_RECORDS: awkward.tables()[SALE_RECORDS]}
+    load_sales(spark, write_tables(tmp_path / "data", rows, files=16), f"{tmp_path}/out")
+    files = list((tmp_path / "out").rglob("*.parquet"))
+    assert len(files) == len({file.parent for file in files})

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfold.sources.folders import Folder
@@ -54,14 +54,12 @@ class BatchTable:
 
     def read_around(self, batch: int) -> tuple[DataFrame | None, DataFrame]:
         """The uncombined rows stored before the newest `batch`, if any, and the batch's own."""
-        *earlier, newest = self._parts()
-        if (newest.first, newest.last) != (batch, batch):
-            raise ValueError(f"batch {batch} is not the newest part of {self._folder.path}")
-        return self._scan(earlier) if earlier else None, self._scan([newest])
+        earlier, own = self._paths_around(batch)
+        return self._read(earlier) if earlier else None, self._read([own])
 
     def has(self, batch: int) -> bool:
         """Whether `batch` is stored already. Only the newest batch can ever come again."""
-        newest = self._newest_batch()
+        newest = self.newest_batch()
         if batch < newest:
             raise ValueError(
                 f"{self._folder.path} is at batch {newest} but was given batch {batch}; "
@@ -81,7 +79,7 @@ class BatchTable:
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """`add` and `compact` in a single write; `batch` defaults to the next number."""
-        batch = self._newest_batch() + 1 if batch is None else batch
+        batch = self.newest_batch() + 1 if batch is None else batch
         if self.has(batch):
             return
         if due := self._due_for_merging():
@@ -105,7 +103,8 @@ class BatchTable:
         unused = (part for part in self._attempts() if part not in parts and part.last < newest)
         return [f"{self._folder.path}/{part.name}" for part in unused]
 
-    def _newest_batch(self) -> int:
+    def newest_batch(self) -> int:
+        """The number of the last stored batch, or -1."""
         return max((part.last for part in self._parts()), default=-1)
 
     def _due_for_merging(self) -> list[_Part]:
@@ -131,16 +130,77 @@ class BatchTable:
                 parts.append(part)
         return parts[::-1]
 
+    def _paths_around(self, batch: int) -> tuple[list[str], str]:
+        *earlier, newest = self._parts()
+        if (newest.first, newest.last) != (batch, batch):
+            raise ValueError(f"batch {batch} is not the newest part of {self._folder.path}")
+        return [self._path(part) for part in earlier], self._path(newest)
+
+    def _path(self, part: _Part) -> str:
+        return f"{self._folder.path}/{part.name}"
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+        return self._read([self._path(part) for part in parts])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return inline_table(self._spark, [], self._schema)
-        paths = [f"{self._folder.path}/{part.name}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def _new_path(self, first: int, last: int) -> str:
+        return f"{self._folder.path}/batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         rows = self._combine(rows)
         if self._cluster_by:
-            rows = rows.sortWithinPartitions(self._cluster_by)
-        name = f"batches-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
+            # Merged batches live long, so it pays to give each of their files a range of its own.
+            ranged = rows.repartitionByRange(self._cluster_by) if first < last else rows
+            rows = ranged.sortWithinPartitions(self._cluster_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._folder.path}/{name}")
+        writer.parquet(self._new_path(first, last))
+
+
+class PeriodTables:
+    """A `BatchTable`, made by `table_at`, for each value of `period`.
+
+    `read_around` and `compact` concern the periods of the batch that was added last. The others
+    are not even listed, so a period that gets no more rows costs nothing, yet can still get some.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        period: Column,
+        table_at: Callable[[str], BatchTable],
+    ) -> None:
+        self._folder, self._period, self._table_at = Folder(spark, folder), period, table_at
+        self._any_table = table_at(folder)
+        if self._any_table.newest_batch() >= 0:
+            raise ValueError(f"{folder} is not stored by period; start again in a new folder")
+        self._touched: list[BatchTable] = []
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Write all periods in one job, and move each into its table unless that has the batch."""
+        draft = self._folder.hidden_sibling("draft")
+        filed = self._any_table._combine(rows).withColumn("period", self._period)
+        order = filter(None, ["period", self._any_table._cluster_by])
+        filed.sortWithinPartitions(*order).write.partitionBy("period").parquet(draft.path)
+
+        names = [name for name in draft.names() if name.startswith("period=")]
+        self._touched = [self._table_at(f"{self._folder.path}/{name}") for name in names]
+        for name, table in zip(names, self._touched):
+            if not table.has(batch):
+                written = draft.child(name)
+                written.write_note("_SUCCESS", "")
+                written.move_to(Folder(draft.spark, table._new_path(batch, batch)))
+
+    def read_around(self, batch: int) -> tuple[DataFrame | None, DataFrame]:
+        around = [table._paths_around(batch) for table in self._touched]
+        earlier = [path for paths, _ in around for path in paths]
+        own = self._any_table._read([path for _, path in around])
+        return self._any_table._read(earlier) if earlier else None, own
+
+    def compact(self) -> None:
+        for table in self._touched:
+            table.compact()

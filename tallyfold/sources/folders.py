@@ -57,6 +57,7 @@ class Folder:
 
     def move_to(self, target: "Folder") -> None:
         """Give the folder the path of `target`, which must not exist."""
+        self._files.mkdirs(target._location.getParent())
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfold.sources.folders import Folder
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -27,7 +29,12 @@ class Table:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-        """The table's files as they appear. `options` are those of Spark's file source."""
+        """The table's files as they appear. `options` are those of Spark's file source.
+
+        The schema is checked if there are files already.
+        """
+        if Folder(spark, self.path(data_dir)).exists() and self.read(spark, data_dir).inputFiles():
+            self.check(spark, data_dir)
         # As a pattern, the path may also name a single file, which a stream otherwise refuses.
         pattern = f"{data_dir.rstrip('/')}/{{{self.name}.parquet}}"
         reader = spark.readStream.options(**{**KEEP_OLD_FILES, **options})

@@ -5,6 +5,9 @@ must appear complete, by a move into the folder, and must not change afterwards.
 differ widely, let the query run within `tallyfold.sources.text.even_splits`.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +28,12 @@ def start_city_totals(lines: DataFrame, folder: str, interval: str | None = None
     spark = lines.sparkSession
 
     def take_in(batch_lines: DataFrame, batch: int) -> None:
-        _load(spark, folder, batch_lines, batch)
-        files = batch_lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
-        loaded_files(spark, folder).upsert(files, batch)
+        with _parsed_once(batch_lines) as records:
+            _load(spark, folder, records, batch)
+            files = records.groupBy("file_name").agg(F.count("*").alias("line_count"))
+            loaded_files(spark, folder).upsert(files, batch)
 
-    return start(lines.writeStream.foreachBatch(take_in), folder, interval)
+    return start(spark, lines.writeStream.foreachBatch(take_in), folder, interval)
 
 
 def start_city_report(
@@ -39,11 +43,12 @@ def start_city_report(
     spark = lines.sparkSession
 
     def take_in(batch_lines: DataFrame, batch: int) -> None:
-        _load(spark, folder, batch_lines, batch)
+        with _parsed_once(batch_lines) as records:
+            _load(spark, folder, records, batch)
         totals = read_city_totals(spark, folder).select("city_id", F.col("total").alias("cnt"))
         city_report(spark, folder).replace(emit_baseline_rows(totals, "cnt", baseline), batch)
 
-    return start(lines.writeStream.foreachBatch(take_in), folder, interval)
+    return start(spark, lines.writeStream.foreachBatch(take_in), folder, interval)
 
 
 def read_city_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +71,18 @@ def quarantine(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/quarantine", "file_name string, line string")
 
 
-def _load(spark: SparkSession, folder: str, lines: DataFrame, batch: int) -> None:
-    records = parse_activity(with_line_order(lines))
+@contextmanager
+def _parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
+    """A batch's records, cached for all tables that they go to. Only short lines keep their text."""
+    parsed = parse_activity(with_line_order(lines)).drop("school_id", "is_long")
+    records = parsed.withColumn("line", F.when(F.col("is_short"), F.col("line"))).persist()
+    try:
+        yield records
+    finally:
+        records.unpersist()
+
+
+def _load(spark: SparkSession, folder: str, records: DataFrame, batch: int) -> None:
     is_short = F.col("is_short")
     quarantine(spark, folder).upsert(records.where(is_short).select("file_name", "line"), batch)
     _totals(spark, folder).apply(records.where(~is_short), batch)

@@ -64,7 +64,7 @@ def start_report_ingest(
         finally:
             rows.unpersist()
 
-    return start(typed.writeStream.foreachBatch(take_in), folder, interval)
+    return start(reports.sparkSession, typed.writeStream.foreachBatch(take_in), folder, interval)
 
 
 def read_ingested_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +81,8 @@ def start_city_totals(
     """Keep city totals in which each user's newest count, by the device's clock, is the one."""
     totals = _city_totals(reports.sparkSession, folder)
     counts = counted(reports, *CITY_USER, *_EVENT_ORDER)
-    return start(counts.writeStream.foreachBatch(totals.apply), folder, interval)
+    writer = counts.writeStream.foreachBatch(totals.apply)
+    return start(reports.sparkSession, writer, folder, interval)
 
 
 def read_city_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +107,7 @@ def start_daily_city_totals(
         counts = counted(rows.where(_is_timely()), *CITY_USER, *_EVENT_ORDER)
         totals.apply(counts.withColumn("report_day", F.col("reported_at").cast("date")), batch)
 
-    return start(reports.writeStream.foreachBatch(take_in), folder, interval)
+    return start(spark, reports.writeStream.foreachBatch(take_in), folder, interval)
 
 
 def read_daily_city_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,5 +161,6 @@ def _daily_totals(spark: SparkSession, folder: str) -> LatestTotals:
         order_by=_EVENT_ORDER,
         group_by=["city_id", "report_day"],
         measures=["cnt_value"],
-        cluster_by="report_day",
+        narrow_key="report_day",
+        period=F.trunc("report_day", "month"),
     )

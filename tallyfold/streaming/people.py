@@ -17,7 +17,7 @@ def start_enrichment(
     """Append the result of `enrich` to a table; Spark's file sink stores each row exactly once."""
     pin_parameters(people.sparkSession, folder, threshold=threshold)
     writer = enrich(people, threshold).writeStream.format("parquet")
-    return start(writer.option("path", f"{folder}/people"), folder, interval)
+    return start(people.sparkSession, writer.option("path", f"{folder}/people"), folder, interval)
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def start_state_growth(
 
     amounts = typed_sales(sales).withColumns(period_cents(period))
     needed = amounts.select("id", "booked_at", "state", "current", "previous")
-    return start(needed.writeStream.foreachBatch(take_in), folder, interval)
+    return start(spark, needed.writeStream.foreachBatch(take_in), folder, interval)
 
 
 def read_state_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,5 +49,5 @@ def _state_sums(spark: SparkSession, folder: str) -> LatestTotals:
         order_by=["booked_at"],
         group_by=["state"],
         measures=["current", "previous"],
-        cluster_by="id",
+        narrow_key="id",
     )

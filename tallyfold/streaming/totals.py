@@ -1,14 +1,20 @@
 """Stored totals in which a key's newer row takes the place of its older one."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.latest import latest_per_key
-from tallyfold.sources.batches import BatchTable
+from tallyfold.session import session_settings
+from tallyfold.sources.batches import BatchTable, PeriodTables
+
+# Parquet skips pages by a list of values only up to this length, and walks it recursively.
+_PUSHED_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_MAX_PUSHED_KEYS = 500
 
 
 class LatestTotals:
@@ -18,8 +24,11 @@ class LatestTotals:
     `totals`. A batch writes only its own keys and the changes to their groups, so a key may also
     move between groups. Rows may arrive in any order and any number of times, and none expires.
 
-    `cluster_by` may name a filled key column of which a batch spans a narrow range, such as a
-    day. Stored rows outside that range are then not read.
+    A batch also reads only a part of `latest`. The table is sorted by a hash of the keys, so the
+    keys of a small batch lie in few pages. `narrow_key` may instead name a filled key column of
+    which a batch of any size spans a narrow range, such as a day; it then leads the order.
+    `period`, an expression of the keys, stores each period apart, so that those which a batch
+    does not touch are neither read nor merged.
     """
 
     def __init__(
@@ -32,16 +41,23 @@ class LatestTotals:
         order_by: Sequence[str],
         group_by: Sequence[str],
         measures: Sequence[str],
-        cluster_by: str | None = None,
+        narrow_key: str | None = None,
+        period: Column | None = None,
     ) -> None:
-        self._keys, self._order_by, self._cluster_by = keys, order_by, cluster_by
+        self._keys, self._order_by, self._narrow_key = keys, order_by, narrow_key
         self._group_by, self._measures = group_by, measures
         self._row_schema = StructType.fromDDL(schema)
         sums = [StructField(name, LongType()) for name in ("members", *measures)]
         totals_schema = StructType([*(self._row_schema[name] for name in group_by), *sums])
-        self.latest = BatchTable(
-            spark, f"{folder}/latest", self._row_schema, self._last_rows, cluster_by
+        latest = partial(
+            BatchTable,
+            spark,
+            schema=f"{schema}, key_hash bigint",
+            combine=self._last_rows,
+            cluster_by=narrow_key or "key_hash",
         )
+        path = f"{folder}/latest"
+        self.latest = latest(path) if period is None else PeriodTables(spark, path, period, latest)
         self.totals = BatchTable(spark, f"{folder}/totals", totals_schema, self._summed)
 
     def read(self) -> DataFrame:
@@ -53,7 +69,9 @@ class LatestTotals:
         if self.totals.has(batch):
             return
         self.latest.add(rows.select(*self._row_schema.names), batch)
-        self.totals.upsert(self._changes(*self.latest.read_around(batch)), batch)
+        changes = self._changes(*self.latest.read_around(batch))
+        with session_settings(changes.sparkSession, {_PUSHED_LIST_SETTING: _MAX_PUSHED_KEYS}):
+            self.totals.upsert(changes, batch)
         self.latest.compact()
 
     def _changes(self, stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
@@ -70,15 +88,20 @@ class LatestTotals:
         Keys are matched by hash, so that even a large batch can be broadcast and the stored rows
         need no shuffle. A key that matches by chance adds as much as it takes away.
         """
-        if self._cluster_by:
-            first, last = arrived.agg(F.min(self._cluster_by), F.max(self._cluster_by)).first()
-            stored = stored.where(F.col(self._cluster_by).between(first, last))
+        if self._narrow_key:
+            first, last = arrived.agg(F.min(self._narrow_key), F.max(self._narrow_key)).first()
+            stored = stored.where(F.col(self._narrow_key).between(first, last))
+        elif len(few := arrived.select("key_hash").take(_MAX_PUSHED_KEYS + 1)) <= _MAX_PUSHED_KEYS:
+            # Rows stored by earlier versions have no hash.
+            wanted = F.col("key_hash").isin([row.key_hash for row in few])
+            stored = stored.where(wanted | F.col("key_hash").isNull())
         key_hash = F.xxhash64(*self._keys)
         hashes = broadcast_if_small(arrived.select(key_hash.alias("arrived_hash")))
         return stored.join(hashes, key_hash == F.col("arrived_hash"), "left_semi")
 
     def _last_rows(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, self._order_by)
+        last = latest_per_key(rows.drop("key_hash"), self._keys, self._order_by)
+        return last.withColumn("key_hash", F.xxhash64(*self._keys))
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         weight = F.lit(sign).cast("bigint")

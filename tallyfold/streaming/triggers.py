@@ -1,6 +1,7 @@
 """How the library's streams are started."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,10 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyfold.sources.folders import Folder
 
 _PARAMETERS_NOTE = "_parameters.json"
+_STREAM_NOTE = "_stream_id"
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> StreamingQuery:
     """Start a query with its checkpoint under `folder`, once or every `interval`."""
+    _pair_with_checkpoint(Folder(spark, folder))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
@@ -24,3 +29,19 @@ def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> No
         output.write_note(_PARAMETERS_NOTE, given)
     elif (pinned := output.read_note(_PARAMETERS_NOTE)) != given:
         raise ValueError(f"{folder} was started with {pinned} and cannot go on with {given}")
+
+
+def _pair_with_checkpoint(output: Folder) -> None:
+    """Give a new output and its checkpoint one id, and refuse any other checkpoint later.
+
+    A lost or foreign checkpoint numbers its batches differently. The tables would take a batch
+    with a known number for a repeat, and skip its rows.
+    """
+    checkpoint = output.child("checkpoint")
+    own, found = (f.has(_STREAM_NOTE) and f.read_note(_STREAM_NOTE) for f in (output, checkpoint))
+    if own != found and (own or checkpoint.has("offsets")):
+        raise ValueError(f"{output.path} was not written with the checkpoint that it now holds")
+    if not own:
+        stream_id = uuid.uuid4().hex
+        checkpoint.write_note(_STREAM_NOTE, stream_id)
+        output.write_note(_STREAM_NOTE, stream_id)

@@ -1,17 +1,22 @@
 """Building test tables, plain-Python versions of the rules, and comparing results."""
 
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfold.sources.tables import ALL_TABLES
 
+_INTEGER_TYPES = {"int": "INTEGER", "bigint": "BIGINT"}
+
 
 def write_rows(path, table, rows):
     """Write rows as one Parquet file with the schema of `table`."""
@@ -50,6 +55,26 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def run_dying_after_each_write(job, monkeypatch):
+    """Stop `job` once after each table that it writes and start it again; return the stops."""
+    write, stopped_after = DataFrameWriter.parquet, set()
+
+    def write_then_die(writer, path):
+        write(writer, path)
+        table = re.sub("-[0-9a-f]+$", "", path)
+        if table not in stopped_after:
+            stopped_after.add(table)
+            raise ConnectionError("stopped by the test")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_die)
+    while True:
+        try:
+            job()
+            return len(stopped_after)
+        except (ConnectionError, StreamingQueryException) as error:
+            assert "stopped by the test" in str(error)
+
+
 def jvm_hash(text):
     units = memoryview(text.encode("utf-16")[2:]).cast("H")
     total = sum(unit * pow(31, power, 2**32) for power, unit in enumerate(reversed(units)))
@@ -68,9 +93,11 @@ def duckdb_over(data_dir):
 
 
 def assert_matches_sql(df, statement, data_dir):
-    """Require the same columns and, in any order, the same rows as DuckDB gives."""
+    """Require the columns, integer widths and, in any order, rows that DuckDB gives."""
     cursor = duckdb_over(data_dir).execute(statement)
     assert df.columns == [column[0] for column in cursor.description]
+    for (name, kind), column in zip(df.dtypes, cursor.description):
+        assert _INTEGER_TYPES.get(kind, str(column[1])) == str(column[1]), f"{name} is {kind}"
     expected = sorted(cursor.fetchall(), key=_sort_key)
     actual = sorted(zip(*(column.to_pylist() for column in df.toArrow().columns)), key=_sort_key)
     assert len(actual) == len(expected)

@@ -1,18 +1,29 @@
 """Streams give the batch result however rows are cut into batches, and wherever a run stops."""
 
 import shutil
+from datetime import datetime
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tallyfold import cli
 from tallyfold.queries import streams as expected
 from tallyfold.queries.sales import YEAR_2015
-from tallyfold.sources.tables import ACTIVITY_REPORTS, PEOPLE, SALE_RECORDS
+from tallyfold.session import session_settings
+from tallyfold.sources.tables import ACTIVITY_REPORTS, PEOPLE, SALE_RECORDS, SchemaMismatch
 from tallyfold.streaming import feed, people, sales
+from tallyfold.streaming.totals import LatestTotals
 from tests import awkward
-from tests.support import assert_matches_sql, write_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    run_dying_after_each_write,
+    write_rows,
+    write_tables,
+)
 
 STREAMS = {
     "ingest": (
@@ -59,10 +70,19 @@ def test_result_is_right_after_each_unordered_arrival(spark, like_a_cluster, tmp
         assert_matches_sql(read(spark, folder), statement, data_dir)
 
 
-@pytest.mark.parametrize("name", ["ingest", "daily totals", "growth"])
+@pytest.mark.parametrize("name", ["city totals", "daily totals", "growth"])
 def test_a_run_that_dies_after_each_write_still_ends_right(spark, tmp_path, monkeypatch, name):
     table, start, read, statement = STREAMS[name]
     data_dir = write_tables(tmp_path / "data", {table: awkward.tables()[table]}, files=2)
+    rows, folder = table.stream(spark, data_dir, maxFilesPerTrigger=1), f"{tmp_path}/out"
+    stops = run_dying_after_each_write(lambda: start(rows, folder).awaitTermination(), monkeypatch)
+    assert stops >= 4
+    assert_matches_sql(read(spark, folder), statement, data_dir)
+
+
+def test_an_ingest_that_dies_after_many_appends_doubles_nothing(spark, tmp_path, monkeypatch):
+    table, start, read, statement = STREAMS["ingest"]
+    data_dir = write_tables(tmp_path / "data", {table: awkward.tables()[table]}, files=2)
     write, stops = DataFrameWriter.parquet, []
 
     def write_then_die(writer, path):
@@ -83,6 +103,73 @@ def test_a_run_that_dies_after_each_write_still_ends_right(spark, tmp_path, monk
     assert_matches_sql(read(spark, f"{tmp_path}/out"), statement, data_dir)
 
 
+def test_a_lost_or_foreign_checkpoint_is_refused(spark, awkward_dir, tmp_path):
+    reports = ACTIVITY_REPORTS.stream(spark, awkward_dir)
+    for name in ("own", "other"):
+        feed.start_city_totals(reports, f"{tmp_path}/{name}").awaitTermination()
+    for name in ("lost", "foreign"):
+        shutil.copytree(tmp_path / "own", tmp_path / name, ignore=lambda *_: ["checkpoint"])
+    for name in ("foreign", "no tables"):
+        shutil.copytree(tmp_path / "other/checkpoint", tmp_path / name / "checkpoint")
+    files = sorted(tmp_path.rglob("*"))
+    for name in ("lost", "foreign", "no tables"):
+        with pytest.raises(ValueError, match="not written with the checkpoint"):
+            feed.start_city_totals(reports, f"{tmp_path}/{name}")
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("command", ["upsert-counts", "upsert-sales", "stream-city-totals"])
+def test_a_misnamed_column_stops_the_job_before_it_writes(spark, awkward_dir, tmp_path, command):
+    for table in (ACTIVITY_REPORTS, SALE_RECORDS):
+        rows = table.read(spark, awkward_dir).withColumnsRenamed({"cnt": "count", "sales": "sum"})
+        rows.write.parquet(table.path(str(tmp_path)))
+    with pytest.raises(SchemaMismatch, match="is missing"):
+        cli.main([command, "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    def rows(keys, version):
+        ids = spark.range(keys, numPartitions=1)
+        return ids.selectExpr("id", "id % 2 AS half", f"{version}L AS version")
+
+    def counting_scanned_rows(stored, arrived):
+        found = touched(stored, arrived)
+        found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return found
+
+    roles = {"keys": ["id"], "order_by": ["version"], "group_by": ["half"], "measures": ["version"]}
+    totals = LatestTotals(spark, str(tmp_path), "id bigint, half bigint, version bigint", **roles)
+    scanned, touched, totals._touched = [], totals._touched, counting_scanned_rows
+    settings = {"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, settings):
+        totals.apply(rows(1_000_000, 1), 0)
+        for batch, keys in enumerate((3, 500, 5000), 1):
+            totals.apply(rows(keys, 2), batch)
+    assert scanned[0] <= 60_000
+    assert bag(totals.read()) == bag((half, 500_000, 502_500) for half in (0, 1))
+
+
+def test_past_months_are_neither_read_nor_rewritten(spark, tmp_path):
+    def deliver(number, month):
+        moment = datetime(2015, month, 15)
+        row = (number, "c", "s", "u", str(number), moment, moment)
+        write_rows(f"{ACTIVITY_REPORTS.path(str(tmp_path))}/{number}", ACTIVITY_REPORTS, [row])
+        reports = ACTIVITY_REPORTS.stream(spark, str(tmp_path))
+        feed.start_daily_city_totals(reports, f"{tmp_path}/out").awaitTermination()
+
+    deliver(1, month=1)
+    (january,) = (tmp_path / "out/latest/period=2015-01-01").rglob("*.parquet")
+    # Damaged on purpose: any batch or merge that opened the file would fail.
+    january.write_bytes(b"unreadable")
+    for number in (2, 3, 4):
+        deliver(number, month=3)
+    totals = feed.read_daily_city_totals(spark, f"{tmp_path}/out")
+    assert bag(totals.select(F.month("report_day"), "total")) == bag([(1, 1), (3, 4)])
+
+
 def test_untimely_reports_are_set_aside_unchanged(spark, tmp_path):
     rows = awkward.reports(Random(5))
     data_dir = write_tables(tmp_path / "data", {ACTIVITY_REPORTS: rows}, files=2)

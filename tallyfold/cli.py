@@ -7,10 +7,14 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.functions.periods import DateRange
+from tallyfold.functions.registry import register_functions
+from tallyfold.operators.aggregates import register_sum_latest
 from tallyfold.operators.sums import DEFAULT_BASELINE
 from tallyfold.plans import activity_files, loads, people_and_sales
+from tallyfold.plans.activity_store import ActivityStore
 from tallyfold.plans.people import DEFAULT_NAME_LENGTH
 from tallyfold.queries.catalog import QUERIES
 from tallyfold.session import build_session
@@ -27,6 +31,8 @@ Command = Callable[[SparkSession, Arguments], int | None]
 
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "a query, as `list` shows it"},
+    "statement": {"help": "a SQL query"},
+    "--repair": {"required": True, "help": "a SQL expression that mends the column `line`"},
     "--data": {"required": True, "help": "folder of the Parquet tables"},
     "--input": {"required": True, "help": "folder of activity text files"},
     "--output": {"required": True, "help": "folder to write to"},
@@ -146,6 +152,32 @@ def _ingest_files(spark: SparkSession, args: Arguments) -> None:
     activity_files.ingest(spark, args.input, args.output, replace=args.replace)
 
 
+@_command("sql", "statement", "--input", "--strict", "--save", "--replace")
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL over text files, which are the view `activity`."""
+    register_functions(spark)
+    register_sum_latest(spark, order_type="string")
+    activity_files.create_view(spark, args.input, "activity", strict=args.strict)
+    _deliver(spark.sql(args.statement), args)
+
+
+@_command("withdraw-resent", "--input", "--output")
+def _withdraw_resent(spark: SparkSession, args: Arguments) -> None:
+    """Load text files if that is not done yet, and take out those that only resend old lines."""
+    store = ActivityStore(spark, args.output)
+    store.load(args.input)
+    store.withdraw(store.resent_files())
+    store.withdrawn_files().show(truncate=False)
+
+
+@_command("replay-quarantine", "--output", "--repair")
+def _replay_quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Repair the quarantined lines of a store from withdraw-resent, and count those that pass."""
+    store = ActivityStore(spark, args.output)
+    store.replay(lambda _line: F.expr(args.repair))
+    store.quarantine().show(truncate=80)
+
+
 @_command("people-and-sales", "--data", "--output", "--range", "--threshold", "--replace")
 def _people_and_sales(spark: SparkSession, args: Arguments) -> None:
     """Run the three people jobs and the sales growth job, and store their results."""
@@ -166,12 +198,14 @@ def _load_sales(spark: SparkSession, args: Arguments) -> None:
 @_command("upsert-counts", "--data", "--output")
 def _upsert_counts(spark: SparkSession, args: Arguments) -> None:
     """Merge a batch of the feed into the stored current counts."""
+    ACTIVITY_REPORTS.check(spark, args.data)
     loads.upsert_counts(ACTIVITY_REPORTS.read(spark, args.data), args.output)
 
 
 @_command("upsert-sales", "--data", "--output")
 def _upsert_sales(spark: SparkSession, args: Arguments) -> None:
     """Merge a batch of the ledger into the stored current sales."""
+    SALE_RECORDS.check(spark, args.data)
     loads.upsert_sales(SALE_RECORDS.read(spark, args.data), args.output)
 
 

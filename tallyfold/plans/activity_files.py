@@ -6,18 +6,23 @@ or further down in the same file. Lines with fewer than four fields are rejected
 """
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.casts import coerce_int
+from tallyfold.functions.columns import sum_or_zero
 from tallyfold.functions.text import render_pair
+from tallyfold.operators.aggregates import register_sum_latest
 from tallyfold.operators.latest import sum_latest_per_key
 from tallyfold.operators.ordering import sort_by_composite_key
+from tallyfold.operators.skew import with_shard
 from tallyfold.operators.sums import DEFAULT_BASELINE, emit_baseline_rows
 from tallyfold.session import materialize, scratch_folder
 from tallyfold.sources import text
-from tallyfold.sources.outputs import fingerprint, write_once, write_table
+from tallyfold.sources.outputs import fingerprint, require_publishable, write_once, write_table
+from tallyfold.sources.tables import inline_table
 
 FIELDS = ("city_id", "school_id", "user_id", "cnt")
 
@@ -46,6 +51,8 @@ def city_totals(
     Rejected lines are written to the table `quarantine`, by default in a scratch folder that is
     logged. In `strict` mode the first rejected line fails the job instead.
     """
+    if quarantine and not strict:
+        require_publishable(spark, quarantine, replace=replace)
     records = parse_activity(text.read_lines(spark, folder), strict=strict)
     # A rejected line passes through the aggregation as a group of its own, so that totals and
     # quarantine both come from one scan of the files.
@@ -89,17 +96,55 @@ def export_city_totals(
     replace: bool = False,
 ) -> DataFrame:
     """Write `city_totals` and baselines as `(city,cnt)` lines in even files, and read them back."""
+    require_publishable(spark, target, replace=replace)
     totals = city_totals(spark, folder, quarantine=quarantine, strict=strict, replace=replace)
     rows = emit_baseline_rows(totals, "cnt", baseline).repartition(files)
     text.write_lines(rows, render_pair("city_id", "cnt"), target, replace=replace)
     return spark.read.text(target).toDF("line")
 
 
-def ingest(spark: SparkSession, folder: str, target: str, *, replace: bool = False) -> None:
+def create_view(spark: SparkSession, folder: str, name: str, *, strict: bool = False) -> None:
+    """Make the accepted lines the view `name`: the four fields as raw text, and `line_order`.
+
+    In `strict` mode a rejected line fails any query that reads the view.
+    """
+    records = text.parse_tsv(text.read_lines(spark, folder), FIELDS, strict=strict)
+    accepted = records.where(~F.col("is_short"))
+    accepted.select(*FIELDS, text.sortable_place().alias("line_order")).createOrReplaceTempView(name)
+
+
+def city_totals_in_sql(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
+    """Each city's `total` from SQL over the view `activity`, which stays for further queries.
+
+    An aggregate's state holds its group's users, so a hot city is cut by user into shards.
+    """
+    create_view(spark, folder, "activity", strict=strict)
+    with_shard(spark.table("activity"), ["city_id"], ["user_id"]).createOrReplaceTempView("sharded")
+    once_per_user = register_sum_latest(spark, "sum_once_per_user", order_type="string")
+    once_per_user.create_partial_view(
+        "city_partials", "SELECT city_id, shard, user_id, cnt, line_order FROM sharded"
+    )
+    return spark.sql(
+        """SELECT city_id, sum(shard_total) AS total
+           FROM (SELECT city_id, sum_once_per_user(partial) AS shard_total
+                 FROM city_partials GROUP BY city_id, shard)
+           GROUP BY city_id"""
+    )
+
+
+def ingest(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    *,
+    keep_lines: bool = False,
+    replace: bool = False,
+) -> None:
     """Store the files as typed records and quarantined lines, each with its file and position.
 
     One write fills `outcome=accepted` and `outcome=rejected` under `target`, so the two always
-    belong to the same run. A second run on the same files leaves them as they are.
+    belong to the same run. A second run on the same files leaves them as they are. The text of
+    accepted lines is stored only with `keep_lines`.
     """
 
     def records() -> DataFrame:
@@ -108,18 +153,23 @@ def ingest(spark: SparkSession, folder: str, target: str, *, replace: bool = Fal
             "file_name",
             "line_pos",
             *FIELDS,
-            F.when(is_short, F.col("line")).alias("line"),
+            F.when(is_short | keep_lines, F.col("line")).alias("line"),
             F.when(is_short, "rejected").otherwise("accepted").alias("outcome"),
         )
 
-    made_from = {"files": fingerprint(spark, folder)}
+    made_from = {"files": fingerprint(spark, folder)} | ({"lines": "all"} if keep_lines else {})
     with text.even_splits(spark):
         write_once(spark, records, target, made_from, partition_by=["outcome"], replace=replace)
 
 
+def read_ingested_lines(spark: SparkSession, target: str) -> DataFrame:
+    """All that `ingest` has stored, a row per line with its `outcome`."""
+    return spark.read.schema(_INGESTED_SCHEMA).parquet(target)
+
+
 def read_ingested(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
     """The accepted records and the rejected lines that `ingest` has stored."""
-    stored = spark.read.schema(_INGESTED_SCHEMA).parquet(target)
+    stored = read_ingested_lines(spark, target)
     accepted = stored.where(F.col("outcome") == "accepted").select("file_name", "line_pos", *FIELDS)
     rejected = stored.where(F.col("outcome") == "rejected").select("file_name", "line_pos", "line")
     return accepted, rejected
@@ -127,17 +177,21 @@ def read_ingested(spark: SparkSession, target: str) -> tuple[DataFrame, DataFram
 
 def validate(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: how dirty it is, and whether and where it would fail a strict run."""
-    is_short = F.col("is_short")
+    is_short, lines = F.col("is_short"), text.read_lines(spark, folder)
     splits = text.summarize_splits(
-        parse_activity(text.read_lines(spark, folder)),
+        parse_activity(lines),
         F.count_if(is_short).alias("short_lines"),
         F.count_if("is_long").alias("long_lines"),
         F.count_if(~is_short & F.col("cnt").isNull()).alias("bad_counts"),
         F.min(F.when(is_short, F.col("line_order"))).alias("first_short"),
     )
     counters = ("line_count", "short_lines", "long_lines", "bad_counts")
-    files = splits.groupBy("file_name").agg(
-        *(F.sum(name).alias(name) for name in counters),
+    # An empty file has no split, and is known only from Spark's listing of the folder.
+    names = [(unquote(path.rpartition("/")[2]),) for path in lines.inputFiles()]
+    listed = inline_table(spark, names, "file_name string")
+    per_file = splits.unionByName(listed, allowMissingColumns=True).groupBy("file_name")
+    files = per_file.agg(
+        *(sum_or_zero(name).alias(name) for name in counters),
         F.min(F.col("first_short") + F.col("position_shift")).alias("first_short_pos"),
     )
     with text.even_splits(spark):

@@ -15,6 +15,12 @@ _ORIGIN_NOTE = "_made_from.json"
 _log = logging.getLogger(__name__)
 
 
+def require_publishable(spark: SparkSession, folder: str, *, replace: bool) -> None:
+    """Fail now, before any work is done, if `publishing` to `folder` would fail later."""
+    if not replace and Folder(spark, folder).exists():
+        raise FileExistsError(f"{folder} already exists; choose another or ask to replace it")
+
+
 @contextmanager
 def publishing(spark: SparkSession, folder: str, *, replace: bool = False) -> Iterator[Folder]:
     """Yield a hidden draft folder to fill, which becomes `folder` if the block succeeds.
@@ -22,9 +28,8 @@ def publishing(spark: SparkSession, folder: str, *, replace: bool = False) -> It
     An existing `folder` is an error, unless the caller asks to `replace` it. It then stays in use
     until the draft is complete, and is kept afterwards under a hidden name beside the new one.
     """
+    require_publishable(spark, folder, replace=replace)
     target = Folder(spark, folder)
-    if target.exists() and not replace:
-        raise FileExistsError(f"{folder} already exists; choose another or ask to replace it")
     draft = target.hidden_sibling("draft")
     yield draft
     if replace and target.exists():

@@ -35,6 +35,12 @@ def with_line_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_order", F.monotonically_increasing_id())
 
 
+def sortable_place() -> Column:
+    """The `LINE_ORDER` columns as one text that sorts alike, for any number of files and lines."""
+    numbers = (F.lpad(F.hex(name), 16, "0") for name in LINE_ORDER[1:])
+    return F.concat("file_name", F.lit("\0"), *numbers)
+
+
 def summarize_splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per split, with its `line_count`, any further `aggregates`, and `position_shift`.
 

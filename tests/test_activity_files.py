@@ -11,7 +11,7 @@ from tallyfold.session import session_settings
 from tallyfold.sources.text import read_lines, stream_lines, with_line_positions
 from tallyfold.streaming import activity_files as streams
 from tests import awkward
-from tests.support import bag, in_order, jvm_hash, write_text_files
+from tests.support import bag, in_order, jvm_hash, run_dying_after_each_write, write_text_files
 
 # All lines here, the broken ones too, are made up for the tests.
 FILES = awkward.text_files(Random(4))
@@ -177,3 +177,45 @@ def test_report_follows_a_watched_folder(spark, tmp_path):
             assert bag(streams.city_report(spark, folder).read()) == bag(report_by_hand(arrived, 5))
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("start", [streams.start_city_totals, streams.start_city_report])
+def test_streams_that_die_after_each_write_end_right(spark, inbox, tmp_path, monkeypatch, start):
+    lines, folder = stream_lines(spark, inbox, maxFilesPerTrigger=3), f"{tmp_path}/out"
+    stops = run_dying_after_each_write(lambda: start(lines, folder).awaitTermination(), monkeypatch)
+    assert stops >= 8
+    assert bag(streams.read_city_totals(spark, folder)) == bag(totals_by_hand(FILES))
+    assert bag(streams.quarantine(spark, folder).read()) == rejected_by_hand(FILES)
+    if start is streams.start_city_report:
+        assert bag(streams.city_report(spark, folder).read()) == bag(report_by_hand(FILES))
+    else:
+        sizes = bag((name, len(lines)) for name, lines in FILES.items())
+        assert bag(streams.loaded_files(spark, folder).read()) == sizes
+
+
+def test_a_stream_reads_each_line_once(spark, inbox, tmp_path):
+    query = streams.start_city_totals(stream_lines(spark, inbox), f"{tmp_path}/out")
+    query.awaitTermination()
+    read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert read == sum(map(len, FILES.values()))
+
+
+def test_totals_in_sql_over_many_splits(spark, like_a_cluster, inbox):
+    totals = activity_files.city_totals_in_sql(spark, inbox)
+    assert bag(totals) == bag((city, total) for city, _, total in totals_by_hand(FILES))
+    in_view = spark.sql("SELECT city_id, school_id, user_id FROM activity ORDER BY line_order")
+    assert in_order(in_view) == [record[2:5] for record in read_by_hand(FILES)[0]]
+    with pytest.raises(Exception, match="fewer than 4 fields"):
+        activity_files.city_totals_in_sql(spark, inbox, strict=True).collect()
+
+
+def test_validation_lists_an_empty_file(spark, tmp_path):
+    found = activity_files.validate(spark, write_text_files(tmp_path, {"a +%": [], "b": SMALL}))
+    assert bag(found) == bag([("a +%", 0, 0, 0, 0, None, True), ("b", 8, 0, 1, 1, None, True)])
+
+
+def test_an_existing_output_is_noticed_before_the_input_is_read(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        activity_files.city_report(spark, f"{tmp_path}/absent", quarantine=str(tmp_path))
+    with pytest.raises(FileExistsError):
+        activity_files.export_city_totals(spark, f"{tmp_path}/absent", str(tmp_path))

@@ -13,7 +13,7 @@ from tallyfold.sources.tables import (
 
 # "Aa" and "BB" share a hash, the long word has the least hash there is, and the last two ids sort
 # one way by code point and the other way by UTF-16 code unit.
-IDS = [None, "", " ", "Aa", "BB", "aa", "a###b", "polygenelubricants", "广州", "Ａ", "😀"]
+IDS = [None, "", " ", "Aa", "BB", "aa", "a###b", "polygenelubricants", "河口", "Ａ", "😀"]
 COUNTS = [
     *("0", "1", "1", "7", "7", "70", "-3", "+4", " 5\x0b", "007"),
     *("2147483647", "2147483647", "-2147483648", "2147483648"),
@@ -28,10 +28,10 @@ DATES = [
     *(None, "", "2015-02-29", "2015/03/04", "20150304", "+2015-03-04", "0000-01-01", "2015-03 x"),
 ]
 ADDRESSES = [
-    *("广东 广州 天河", "广东  广州\t天河\r\n", "广东　广州 天河", "North Mill Lane 4 lane"),
+    *("北岭 河口 东桥", "北岭  河口\t东桥\r\n", "北岭　河口 东桥", "North Mill Lane 4 lane"),
     *(None, "", " ", "\x0b\f", " a", "a  b ", "A\xa0B", "İZ ΟΔΟΣ", "x " * 3000),
 ]
-NAMES = [None, "", "  ", "Aa", "BB", "李四", "张三峰", " ab", "😀", "a😀", "Ann, [Bo]\n"]
+NAMES = [None, "", "  ", "Aa", "BB", "岚汀", "砚泠澜", " ab", "😀", "a😀", "Ann, [Bo]\n"]
 
 
 def tables(seed=0):
@@ -85,7 +85,7 @@ def text_files(random):
 def people(random):
     ages = [None, -1, 0, 1, 4, 5, 18, 19, 64, 65, 999]
     varied = [(random.choice(NAMES), random.choice(ADDRESSES)) for _ in range(200)]
-    everyone = varied + [("张三峰", "广东 广州 天河")] * 100
+    everyone = varied + [("砚泠澜", "北岭 河口 东桥")] * 100
     ids = random.sample(range(-500, 500), len(everyone))
     return [(number, *person, random.choice(ages)) for number, person in zip(ids, everyone)]
 

@@ -37,11 +37,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
                 F.struct("*").alias("record"),
             )
         )
-        named = F.when(~F.col("is_answer"), F.coalesce("owner", F.array_min("record.concurrent_to")))
+        belongs_to = F.coalesce("owner", F.array_min("record.concurrent_to"), "id")
+        capture_id = F.when(F.col("is_answer"), F.col("id")).otherwise(belongs_to)
         owned = materialize(
             stored.dropDuplicates(["id"])
             .join(_owners(stored), "id", "left")
-            .select("id", F.coalesce(named, "id").alias("capture_id"), "record")
+            .select("id", capture_id.alias("capture_id"), "record")
         )
 
     def of_type(*types: str) -> Column:

@@ -29,7 +29,7 @@ _PIECE_BYTES = 4096
 # zstandard looks for no matches in the last bytes of its input, which would be all of a short text.
 _PADDING = bytes(32)
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
-_VERDICT = "lang_pred string, score double, rejected boolean"
+_PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
 def learn_dictionaries(
@@ -89,8 +89,8 @@ def identify_language(
     languages = sorted(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[lang] for lang in languages])
 
-    @F.arrow_udf(_VERDICT)
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(_PREDICTION)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(content) for content in [*contents.value, _PADDING]]
         for texts in sized_texts(batches, _BATCH_BYTES):
             best, score = _best_and_margin(texts, compressors)
@@ -100,10 +100,10 @@ def identify_language(
                 [predicted, pa.array(score), pa.array(rejected)], ["lang_pred", "score", "rejected"]
             )
 
-    verdict = judge(text_or_empty(F.col("row")[text_col]))
-    judged = with_column_once(packed(docs), "verdict", verdict)
-    names = judged.schema["verdict"].dataType.names
-    return unpacked(judged, {name: F.col("verdict")[name] for name in names})
+    prediction = predict(text_or_empty(F.col("row")[text_col]))
+    classified = with_column_once(packed(docs), "prediction", prediction)
+    names = classified.schema["prediction"].dataType.names
+    return unpacked(classified, {name: F.col("prediction")[name] for name in names})
 
 
 def _plain_words(texts: pa.Array) -> list[bytes]:

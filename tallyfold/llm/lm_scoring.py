@@ -66,7 +66,8 @@ def _word_scores(scratch: Scratch, blocks: DataFrame) -> DataFrame:
     def score(block: pa.RecordBatch, known: pa.Table) -> pa.Table:
         words, rows = split_words(block["text"])
         places = pc.index_in(words.dictionary, known["word"].combine_chunks())
-        seen, indices = known["count"].take(places).fill_null(0).to_numpy(), words.indices.to_numpy()
+        seen = known["count"].take(places).fill_null(0).to_numpy()
+        indices = words.indices.to_numpy()
 
         def per_text(of_word: np.ndarray, of_end: float) -> np.ndarray:
             return np.bincount(rows, of_word[indices], len(block)) + of_end

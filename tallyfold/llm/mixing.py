@@ -59,7 +59,8 @@ def plan_mix(
         histogram = scratch.store(narrow.groupBy("source", "size").agg(F.count("*").alias("docs")))
         targets = _targets(scratch, histogram, weights, share, max_copies)
         tilts = _solve_dual(scratch, histogram, targets, max_copies)
-        rules = join_on_keys(tilts, _cutoffs(scratch, narrow, tilts, max_copies), ["source"], "left")
+        cutoffs = _cutoffs(scratch, narrow, tilts, max_copies)
+        rules = join_on_keys(tilts, cutoffs, ["source"], "left")
         rated = _rated(lookup(measured, {"source": rules}, ["draw"]), max_copies)
 
     rounds_up = F.expr("priority < nvl(cutoff, double('inf')) OR priority = cutoff AND inclusive")

@@ -55,7 +55,9 @@ def test_a_threshold_leaves_long_lists_unread_and_most_documents_unscored(monkey
     assert set(scores) == {5100}
 
 
-@pytest.mark.parametrize("docs, asked", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "a")])])
+@pytest.mark.parametrize(
+    ("docs", "asked"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "a")])]
+)
 def test_nothing_to_find(spark, docs, asked):
     assert bm25.search(bm25.build_index(table(spark, docs)), table(spark, asked)).count() == 0
 

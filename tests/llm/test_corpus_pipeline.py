@@ -10,13 +10,14 @@ from tests.support import bag, write_tables
 def corpus():
     chance = random.Random(14)
     langs = ["aa", "bb", "cc"] * 20
-    clean = [f"Kalomi nupe.\n{prose(chance, 60, lang)}\n{prose(chance, 50, lang)}" for lang in langs]
+    clean = [f"Kalomi nupe.\n{prose(chance, 60, own)}\n{prose(chance, 50, own)}" for own in langs]
     rows = [(n, text, langs[n], f"s{n % 4}") for n, text in enumerate(clean)]
-    rows += [(60, prose(chance, 12_000), None, None), (None, prose(chance, 40), "aa", "s0"), rows[5]]
-    rows += [(100, clean[0], "aa", "s1"), (101, edited(chance, clean[3], 1), "aa", "s1")]
+    rows += [(60, prose(chance, 12_000), None, None), (None, prose(chance, 40), "aa", "s0")]
+    rows += [rows[5], (100, clean[0], "aa", "s1"), (101, edited(chance, clean[3], 1), "aa", "s1")]
     # The same words in other lines, which only the join over whole documents finds.
     words = clean[6].split()[2:]
-    rows.append((102, "\n".join(" ".join(words[n : n + 22]) for n in range(0, 110, 22)), "aa", "s2"))
+    rewrapped = "\n".join(" ".join(words[n : n + 22]) for n in range(0, 110, 22))
+    rows.append((102, rewrapped, "aa", "s2"))
     rows += [(200 + n, text, None, None) for n, text in enumerate([*ODD_TEXTS[:4], "12 34"])]
     return [(*row, None) for row in rows]
 
@@ -36,8 +37,8 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark):
     assert all(row.n_chars == len(row.text) for row in kept["line_dedup"])
     assert ids["jaccard_join"] == bag(clean)
     assert set(kept["mixing"]) <= set(kept["jaccard_join"]) and max(ids["mixing"].values()) == 3
-    words = [sum(len(words_of(r.text)) for r in kept["mixing"] if r.source == s) for s in ("s0", "s1")]
-    assert 1.8 < words[1] / words[0] < 2.2
+    words = bag(row.source for row in kept["mixing"] for _ in words_of(row.text))
+    assert 1.8 < words["s1"] / words["s0"] < 2.2
     assert bag((row.doc_id, row.decoded_sha256) for row in kept["bpe"]) == bag(
         (row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in kept["mixing"]
     )

@@ -51,7 +51,7 @@ def test_components_equal_those_of_all_pairs(spark, like_a_cluster, class_limits
 
 
 def test_no_link_between_different_sets_is_lost(spark):
-    names = {own: least_id(n for n, other in enumerate(SETS) if other == own) for own in SETS if own}
+    names = {a: least_id(n for n, b in enumerate(SETS) if a == b) for a in SETS if a}
     similarity = ShingleSimilarity(class_limits=(2, 6))
     links, members = jaccard_join.similar_pairs(table(spark, ROWS), similarity)
     assert {(frozenset(link[:2]), link.jaccard) for link in links.collect()} == {

@@ -22,10 +22,11 @@ def dictionaries(spark):
 
 def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark, dictionaries):
     assert learn_dictionaries(table(spark, TRAINING[::-1], LABELLED, 1)) == dictionaries
-    small = learn_dictionaries(table(spark, TRAINING, LABELLED), texts_per_language=2, excerpt_chars=9)
+    labelled = table(spark, TRAINING, LABELLED)
+    small = learn_dictionaries(labelled, texts_per_language=2, excerpt_chars=9)
     assert set(small) == set(SYLLABLES) and max(map(len, small.values())) < 80
     with pytest.raises(ValueError, match="more than 2 languages"):
-        learn_dictionaries(table(spark, TRAINING, LABELLED), max_languages=2)
+        learn_dictionaries(labelled, max_languages=2)
 
 
 def test_unseen_and_odd_texts(spark, like_a_cluster, dictionaries):
@@ -39,9 +40,9 @@ def test_unseen_and_odd_texts(spark, like_a_cluster, dictionaries):
     assert bag((row.doc_id, row.text) for row in judged) == bag(rows)
 
     by_text = {row.text: row for row in judged}
-    verdicts = [(by_text[text].lang_pred, by_text[text].rejected) for text in texts]
-    assert verdicts[:5] == [(lang, False) for lang in ("aa", "bb", "cc", "bb", "cc")]
-    assert verdicts[5][0] in SYLLABLES and verdicts[5][1]
+    outcomes = [(by_text[text].lang_pred, by_text[text].rejected) for text in texts]
+    assert outcomes[:5] == [(lang, False) for lang in ("aa", "bb", "cc", "bb", "cc")]
+    assert outcomes[5][0] in SYLLABLES and outcomes[5][1]
     for row in judged:
         assert 0 <= row.score <= 1 and row.row == "extra"
         assert (row.lang_pred == "und") == (not any(map(str.isalpha, row.text or "")))

@@ -66,7 +66,8 @@ def test_scores_equal_the_definitions(spark, like_a_cluster, depth):
         seen = [counts[token] for token in [*words_of(text), None]]
         base, score = sum(math.log10((n + 0.1) / mass) for n in seen), tree.score(text)
         bits = -score / math.log10(2) / (len((text or "").encode()) + 1)
-        expected.append((doc_id, len(seen), sum(map(bool, seen)), base, counts.total(), score, bits))
+        known = sum(map(bool, seen))
+        expected.append((doc_id, len(seen), known, base, counts.total(), score, bits))
 
     scored = score_documents(
         table(spark, rows), F.col("doc_id") % 4 < 2, depth=depth, block_bytes=700

@@ -76,7 +76,8 @@ def test_the_model_adds_other_spellings_and_leaves_look_alikes(spark, model):
         before, after = prose(chance, 9, "cc").title(), prose(chance, 9, "bb")
         rows.append((number, f"{before} {value}, {after}."))
         if value in personal:
-            expected.append((number, personal[value], len(before) + 1, len(before) + 1 + len(value)))
+            start = len(before) + 1
+            expected.append((number, personal[value], start, start + len(value)))
     spans = pii.find_pii(table(spark, rows), model).selectExpr("doc_id", "inline(spans)")
     assert bag(spans.where("by_model").drop("by_model")) == bag(expected)
 

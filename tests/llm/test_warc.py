@@ -12,7 +12,7 @@ from tallyfold.llm.captures import assemble_captures
 from tallyfold.llm.corpus import PAGES
 from tallyfold.llm.warc import read_warc, write_warc
 from tests.llm.corpora import assert_same_as_sql, table
-from tests.support import bag, write_tables
+from tests.support import bag, in_order, write_tables
 
 LARGE, SMALL = "é" * 500, "x" * 999
 ROWS = [
@@ -102,8 +102,8 @@ def test_foreign_files_are_read_and_damaged_ones_named(spark, tmp_path):
     )
     (tmp_path / "plain.warc").write_bytes(record)
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record * 2))
-    found = read_warc(spark, str(tmp_path)).collect()
-    assert [(row.concurrent_to, row.payload) for row in found] == [(["<a>", "<b>"], b"\xff\r\n")] * 3
+    found = read_warc(spark, str(tmp_path)).select("concurrent_to", "payload")
+    assert in_order(found) == [(["<a>", "<b>"], b"\xff\r\n")] * 3
     # Cut off on purpose.
     (tmp_path / "cut.warc").write_bytes(record[:-6])
     with pytest.raises(Exception, match="cut.warc is not a sound WARC file"):

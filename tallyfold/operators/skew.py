@@ -47,15 +47,15 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add to each row `aggregates` over all rows of its key.
 
-    Ordinary keys take one shuffle and a window. Rows of hot keys stay where they are and get
-    their values by broadcast. `df` is read more than once, so materialize it if it is costly.
+    Ordinary keys take one shuffle and a window. Rows of hot keys are set aside unshuffled and
+    get their values by broadcast. `df` is read more than once, so materialize it if it is costly.
     """
     whole_key = Window.partitionBy(*keys)
     windowed = {name: aggregate.over(whole_key) for name, aggregate in aggregates.items()}
     is_hot = find_hot_keys(df, keys)
     if is_hot is None:
         return df.withColumns(windowed)
-    hot = df.where(is_hot)
+    hot = materialize(df.where(is_hot))
     per_hot_key = F.broadcast(hot.groupBy(*keys).agg(*aliased(aggregates)))
     return df.where(~is_hot).withColumns(windowed).unionByName(join_on_keys(hot, per_hot_key, keys))
 

@@ -109,8 +109,8 @@ def create_view(spark: SparkSession, folder: str, name: str, *, strict: bool = F
     In `strict` mode a rejected line fails any query that reads the view.
     """
     records = text.parse_tsv(text.read_lines(spark, folder), FIELDS, strict=strict)
-    accepted = records.where(~F.col("is_short"))
-    accepted.select(*FIELDS, text.sortable_place().alias("line_order")).createOrReplaceTempView(name)
+    line_order = text.sortable_place().alias("line_order")
+    records.where(~F.col("is_short")).select(*FIELDS, line_order).createOrReplaceTempView(name)
 
 
 def city_totals_in_sql(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:

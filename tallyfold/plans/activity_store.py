@@ -33,7 +33,7 @@ def commas_to_tabs(line: Column) -> Column:
 
 
 class ActivityStore:
-    """Records, quarantine and once-per-user city totals under `folder`, for one writer at a time."""
+    """Records, quarantine and once-per-user city totals under `folder`, for a single writer."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._lines_folder = spark, f"{folder}/lines"

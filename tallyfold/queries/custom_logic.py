@@ -170,7 +170,7 @@ FROM days GROUP BY scope, state"""
 
 
 def udaf_sql_mergeable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best sales day of each state, of all rows and of none, from Python rules called in SQL."""
+    """The best sales day of each state, of all rows and of none, by Python rules called in SQL."""
     SALE_RECORDS.read(spark, data_dir).createOrReplaceTempView("ledger")
     best_day = register_aggregate(spark, "best_day", best_day_rules())
     best_day.create_partial_view("state_sales", "SELECT state, sales, sale_date FROM ledger")

@@ -73,7 +73,7 @@ def quarantine(spark: SparkSession, folder: str) -> BatchTable:
 
 @contextmanager
 def _parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
-    """A batch's records, cached for all tables that they go to. Only short lines keep their text."""
+    """A batch's records, cached for all tables they go to. Only short lines keep their text."""
     parsed = parse_activity(with_line_order(lines)).drop("school_id", "is_long")
     records = parsed.withColumn("line", F.when(F.col("is_short"), F.col("line"))).persist()
     try:

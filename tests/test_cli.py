@@ -3,6 +3,7 @@
 import pytest
 
 from tallyfold.cli import main
+from tallyfold.plans.activity_store import ActivityStore
 from tallyfold.queries.catalog import QUERIES
 from tests.support import bag, write_text_files
 
@@ -69,3 +70,16 @@ def test_commands_on_tables(spark, awkward_dir, tmp_path, command):
 def test_a_backlog_can_be_taken_in_small_batches(spark, awkward_dir, tmp_path):
     main(["stream-people", "--data", awkward_dir, "--output", str(tmp_path), "--batch-bytes", "1"])
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+
+
+def test_sql_and_corrections_over_text_files(spark, tmp_path):
+    # The lines are made up for the test.
+    files = {"a": ["c\ts\tu\t5", "c,s,v,1"], "b": ["c\ts\tu\t 9"], "c": ["c\ts\tu\t5"]}
+    inbox, store = write_text_files(tmp_path / "inbox", files), f"{tmp_path}/store"
+    statement = "SELECT sum_latest_per_key(user_id, cnt, line_order) AS total FROM activity"
+    assert main(["sql", statement, "--input", inbox, "--save", f"{tmp_path}/total"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/total").first().total == 5
+
+    assert main(["withdraw-resent", "--input", inbox, "--output", store]) == 0
+    assert main(["replay-quarantine", "--output", store, "--repair", "replace(line,',','\t')"]) == 0
+    assert ActivityStore(spark, store).totals().first().total == 10

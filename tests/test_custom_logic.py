@@ -198,10 +198,7 @@ def test_sql_merges_one_state_per_task_and_answers_for_no_rows(spark, sum_rules)
 
 
 def test_the_callers_rules_alone_decide_the_grouped_result(spark, awkward_dir, monkeypatch):
-    keep_all = replace(
-        aggregates.sum_latest_rules(),
-        merge=lambda a, b: pd.DataFrame({"entries": a["entries"].map(list) + b["entries"].map(list)}),
-    )
+    keep_all = replace(aggregates.sum_latest_rules(), merge=lambda a, b: a.map(list) + b.map(list))
     monkeypatch.setattr(aggregates, "sum_latest_rules", lambda _: keep_all)
     counts = counted(ACTIVITY_REPORTS.read(spark, awkward_dir), "school_id")
     plain_sums = counts.groupBy("school_id").sum("cnt_value")

@@ -81,6 +81,12 @@ def test_the_overcount_audit_scans_once(spark, awkward_dir):
     assert plan_of(QUERIES["city_overcount_audit"](spark, awkward_dir)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name", ["duplicate_people", "user_count_history"])
+def test_hot_rows_are_taken_from_the_source_only_once(spark, awkward_dir, like_a_cluster, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert plan.count("FileScan") == 1 and "ExistingRDD" in plan
+
+
 def test_a_key_is_hot_only_beyond_an_average_partition(spark):
     even = spark.range(2_000_000).withColumn("key", F.col("id") % 20)
     assert find_hot_keys(even, ["key"]) is None

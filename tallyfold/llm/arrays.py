@@ -27,6 +27,7 @@ def sized_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
             if room <= 0:
                 yield pa.concat_batches(waiting)
                 waiting, room = [], size
+                pa.default_memory_pool().release_unused()
     if waiting:
         yield pa.concat_batches(waiting)
 

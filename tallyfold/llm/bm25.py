@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.arrays import as_lists, offsets_of, ranges, runs, sized_batches, split_words
 from tallyfold.llm.corpus import ascii_lower, text_or_empty, words
+from tallyfold.llm.scratch import Scratch
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.ordering import number_rows, top_per_group
-from tallyfold.session import materialize
+from tallyfold.session import materialize, session_settings
 
 # A segment has at most 65,536 documents, so a posting names its document in two bytes.
 _DOC_BITS = 16
@@ -31,6 +32,8 @@ _MAX_PROBES = 2**20
 _TAIL_SHARE = 0.3
 # Each term's part of a score is a whole number of these units, so sums do not depend on order.
 _UNITS = 2.0**30
+# Segments are large rows, and a task needs only one at a time.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20}
 
 
 def build_index(
@@ -80,40 +83,45 @@ def search(
     Neither side is broadcast or collected. Queries go in blocks of about `terms_per_block` terms,
     and a task streams the segments of one shard past one block.
     """
-    segments = materialize(index.withColumn("segment", F.monotonically_increasing_id()))
-    length = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, own: total + own)
-    sizes = segments.select("segment", F.size("ids").alias("docs"), length.alias("length"))
-    sizes = number_rows(materialize(sizes), [F.desc("length"), "segment"], "position")
-    count, docs, total_length = sizes.agg(F.count("*"), F.sum("docs"), F.sum("length")).first()
-    scoring = _Scoring(k, k1, b, total_length / docs if total_length else 1.0)
-
-    weighted = materialize(_weighted_queries(segments, queries, docs or 0, id_col, text_col))
-    blocks = (weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // terms_per_block + 1
-    cores = index.sparkSession.sparkContext.defaultParallelism
+    spark = index.sparkSession
+    with Scratch(spark, "search") as scratch, session_settings(spark, _SMALL_ARROW_BATCHES):
+        segments = scratch.store_numbered(index, "segment")
+        lengths = segments.select(F.explode("lengths").alias("length"))
+        docs, total_length = lengths.agg(F.count("*"), F.sum("length")).first()
+        scoring = _Scoring(k, k1, b, total_length / docs if total_length else 1.0)
+        texts = queries.select(F.col(id_col).alias("query_id"), F.col(text_col).alias("text"))
+        weighted = scratch.store(_weighted_queries(scratch, segments, texts, docs))
+
+        hits = weighted.select("query_id").schema[:]
+        hits.add("id", index.schema["ids"].dataType.elementType).add("score", "double")
+        tiles = _tiles(segments, weighted, terms_per_block)
+        per_shard = tiles.mapInArrow(lambda batches: _search_shard(batches, scoring), hits)
+        best = top_per_group(per_shard, ["query_id"], [F.desc("score"), F.asc_nulls_last("id")], k)
+        return materialize(best.select("query_id", F.col("place").alias("rank"), "id", "score"))
+
+
+def _tiles(segments: DataFrame, queries: DataFrame, terms_per_block: int) -> DataFrame:
+    """A partition for each block of queries and shard: first the queries, then the segments."""
+    count = segments.count()
+    blocks = (queries.agg(F.sum(F.size("asked"))).first()[0] or 0) // terms_per_block + 1
+    cores = segments.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(count / _MAX_SEGMENTS_PER_SHARD), min(count, cores // blocks), 1)
 
-    shard_of = sizes.select("segment", (F.col("position") % shards).alias("shard"))
-    tile = (F.col("shard") * blocks + F.col("block")).alias("tile")
-    segment_tiles = (
-        segments.join(broadcast_if_small(shard_of), "segment")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(tile, *index.columns)
+    # Dealing the segments out in order of size makes the shards even.
+    sizes = segments.select("segment", F.size("ids").alias("docs"))
+    dealt = number_rows(sizes, ["docs", "segment"], "position")
+    shard_of = dealt.select("segment", (F.col("position") % shards).alias("shard"))
+    for_each_block = segments.join(broadcast_if_small(shard_of), "segment").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )
-    query_tiles = (
-        weighted.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1).cast("bigint"))))
-        .select(tile, "query_id", F.col("terms").alias("asked"))
+    for_each_shard = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks)).withColumn(
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     )
-    hits = weighted.select("query_id").schema[:]
-    hits.add("id", index.schema["ids"].dataType.elementType).add("score", "double")
-    per_shard = (
-        query_tiles.unionByName(segment_tiles, allowMissingColumns=True)
-        .repartitionById(shards * blocks, F.col("tile").cast("int"))
+    return (
+        for_each_shard.unionByName(for_each_block, allowMissingColumns=True)
+        .repartitionById(shards * blocks, (F.col("shard") * blocks + F.col("block")).cast("int"))
         .sortWithinPartitions(F.col("asked").isNull())
-        .mapInArrow(lambda batches: _search_shard(batches, scoring), hits)
     )
-    best = top_per_group(per_shard, ["query_id"], [F.desc("score"), F.asc_nulls_last("id")], k)
-    return best.select("query_id", F.col("place").alias("rank"), "id", "score")
 
 
 @dataclass(frozen=True)
@@ -143,12 +151,12 @@ def _segment_row(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _weighted_queries(
-    segments: DataFrame, queries: DataFrame, docs: int, id_col: str, text_col: str
+    scratch: Scratch, segments: DataFrame, queries: DataFrame, docs: int
 ) -> DataFrame:
-    """Each query's `terms` that occur in the corpus, with their `idf`, most frequent first."""
-    term = F.explode(F.array_distinct(words(ascii_lower(text_col))))
-    asked = materialize(queries.select(F.col(id_col).alias("query_id"), term.alias("term")))
-    vocabulary = broadcast_if_small(materialize(asked.select("term").distinct()))
+    """As `asked`, each query's terms that occur in the corpus with their `idf`, rarest last."""
+    term = F.explode(F.array_distinct(words(ascii_lower("text"))))
+    asked = scratch.store(queries.select("query_id", term.alias("term")))
+    vocabulary = broadcast_if_small(scratch.store(asked.select("term").distinct()))
     in_docs = F.sum("docs")
     weights = (
         segments.select(F.inline(F.arrays_zip("terms", "doc_counts")).alias("term", "docs"))
@@ -157,7 +165,7 @@ def _weighted_queries(
         .agg(F.log1p((docs - in_docs + 0.5) / (in_docs + 0.5)).alias("idf"))
     )
     terms = F.sort_array(F.collect_set(F.struct("idf", "term")))
-    return asked.join(weights, "term").groupBy("query_id").agg(terms.alias("terms"))
+    return asked.join(weights, "term").groupBy("query_id").agg(terms.alias("asked"))
 
 
 class _Segment:

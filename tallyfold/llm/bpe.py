@@ -25,8 +25,8 @@ from tallyfold.llm.arrays import as_lists, byte_lengths, joined_bytes, offsets_o
 from tallyfold.llm.corpus import text_or_empty
 from tallyfold.session import materialize, shuffle_partitions
 
-_BATCH_BYTES = 8 * 2**20
-_MAX_REMEMBERED_BYTES = 32 * 2**20
+_BATCH_BYTES = 4 * 2**20
+_MAX_REMEMBERED_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 512
 _ROWS_PER_DECODE = 256
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from tallyfold.functions.casts import coerce, coerce_array
 from tallyfold.functions.columns import ColumnLike, aliased
 from tallyfold.functions.registry import require_free_name
+from tallyfold.session import shuffle_partitions
 from tallyfold.sources.tables import inline_table
 
 # A task merges what it holds once it has this many states, and passes them on if that is not
@@ -87,6 +88,9 @@ class SqlAggregate:
         names = rows.columns[: -len(self.rules.input_schema)]
         groups = (F.col(key).alias(name) for key, name in zip(keys, names))
         state = F.struct(*self.rules.state_schema.names).alias("partial")
+        if names:
+            # The cost of a Python aggregate is per group, so Spark must not merge tasks by size.
+            states = states.repartition(shuffle_partitions(self.spark), *keys)
         states.select(*groups, state).createOrReplaceTempView(view)
 
 
@@ -248,6 +252,11 @@ def _rows(frame: pd.DataFrame, rows: np.ndarray) -> pd.DataFrame:
 
 
 def _to_pandas(table: pa.Table) -> pd.DataFrame:
-    return table.to_pandas(
-        types_mapper=_NULLABLE_DTYPES.get, date_as_object=False, maps_as_pydicts="strict"
-    )
+    """Convert column by column, which for a few rows takes a fraction of `table.to_pandas`."""
+    columns = {
+        name: column.to_pandas(
+            types_mapper=_NULLABLE_DTYPES.get, date_as_object=False, maps_as_pydicts="strict"
+        )
+        for name, column in zip(table.column_names, table.columns)
+    }
+    return pd.DataFrame(columns, copy=False)

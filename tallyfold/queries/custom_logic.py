@@ -110,8 +110,10 @@ def udaf_sql_parameterised(spark: SparkSession, data_dir: str) -> DataFrame:
         growth = register_year_on_year(spark, f"year_on_year_{year}", DateRange.of_year(year))
         growth.create_partial_view(f"partials_{year}", "SELECT sales, sale_date FROM ledger")
     return spark.sql(
-        """SELECT (SELECT year_on_year_2015(partial) FROM partials_2015) AS growth_2015,
-                  (SELECT year_on_year_2016(partial) FROM partials_2016) AS growth_2016"""
+        """SELECT max(growth_2015) AS growth_2015, max(growth_2016) AS growth_2016
+           FROM (SELECT year_on_year_2015(partial), NULL FROM partials_2015
+                 UNION ALL SELECT NULL, year_on_year_2016(partial) FROM partials_2016)
+                AS growths(growth_2015, growth_2016)"""
     )
 
 

@@ -27,8 +27,8 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. Null ids, sources and languages and repeated rows
     stay, and `lang` is not changed. If no document has a language, all are in doubt.
     """
-    judged = identify_language(_documents(docs), learn_dictionaries(docs))
-    return _documents(judged.where("NOT rejected"))
+    classified = identify_language(_documents(docs), learn_dictionaries(docs))
+    return _documents(classified.where("NOT rejected"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

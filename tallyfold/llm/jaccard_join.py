@@ -81,7 +81,7 @@ def similarity_components(
 
     A component is all rows that links connect, and is named by its least id. Null ids are linked
     like others but name only a component that has no other id. Repeated rows each get the same
-    result, and rows that share an id are judged by their own texts. Texts may have any length,
+    result, and rows that share an id are linked by their own texts. Texts may have any length,
     other columns are ignored, and an empty table gives no rows.
     """
     return _components(docs, similarity, id_col, text_col).selectExpr(

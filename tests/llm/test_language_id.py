@@ -36,19 +36,19 @@ def test_unseen_and_odd_texts(spark, like_a_cluster, dictionaries):
     texts.append(f"{prose(chance, 1000, 'aa')} {prose(chance, 9000, 'cc')}")
     texts.append("".join(chance.choices("αβγδεζηθικλμνξοπρστυφχψω ", k=400)))
     rows = with_odd_rows(texts)
-    judged = identify_language(table(spark, rows), dictionaries).collect()
-    assert bag((row.doc_id, row.text) for row in judged) == bag(rows)
+    classified = identify_language(table(spark, rows), dictionaries).collect()
+    assert bag((row.doc_id, row.text) for row in classified) == bag(rows)
 
-    by_text = {row.text: row for row in judged}
+    by_text = {row.text: row for row in classified}
     outcomes = [(by_text[text].lang_pred, by_text[text].rejected) for text in texts]
     assert outcomes[:5] == [(lang, False) for lang in ("aa", "bb", "cc", "bb", "cc")]
     assert outcomes[5][0] in SYLLABLES and outcomes[5][1]
-    for row in judged:
+    for row in classified:
         assert 0 <= row.score <= 1 and row.row == "extra"
         assert (row.lang_pred == "und") == (not any(map(str.isalpha, row.text or "")))
 
 
-def test_nothing_to_learn_from_and_nothing_to_judge(spark, dictionaries):
+def test_nothing_to_learn_from_and_nothing_to_classify(spark, dictionaries):
     nothing = learn_dictionaries(table(spark, [], LABELLED))
     (row,) = identify_language(table(spark, [(1, "kalo")]), nothing).collect()
     assert (row.lang_pred, row.score, row.rejected) == ("und", 0.0, True)
@@ -56,9 +56,9 @@ def test_nothing_to_learn_from_and_nothing_to_judge(spark, dictionaries):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    judged = queries.document_languages(spark, sample_dir).where("held_out")
+    classified = queries.document_languages(spark, sample_dir).where("held_out")
     right, rejected = (
-        judged.join(DOCUMENTS.read(spark, sample_dir), "doc_id")
+        classified.join(DOCUMENTS.read(spark, sample_dir), "doc_id")
         .agg(F.expr("avg(int(lang = lang_pred))"), F.expr("avg(int(rejected))"))
         .first()
     )

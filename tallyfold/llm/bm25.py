@@ -165,7 +165,7 @@ def _weighted_queries(
         .agg(F.log1p((docs - in_docs + 0.5) / (in_docs + 0.5)).alias("idf"))
     )
     terms = F.sort_array(F.collect_set(F.struct("idf", "term")))
-    return asked.join(weights, "term").groupBy("query_id").agg(terms.alias("asked"))
+    return asked.join(scratch.store(weights), "term").groupBy("query_id").agg(terms.alias("asked"))
 
 
 class _Segment:

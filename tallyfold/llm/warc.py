@@ -90,7 +90,8 @@ def write_warc(
         originals = large.groupBy("content").agg(
             F.max(F.struct("page_id", "row", "url")).alias("original"), F.count("*").alias("pages")
         )
-        revisits = large.join(originals.where("pages > 1"), "content").where("row <> original.row")
+        copied = scratch.store(originals.where("pages > 1"))
+        revisits = large.join(copied, "content").where("row <> original.row")
         revisits = broadcast_if_small(scratch.store(revisits.select("row", "original")))
         captures = numbered.drop("content").join(revisits, "row", "left")
 

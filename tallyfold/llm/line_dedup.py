@@ -9,7 +9,6 @@ Shrivastava, 2017), which hashes each shingle once instead of once per signature
 """
 
 import random
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.text import ASCII_SPACE
 from tallyfold.llm.corpus import document_key, packed, unpacked
-from tallyfold.llm.linking import link_buckets
+from tallyfold.llm.linking import Screen, link_buckets
 from tallyfold.llm.scratch import Scratch
 from tallyfold.operators.joins import broadcast_if_small
 from tallyfold.operators.latest import group_for_sorting
@@ -26,8 +25,7 @@ from tallyfold.operators.skew import find_hot_keys
 from tallyfold.session import materialize
 
 _DIGEST = ["digest_high", "digest_low"]
-_UNIT_BYTES = {"UTF-16BE": 2, "UTF-32": 4}
-_BITMAP_WORDS = 64
+_BITMAP_WORDS = 32
 _BUCKETS_PER_LIST = 250_000
 
 
@@ -37,7 +35,8 @@ class LineSimilarity:
 
     A line's set is its different runs of `shingle_chars` characters, or the line itself if it is
     shorter. Lines of similarity `s` are compared with probability `1 - (1 - s**rows)**bands`: by
-    default 99.5% at the threshold and 99.998% at 0.9. Equal lines are always found.
+    default 99.5% at the threshold and 99.998% at 0.9. Equal lines are always found, by a
+    128-bit digest.
     """
 
     threshold: float = 0.8
@@ -49,31 +48,45 @@ class LineSimilarity:
         """Whether the exact Jaccard similarity of two nodes' lines reaches the threshold."""
         above, below = Fraction(str(self.threshold)).as_integer_ratio()
 
-        def suffices(common: Column, sets: Column) -> Column:
-            # With repeats the shingles are never fewer than without, which mostly saves the union.
-            at_most = F.size(sets.a).cast("bigint") + F.size(sets.b) - common
-            either = F.size(F.array_union(sets.a, sets.b)).cast("bigint")
-            return (common * below >= at_most * above) | (common * below >= either * above)
-
         def compare(sets: Column) -> Column:
-            common = F.size(F.array_intersect(sets.a, sets.b)).cast("bigint")
-            return _given(common, lambda count: suffices(count, sets))
-
-        both = F.struct(self._shingles(a.line).alias("a"), self._shingles(b.line).alias("b"))
-        return F.when(self.may_hold(a.sketch, b.sketch), _given(both, compare)).otherwise(False)
+            either = F.size(F.array_union(sets.a, sets.b)).cast("bigint")
+            both_sizes = F.size(sets.a).cast("bigint") + F.size(sets.b)
+            return both_sizes * below >= either * (below + above)
+
+        # As the argument of a function, the sets are made once however often they are mentioned.
+        sets = F.struct(self._shingles(a.line).alias("a"), self._shingles(b.line).alias("b"))
+        return F.exists(F.array(sets), compare)
+
+    def sketched(self, nodes: DataFrame) -> DataFrame:
+        """Each `node` with a `sketch`: its set's size, and a bitmap with a flip for each member."""
+        flips = (
+            nodes.select("node", F.explode(self._shingles(F.col("line"))))
+            .select("node", F.hash("col").alias("hash"))
+            .transform(_with_bin, _BITMAP_WORDS)
+            .groupBy("node")
+            .agg(F.count("*"), *_per_bin("bit_xor(shiftleft(1L, hash & 63))", _BITMAP_WORDS))
+        )
+        size, *words = (flips[name] for name in flips.columns[1:])
+        bitmap = F.array(*map(F.zeroifnull, words)).alias("bitmap")
+        return flips.select("node", F.struct(size.alias("size"), bitmap).alias("sketch"))
 
     def may_hold(self, a: Column, b: Column) -> Column:
         """False only for the sketches of lines that are certainly not similar.
 
-        Each bit that just one bitmap has stands for a shingle that just one line has.
+        Each bit in which the bitmaps differ stands for a shingle that just one line has.
         """
         above, below = Fraction(str(self.threshold)).as_integer_ratio()
+
+        def allows(apart: Column) -> Column:
+            return apart * (below + above) <= (a["size"] + b["size"]) * (below - above)
+
         differing = F.zip_with(a.bitmap, b.bitmap, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-        apart = F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, bits: total + bits)
-        return apart * (below + above) <= (a.shingles + b.shingles) * (below - above)
+        bits = F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, own: total + own)
+        return allows(F.abs(a["size"] - b["size"])) & allows(bits)
 
     def _shingles(self, line: Column) -> Column:
-        return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+))"), 1)
+        overlapping = F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+))")
+        return F.array_distinct(F.regexp_extract_all(line, overlapping, 1))
 
 
 def dedup_lines(
@@ -97,27 +110,24 @@ def dedup_lines(
         banded = _with_bands(_different_lines(keyed, text), similarity)
         lines = scratch.store_numbered(banded, "node")
         members = _shared_bands(scratch, lines, similarity.bands)
-        nodes = scratch.store(_candidate_lines(scratch, keyed, text, lines, members, similarity))
-        sets = link_buckets(
-            scratch, members, nodes.drop("first"), similarity.holds, similarity.may_hold
-        )
-        firsts = sets.find(nodes.select("node", "first")).groupBy("root").agg(F.min("first"))
-        unrivalled = lines.join(broadcast_if_small(nodes.select("node")), "node", "anti")
+        in_a_band = broadcast_if_small(members.select("node"))
+        rivals = scratch.store(lines.join(in_a_band, "node", "semi")[[*_DIGEST, "node", "first"]])
+        nodes = scratch.store(_texts_of(rivals, keyed, text))
+        screen = Screen(similarity.sketched, similarity.may_hold)
+        sets = link_buckets(scratch, members, nodes, similarity.holds, screen)
+
+        firsts = sets.find(rivals).groupBy("root").agg(F.min("first"))
+        unrivalled = lines.join(broadcast_if_small(rivals.select("node")), "node", "anti")
         places = unrivalled.select("first").union(firsts.drop("root")).select("first.*")
         per_document = group_for_sorting(places, ["key"]).agg(F.collect_list("position"))
         kept = materialize(per_document.drop("_key_hash").toDF("key", "kept"))
 
-    judged = keyed.dropDuplicates(["key"]).join(kept, "key", "left")
-    survivors = judged.where(F.col("kept").isNotNull() | text.isNull() | _is_blank(text))
+    decided = keyed.dropDuplicates(["key"]).join(kept, "key", "left")
+    survivors = decided.where(F.col("kept").isNotNull() | text.isNull() | _is_blank(text))
     shortened = F.when(F.col("kept").isNull(), text).otherwise(_kept_text(F.col("lines")))
     return unpacked(survivors.withColumn("lines", F.split(text, "\n")), {text_col: shortened})
 
 
-def _given(value: Column, test: Callable[[Column], Column]) -> Column:
-    """`test(value)`, with the value computed once however often the test mentions it."""
-    return F.exists(F.array(value), test)
-
-
 def _is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(ASCII_SPACE)) == ""
 
@@ -143,22 +153,25 @@ def _different_lines(keyed: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _binned_shingles(lines: DataFrame, encoding: str, shingle_chars: int, bins: int) -> DataFrame:
-    """In place of each `line`, a row per shingle with its `start`, `hash` and `bin`.
+def _shingle_hashes(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """A row per shingle of each `line`, with its `start` and `hash`.
 
-    In an encoding of fixed width, a shingle is found without counting from the start of the line.
+    Shingles are cut from UTF-16, where one is found without counting from the start of the line.
     """
-    step = _UNIT_BYTES[encoding]
-    width = F.lit(step * shingle_chars)
-    starts = F.sequence(F.lit(1), F.greatest(F.length("units") - width + 1, F.lit(1)), F.lit(step))
+    width = F.lit(2 * shingle_chars)
+    starts = F.sequence(F.lit(1), F.greatest(F.length("units") - width + 1, F.lit(1)), F.lit(2))
     return (
-        lines.withColumn("units", F.coalesce(F.encode("line", encoding), F.lit(b"")))
+        lines.withColumn("units", F.coalesce(F.encode("line", "UTF-16BE"), F.lit(b"")))
+        .withColumn("size", F.length("units"))
         .withColumn("start", F.explode(starts))
         .withColumn("hash", F.hash(F.substring("units", F.col("start"), width)))
-        .withColumn("bin", F.shiftrightunsigned("hash", 6) % bins)
     )
 
 
+def _with_bin(hashes: DataFrame, bins: int) -> DataFrame:
+    return hashes.withColumn("bin", F.shiftrightunsigned("hash", 6) % bins)
+
+
 def _per_bin(aggregate: str, bins: int) -> list[Column]:
     return [F.expr(f"{aggregate} FILTER (WHERE bin = {n}) AS bin{n}") for n in range(bins)]
 
@@ -170,11 +183,11 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     bins = similarity.bands * similarity.rows
     # Grouping keys are compared for every shingle, so a line's numbers ride on its first one.
-    numbers = ("copies", "text_hash", "position")
+    numbers = ("copies", "size", "text_hash", "position")
     carried = (F.expr(f"max({name}) FILTER (WHERE start = 1) AS {name}") for name in numbers)
     flat = lines.select("*", "first.key.*", "first.position")
     minima = (
-        _binned_shingles(flat, "UTF-16BE", similarity.shingle_chars, bins)
+        _with_bin(_shingle_hashes(flat, similarity.shingle_chars), bins)
         .groupBy(*_DIGEST, "id")
         .agg(*carried, *_per_bin("min(hash)", bins))
     )
@@ -189,6 +202,7 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return minima.withColumn("least", F.least(F.lit(None), *minima.columns[-bins:])).select(
         *_DIGEST,
         "copies",
+        "size",
         F.struct(key.alias("key"), "position").alias("first"),
         F.array(*bands).alias("buckets"),
     )
@@ -196,9 +210,9 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _shared_bands(scratch: Scratch, lines: DataFrame, bands: int) -> DataFrame:
     """The members of buckets with several lines. The most copied line is the likely original."""
-    members = lines.selectExpr(
-        "explode(buckets) AS bucket", "node", "copies AS appeal", "0 AS size", "0 AS max_partner"
-    )
+    members = lines.selectExpr("explode(buckets) AS bucket", "node", "copies AS appeal", "size")
+    # A line may repeat itself, so its length rules out no partner.
+    members = members.withColumn("max_partner", F.lit(2**31 - 1))
     shared = scratch.store(_repeated(members.select("bucket"), lines.count() * bands))
     return scratch.store(members.join(broadcast_if_small(shared), "bucket", "semi"))
 
@@ -221,38 +235,15 @@ def _repeated(buckets: DataFrame, rows: int) -> DataFrame:
     return repeated if is_hot is None else repeated.union(buckets.where(is_hot).distinct())
 
 
-def _candidate_lines(
-    scratch: Scratch,
-    keyed: DataFrame,
-    text: Column,
-    lines: DataFrame,
-    members: DataFrame,
-    similarity: LineSimilarity,
-) -> DataFrame:
-    """The `line`, `first` place and `sketch` of each `node` that shares a bucket.
-
-    The sketch is a bitmap of the line's shingles, and their number with repeats.
-    """
-    wanted = lines.join(broadcast_if_small(members.select("node")), "node", "semi")
-    wanted = scratch.store(wanted.select(*_DIGEST, "node", "first"))
-    holders = broadcast_if_small(wanted.select("first.key.text_hash"))
-    texts = scratch.store(
+def _texts_of(lines: DataFrame, keyed: DataFrame, text: Column) -> DataFrame:
+    """The `line` of each `node`, taken from just the documents that have one of them first."""
+    holders = broadcast_if_small(lines.select("first.key.text_hash"))
+    return (
         _lines(keyed.join(holders, F.col("key.text_hash") == F.col("text_hash"), "semi"), text)
-        .join(broadcast_if_small(wanted.drop("first")), _DIGEST)
+        .join(broadcast_if_small(lines.drop("first")), _DIGEST)
         .select("node", "line")
         .dropDuplicates(["node"])
     )
-    hashes = _binned_shingles(texts, "UTF-32", similarity.shingle_chars, _BITMAP_WORDS)
-    words = hashes.groupBy("node").agg(*_per_bin("bit_or(shiftleft(1L, hash & 63))", _BITMAP_WORDS))
-    bitmap = F.array(*(F.zeroifnull(name) for name in words.columns[1:]))
-    shingles = F.greatest(F.length("line") - similarity.shingle_chars + 1, F.lit(1)).cast("bigint")
-    return (
-        texts.join(words.select("node", bitmap.alias("bitmap")), "node")
-        .join(wanted, "node")
-        .select(
-            "node", "first", "line", F.struct("bitmap", shingles.alias("shingles")).alias("sketch")
-        )
-    )
 
 
 def _kept_text(lines: Column) -> Column:

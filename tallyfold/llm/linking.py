@@ -8,7 +8,8 @@ pairs of all buckets had been compared. Only DataFrame operations are used.
 
 import math
 from collections.abc import Callable
-from itertools import count
+from itertools import chain, repeat
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,26 +26,34 @@ _FEW_PAIRS_PER_MEMBER = 8
 _MEMBER = ("node", "root", "size", "max_partner")
 
 
+class Screen(NamedTuple):
+    """A cheap test that every similar pair `passes`, on each node's `sketch` from `sketched`."""
+
+    sketched: Callable[[DataFrame], DataFrame]
+    passes: Similarity
+
+
 def link_buckets(
     scratch: Scratch,
     members: DataFrame,
     nodes: DataFrame,
     similar: Similarity,
-    plausible: Similarity | None = None,
+    screen: Screen | None = None,
 ) -> UnionFind:
     """Join all nodes that share a bucket and are `similar`.
 
     `members` has a row per `bucket` and `node`. Two members are candidates only if the `size` of
     each is at most the `max_partner` of the other. The member with the most `appeal` is its
-    bucket's first pivot. `nodes` has a row per `node`, and `similar` gets two of them as structs.
-    `plausible`, a cheap test that all similar pairs pass, gets the `sketch` of two nodes. It keeps
-    hopeless pairs of large buckets from ever being formed.
+    bucket's first pivot, and the smallest its second. `nodes` has a row per `node`, and `similar`
+    gets two of them as structs. A `screen` keeps hopeless pairs from ever being formed.
     """
     sets = UnionFind(scratch)
     unsettled, tried = sets.find(members), None
 
     def untried(pairs: DataFrame) -> DataFrame:
-        return pairs if tried is None else pairs.join(tried, ["one", "other"], "anti")
+        if tried is None:
+            return pairs
+        return pairs.join(broadcast_if_small(tried), ["one", "other"], "anti")
 
     def compare(pairs: DataFrame) -> DataFrame:
         pairs = scratch.store(pairs.select("one", "other"))
@@ -54,10 +63,9 @@ def link_buckets(
         return pairs if tried is None else tried.union(pairs)
 
     pairs_before = math.inf
-    for attempt in count():
-        chance = F.xxhash64("node", F.lit(attempt)) / 2.0**64
-        appeal = chance if attempt else chance + F.col("appeal")
-        tried = compare(_best_per_node(untried(_pivot_pairs(unsettled, appeal))))
+    for attempt, merit in enumerate(chain(["appeal", "-size"], repeat("0"))):
+        appeal = F.expr(merit) + F.xxhash64("node", F.lit(attempt)) / 2.0**64
+        tried = compare(_best_per_node(untried(_pivot_pairs(scratch, unsettled, appeal))))
         unsettled = _in_mixed_buckets(scratch, sets.find(unsettled))
         rows, pairs = unsettled.agg(F.count("*"), F.sum("outsiders")).first()
         if not rows:
@@ -65,7 +73,7 @@ def link_buckets(
         if pairs <= _FEW_PAIRS_PER_MEMBER * rows or pairs > _SLOW_PROGRESS * pairs_before:
             break
         pairs_before = pairs
-    compare(untried(_crossing_pairs(unsettled, nodes, plausible)))
+    compare(untried(_crossing_pairs(scratch, unsettled, nodes, screen)))
     return sets
 
 
@@ -88,12 +96,11 @@ def with_both_nodes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined
 
 
-def _pivot_pairs(members: DataFrame, appeal: Column) -> DataFrame:
+def _pivot_pairs(scratch: Scratch, members: DataFrame, appeal: Column) -> DataFrame:
     ranked = members.withColumn("appeal", appeal)
-    pivots = ranked.groupBy("bucket").agg(
-        *(F.max_by(name, "appeal").alias(name) for name in (*_MEMBER, "appeal"))
-    )
-    pairs = candidates(ranked, pivots, F.expr("a.root <> b.root"))
+    pivot = (F.max_by(name, "appeal").alias(name) for name in (*_MEMBER, "appeal"))
+    pivots = ranked.groupBy("bucket").agg(*pivot, F.count("*").alias("rows")).where("rows > 1")
+    pairs = candidates(ranked, scratch.store(pivots), F.expr("a.root <> b.root"))
     return pairs.select("one", "other", "a.node", "b.appeal")
 
 
@@ -119,14 +126,17 @@ def _in_mixed_buckets(scratch: Scratch, members: DataFrame) -> DataFrame:
 
 
 def _crossing_pairs(
-    members: DataFrame, nodes: DataFrame, plausible: Similarity | None
+    scratch: Scratch, members: DataFrame, nodes: DataFrame, screen: Screen | None
 ) -> DataFrame:
     """The candidates between different components; those within the main one are never formed."""
     wanted = F.expr("b.root = b.main OR a.root < b.root")
-    if plausible:
-        sketches = nodes.select(F.col("node").alias("sketched"), "sketch")
-        worth_it = (F.col("node") == F.col("sketched")) & (F.col("members") > _FEW_PAIRS_PER_MEMBER)
-        members = members.join(sketches, worth_it, "left")
-        wanted &= F.col("a.sketch").isNull() | plausible(F.col("a.sketch"), F.col("b.sketch"))
+    if screen:
+        # Two sketches cost as much as comparing one pair, so a bucket of two gets none.
+        is_crowded = F.col("members") > 2
+        crowd = nodes.join(broadcast_if_small(members.where(is_crowded)[["node"]]), "node", "semi")
+        sketches = screen.sketched(crowd).withColumnRenamed("node", "sketched")
+        own = is_crowded & (F.col("node") == F.col("sketched"))
+        members = scratch.store(members.join(sketches, own, "left"))
+        wanted &= F.col("a.sketch").isNull() | screen.passes(F.col("a.sketch"), F.col("b.sketch"))
     pairs = candidates(members.where("root <> main"), members, wanted)
     return pairs.select("one", "other").distinct()

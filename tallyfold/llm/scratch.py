@@ -34,7 +34,11 @@ class Scratch:
         self._numbers = count()
 
     def store(self, df: DataFrame) -> DataFrame:
-        """Compute `df` once and return it as read back."""
+        """Compute `df` once and return it as read back.
+
+        Store an aggregate before joining it back to its rows. Otherwise both share one shuffle,
+        and Spark cannot split a hot key.
+        """
         path = f"{self._folder}/{next(self._numbers)}"
         with session_settings(self.spark, _WHILE_WRITING):
             df.write.options(**_PARQUET_OPTIONS).parquet(path)

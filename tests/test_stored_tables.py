@@ -113,7 +113,7 @@ def test_sales_load_keeps_every_row_and_is_done_once(spark, awkward_dir, tmp_pat
     loads.load_sales(spark, awkward_dir, str(target))
     dated, undated = loads.read_loaded_sales(spark, str(target))
     ledger = f"(SELECT * EXCLUDE (amount, rebate) FROM {sql.SALES})"
-    with_year = f"SELECT *, year(sale_day)::INTEGER AS sale_year FROM {ledger} WHERE sale_day IS NOT NULL"
+    with_year = f"SELECT *, year(sale_day)::INT AS sale_year FROM {ledger} WHERE sale_day NOTNULL"
     assert_matches_sql(dated, with_year, awkward_dir)
     raw = f"SELECT * EXCLUDE sale_day FROM {ledger} WHERE sale_day IS NULL"
     assert_matches_sql(undated, raw, awkward_dir)

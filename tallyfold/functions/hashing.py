@@ -9,6 +9,7 @@ from tallyfold.functions.columns import ColumnLike, as_column
 
 DEFAULT_SALTS = 10
 SALT_SEPARATOR = "###"
+_SHORT_KEY = 10
 
 
 def string_hash(text: ColumnLike) -> Column:
@@ -23,7 +24,14 @@ def string_hash(text: ColumnLike) -> Column:
         wide = (so_far * 31 + high) * 31 + low
         return F.when(point > 0xFFFF, wide).otherwise(so_far * 31 + point) % 2**32
 
-    unsigned = F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), step)
+    # Spark interprets a fold but compiles a plain sum, which is enough for a short ASCII key.
+    folded = F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), step)
+    summed = sum(
+        F.ascii(F.substring(text, -1 - power, 1)).cast("bigint") * 31**power
+        for power in range(_SHORT_KEY)
+    )
+    is_short_ascii = F.octet_length(text) == F.least(F.length(text), F.lit(_SHORT_KEY))
+    unsigned = F.when(is_short_ascii, summed).otherwise(folded)
     return F.shiftright(F.shiftleft(unsigned, 32), 32).cast("int")
 
 

@@ -3,8 +3,6 @@
 For DataFrames, `sum_latest_per_key` and `year_on_year` compute the same inside the JVM.
 """
 
-from itertools import chain
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
@@ -37,8 +35,10 @@ def sum_latest_rules(order_type: str = "bigint") -> Aggregate:
         return entry["place"] is not None, entry["place"], entry["value"]
 
     def keep_last(left: list[dict], right: list[dict]) -> list[dict]:
-        last = {}
-        for entry in chain(left, right):
+        if not len(left):
+            return right
+        last = {entry["key"]: entry for entry in left}
+        for entry in right:
             known = last.setdefault(entry["key"], entry)
             if known is not entry and rank(entry) > rank(known):
                 last[entry["key"]] = entry

@@ -68,7 +68,7 @@ def test_forecast_follows_trend_and_season_and_drops_states_that_left(spark):
 
 def test_forecast_lists_exact_monthly_sales(spark, awkward_dir):
     statement = f"""
-        SELECT state, month_no,
+        SELECT state, month_no::INTEGER AS month_no,
             coalesce(sum(amount) FILTER (month = make_date(2015, month_no, 1)), 0)::DOUBLE
                 AS previous_sales,
             coalesce(sum(amount) FILTER (month = make_date(2016, month_no, 1)), 0)::DOUBLE

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyfold.functions.columns import with_column_once
 from tallyfold.llm.arrays import sized_texts
 from tallyfold.llm.corpus import packed, text_or_empty, unpacked
-from tallyfold.operators.ordering import top_per_group
 from tallyfold.session import materialize
 
 UNDETERMINED = "und"
@@ -43,15 +42,15 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language of `labelled`, from a sample that the parameters bound.
 
-    The sample is the middle `excerpt_chars` characters of `texts_per_language` different texts,
-    chosen by a hash of the text alone. Rows with a null language or without a letter are skipped,
-    and more than `max_languages` languages are an error.
+    The sample is the middle `excerpt_chars` characters of at most `texts_per_language` different
+    texts, chosen by a hash of the text alone. Rows with a null language or without a letter are
+    skipped, and more than `max_languages` languages are an error.
     """
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    draws = texts.select("lang", "draw").distinct()
-    chosen = materialize(top_per_group(draws, ["lang"], ["draw"], texts_per_language))
+    strata = texts.groupBy("lang", F.pmod("draw", texts_per_language).alias("stratum"))
+    chosen = materialize(strata.agg(F.min("draw").alias("draw")))
     if chosen.select("lang").distinct().count() > max_languages:
         raise ValueError(f"{lang_col} names more than {max_languages} languages")
 

@@ -164,14 +164,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
-WITH RECURSIVE sets AS MATERIALIZED (
-  SELECT row_number() OVER () AS node, doc_id, {_WORDS} AS words,
-         if(len(words) = 0, [], list_distinct(list_transform(
-           range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
-         ))) AS shingles
-  FROM documents
+WITH RECURSIVE nodes AS MATERIALIZED (
+  SELECT row_number() OVER () AS node, doc_id, {_WORDS} AS words FROM documents
+), shingles AS MATERIALIZED (
+  SELECT DISTINCT node, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text,
+                                  lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+  FROM (SELECT node, len(words) AS total, unnest(words) AS word, unnest(range(total)) AS place
+        FROM nodes)
+  WINDOW text AS (PARTITION BY node ORDER BY place) QUALIFY place = 0 OR place + 5 <= total
+), sets AS MATERIALIZED (
+  SELECT node, doc_id, count(shingle) AS size
+  FROM nodes LEFT JOIN shingles USING (node) GROUP BY node, doc_id
 ), postings AS (
-  SELECT node, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+  SELECT node, size, shingle FROM sets JOIN shingles USING (node)
 ), links AS MATERIALIZED (
   SELECT a.node AS one, b.node AS other FROM postings a JOIN postings b USING (shingle)
   GROUP BY a.node, b.node, a.size, b.size
@@ -181,7 +186,7 @@ WITH RECURSIVE sets AS MATERIALIZED (
   UNION
   SELECT node, other FROM reached JOIN links ON target = one
 )
-SELECT own.doc_id, len(own.shingles) AS n_shingles, min(met.doc_id) AS component_id,
+SELECT own.doc_id, own.size AS n_shingles, min(met.doc_id) AS component_id,
        count(*) AS component_size
 FROM sets own JOIN reached USING (node) JOIN sets met ON target = met.node
 GROUP BY own.node, own.doc_id, n_shingles

@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.columns import with_column_once
 from tallyfold.functions.text import ASCII_SPACE
 from tallyfold.llm.corpus import document_key, packed, unpacked
 from tallyfold.llm.linking import Screen, link_buckets
@@ -36,7 +37,8 @@ class LineSimilarity:
     A line's set is its different runs of `shingle_chars` characters, or the line itself if it is
     shorter. Lines of similarity `s` are compared with probability `1 - (1 - s**rows)**bands`: by
     default 99.5% at the threshold and 99.998% at 0.9. Equal lines are always found, by a
-    128-bit digest.
+    128-bit digest. Shingles are compared as 64-bit hashes: in two lines of 1,000 characters, two
+    different ones are mistaken for each other about once in 10**13 comparisons.
     """
 
     threshold: float = 0.8
@@ -44,18 +46,17 @@ class LineSimilarity:
     bands: int = 10
     rows: int = 4
 
+    def with_sets(self, pairs: DataFrame) -> DataFrame:
+        """`pairs` with the nodes `a` and `b` replaced by the sets of their lines."""
+        for end in ("a", "b"):
+            pairs = with_column_once(pairs, end, self._shingles(F.col(end).line))
+        return pairs
+
     def holds(self, a: Column, b: Column) -> Column:
-        """Whether the exact Jaccard similarity of two nodes' lines reaches the threshold."""
+        """Whether the Jaccard similarity of two whole sets reaches the threshold."""
         above, below = Fraction(str(self.threshold)).as_integer_ratio()
-
-        def compare(sets: Column) -> Column:
-            either = F.size(F.array_union(sets.a, sets.b)).cast("bigint")
-            both_sizes = F.size(sets.a).cast("bigint") + F.size(sets.b)
-            return both_sizes * below >= either * (below + above)
-
-        # As the argument of a function, the sets are made once however often they are mentioned.
-        sets = F.struct(self._shingles(a.line).alias("a"), self._shingles(b.line).alias("b"))
-        return F.exists(F.array(sets), compare)
+        either = F.size(F.array_union(a, b)).cast("bigint")
+        return (F.size(a).cast("bigint") + F.size(b)) * below >= either * (below + above)
 
     def sketched(self, nodes: DataFrame) -> DataFrame:
         """Each `node` with a `sketch`: its set's size, and a bitmap with a flip for each member."""
@@ -85,8 +86,15 @@ class LineSimilarity:
         return allows(F.abs(a["size"] - b["size"])) & allows(bits)
 
     def _shingles(self, line: Column) -> Column:
-        overlapping = F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+))")
-        return F.array_distinct(F.regexp_extract_all(line, overlapping, 1))
+        """The set of a line, cut from UTF-32, in which every character has four bytes."""
+        width = F.lit(4 * self.shingle_chars)
+
+        def hashes(units: Column) -> Column:
+            starts = F.sequence(F.lit(1), _last_start(units, width), F.lit(4))
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, width)))
+
+        # As the argument of a function, the line is encoded once and not for every shingle.
+        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
 def dedup_lines(
@@ -114,7 +122,7 @@ def dedup_lines(
         rivals = scratch.store(lines.join(in_a_band, "node", "semi")[[*_DIGEST, "node", "first"]])
         nodes = scratch.store(_texts_of(rivals, keyed, text))
         screen = Screen(similarity.sketched, similarity.may_hold)
-        sets = link_buckets(scratch, members, nodes, similarity.holds, screen)
+        sets = link_buckets(scratch, members, nodes, similarity.holds, screen, similarity.with_sets)
 
         firsts = sets.find(rivals).groupBy("root").agg(F.min("first"))
         unrivalled = lines.join(broadcast_if_small(rivals.select("node")), "node", "anti")
@@ -153,13 +161,18 @@ def _different_lines(keyed: DataFrame, text: Column) -> DataFrame:
     )
 
 
+def _last_start(units: Column, width: Column) -> Column:
+    """Where the last shingle of `width` bytes starts. A shorter line is one shingle."""
+    return F.greatest(F.length(units) - width + 1, F.lit(1))
+
+
 def _shingle_hashes(lines: DataFrame, shingle_chars: int) -> DataFrame:
     """A row per shingle of each `line`, with its `start` and `hash`.
 
     Shingles are cut from UTF-16, where one is found without counting from the start of the line.
     """
     width = F.lit(2 * shingle_chars)
-    starts = F.sequence(F.lit(1), F.greatest(F.length("units") - width + 1, F.lit(1)), F.lit(2))
+    starts = F.sequence(F.lit(1), _last_start(F.col("units"), width), F.lit(2))
     return (
         lines.withColumn("units", F.coalesce(F.encode("line", "UTF-16BE"), F.lit(b"")))
         .withColumn("size", F.length("units"))

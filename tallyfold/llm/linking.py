@@ -39,13 +39,15 @@ def link_buckets(
     nodes: DataFrame,
     similar: Similarity,
     screen: Screen | None = None,
+    expand: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> UnionFind:
     """Join all nodes that share a bucket and are `similar`.
 
     `members` has a row per `bucket` and `node`. Two members are candidates only if the `size` of
     each is at most the `max_partner` of the other. The member with the most `appeal` is its
     bucket's first pivot, and the smallest its second. `nodes` has a row per `node`, and `similar`
-    gets two of them as structs. A `screen` keeps hopeless pairs from ever being formed.
+    gets two of them as structs. A `screen` keeps hopeless pairs from ever being formed. Where
+    nodes travel in a compact form, `expand` turns the joined `a` and `b` into what is compared.
     """
     sets = UnionFind(scratch)
     unsettled, tried = sets.find(members), None
@@ -58,7 +60,7 @@ def link_buckets(
     def compare(pairs: DataFrame) -> DataFrame:
         pairs = scratch.store(pairs.select("one", "other"))
         if pairs.count():
-            linked = with_both_nodes(pairs, nodes).where(similar(F.col("a"), F.col("b")))
+            linked = expand(with_both_nodes(pairs, nodes)).where(similar(F.col("a"), F.col("b")))
             sets.union(linked.select("one", "other"))
         return pairs if tried is None else tried.union(pairs)
 

@@ -1,6 +1,9 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tallyfold.llm.line_dedup import LineSimilarity, dedup_lines
+from tallyfold.sources.tables import inline_table
 from tests.llm.corpora import CLASHING, components, edited, null_last, prose, table, with_odd_rows
 from tests.support import bag
 
@@ -62,5 +65,20 @@ def test_recall_just_above_the_threshold_and_no_removal_below_it(spark):
     assert dropped <= similar and len(dropped) >= 0.99 * len(similar)
 
 
+def test_verification_counts_characters_of_any_width_and_is_exact_at_the_threshold(spark):
+    pairs = [("a", "a"), ("a", "a\x00"), ("abcdefg", "abcdefgh"), ("la " * 9, "la " * 40_000)]
+    for first in "Aд漢😀":
+        line = "".join(chr(ord(first) + n) for n in range(27))
+        # The line has 20 shingles, of which its first 23 characters have 16.
+        pairs += [(line, line[:length]) for length in (22, 23, 24)]
+    similarity = LineSimilarity()
+    nodes = inline_table(spark, pairs, "one string, other string").selectExpr(
+        "*", "struct(one AS line) AS a", "struct(other AS line) AS b"
+    )
+    similar = similarity.with_sets(nodes).where(similarity.holds(F.col("a"), F.col("b")))
+    expected = [pair for pair in pairs if jaccard(*map(shingles, pair)) >= 0.8]
+    assert len(expected) == 10 and bag(similar.select("one", "other")) == bag(expected)
+
+
 def test_empty_table(spark):
     assert dedup_lines(table(spark, [])).count() == 0

@@ -35,8 +35,9 @@ class LineSimilarity:
     """When two lines are near copies, and how thoroughly they are searched for.
 
     A line's set is its different runs of `shingle_chars` characters, or the line itself if it is
-    shorter. Lines of similarity `s` are compared with probability `1 - (1 - s**rows)**bands`: by
-    default 99.5% at the threshold and 99.998% at 0.9. Equal lines are always found, by a
+    shorter. Lines of similarity `s` are compared with probability near `1 - (1 - s**rows)**bands`,
+    by default 99.5% at the threshold. For lines of up to 30 characters it is about 99% there, as
+    two of their few shingles may fall into one bin. Equal lines are always found, by a
     128-bit digest. Shingles are compared as 64-bit hashes: in two lines of 1,000 characters, two
     different ones are mistaken for each other about once in 10**13 comparisons.
     """
@@ -189,6 +190,15 @@ def _per_bin(aggregate: str, bins: int) -> list[Column]:
     return [F.expr(f"{aggregate} FILTER (WHERE bin = {n}) AS bin{n}") for n in range(bins)]
 
 
+def _densified(own: int, bins: int) -> Column:
+    """The bin `own` or, if it is empty, the first filled one in its own order of all others.
+
+    A short line fills few bins. If the rest shared a fallback, one shingle would decide most bands.
+    """
+    lenders = random.Random(own).sample([n for n in range(bins) if n != own], bins - 1)
+    return F.expr(f"coalesce({', '.join(f'bin{n}' for n in (own, *lenders))})")
+
+
 def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """In place of each `line`, a hash of every band of its signature as `buckets`.
 
@@ -204,20 +214,17 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .groupBy(*_DIGEST, "id")
         .agg(*carried, *_per_bin("min(hash)", bins))
     )
-    # An empty bin borrows from two others of its own choice, or else from the whole line.
-    lenders = [random.Random(n).choices(range(bins), k=2) for n in range(bins)]
-    signature = [F.coalesce(*(f"bin{m}" for m in (n, *lenders[n])), "least") for n in range(bins)]
-    bands = [
-        F.xxhash64(F.lit(band), *signature[band :: similarity.bands])
-        for band in range(similarity.bands)
-    ]
+    signature = [_densified(n, bins) for n in range(bins)]
+    bands = [F.array(*signature[band :: similarity.bands]) for band in range(similarity.bands)]
+    # `transform` keeps the many lenders out of the stage's generated code, where they run slowly.
+    buckets = F.transform(F.array(*bands), lambda values, band: F.xxhash64(band, values))
     key = F.struct(F.when(F.col("id").isNull(), True).alias("anonymous"), "id", "text_hash")
-    return minima.withColumn("least", F.least(F.lit(None), *minima.columns[-bins:])).select(
+    return minima.select(
         *_DIGEST,
         "copies",
         "size",
         F.struct(key.alias("key"), "position").alias("first"),
-        F.array(*bands).alias("buckets"),
+        buckets.alias("buckets"),
     )
 
 

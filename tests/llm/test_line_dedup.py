@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from string import ascii_letters
 
 from pyspark.sql import functions as F
 
@@ -65,6 +67,21 @@ def test_recall_just_above_the_threshold_and_no_removal_below_it(spark):
     assert dropped <= similar and len(dropped) >= 0.99 * len(similar)
 
 
+def test_recall_on_short_lines(spark):
+    chance, rows, lengths, pairs = random.Random(5), [], range(11, 31), 500
+    for length in lengths:
+        for _ in range(pairs):
+            # Made-up letters, and their longest continuation that is still similar to them.
+            longer = "".join(chance.choices(ascii_letters, k=length + (length - 7) // 4))
+            assert jaccard(shingles(longer), shingles(longer[:length])) >= 0.8
+            rows += [(len(rows), longer), (len(rows) + 1, longer[:length])]
+    kept = {row.doc_id for row in dedup_lines(table(spark, rows)).select("doc_id").collect()}
+    assert kept >= {n for n, _ in rows[::2]}
+    missed = Counter(len(line) for n, line in rows[1::2] if n in kept)
+    assert missed.total() <= 0.01 * pairs * len(lengths)
+    assert all(count <= 0.02 * pairs for count in missed.values())
+
+
 def test_verification_counts_characters_of_any_width_and_is_exact_at_the_threshold(spark):
     pairs = [("a", "a"), ("a", "a\x00"), ("abcdefg", "abcdefgh"), ("la " * 9, "la " * 40_000)]
     for first in "Aд漢😀":

@@ -19,9 +19,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A capture is a response, revisit or resource record, and is named by its id. A request or
     metadata record belongs to it if either names the other as concurrent, or else if it names a
-    record that belongs in this way. Records may lie in any files and any order. Of several
-    captures, the one with the least id gets the record. Records that belong to none form captures
-    with a null `response`, under the least id that they name or else their own.
+    record that belongs to it, through a chain of any length. Records may lie in any files and any
+    order. Of several captures, the one fewest links away gets the record, and then the one with
+    the least id. Records that belong to none form captures with a null `response`, under the least
+    id that they name or else their own.
 
     Records with the same id count once, and one without an id stands by itself. Other types of
     record are left out, and an empty table gives no rows. `part` is 0, except that a capture with
@@ -41,7 +42,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         capture_id = F.when(F.col("is_answer"), F.col("id")).otherwise(belongs_to)
         owned = materialize(
             stored.dropDuplicates(["id"])
-            .join(_owners(stored), "id", "left")
+            .join(_owners(scratch, stored), "id", "left")
             .select("id", capture_id.alias("capture_id"), "record")
         )
 
@@ -63,18 +64,27 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
 
-def _owners(records: DataFrame) -> DataFrame:
-    """The `owner` of each record that is one or two links from an answer. Only ids are joined."""
+def _owners(scratch: Scratch, records: DataFrame) -> DataFrame:
+    """The `owner` of each record whose links lead to an answer. Only ids are joined.
+
+    Each pass goes one link further and drops the links of owned records, so cycles end too.
+    """
     links = records.select("id", "is_answer", F.explode("record.concurrent_to").alias("named"))
-    from_companions = links.where("NOT is_answer")
+    open_links = links.where("NOT is_answer").select("id", "named")
     answers = records.where("is_answer").selectExpr("id AS named")
     direct = (
-        from_companions.join(answers, "named", "semi")
+        open_links.join(answers, "named", "semi")
         .selectExpr("id", "named AS owner")
         .union(links.where("is_answer").select("named", "id"))
     )
-    indirect = from_companions.join(direct.toDF("named", "owner"), "named")
-    claims = direct.selectExpr("id", "1 AS hops", "owner").union(
-        indirect.selectExpr("id", "2", "owner")
-    )
-    return claims.groupBy("id").agg(F.min(F.struct("hops", "owner"))["owner"].alias("owner"))
+
+    def settled(claims: DataFrame) -> DataFrame:
+        return scratch.store(claims.groupBy("id").agg(F.min("owner").alias("owner")))
+
+    owners = newest = settled(direct)
+    while True:
+        open_links = scratch.store(open_links.join(newest, "id", "anti"))
+        newest = settled(open_links.join(newest.toDF("named", "owner"), "named"))
+        if newest.isEmpty():
+            return owners
+        owners = owners.union(newest)

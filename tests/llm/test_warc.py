@@ -87,6 +87,24 @@ def test_links_in_either_direction_chains_repeats_and_orphans(spark):
     )
 
 
+def test_long_chains_reach_the_nearest_capture_and_cycles_end(spark):
+    chain = ["a", "note1", "note2", "note3", "note4", "note5"]
+    rows = [(note, "metadata", [named, "note5"]) for named, note in zip(chain, chain[1:])] + [
+        ("a", "response", []),
+        ("b", "response", ["b-request"]),
+        ("b-request", "request", []),
+        ("nearer-b", "metadata", ["note3", "b-request"]),
+        ("tied", "metadata", ["nearer-b", "note2"]),
+        ("loop", "metadata", ["loop"]),
+    ]
+    captures = assemble_captures(table(spark, rows, RECORDS)).selectExpr(
+        "response.record_id", "array_join(concat(requests.record_id, metadata.record_id), ' ')"
+    )
+    assert bag(captures) == bag(
+        [("a", "note1 note2 note3 note4 note5 tied"), ("b", "b-request nearer-b"), (None, "loop")]
+    )
+
+
 def test_a_huge_capture_is_spread_over_rows_and_loses_nothing(spark, like_a_cluster):
     rows = [("hot", "response", [])] + [(f"note{n}", "metadata", ["hot"]) for n in range(200)]
     parts = assemble_captures(table(spark, rows, RECORDS)).collect()

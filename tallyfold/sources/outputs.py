@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.operators.dealing import deal_evenly
 from tallyfold.sources.folders import Folder
 
 _ORIGIN_NOTE = "_made_from.json"
@@ -74,7 +75,7 @@ def write_once(
 def write_even_files(df: DataFrame, folder: str, files: int, *, replace: bool = False) -> DataFrame:
     """Publish the rows dealt evenly into `files` files, and read them back with `file_no`."""
     with publishing(df.sparkSession, folder, replace=replace) as draft:
-        df.repartition(files).write.option("maxRecordsPerFile", 0).parquet(draft.path)
+        deal_evenly(df, files).write.option("maxRecordsPerFile", 0).parquet(draft.path)
     # Spark names a file "part-<number>-<id>".
     part_number = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1)
     return _read_back(df, folder).withColumn("file_no", part_number.cast("int"))

@@ -8,6 +8,7 @@ import pytest
 from tallyfold.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tallyfold.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyfold.session import build_session, session_settings
+from tallyfold.sources.tables import ACTIVITY_REPORTS
 from tests import awkward
 from tests.support import write_tables
 
@@ -45,6 +46,21 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in awkward.tables()})
 
 
+@pytest.fixture(scope="session")
+def busy_feed_dir(spark, tmp_path_factory):
+    """100,000 made-up reports, which 5,000 users send in no order."""
+    folder = str(tmp_path_factory.mktemp("busy"))
+    senders = spark.range(100_000, numPartitions=1).selectExpr("id", "pmod(hash(id), 5000) AS n")
+    senders.selectExpr(
+        "id AS report_id",
+        "hex(hash(n % 50)) AS city_id",
+        "hex(hash(n % 500, 1)) AS school_id",
+        "hex(hash(n, 2)) AS user_id",
+        "string(pmod(xxhash64(id), 200)) AS cnt",
+    ).write.parquet(ACTIVITY_REPORTS.path(folder))
+    return folder
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     """Make a few rows take the ways of many: hot keys, many partitions, splits and batches."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfold.session import session_settings
 from tallyfold.sources.tables import ALL_TABLES
 
 _INTEGER_TYPES = {"int": "INTEGER", "bigint": "BIGINT"}
@@ -55,6 +56,16 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(df):
+    """Run `df`, which has one shuffle and no join, and return the bytes that cross the shuffle."""
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        step = df.select("*")._jdf.queryExecution().executedPlan()
+        step.execute().count()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    return step.metrics().apply("shuffleBytesWritten").value()
+
+
 def run_dying_after_each_write(job, monkeypatch):
     """Stop `job` once after each table that it writes and start it again; return the stops."""
     write, stopped_after = DataFrameWriter.parquet, set()

@@ -1,5 +1,7 @@
 """Where rows lie: hash buckets, partition counts, and reports on both."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,21 @@ _HASH_BITS = 32
 _COARSE_BITS = 16
 
 
-def hash_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add the `bucket` of each row's key, and move the row to the partition of that number."""
-    return df.withColumn("bucket", bucket_of(key, buckets)).repartitionById(buckets, "bucket")
+def hash_bucket(
+    df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS, *, cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the `bucket` of each row's key, and move the row to the partition of that number.
+
+    One task fetches a whole bucket. So rows that agree in their key and in `cluster_by`, further
+    columns whose values repeat, are sent side by side, which lets the shuffle compress them better.
+    """
+    # One number sorts faster than the texts themselves.
+    place = F.shiftleft(F.hash(key).cast("bigint"), 32) + F.pmod(F.hash(key, *cluster_by), 2**32)
+    return (
+        df.sortWithinPartitions(place)
+        .withColumn("bucket", bucket_of(key, buckets))
+        .repartitionById(buckets, "bucket")
+    )
 
 
 def resize_partitions(df: DataFrame, partitions: int, *, shuffle: bool) -> DataFrame:

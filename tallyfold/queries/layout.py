@@ -24,8 +24,8 @@ FROM activity_reports"""
 
 def hash_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report in one of two partitions, chosen by the hash of its city."""
-    reports = ACTIVITY_REPORTS.read(spark, data_dir)
-    return layout.hash_bucket(reports.select("report_id", "city_id", "user_id", "cnt"), "city_id")
+    reports = ACTIVITY_REPORTS.read(spark, data_dir)[["report_id", "city_id", "user_id", "cnt"]]
+    return layout.hash_bucket(reports, "city_id", cluster_by=["user_id"])
 
 
 PARTITION_PROFILE_SQL = f"""

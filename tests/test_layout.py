@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.functions.hashing import bucket_of
 from tallyfold.operators import layout
 from tallyfold.plans.feed import export_bucketed_counts
 from tallyfold.queries import layout as queries
 from tallyfold.sources.tables import ACTIVITY_REPORTS, PEOPLE
-from tests.support import bag, jvm_hash, plan_of
+from tests.support import bag, jvm_hash, plan_of, shuffled_bytes
 
 
 @pytest.mark.parametrize("buckets", [2, 7])
@@ -22,6 +23,14 @@ def test_rows_lie_in_the_partition_of_their_bucket(spark, awkward_dir, buckets):
         assert bucket == partition == jvm_hash(city or "") % buckets
 
 
+def test_the_task_of_a_bucket_fetches_few_bytes(spark, busy_feed_dir):
+    placed = queries.hash_bucket(spark, busy_feed_dir)
+    reports = ACTIVITY_REPORTS.read(spark, busy_feed_dir)
+    as_stored = reports.withColumn("bucket", bucket_of("city_id", 2)).select(placed.columns)
+    assert bag(placed) == bag(as_stored)
+    assert shuffled_bytes(placed) < 0.65 * shuffled_bytes(as_stored.repartitionById(2, "bucket"))
+
+
 def test_profile_reports_real_and_empty_partitions(spark):
     rows = spark.range(10).withColumn("key", F.nullif(F.col("id") % 3, F.lit(0)))
     placed = rows.repartitionById(4, (F.col("id") % 2 * 3).cast("int"))

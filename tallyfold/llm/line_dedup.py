@@ -28,6 +28,9 @@ from tallyfold.session import materialize
 _DIGEST = ["digest_high", "digest_low"]
 _BITMAP_WORDS = 32
 _BUCKETS_PER_LIST = 250_000
+# These two only divide the work on a signature. Neither changes its values.
+_SHINGLES_PER_ROW = 4
+_COMPILED_CHOICES = 4
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class LineSimilarity:
     def with_sets(self, pairs: DataFrame) -> DataFrame:
         """`pairs` with the nodes `a` and `b` replaced by the sets of their lines."""
         for end in ("a", "b"):
-            pairs = with_column_once(pairs, end, self._shingles(F.col(end).line))
+            pairs = self._with_set(pairs, end, F.col(end).line)
         return pairs
 
     def holds(self, a: Column, b: Column) -> Column:
@@ -62,9 +65,10 @@ class LineSimilarity:
     def sketched(self, nodes: DataFrame) -> DataFrame:
         """Each `node` with a `sketch`: its set's size, and a bitmap with a flip for each member."""
         flips = (
-            nodes.select("node", F.explode(self._shingles(F.col("line"))))
+            self._with_set(nodes, "set", F.col("line"))
+            .select("node", F.explode("set"))
             .select("node", F.hash("col").alias("hash"))
-            .transform(_with_bin, _BITMAP_WORDS)
+            .withColumn("bin", _bin_of("hash", _BITMAP_WORDS))
             .groupBy("node")
             .agg(F.count("*"), *_per_bin("bit_xor(shiftleft(1L, hash & 63))", _BITMAP_WORDS))
         )
@@ -86,8 +90,8 @@ class LineSimilarity:
         bits = F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, own: total + own)
         return allows(F.abs(a["size"] - b["size"])) & allows(bits)
 
-    def _shingles(self, line: Column) -> Column:
-        """The set of a line, cut from UTF-32, in which every character has four bytes."""
+    def _with_set(self, df: DataFrame, name: str, line: Column) -> DataFrame:
+        """Add the set of a line, cut from UTF-32, in which every character has four bytes."""
         width = F.lit(4 * self.shingle_chars)
 
         def hashes(units: Column) -> Column:
@@ -95,7 +99,9 @@ class LineSimilarity:
             return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, width)))
 
         # As the argument of a function, the line is encoded once and not for every shingle.
-        return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+        shingles = F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
+        # Spark interprets the step that holds `transform`, so repeats go in a step of their own.
+        return with_column_once(with_column_once(df, name, shingles), name, F.array_distinct(name))
 
 
 def dedup_lines(
@@ -167,23 +173,47 @@ def _last_start(units: Column, width: Column) -> Column:
     return F.greatest(F.length(units) - width + 1, F.lit(1))
 
 
-def _shingle_hashes(lines: DataFrame, shingle_chars: int) -> DataFrame:
-    """A row per shingle of each `line`, with its `start` and `hash`.
+def _shingle_hashes(lines: DataFrame, shingle_chars: int, bins: int) -> DataFrame:
+    """A row per few shingles of each `line`, which share the cost of finding the line's minima.
 
-    Shingles are cut from UTF-16, where one is found without counting from the start of the line.
+    The first is at `start`. Each `entry<n>` has a shingle's bin in its upper half and its hash,
+    raised by 2**31, in its lower half. `filled` has a bit for each of these bins. A line's last row
+    is padded with its last shingle. Shingles are cut from UTF-16, where one is found without
+    counting from the start of the line.
     """
-    width = F.lit(2 * shingle_chars)
-    starts = F.sequence(F.lit(1), _last_start(F.col("units"), width), F.lit(2))
+    width, slots = F.lit(2 * shingle_chars), range(_SHINGLES_PER_ROW)
+    starts = (F.least(F.col("start") + 2 * n, F.col("last")) for n in slots)
+    hashes = [F.hash(F.substring("units", start, width)) for start in starts]
     return (
         lines.withColumn("units", F.coalesce(F.encode("line", "UTF-16BE"), F.lit(b"")))
-        .withColumn("size", F.length("units"))
-        .withColumn("start", F.explode(starts))
-        .withColumn("hash", F.hash(F.substring("units", F.col("start"), width)))
+        .withColumns({"size": F.length("units"), "last": _last_start(F.col("units"), width)})
+        .withColumn("start", F.expr(f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW}))"))
+        .withColumns({f"hash{n}": hashes[n] for n in slots})
+        .withColumns({f"in{n}": _bin_of(f"hash{n}", bins) for n in slots})
+        .selectExpr(
+            "*",
+            *(f"shiftleft(bigint(in{n}), 32) | (hash{n} + {2**31}L) AS entry{n}" for n in slots),
+            " | ".join(f"shiftleft(1L, in{n})" for n in slots) + " AS filled",
+        )
     )
 
 
-def _with_bin(hashes: DataFrame, bins: int) -> DataFrame:
-    return hashes.withColumn("bin", F.shiftrightunsigned("hash", 6) % bins)
+def _least_in(own: int, bins: int) -> Column:
+    """Aggregate: the least hash of the bin `own` among `_shingle_hashes`, or null if it is empty.
+
+    XOR clears the upper half of just this bin's entries, which makes them the smallest of a row.
+    """
+    least = f"least({', '.join(f'entry{n} ^ {own << 32}L' for n in range(_SHINGLES_PER_ROW))})"
+    has_entry = f"filled & shiftleft(1L, {own}) <> 0"
+    if bins > 64:
+        # Several bins share each bit.
+        has_entry += f" AND {least} < {2**32}L"
+    return F.expr(f"min(int({least} - {2**31}L)) FILTER (WHERE {has_entry}) AS bin{own}")
+
+
+def _bin_of(shingle_hash: str, bins: int) -> Column:
+    # The remainder is never null, and saying so spares the checks for it.
+    return F.coalesce(F.shiftrightunsigned(shingle_hash, 6) % bins, F.lit(0))
 
 
 def _per_bin(aggregate: str, bins: int) -> list[Column]:
@@ -196,7 +226,11 @@ def _densified(own: int, bins: int) -> Column:
     A short line fills few bins. If the rest shared a fallback, one shingle would decide most bands.
     """
     lenders = random.Random(own).sample([n for n in range(bins) if n != own], bins - 1)
-    return F.expr(f"coalesce({', '.join(f'bin{n}' for n in (own, *lenders))})")
+    order = [f"bin{n}" for n in (own, *lenders)]
+    early, late = order[:_COMPILED_CHOICES], order[_COMPILED_CHOICES:]
+    # Late lenders are seldom asked. `transform` keeps them from bloating the generated code.
+    rest = f"transform(array(coalesce({', '.join([*late, 'NULL'])})), lent -> lent)[0]"
+    return F.expr(f"coalesce({', '.join(early)}, {rest})")
 
 
 def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -210,14 +244,13 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     carried = (F.expr(f"max({name}) FILTER (WHERE start = 1) AS {name}") for name in numbers)
     flat = lines.select("*", "first.key.*", "first.position")
     minima = (
-        _with_bin(_shingle_hashes(flat, similarity.shingle_chars), bins)
+        _shingle_hashes(flat, similarity.shingle_chars, bins)
         .groupBy(*_DIGEST, "id")
-        .agg(*carried, *_per_bin("min(hash)", bins))
+        .agg(*carried, *(_least_in(n, bins) for n in range(bins)))
     )
     signature = [_densified(n, bins) for n in range(bins)]
-    bands = [F.array(*signature[band :: similarity.bands]) for band in range(similarity.bands)]
-    # `transform` keeps the many lenders out of the stage's generated code, where they run slowly.
-    buckets = F.transform(F.array(*bands), lambda values, band: F.xxhash64(band, values))
+    bands = (signature[band :: similarity.bands] for band in range(similarity.bands))
+    buckets = F.array(*(F.xxhash64(F.lit(band), *values) for band, values in enumerate(bands)))
     key = F.struct(F.when(F.col("id").isNull(), True).alias("anonymous"), "id", "text_hash")
     return minima.select(
         *_DIGEST,

@@ -2,9 +2,12 @@ import random
 from collections import Counter
 from string import ascii_letters
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyfold.llm.line_dedup import LineSimilarity, dedup_lines
+from tallyfold.llm.corpus import document_key, packed
+from tallyfold.llm.line_dedup import LineSimilarity, _different_lines, _with_bands, dedup_lines
+from tallyfold.session import session_settings
 from tallyfold.sources.tables import inline_table
 from tests.llm.corpora import CLASHING, components, edited, null_last, prose, table, with_odd_rows
 from tests.support import bag
@@ -97,5 +100,48 @@ def test_verification_counts_characters_of_any_width_and_is_exact_at_the_thresho
     assert len(expected) == 10 and bag(similar.select("one", "other")) == bag(expected)
 
 
+def banded(spark, lines, similarity):
+    docs = inline_table(spark, list(enumerate(lines)), "doc_id bigint, text string")
+    keyed = packed(docs, key=document_key("doc_id", "text"))
+    return _with_bands(_different_lines(keyed, F.col("row.text")), similarity)
+
+
+@pytest.mark.parametrize(("bands", "rows"), [(10, 4), (1, 2), (22, 3)])
+def test_bands_hash_the_least_shingle_of_each_bin(spark, bands, rows):
+    chance, bins = random.Random(6), bands * rows
+    # Made-up letters, from less than one shingle to enough for every bin.
+    lines = ["".join(chance.choices("abcдж漢", k=n)) for n in (*range(1, 30), 70, 200, 3000)]
+    cut = [(n, run.encode("utf-16-be")) for n, line in enumerate(lines) for run in shingles(line)]
+    hashed = inline_table(spark, cut, "n int, run binary").select("n", F.hash("run"))
+    minima = [{} for _ in lines]
+    for n, value in sorted(hashed.collect()):
+        minima[n].setdefault((value % 2**32 >> 6) % bins, value)
+
+    def least(filled, own):
+        lenders = random.Random(own).sample([n for n in range(bins) if n != own], bins - 1)
+        return next(filled[n] for n in (own, *lenders) if n in filled)
+
+    values = [
+        (n, band, [least(filled, own) for own in range(band, bins, bands)])
+        for n, filled in enumerate(minima)
+        for band in range(bands)
+    ]
+    expected = inline_table(spark, values, "n int, band int, minima array<int>")
+    found = banded(spark, lines, LineSimilarity(bands=bands, rows=rows))
+    assert bag(found.select("first.key.id", F.posexplode("buckets"))) == bag(
+        expected.select("n", "band", F.xxhash64("band", "minima"))
+    )
+
+
+def test_signatures_aggregate_several_shingles_per_row(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        signed = banded(spark, ["x" * 1007], LineSimilarity())
+        signed.collect()
+    step = signed._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 250
+
+
 def test_empty_table(spark):
     assert dedup_lines(table(spark, [])).count() == 0

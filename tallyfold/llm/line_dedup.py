@@ -21,7 +21,6 @@ from tallyfold.llm.corpus import document_key, packed, unpacked
 from tallyfold.llm.linking import Screen, link_buckets
 from tallyfold.llm.scratch import Scratch
 from tallyfold.operators.joins import broadcast_if_small
-from tallyfold.operators.latest import group_for_sorting
 from tallyfold.operators.skew import find_hot_keys
 from tallyfold.session import materialize
 
@@ -51,22 +50,36 @@ class LineSimilarity:
     rows: int = 4
 
     def with_sets(self, pairs: DataFrame) -> DataFrame:
-        """`pairs` with the nodes `a` and `b` replaced by the sets of their lines."""
-        for end in ("a", "b"):
-            pairs = self._with_set(pairs, end, F.col(end).line)
-        return pairs
+        """`pairs` with the nodes `a` and `b` replaced by what `holds` asks of their lines' sets.
+
+        `a` becomes the shingles of the shorter line. `b` becomes the numbers of the longer line's
+        `own` and `shared` ones, the latter null if it has too many of its own to be similar.
+        """
+        a, b, own = F.col("a.line"), F.col("b.line"), F.col("own")
+        in_order = F.octet_length(a) <= F.octet_length(b)
+        shorter, longer = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
+        pairs = pairs.withColumns({"a": self._shingles(shorter), "b": self._shingles(longer)})
+        pairs = with_column_once(pairs, "own", F.size(F.array_except("b", "a")))
+        is_hopeful = self._reaches(F.size("b") - own, F.size("b"))
+        shared = F.when(is_hopeful, F.size(F.array_distinct("b")) - own)
+        return with_column_once(pairs, "shared", shared).withColumn("b", F.struct(own, "shared"))
 
     def holds(self, a: Column, b: Column) -> Column:
-        """Whether the Jaccard similarity of two whole sets reaches the threshold."""
-        above, below = Fraction(str(self.threshold)).as_integer_ratio()
-        either = F.size(F.array_union(a, b)).cast("bigint")
-        return (F.size(a).cast("bigint") + F.size(b)) * below >= either * (below + above)
+        """Whether the Jaccard similarity of two whole sets from `with_sets` reaches the threshold.
+
+        Repeats in `a` only lower the ratio, so they are removed just if it falls short with them.
+        """
+        return b.shared.isNotNull() & (
+            self._reaches(b.shared, F.size(a) + b.own)
+            | self._reaches(b.shared, F.size(F.array_distinct(a)) + b.own)
+        )
 
     def sketched(self, nodes: DataFrame) -> DataFrame:
         """Each `node` with a `sketch`: its set's size, and a bitmap with a flip for each member."""
         flips = (
-            self._with_set(nodes, "set", F.col("line"))
-            .select("node", F.explode("set"))
+            # Spark interprets the step that holds `transform`, so repeats are dropped in the next.
+            nodes.withColumn("shingles", self._shingles(F.col("line")))
+            .select("node", F.explode(F.array_distinct("shingles")))
             .select("node", F.hash("col").alias("hash"))
             .withColumn("bin", _bin_of("hash", _BITMAP_WORDS))
             .groupBy("node")
@@ -90,8 +103,12 @@ class LineSimilarity:
         bits = F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, own: total + own)
         return allows(F.abs(a["size"] - b["size"])) & allows(bits)
 
-    def _with_set(self, df: DataFrame, name: str, line: Column) -> DataFrame:
-        """Add the set of a line, cut from UTF-32, in which every character has four bytes."""
+    def _reaches(self, part: Column, whole: Column) -> Column:
+        above, below = Fraction(str(self.threshold)).as_integer_ratio()
+        return part.cast("bigint") * below >= whole.cast("bigint") * above
+
+    def _shingles(self, line: Column) -> Column:
+        """The hash of each shingle, cut from UTF-32, in which every character has four bytes."""
         width = F.lit(4 * self.shingle_chars)
 
         def hashes(units: Column) -> Column:
@@ -99,9 +116,7 @@ class LineSimilarity:
             return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, width)))
 
         # As the argument of a function, the line is encoded once and not for every shingle.
-        shingles = F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
-        # Spark interprets the step that holds `transform`, so repeats go in a step of their own.
-        return with_column_once(with_column_once(df, name, shingles), name, F.array_distinct(name))
+        return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def dedup_lines(
@@ -121,30 +136,45 @@ def dedup_lines(
     """
     keyed = packed(docs, key=document_key(id_col, text_col))
     text = F.col("row")[text_col]
+    ids_repeat = _has_repeats(keyed.select("key.id"))
     with Scratch(docs.sparkSession, "lines") as scratch:
         banded = _with_bands(_different_lines(keyed, text), similarity)
-        lines = scratch.store_numbered(banded, "node")
-        members = _shared_bands(scratch, lines, similarity.bands)
+        # Parquet writes and reads plain columns much faster than lists.
+        bands = {f"band{n}": F.col("buckets")[n] for n in range(similarity.bands)}
+        lines = scratch.store_numbered(banded.withColumns(bands).drop("buckets", *_DIGEST), "node")
+        members = _shared_bands(scratch, lines, list(bands))
         in_a_band = broadcast_if_small(members.select("node"))
-        rivals = scratch.store(lines.join(in_a_band, "node", "semi")[[*_DIGEST, "node", "first"]])
-        nodes = scratch.store(_texts_of(rivals, keyed, text))
+        rivals = scratch.store(lines.join(in_a_band, "node", "semi")[["node", "first"]])
+        texts = _texts_of(rivals, keyed, text)
+        nodes = scratch.store(texts.dropDuplicates(["node"]) if ids_repeat else texts)
         screen = Screen(similarity.sketched, similarity.may_hold)
         sets = link_buckets(scratch, members, nodes, similarity.holds, screen, similarity.with_sets)
 
         firsts = sets.find(rivals).groupBy("root").agg(F.min("first"))
         unrivalled = lines.join(broadcast_if_small(rivals.select("node")), "node", "anti")
-        places = unrivalled.select("first").union(firsts.drop("root")).select("first.*")
-        per_document = group_for_sorting(places, ["key"]).agg(F.collect_list("position"))
-        kept = materialize(per_document.drop("_key_hash").toDF("key", "kept"))
+        places = unrivalled.select("first").union(firsts.drop("root"))
+        kept = materialize(_per_document(places.select("first.key.*", "first.position")))
 
-    decided = keyed.dropDuplicates(["key"]).join(kept, "key", "left")
+    # Dropping repeated rows and a merge join would each sort the whole texts.
+    documents = keyed.dropDuplicates(["key"]) if ids_repeat else keyed
+    decided = documents.join(kept.hint("shuffle_hash"), "key", "left")
     survivors = decided.where(F.col("kept").isNotNull() | text.isNull() | _is_blank(text))
     shortened = F.when(F.col("kept").isNull(), text).otherwise(_kept_text(F.col("lines")))
     return unpacked(survivors.withColumn("lines", F.split(text, "\n")), {text_col: shortened})
 
 
+def _has_repeats(ids: DataFrame) -> bool:
+    return ids.groupBy("id").count().where("count > 1").count() > 0
+
+
 def _is_blank(text: Column) -> Column:
-    return F.ltrim(text, F.lit(ASCII_SPACE)) == ""
+    # Trimming copies the text, so the first character settles what it can.
+    return (text < "!") & (F.ltrim(text, F.lit(ASCII_SPACE)) == "")
+
+
+def _stored_key() -> Column:
+    """A `document_key` from its parts `id` and `text_hash`."""
+    return F.struct(F.when(F.col("id").isNull(), True).alias("anonymous"), "id", "text_hash")
 
 
 def _lines(keyed: DataFrame, text: Column) -> DataFrame:
@@ -176,39 +206,49 @@ def _last_start(units: Column, width: Column) -> Column:
 def _shingle_hashes(lines: DataFrame, shingle_chars: int, bins: int) -> DataFrame:
     """A row per few shingles of each `line`, which share the cost of finding the line's minima.
 
-    The first is at `start`. Each `entry<n>` has a shingle's bin in its upper half and its hash,
-    raised by 2**31, in its lower half. `filled` has a bit for each of these bins. A line's last row
-    is padded with its last shingle. Shingles are cut from UTF-16, where one is found without
-    counting from the start of the line.
+    The first is at `start`. Shingle `n` falls into the bin `in<n>`, which `bit<n>_<word>` marks in
+    words of 64 bins, and `filled<word>` has the marks of all. `entry<n>` is its hash, or zero if
+    the row has a smaller one for that bin. A line's last row is padded with its last shingle.
+    Shingles are cut from UTF-16, where one is found without counting from the start of the line.
     """
     width, slots = F.lit(2 * shingle_chars), range(_SHINGLES_PER_ROW)
-    starts = (F.least(F.col("start") + 2 * n, F.col("last")) for n in slots)
+    words = range((bins + 63) // 64)
+    starts = (F.expr(f"if(start + {2 * n} < last, start + {2 * n}, last)") for n in slots)
     hashes = [F.hash(F.substring("units", start, width)) for start in starts]
+
+    def bit(n: int, word: int) -> Column:
+        mark = f"shiftleft(1L, in{n})"
+        return F.expr(mark if bins <= 64 else f"if(shiftright(in{n}, 6) = {word}, {mark}, 0L)")
+
+    def entry(n: int) -> Column:
+        beaten = " OR ".join(f"(in{m} = in{n} AND hash{m} < hash{n})" for m in slots if m != n)
+        return F.expr(f"if({beaten}, 0L, bigint(hash{n}))")
+
+    filled = {word: " | ".join(f"bit{n}_{word}" for n in slots) for word in words}
     return (
         lines.withColumn("units", F.coalesce(F.encode("line", "UTF-16BE"), F.lit(b"")))
         .withColumns({"size": F.length("units"), "last": _last_start(F.col("units"), width)})
         .withColumn("start", F.expr(f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW}))"))
         .withColumns({f"hash{n}": hashes[n] for n in slots})
         .withColumns({f"in{n}": _bin_of(f"hash{n}", bins) for n in slots})
-        .selectExpr(
-            "*",
-            *(f"shiftleft(bigint(in{n}), 32) | (hash{n} + {2**31}L) AS entry{n}" for n in slots),
-            " | ".join(f"shiftleft(1L, in{n})" for n in slots) + " AS filled",
-        )
+        .withColumns({f"bit{n}_{word}": bit(n, word) for n in slots for word in words})
+        .withColumns({f"filled{word}": F.expr(filled[word]) for word in words})
+        .withColumns({f"entry{n}": entry(n) for n in slots})
     )
 
 
-def _least_in(own: int, bins: int) -> Column:
+def _least_in(own: int) -> Column:
     """Aggregate: the least hash of the bin `own` among `_shingle_hashes`, or null if it is empty.
 
-    XOR clears the upper half of just this bin's entries, which makes them the smallest of a row.
+    Each shingle's mark is spread into a mask, which picks the bin's entry without a comparison.
     """
-    least = f"least({', '.join(f'entry{n} ^ {own << 32}L' for n in range(_SHINGLES_PER_ROW))})"
-    has_entry = f"filled & shiftleft(1L, {own}) <> 0"
-    if bins > 64:
-        # Several bins share each bit.
-        has_entry += f" AND {least} < {2**32}L"
-    return F.expr(f"min(int({least} - {2**31}L)) FILTER (WHERE {has_entry}) AS bin{own}")
+    word, bit = divmod(own, 64)
+    entry = " | ".join(
+        f"(entry{n} & shiftright(shiftleft(bit{n}_{word}, {63 - bit}), 63))"
+        for n in range(_SHINGLES_PER_ROW)
+    )
+    has_entry = f"filled{word} & shiftleft(1L, {bit}) <> 0"
+    return F.expr(f"int(min({entry}) FILTER (WHERE {has_entry})) AS bin{own}")
 
 
 def _bin_of(shingle_hash: str, bins: int) -> Column:
@@ -246,27 +286,27 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     minima = (
         _shingle_hashes(flat, similarity.shingle_chars, bins)
         .groupBy(*_DIGEST, "id")
-        .agg(*carried, *(_least_in(n, bins) for n in range(bins)))
+        .agg(*carried, *(_least_in(n) for n in range(bins)))
     )
     signature = [_densified(n, bins) for n in range(bins)]
     bands = (signature[band :: similarity.bands] for band in range(similarity.bands))
     buckets = F.array(*(F.xxhash64(F.lit(band), *values) for band, values in enumerate(bands)))
-    key = F.struct(F.when(F.col("id").isNull(), True).alias("anonymous"), "id", "text_hash")
     return minima.select(
         *_DIGEST,
         "copies",
         "size",
-        F.struct(key.alias("key"), "position").alias("first"),
+        F.struct(_stored_key().alias("key"), "position").alias("first"),
         buckets.alias("buckets"),
     )
 
 
-def _shared_bands(scratch: Scratch, lines: DataFrame, bands: int) -> DataFrame:
+def _shared_bands(scratch: Scratch, lines: DataFrame, bands: list[str]) -> DataFrame:
     """The members of buckets with several lines. The most copied line is the likely original."""
-    members = lines.selectExpr("explode(buckets) AS bucket", "node", "copies AS appeal", "size")
+    bucket = F.explode(F.array(*bands)).alias("bucket")
+    members = lines.select(bucket, "node", F.col("copies").alias("appeal"), "size")
     # A line may repeat itself, so its length rules out no partner.
     members = members.withColumn("max_partner", F.lit(2**31 - 1))
-    shared = scratch.store(_repeated(members.select("bucket"), lines.count() * bands))
+    shared = scratch.store(_repeated(members.select("bucket"), lines.count() * len(bands)))
     return scratch.store(members.join(broadcast_if_small(shared), "bucket", "semi"))
 
 
@@ -289,17 +329,39 @@ def _repeated(buckets: DataFrame, rows: int) -> DataFrame:
 
 
 def _texts_of(lines: DataFrame, keyed: DataFrame, text: Column) -> DataFrame:
-    """The `line` of each `node`, taken from just the documents that have one of them first."""
+    """The `line` of each `node`, once for every row of the document that has it `first`."""
     holders = broadcast_if_small(lines.select("first.key.text_hash"))
+    firsts = lines.select("node", "first.key.id", "first.key.text_hash", "first.position")
+    is_first = F.expr(
+        "place.key.id <=> id AND place.key.text_hash = text_hash AND place.position = position"
+    )
     return (
         _lines(keyed.join(holders, F.col("key.text_hash") == F.col("text_hash"), "semi"), text)
-        .join(broadcast_if_small(lines.drop("first")), _DIGEST)
+        .join(broadcast_if_small(firsts), is_first)
         .select("node", "line")
-        .dropDuplicates(["node"])
+    )
+
+
+def _per_document(places: DataFrame) -> DataFrame:
+    """Each `key` with its positions as `kept`: a list of `bits` for the 64 lines from `start`.
+
+    Bits combine without sorting, which leaves few rows to be listed.
+    """
+    return (
+        places.groupBy("id", "text_hash", F.expr("position & -64").alias("start"))
+        .agg(F.expr("bit_or(shiftleft(1L, position & 63)) AS bits"))
+        .select(_stored_key().alias("key"), F.struct("start", "bits").alias("run"))
+        .groupBy("key")
+        .agg(F.collect_list("run").alias("kept"))
     )
 
 
 def _kept_text(lines: Column) -> Column:
+    def marked(run: Column) -> Column:
+        positions = F.sequence(run.start, F.least(run.start + 63, F.size(lines) - 1))
+        return F.filter(positions, lambda position: F.getbit(run.bits, position - run.start) == 1)
+
     blank = F.transform(lines, lambda line, position: F.when(_is_blank(line), position))
-    positions = F.sort_array(F.concat("kept", F.array_compact(blank)))
+    kept = F.flatten(F.transform("kept", marked))
+    positions = F.sort_array(F.concat(kept, F.array_compact(blank)))
     return F.array_join(F.transform(positions, lambda position: F.get(lines, position)), "\n")

@@ -100,6 +100,32 @@ def test_verification_counts_characters_of_any_width_and_is_exact_at_the_thresho
     assert len(expected) == 10 and bag(similar.select("one", "other")) == bag(expected)
 
 
+def test_verification_counts_a_repeated_shingle_once_in_either_line(spark):
+    chance = random.Random(7)
+    # Made-up letters that go round in a circle, so that longer pieces repeat their shingles.
+    circle = "".join(chance.sample(ascii_letters, 20)) * 9
+    lines = [circle[:n] + end for n in (22, 23, 27, 170) for end in ("", "12345", "123456")]
+    pairs = [(one, other) for one in lines for other in lines]
+    similarity = LineSimilarity()
+    nodes = inline_table(spark, pairs, "one string, other string").selectExpr(
+        "*", "struct(one AS line) AS a", "struct(other AS line) AS b"
+    )
+    similar = similarity.with_sets(nodes).where(similarity.holds(F.col("a"), F.col("b")))
+    expected = [pair for pair in pairs if jaccard(*map(shingles, pair)) >= 0.8]
+    assert bag(similar.select("one", "other")) == bag(expected)
+
+
+def test_long_documents_with_unique_ids_are_shortened_without_sorting_their_texts(spark):
+    chance = random.Random(8)
+    choices = ["", " ", *(prose(chance, 6) for _ in range(250))]
+    rows = [(n, "\n".join(chance.choices(choices, k=n))) for n in (1, 63, 64, 65, 129, 200)]
+    rows.append((None, f"{rows[-1][1]}\n{choices[-1]}!\nOnly here"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = dedup_lines(table(spark, rows), LineSimilarity(bands=16, rows=2))
+        assert bag(kept.select("doc_id", "text")) == bag(by_brute_force(rows))
+        assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def banded(spark, lines, similarity):
     docs = inline_table(spark, list(enumerate(lines)), "doc_id bigint, text string")
     keyed = packed(docs, key=document_key("doc_id", "text"))

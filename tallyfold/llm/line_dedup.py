@@ -20,7 +20,7 @@ from tallyfold.functions.text import ASCII_SPACE
 from tallyfold.llm.corpus import document_key, packed, unpacked
 from tallyfold.llm.linking import Screen, link_buckets
 from tallyfold.llm.scratch import Scratch
-from tallyfold.operators.joins import broadcast_if_small
+from tallyfold.operators.joins import broadcast_if_small, fits_broadcast
 from tallyfold.operators.skew import find_hot_keys
 from tallyfold.session import materialize
 
@@ -58,7 +58,11 @@ class LineSimilarity:
         a, b, own = F.col("a.line"), F.col("b.line"), F.col("own")
         in_order = F.octet_length(a) <= F.octet_length(b)
         shorter, longer = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
-        pairs = pairs.withColumns({"a": self._shingles(shorter), "b": self._shingles(longer)})
+        pairs = pairs.withColumn("is_ascii", _is_ascii(a) & _is_ascii(b))
+        is_ascii = F.col("is_ascii")
+        pairs = pairs.withColumns(
+            {"a": self._shingles(shorter, is_ascii), "b": self._shingles(longer, is_ascii)}
+        )
         pairs = with_column_once(pairs, "own", F.size(F.array_except("b", "a")))
         is_hopeful = self._reaches(F.size("b") - own, F.size("b"))
         shared = F.when(is_hopeful, F.size(F.array_distinct("b")) - own)
@@ -78,7 +82,7 @@ class LineSimilarity:
         """Each `node` with a `sketch`: its set's size, and a bitmap with a flip for each member."""
         flips = (
             # Spark interprets the step that holds `transform`, so repeats are dropped in the next.
-            nodes.withColumn("shingles", self._shingles(F.col("line")))
+            nodes.withColumn("shingles", self._shingles(F.col("line"), F.lit(False)))
             .select("node", F.explode(F.array_distinct("shingles")))
             .select("node", F.hash("col").alias("hash"))
             .withColumn("bin", _bin_of("hash", _BITMAP_WORDS))
@@ -107,16 +111,23 @@ class LineSimilarity:
         above, below = Fraction(str(self.threshold)).as_integer_ratio()
         return part.cast("bigint") * below >= whole.cast("bigint") * above
 
-    def _shingles(self, line: Column) -> Column:
-        """The hash of each shingle, cut from UTF-32, in which every character has four bytes."""
-        width = F.lit(4 * self.shingle_chars)
+    def _shingles(self, line: Column, is_ascii: Column) -> Column:
+        """The hash of each shingle, cut from an encoding in which all characters are equally wide.
+
+        Hashes compare only between lines that were given the same `is_ascii`.
+        """
+        narrow, wide = self._cut(line.cast("binary"), 1), self._cut(F.encode(line, "UTF-32"), 4)
+        return F.when(is_ascii, narrow).otherwise(wide)
+
+    def _cut(self, encoded: Column, char_bytes: int) -> Column:
+        width = F.lit(char_bytes * self.shingle_chars)
 
         def hashes(units: Column) -> Column:
-            starts = F.sequence(F.lit(1), _last_start(units, width), F.lit(4))
+            starts = F.sequence(F.lit(1), _last_start(units, width), F.lit(char_bytes))
             return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, width)))
 
         # As the argument of a function, the line is encoded once and not for every shingle.
-        return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
+        return F.transform(F.array(encoded), hashes)[0]
 
 
 def dedup_lines(
@@ -148,7 +159,10 @@ def dedup_lines(
         texts = _texts_of(rivals, keyed, text)
         nodes = scratch.store(texts.dropDuplicates(["node"]) if ids_repeat else texts)
         screen = Screen(similarity.sketched, similarity.may_hold)
-        sets = link_buckets(scratch, members, nodes, similarity.holds, screen, similarity.with_sets)
+        crowds, couples = members.where("is_crowded"), scratch.store(_couples(members))
+        sets = link_buckets(
+            scratch, crowds, nodes, similarity.holds, screen, similarity.with_sets, couples
+        )
 
         firsts = sets.find(rivals).groupBy("root").agg(F.min("first"))
         unrivalled = lines.join(broadcast_if_small(rivals.select("node")), "node", "anti")
@@ -157,7 +171,8 @@ def dedup_lines(
 
     # Dropping repeated rows and a merge join would each sort the whole texts.
     documents = keyed.dropDuplicates(["key"]) if ids_repeat else keyed
-    decided = documents.join(kept.hint("shuffle_hash"), "key", "left")
+    is_small = fits_broadcast(kept.select("key", F.inline("kept")))
+    decided = documents.join(kept.hint("broadcast" if is_small else "shuffle_hash"), "key", "left")
     survivors = decided.where(F.col("kept").isNotNull() | text.isNull() | _is_blank(text))
     shortened = F.when(F.col("kept").isNull(), text).otherwise(_kept_text(F.col("lines")))
     return unpacked(survivors.withColumn("lines", F.split(text, "\n")), {text_col: shortened})
@@ -167,6 +182,10 @@ def _has_repeats(ids: DataFrame) -> bool:
     return ids.groupBy("id").count().where("count > 1").count() > 0
 
 
+def _is_ascii(text: Column) -> Column:
+    return (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)
+
+
 def _is_blank(text: Column) -> Column:
     # Trimming copies the text, so the first character settles what it can.
     return (text < "!") & (F.ltrim(text, F.lit(ASCII_SPACE)) == "")
@@ -304,14 +323,20 @@ def _shared_bands(scratch: Scratch, lines: DataFrame, bands: list[str]) -> DataF
     """The members of buckets with several lines. The most copied line is the likely original."""
     bucket = F.explode(F.array(*bands)).alias("bucket")
     members = lines.select(bucket, "node", F.col("copies").alias("appeal"), "size")
-    # A line may repeat itself, so its length rules out no partner.
-    members = members.withColumn("max_partner", F.lit(2**31 - 1))
     shared = scratch.store(_repeated(members.select("bucket"), lines.count() * len(bands)))
-    return scratch.store(members.join(broadcast_if_small(shared), "bucket", "semi"))
+    members = scratch.store(members.join(broadcast_if_small(shared), "bucket"))
+    # A line may repeat itself, so its length rules out no partner.
+    return members.withColumn("max_partner", F.lit(2**31 - 1))
+
+
+def _couples(members: DataFrame) -> DataFrame:
+    """The nodes `one` < `other` that have a bucket to themselves, once however many they have."""
+    ends = F.min("node").alias("one"), F.max("node").alias("other")
+    return members.where("NOT is_crowded").groupBy("bucket").agg(*ends).drop("bucket").distinct()
 
 
 def _repeated(buckets: DataFrame, rows: int) -> DataFrame:
-    """Each `bucket` that occurs more than once.
+    """Each `bucket` that occurs more than once. It `is_crowded` if it occurs more than twice.
 
     Nearly all occur once, so counting them would combine nothing and shuffle a row for each. They
     travel as lists of bounded length instead, in which sorting brings the repeats together.
@@ -323,9 +348,11 @@ def _repeated(buckets: DataFrame, rows: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("bucket")).alias("sorted"))
         .select("sorted", F.posexplode("sorted").alias("at", "bucket"))
         .where("bucket = get(sorted, at - 1) AND NOT bucket <=> get(sorted, at - 2)")
-        .select("bucket")
+        .selectExpr("bucket", "bucket <=> get(sorted, at + 1) AS is_crowded")
     )
-    return repeated if is_hot is None else repeated.union(buckets.where(is_hot).distinct())
+    if is_hot is None:
+        return repeated
+    return repeated.union(buckets.where(is_hot).distinct().withColumn("is_crowded", F.lit(True)))
 
 
 def _texts_of(lines: DataFrame, keyed: DataFrame, text: Column) -> DataFrame:

@@ -8,6 +8,7 @@ pairs of all buckets had been compared. Only DataFrame operations are used.
 
 import math
 from collections.abc import Callable
+from functools import reduce
 from itertools import chain, repeat
 from typing import NamedTuple
 
@@ -40,6 +41,7 @@ def link_buckets(
     similar: Similarity,
     screen: Screen | None = None,
     expand: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    couples: DataFrame | None = None,
 ) -> UnionFind:
     """Join all nodes that share a bucket and are `similar`.
 
@@ -48,9 +50,13 @@ def link_buckets(
     bucket's first pivot, and the smallest its second. `nodes` has a row per `node`, and `similar`
     gets two of them as structs. A `screen` keeps hopeless pairs from ever being formed. Where
     nodes travel in a compact form, `expand` turns the joined `a` and `b` into what is compared.
+
+    A bucket of two needs no pivot. In place of its members, it may be given as a stored row of
+    `couples` with the nodes `one` < `other`. These are compared once, unless pivots join them.
     """
     sets = UnionFind(scratch)
     unsettled, tried = sets.find(members), None
+    coupled = 0 if couples is None else 2 * couples.count()
 
     def untried(pairs: DataFrame) -> DataFrame:
         if tried is None:
@@ -71,11 +77,16 @@ def link_buckets(
         unsettled = _in_mixed_buckets(scratch, sets.find(unsettled))
         rows, pairs = unsettled.agg(F.count("*"), F.sum("outsiders")).first()
         if not rows:
-            return sets
-        if pairs <= _FEW_PAIRS_PER_MEMBER * rows or pairs > _SLOW_PROGRESS * pairs_before:
+            break
+        are_few = pairs <= _FEW_PAIRS_PER_MEMBER * (rows + coupled)
+        if are_few or pairs > _SLOW_PROGRESS * pairs_before:
             break
         pairs_before = pairs
-    compare(untried(_crossing_pairs(scratch, unsettled, nodes, screen)))
+    remaining = [_crossing_pairs(scratch, unsettled, nodes, screen)] if rows else []
+    if couples is not None:
+        remaining.append(sets.apart(couples))
+    if remaining:
+        compare(untried(reduce(DataFrame.union, remaining).distinct()))
     return sets
 
 
@@ -141,4 +152,4 @@ def _crossing_pairs(
         members = scratch.store(members.join(sketches, own, "left"))
         wanted &= F.col("a.sketch").isNull() | screen.passes(F.col("a.sketch"), F.col("b.sketch"))
     pairs = candidates(members.where("root <> main"), members, wanted)
-    return pairs.select("one", "other").distinct()
+    return pairs.select("one", "other")

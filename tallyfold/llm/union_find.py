@@ -22,6 +22,14 @@ class UnionFind:
         """Give each row the `root` of its `node`."""
         return _follow(df.withColumn("root", F.col("node")), self._parents, "root")
 
+    def apart(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose nodes `one` and `other` are in different sets."""
+        rooted = pairs
+        for end in ("one", "other"):
+            root = f"root_of_{end}"
+            rooted = _follow(rooted.withColumn(root, F.col(end)), self._parents, root)
+        return rooted.where("root_of_one <> root_of_other").select(*pairs.columns)
+
     def union(self, links: DataFrame) -> None:
         """Join the sets of the nodes `one` and `other` of each row."""
         edges = self._between_roots(links, self._parents)

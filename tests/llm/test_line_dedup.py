@@ -5,8 +5,11 @@ from string import ascii_letters
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.llm import line_dedup
 from tallyfold.llm.corpus import document_key, packed
 from tallyfold.llm.line_dedup import LineSimilarity, _different_lines, _with_bands, dedup_lines
+from tallyfold.llm.linking import link_buckets
+from tallyfold.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tallyfold.session import session_settings
 from tallyfold.sources.tables import inline_table
 from tests.llm.corpora import CLASHING, components, edited, null_last, prose, table, with_odd_rows
@@ -126,6 +129,46 @@ def test_long_documents_with_unique_ids_are_shortened_without_sorting_their_text
         assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_texts_are_shuffled_only_if_the_kept_positions_are_too_many_to_send(spark, limit, join):
+    rows = [(1, "Home\nFirst"), (2, "Home\n\nSecond"), (3, "Home"), (None, None)]
+    with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: limit}):
+        kept = dedup_lines(table(spark, rows))
+    assert bag(kept.select("doc_id", "text")) == bag(by_brute_force(rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert join in plan and "Sort" not in plan
+
+
+def test_lines_with_one_rival_are_compared_without_a_pivot(spark, monkeypatch):
+    chance, bucket_sizes = random.Random(9), []
+    originals = [prose(chance, 40) for _ in range(30)]
+    copies = [edited(chance, line, 1 + n % 6) for n, line in enumerate(originals)]
+    crowd = [edited(chance, originals[0], 1 + n % 4) for n in range(12)]
+    rows = list(enumerate(originals + copies + crowd))
+
+    def watched(scratch, members, *rest):
+        bucket_sizes.extend(size for _, size in members.groupBy("bucket").count().collect())
+        return link_buckets(scratch, members, *rest)
+
+    monkeypatch.setattr(line_dedup, "link_buckets", watched)
+    kept = dedup_lines(table(spark, rows), LineSimilarity(bands=16, rows=2))
+    assert bag(kept.select("doc_id", "text")) == bag(by_brute_force(rows))
+    assert min(bucket_sizes) > 2
+
+
+def test_an_ascii_line_is_compared_exactly_with_one_of_wider_characters(spark):
+    line = ascii_letters[:23]
+    lines = [line, *(line + end[:n] for end in ("12345", "1234é", "д漢😀éß") for n in (4, 5))]
+    pairs = [(one, other) for one in lines for other in lines]
+    similarity = LineSimilarity()
+    nodes = inline_table(spark, pairs, "one string, other string").selectExpr(
+        "*", "struct(one AS line) AS a", "struct(other AS line) AS b"
+    )
+    similar = similarity.with_sets(nodes).where(similarity.holds(F.col("a"), F.col("b")))
+    expected = [pair for pair in pairs if jaccard(*map(shingles, pair)) >= 0.8]
+    assert bag(similar.select("one", "other")) == bag(expected)
+
+
 def banded(spark, lines, similarity):
     docs = inline_table(spark, list(enumerate(lines)), "doc_id bigint, text string")
     keyed = packed(docs, key=document_key("doc_id", "text"))
